@@ -29,7 +29,6 @@ def spark(request, tmp_path_factory):
         "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "2",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone. This one changes its offset on 10 March 2024.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,14 +1,18 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from weirgate.sources.tables import SCHEMAS
+from weirgate.sources.tables import SCHEMAS, stream_path
 
 
 def arrow_table(rows, schema):
@@ -64,3 +68,21 @@ def assert_same_table(actual, expected):
     actual = actual.toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     assert_same_rows(actual, expected)
+
+
+def physical_plan(rows):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
+class Landing:
+    """A landing folder for one of the raw tables, to which a test adds files."""
+
+    def __init__(self, spark, folder, name):
+        self.folder, self.name = Path(folder, name), name
+        self.folder.mkdir(parents=True)
+        self.stream = stream_path(spark, str(self.folder), name)
+
+    def add(self, rows):
+        pq.write_table(arrow_table(rows, self.name), self.folder / f"{uuid.uuid4().hex}.parquet")

@@ -4,9 +4,10 @@ A field's *text* is a string's unescaped content, a number or boolean as written
 ``1.50``), an array or object as written less white space between tokens, and null for JSON null.
 Of a repeated key the last wins. Anything but exactly one standard JSON object has no fields.
 
-``from_json`` alone would reformat numbers and lose the difference between ``"1"`` and ``1``. So
-scalars are first *tagged*: the string ``"abc"`` becomes ``":abc"`` and the number ``1.50`` becomes
-``"1.50:"``. The first character of a parsed value then tells its type.
+Most payloads are *plain*: flat, without escapes, nulls or repeated keys. Their texts are cut out as
+they stand, which is over twice as fast as parsing. All others go to ``from_json``, which by itself
+would reformat numbers and lose the difference between ``"1"`` and ``1``. So their scalars are first
+*tagged*: the string ``"abc"`` becomes ``":abc"`` and the number ``1.50`` becomes ``"1.50:"``.
 """
 
 from functools import cache
@@ -21,6 +22,11 @@ _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _ESCAPE = r'(\\["\\])|\\(?=[/bfnrt]|u[0-9a-fA-F]{4})'
 
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_OBJECT = rf'\A\{{(?:{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_NUMBER}|true|false)(?:, ?+(?=")|\}}\z))++\z'
+# In a plain object: a member's name, its value less any closing quote, and that value's text.
+_PLAIN_MEMBER = r'\G[{,] ?+"([^"]*+)": ?+("?+((?<=")[^"]*+|[^,}]++))"?+'
+
 _KEY = rf'"{_STRING_BODY}"(?=\s*+:)'
 _NEXT_SCALAR = rf'\G((?:[^"0-9-]++|{_KEY})*+)(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
 _NEXT_TAGGED_SCALAR = rf'\G((?:[^"]++|{_KEY})*+)(?:("):({_STRING_BODY}")|"([^:]++):")'
@@ -94,18 +100,39 @@ def _json_type(tagged: Column) -> Column:
     )
 
 
+def _plain_fields(payload: Column, values: Column) -> Column:
+    def pair(names: Column) -> Column:
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, values))
+
+    return F.when(payload.rlike(_PLAIN_OBJECT), let(F.regexp_extract_all(payload, F.lit(_PLAIN_MEMBER), 1), pair))
+
+
+def _typed(json_type: Column, text: Column) -> Column:
+    return F.struct(json_type.alias("json_type"), text.alias("field_text"))
+
+
+def _typed_plain(value: Column) -> Column:
+    bare = _typed(F.when(value.isin("true", "false"), "boolean").otherwise("number"), value)
+    return F.when(value.startswith('"'), _typed(F.lit("string"), F.substr(value, F.lit(2)))).otherwise(bare)
+
+
 @cache
 def field_texts(column: str) -> Column:
     """A map from field name to text, or null if the column holds no JSON object."""
-    return F.transform_values(_tagged_fields(F.col(column)), lambda _, tagged: _text(tagged))
+    payload = F.col(column)
+    return F.coalesce(
+        _plain_fields(payload, F.regexp_extract_all(payload, F.lit(_PLAIN_MEMBER), 3)),
+        F.transform_values(_tagged_fields(payload), lambda _, tagged: _text(tagged)),
+    )
 
 
 @cache
 def typed_fields(column: str) -> Column:
     """Like :func:`field_texts`, with a struct of ``json_type`` and ``field_text`` for each field."""
-    return F.transform_values(
-        _tagged_fields(F.col(column)),
-        lambda _, tagged: F.struct(_json_type(tagged).alias("json_type"), _text(tagged).alias("field_text")),
+    payload = F.col(column)
+    return F.coalesce(
+        _plain_fields(payload, F.transform(F.regexp_extract_all(payload, F.lit(_PLAIN_MEMBER), 2), _typed_plain)),
+        F.transform_values(_tagged_fields(payload), lambda _, tagged: _typed(_json_type(tagged), _text(tagged))),
     )
 
 

@@ -9,6 +9,7 @@ from weirgate.operators.errors import accepted, rejected
 from weirgate.operators.sensors import count_lines, parse_sensors, plausible_readings
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import max_before, row_number, running
+from weirgate.plans.workspace import cached
 from weirgate.sinks.merge_table import MergeTable, aggregated, latest
 from weirgate.streaming.counters import RunningCounts
 from weirgate.streaming.deduplication import first_arrivals
@@ -16,6 +17,7 @@ from weirgate.streaming.runs import StreamRun
 
 SESSION_GAP_S = 2 * clock.HOUR
 
+_STAMPS_PER_BATCH = 1 << 36
 # The greatest of these is a sensor's latest reading, and of several at that time the first to arrive.
 _READING = "struct(epoch_s, ~seq AS earliness, temperature)"
 
@@ -29,18 +31,30 @@ def _clean_readings(lines: DataFrame) -> DataFrame:
 
 
 def start_lane_counts(lines: DataFrame, run: StreamRun, lanes: int = 8, strict: bool = False) -> StreamingQuery:
-    """Append each reading with its lane's count so far to ``counts``, and bad lines to ``quarantine``."""
+    """Append each reading with its lane's count so far to ``counts``, and bad lines to ``quarantine``.
+
+    Lines without a ``seq``, such as those of plain text files, get one as they are taken in.
+    """
     totals, counts, quarantine = RunningCounts(run, "lane", "int"), run.log("counts"), run.log("quarantine")
 
-    def count(parsed: DataFrame, batch_id: int) -> None:
-        quarantine.append(rejected(parsed).select("seq", "value", "error"), batch_id)
-        readings = accepted(parsed).select("seq", "name", "lane")
-        starts = totals.advance(readings, batch_id)
-        placed = lookup(readings, starts.drop("added"), ["lane"], spread_by=["seq"])
-        numbered = running(placed, ["lane"], ["seq"], place=row_number())
-        counts.append(numbered.selectExpr("seq", "name", "lane", "before + place AS running_count"), batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_sensors(_with_lane(_stamped(batch, batch_id).select("seq", "value"), lanes), strict)
+        with cached(parsed):
+            quarantine.append(rejected(parsed).select("seq", "value", "error"), batch_id)
+            readings = accepted(parsed).select("seq", "name", "lane")
+            starts = totals.advance(readings, batch_id).drop("added")
+            placed = lookup(readings, starts, ["lane"], spread_by=["seq"])
+            numbered = running(placed, ["lane"], ["seq"], place=row_number())
+            counts.append(numbered.selectExpr("seq", "name", "lane", "before + place AS running_count"), batch_id)
+
+    return run.start(lines, count)
+
 
-    return run.start(parse_sensors(_with_lane(lines.select("seq", "value"), lanes), strict), count, reused=True)
+def _stamped(lines: DataFrame, batch_id: int) -> DataFrame:
+    if "seq" in lines.columns:
+        return lines
+    numbered = running(lines.withColumn("read_at", F.monotonically_increasing_id()), [], ["read_at"], seq=row_number())
+    return numbered.withColumn("seq", F.col("seq") + batch_id * _STAMPS_PER_BATCH)
 
 
 def lane_counts(run: StreamRun) -> DataFrame:

@@ -52,7 +52,7 @@ def start_people_sql(
     appended, the statement must work row by row; :func:`start_adhoc_sql` takes all others.
     """
     messages = messages.where(F.col("topic") == topic)
-    if not _is_row_by_row(select(accepted(parse_people(messages)), statement)):
+    if not _is_row_by_row(parse_people(messages), statement):
         raise ValueError(f"the result of this statement can change, so it cannot be appended: {statement}")
     ledger = topic_ledger(run)
 
@@ -70,9 +70,11 @@ def start_people_sql(
     return run.start(messages, feed, reused=True)
 
 
-def _is_row_by_row(result: DataFrame) -> bool:
+def _is_row_by_row(people: DataFrame, statement: str) -> bool:
+    """Plan the statement, without running it, on a large table of the same columns."""
+    stand_in = people.sparkSession.range(0, 1 << 40, numPartitions=2).select(F.inline(F.array(F.from_json(F.lit("{}"), people.schema))))
     with contextlib.redirect_stdout(io.StringIO()) as plan:
-        result.explain()
+        select(stand_in, statement).explain()
     return not _ACROSS_ROWS.search(plan.getvalue())
 
 
