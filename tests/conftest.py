@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
 from weirgate.session import build_session
 from weirgate.streaming.runs import StreamRun
@@ -17,7 +18,7 @@ PLANS = {
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="folder under TEST_DATA_DIR for the query tests")
+    parser.addoption("--tables", help="run all queries on this folder under TEST_DATA_DIR, not on odd rows")
     parser.addoption("--plans", default="small", choices=PLANS, help="force the plans that large inputs get")
 
 
@@ -40,8 +41,17 @@ def spark(request, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return f"{os.environ['TEST_DATA_DIR']}/{request.config.getoption('--tables')}"
+def sample_dir(request):
+    return f"{os.environ['TEST_DATA_DIR']}/{request.config.getoption('--tables') or 'sf0.01'}"
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, tmp_path_factory):
+    if request.config.getoption("--tables"):
+        return request.getfixturevalue("sample_dir")
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
 
 
 @pytest.fixture

@@ -85,4 +85,6 @@ class Landing:
         self.stream = stream_path(spark, str(self.folder), name)
 
     def add(self, rows):
-        pq.write_table(arrow_table(rows, self.name), self.folder / f"{uuid.uuid4().hex}.parquet")
+        draft = self.folder / "_draft"
+        pq.write_table(arrow_table(rows, self.name), draft)
+        draft.rename(self.folder / f"{uuid.uuid4().hex}.parquet")

@@ -7,7 +7,43 @@ from weirgate.queries.catalog import all_queries, stated_sql
 
 STATED = {name: query for name, query in all_queries().items() if stated_sql(query)}
 
+# One user of each plan that only large inputs get. ``--plans salted`` forces them on every test.
+WITH_LARGE_PLANS = [
+    "rule_filter_asof",
+    "rule_change_audit",
+    "record_device_lookup",
+    "row_history",
+    "people_alias_history",
+    "sensor_disorder_report",
+    "running_word_count",
+    "word_pair_counts",
+]
+ON_SAMPLE_TABLES = [
+    "rule_filter_asof",
+    "parse_json_records",
+    "parse_people",
+    "parse_sensors",
+    "word_count_job",
+    "changelog_replay_job",
+    "replica_merge",
+]
 
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir), duck(data_dir, stated_sql(query)))
+
+def check(spark, folder, name):
+    expected = duck(folder, stated_sql(STATED[name]))
+    assert_same_table(STATED[name](spark, folder), expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, data_dir, name):
+    check(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", WITH_LARGE_PLANS)
+def test_large_plans_give_the_same_rows(spark, data_dir, large_plans, name):
+    check(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", ON_SAMPLE_TABLES)
+def test_query_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
+    check(spark, sample_dir, name)

@@ -2,15 +2,13 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirgate.functions.clock import DAY, HOUR
+from weirgate.plans.clustering import kmeans
 from weirgate.plans.joins import lookup
-from weirgate.plans.workspace import materialize, materialize_measuring
-from weirgate.sinks.batch_log import empty_table
+from weirgate.plans.workspace import materialize
 
 _HOUR_OF_DAY = f"int(epoch_s % {DAY} div {HOUR})"
 
@@ -74,23 +72,6 @@ def day_profiles(clean: DataFrame, least_readings: int = 24) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 5) -> DataFrame:
-    """Cluster day profiles by k-means, run to convergence from several starts, keeping the tightest."""
-    profiles, sensors = materialize_measuring(profiles, F.count("*"))
-    if not sensors:
-        return empty_table(profiles.sparkSession, "name string, readings bigint, cluster_no int, distance double")
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    fits = [KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=200).fit(points) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = F.lit([centre.tolist() for centre in best.clusterCenters()])
-    return best.transform(points).select(
-        "name",
-        "readings",
-        F.col("prediction").alias("cluster_no"),
-        _distance(F.col("profile"), centres[F.col("prediction")]).alias("distance"),
-    )
-
-
-def _distance(one: Column, other: Column) -> Column:
-    squares = F.zip_with(one, other, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+    """Each sensor's cluster of similar day profiles, and its distance from that cluster's mean."""
+    return kmeans(materialize(profiles.withColumnRenamed("profile", "point")), clusters).drop("point")
