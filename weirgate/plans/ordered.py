@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from weirgate.functions.binding import once
+from weirgate.plans.joins import lookup
 from weirgate.plans.sizing import is_small, shuffle_partitions
 from weirgate.plans.workspace import materialize_measuring
 
@@ -145,8 +145,7 @@ def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     rows, count = materialize_measuring(rows, F.count("*"))
-    key, place = F.struct(*keys), F.struct(*order)
-    sliced = rows.withColumn("_slice", once(_slice_number(rows, count, key, place)))
+    sliced, place = _with_slice(rows, count, keys, order), F.struct(*order)
 
     over_slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = [measure.carried(F.col(name), over_slices).alias(name) for name, measure in measures.items()]
@@ -163,35 +162,31 @@ def _in_slices(
     return windowed.join(carries, "_slice", "left").withColumns(results).drop("_slice", "_carried")
 
 
-def _slice_number(rows: DataFrame, count: int, key: Column, place: Column) -> Column:
-    """A number that rises along a split group and is its alone, or a negative hash for a whole one."""
+def _with_slice(rows: DataFrame, count: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises along a split group and is its alone, or is a negative hash of a whole one."""
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
-    point = F.struct(key.alias("key"), place.alias("place"))
-    cuts, cut_count = _cut_points(rows.select(point.alias("point")), count, slices)
-
-    def halve(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        # Between two cuts lie the end of one split group and the start of the next, at most.
-        return (
-            F.when(F.get(cuts, passed - 1)["key"] == key, 2 * passed)
-            .when(F.get(cuts, passed)["key"] == key, 2 * passed + 1)
-            .otherwise(F.bitwise_not(F.shiftrightunsigned(F.xxhash64(key), 1)))
-        )
-
-    steps = [1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))]
-    return F.aggregate(F.lit(steps), F.lit(0), halve, number)
-
-
-def _cut_points(points: DataFrame, count: int, slices: int) -> tuple[Column, int]:
-    """About ``slices`` evenly spaced points as a sorted array literal, and their number."""
-    sample = points.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(count, 1)), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("point")), lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0)
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    text, cut_count = sample.select(F.to_json(spaced, exact_times), F.size(spaced)).first()
-    cuts = F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), exact_times)
-    return F.sort_array(cuts), cut_count
+    placed = rows.withColumns({"_group": F.struct(*keys), "_place": F.struct(*order)})
+    found = lookup(placed, _cut_points(placed, count, slices), ["_group"], spread_by=order)
+
+    # A binary search with one projection for each step stays in generated code. Written as a
+    # higher-order function it would be interpreted, and take longer than the shuffle and sort.
+    found = found.withColumn("_passed", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
+        found = found.withColumn("_passed", F.expr(f"_passed + if(get(_cuts, _passed + {step - 1}) <= _place, {step}, 0)"))
+    number = F.expr("coalesce(_first_slice + _passed, ~shiftrightunsigned(xxhash64(_group), 1))")
+    return found.select(*rows.columns, once(number).alias("_slice"))
+
+
+def _cut_points(placed: DataFrame, count: int, slices: int) -> DataFrame:
+    """About ``slices`` evenly spaced rows of a sample of fixed size, listed by the group they cut."""
+    one_in = count // (slices * _SAMPLES_PER_SLICE) + 1
+    return (
+        placed.where(f"pmod(xxhash64(_group, _place), {one_in}) = 0")
+        .selectExpr("sort_array(collect_list(struct(_group, _place))) AS sample")
+        .selectExpr(f"posexplode(filter(sample, (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)) AS (number, cut)")
+        .groupBy("cut._group")
+        .agg(F.expr("2 * min(number) AS _first_slice"), F.expr("sort_array(collect_list(cut._place)) AS _cuts"))
+    )
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
