@@ -8,7 +8,9 @@ from weirgate.session import build_session
 from weirgate.streaming.runs import StreamRun
 
 # Test inputs are tiny, so the JVM is tuned for a quick start rather than for throughput.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -Xms2g"
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -Xms2g"
+)
 
 PLANS = {
     "small": {},
@@ -54,6 +56,11 @@ def data_dir(request, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "sample_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

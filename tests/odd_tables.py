@@ -110,7 +110,8 @@ def text_lines(rng):
     words = ["the"] * 6 + ["", "a,1)", "\N{BYTE ORDER MARK}b", "c\td", '"', "\N{LINE SEPARATOR}", *TEXTS]
 
     def row(seq):
-        return seq, rng.choice(["a.txt", "a.txt", "A.txt", ""]), " ".join(rng.choices(words, k=rng.randrange(7))), _moment(rng)
+        line = " ".join(rng.choices(words, k=rng.randrange(7)))
+        return seq, rng.choice(["a.txt", "a.txt", "A.txt", ""]), line, _moment(rng)
 
     return [(-999, "a.txt", "\N{BYTE ORDER MARK}first", START)] + [row(seq) for seq in _stamps(rng, 300)]
 
@@ -146,7 +147,7 @@ def db_changes(rng):
 
 
 def write_odd_tables(folder, seed=0):
-    makers = (record_messages, rule_changes, person_messages, group_offsets, sensor_lines, text_lines, db_snapshot, db_changes)
-    for make in makers:
+    feeds = (record_messages, rule_changes, person_messages, group_offsets, sensor_lines, text_lines)
+    for make in (*feeds, db_snapshot, db_changes):
         rows = make(random.Random(f"{make.__name__}-{seed}"))
         pq.write_table(arrow_table(rows, make.__name__), Path(folder, f"{make.__name__}.parquet"))

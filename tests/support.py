@@ -1,9 +1,6 @@
 """Building small tables and comparing results."""
 
-import contextlib
-import io
 import math
-import uuid
 from pathlib import Path
 
 import duckdb
@@ -18,7 +15,8 @@ from weirgate.sources.tables import SCHEMAS, stream_path
 def arrow_table(rows, schema):
     """Tuples or dicts as an Arrow table. ``schema`` is DDL or the name of a raw table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def table(spark, rows, schema):
@@ -66,16 +64,10 @@ def assert_same_rows(actual, expected):
 def assert_same_table(actual, expected):
     """Same column names, types and rows in a DataFrame and an Arrow table."""
     actual = actual.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
-def physical_plan(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        rows.explain()
-    return plan.getvalue()
-
-
 class Landing:
     """A landing folder for one of the raw tables, to which a test adds files."""
 

@@ -27,11 +27,11 @@ def paired(result, data_dir, sql):
     return zip(tuples(result), tuples(duck(data_dir, sql)), strict=True)
 
 
-def test_vocabulary_size(spark, sample_dir):
+def test_vocabulary_size(spark, either_dir):
     exact = f"""WITH {WORDS}, dated AS (SELECT arrived_at::DATE AS day, word FROM words)
         SELECT day, count(*), count(DISTINCT word), (SELECT count(DISTINCT word) FROM dated b WHERE b.day <= a.day)
         FROM dated a GROUP BY day"""
-    for found, truth in paired(words.approx_vocabulary_size(spark, sample_dir), sample_dir, exact):
+    for found, truth in paired(words.approx_vocabulary_size(spark, either_dir), either_dir, exact):
         assert found[:2] == truth[:2]
         assert near(found[2], truth[2], 0.05) and near(found[3], truth[3], 0.05)
 
@@ -43,10 +43,10 @@ def test_vocabulary_grows_across_many_days_and_counts_the_empty_word(spark):
     assert [row[1:] for row in sorted(vocabulary_size(lines).collect())] == [(1, 1, day + 1) for day in range(200)]
 
 
-def test_frequent_words(spark, sample_dir):
-    counts = dict(tuples(duck(sample_dir, words.WORD_COUNT_SQL)))
+def test_frequent_words(spark, either_dir):
+    counts = dict(tuples(duck(either_dir, words.WORD_COUNT_SQL)))
     total = sum(counts.values())
-    reported = tuples(words.approx_frequent_words(spark, sample_dir))
+    reported = tuples(words.approx_frequent_words(spark, either_dir))
     assert {word for word, count in counts.items() if count >= total / 1000} <= {word for word, _, _ in reported}
     for word, estimate, total_words in reported:
         assert total_words == total
@@ -63,9 +63,9 @@ def test_active_devices(spark, data_dir):
         assert near(found[3], truth[3], 0.1) and near(found[4], truth[4], 0.1)
 
 
-def test_sensor_quantiles(spark, sample_dir):
+def test_sensor_quantiles(spark, either_dir):
     exact = f"WITH {SENSORS} SELECT name, count(*), list(temperature ORDER BY temperature) FROM clean GROUP BY name"
-    for found, truth in paired(sensors.approx_sensor_quantiles(spark, sample_dir), sample_dir, exact):
+    for found, truth in paired(sensors.approx_sensor_quantiles(spark, either_dir), either_dir, exact):
         assert found[:2] == truth[:2]
         assert all(is_quantile(value, truth[2], q, 0.01) for value, q in zip(found[2:], (0.05, 0.5, 0.95)))
 
@@ -75,7 +75,8 @@ def test_capture_lag(spark, data_dir):
         SELECT db_name, table_name, committed_at::DATE, count(*),
                list_sort(list(floor((epoch_us(captured_at) - epoch_us(committed_at)) / 1000)::BIGINT))
         FROM changes GROUP BY ALL"""
-    for (*key, median, high, worst), (*true_key, lags) in paired(changelog.approx_capture_lag(spark, data_dir), data_dir, exact):
+    estimates = changelog.approx_capture_lag(spark, data_dir)
+    for (*key, median, high, worst), (*true_key, lags) in paired(estimates, data_dir, exact):
         assert (key, worst) == (true_key, lags[-1])
         assert is_quantile(median, lags, 0.5, 0.002) and is_quantile(high, lags, 0.99, 0.002)
 
@@ -90,7 +91,8 @@ def test_dry_run_on_the_tables(spark, data_dir):
 
 def test_dry_run_samples_a_large_source_evenly(spark):
     """Only the first three tenths of the records pass, so a sample of early or late ones is far off."""
-    messages = spark.range(20_000).selectExpr("id AS seq", "to_json(struct('a' AS source, id < 6000 AS early)) AS value")
+    payload = "to_json(struct('a' AS source, id < 6000 AS early))"
+    messages = spark.range(20_000).selectExpr("id AS seq", f"{payload} AS value")
     rule = table(spark, [(0, 0, 1, "a", "early", 0, "true")], CHANGE_SCHEMA)
     [(source, records, sampled, share)] = dry_run_estimate(messages, RuleBook(rule)).collect()
     assert (source, records, sampled) == ("a", 20_000, 2500)

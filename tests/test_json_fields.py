@@ -65,7 +65,7 @@ def expected_fields(payload):
 
 def check(spark, payloads):
     rows = table(spark, [(payload,) for payload in payloads], "value string")
-    for row in rows.select("value", field_texts("value").alias("texts"), typed_fields("value").alias("typed")).collect():
+    for row in rows.withColumns({"texts": field_texts("value"), "typed": typed_fields("value")}).collect():
         expected = expected_fields(row.value)
         assert row.typed == expected, row.value
         assert row.texts == (expected and {name: text for name, (_, text) in expected.items()}), row.value

@@ -36,13 +36,13 @@ def test_forecast_is_the_least_squares_fit(spark, data_dir):
     assert_same_rows(sensors.sensor_forecast(spark, data_dir), expected)
 
 
-def test_profile_clusters_are_a_fixed_point(spark, sample_dir):
+def test_profile_clusters_are_a_fixed_point(spark, either_dir):
     profiles = {}
-    for name, (times, degrees) in readings_by_sensor(sample_dir).items():
+    for name, (times, degrees) in readings_by_sensor(either_dir).items():
         hours = times % 86400 // 3600
         if len(times) >= 24:
             profiles[name] = [degrees[hours == h].mean() - degrees.mean() if h in hours else 0 for h in range(24)]
-    names, _, labels, distances = map(np.array, zip(*tuples(sensors.sensor_profile_clusters(spark, sample_dir))))
+    names, _, labels, distances = map(np.array, zip(*tuples(sensors.sensor_profile_clusters(spark, either_dir))))
     assert sorted(names) == sorted(profiles)
     assert set(labels) == set(range(min(4, len(profiles))))
     points = np.array([profiles[name] for name in names])
@@ -72,11 +72,9 @@ def test_kmeans_with_fewer_different_points_than_clusters(spark, values, cluster
 def test_induction_recovers_planted_rules(spark):
     """The records are made up. Source ``a`` has two rules, ``b`` has none, and some rows are broken."""
     rng = random.Random(4)
-    records = [
-        {"source": rng.choice("aab"), "level": rng.randrange(10), "zone": rng.choice("nesw"), "noise": rng.choice([None, 1])}
-        for _ in range(900)
-    ]
-    messages = table(spark, list(enumerate([*map(json.dumps, records), None, "{}", '{"source":"b"}'])), "seq bigint, value string")
+    choices = {"source": "aab", "level": range(10), "zone": "nesw", "noise": [None, 1]}
+    records = [json.dumps({field: rng.choice(values) for field, values in choices.items()}) for _ in range(900)]
+    messages = table(spark, list(enumerate([*records, None, "{}", '{"source":"b"}'])), "seq bigint, value string")
     planted = [(-2, 0, 1, "a", "level", GREATER, "3"), (-1, 0, 2, "a", "zone", NOT_EQUAL, "n")]
     learned = induce_rules(judge_as_of(messages, RuleBook(table(spark, planted, CHANGE_SCHEMA))))
     steps = tuples(learned.select("source", "step", "parameter", "operator", "value", "accuracy"))

@@ -39,8 +39,13 @@ def topic(spark, tmp_path):
         ),
         ("SELECT count(DISTINCT alias) FROM people", [(0, True, 2), (1, False, 2), (1, True, 3)]),
         ("SELECT id FROM people ORDER BY id DESC LIMIT 1", [(0, True, 2), (1, False, 2), (1, True, 3)]),
+        (
+            "SELECT id FROM people UNION ALL SELECT 10 * count(*) FROM people",
+            [(0, True, 1), (0, True, 2), (0, True, 20), (1, False, 20), (1, True, 3), (1, True, 30)],
+        ),
+        ("SELECT id FROM people WHERE id > (SELECT avg(id) FROM people)", [(0, True, 2), (1, False, 2), (1, True, 3)]),
     ],
-    ids=["appended", "aggregated", "ranked", "distinct", "top"],
+    ids=["appended", "aggregated", "ranked", "distinct", "top", "union", "subquery"],
 )
 def test_adhoc_statements(run, topic, statement, expected):
     for delivery in (FIRST, SECOND):
@@ -62,7 +67,7 @@ def test_the_three_outputs_and_the_quarantine(run, topic):
         topic.add(delivery)
         sql.start_people_sql(topic.stream, run, "people", "SELECT name, id FROM people WHERE id > 1").awaitTermination()
     outputs = {name: run.log(name).read() for name in ("raw", "retract", "append")}
-    assert {name: dict(rows.dtypes)["id"] for name, rows in outputs.items()} == {"raw": "int", "retract": "int", "append": "bigint"}
+    assert [dict(rows.dtypes)["id"] for rows in outputs.values()] == ["int", "int", "bigint"]
     assert_same_rows(outputs["raw"].select("id"), [(1,), (2,), (3,)])
     assert_same_rows(outputs["retract"], [(True, "bob", 2, 0), (True, "ann", 3, 1)])
     assert_same_rows(run.log("quarantine").read().select("value", "error"), [(b"short", "too_few_fields")])

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, table, tuples
+from tests.support import assert_same_rows, table, tuples
+from weirgate import folders
 from weirgate.plans import ordered
 from weirgate.plans.graphs import follow_parents, groups_by_sharing
 from weirgate.plans.joins import lookup
 from weirgate.plans.ranges import expand_range
-from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
-from weirgate.plans.workspace import materialize, materialize_measuring
+from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING, physical_plan
+from weirgate.plans.workspace import materialize, scratch_scope
 
 EIGHT_FIXED_PARTITIONS = {
     "spark.sql.shuffle.partitions": "8",
@@ -69,7 +70,8 @@ def test_sliced_measures_equal_plain_windows(skewed, large_plans, configure):
 
 @pytest.mark.parametrize("count", [0, 1, 500])
 def test_numbering_a_whole_table(spark, count):
-    numbered = ordered.running(spark.range(count).selectExpr("-id AS place"), [], ["place"], number=ordered.row_number())
+    rows = spark.range(count).selectExpr("-id AS place")
+    numbered = ordered.running(rows, [], ["place"], number=ordered.row_number())
     assert_same_rows(numbered, [(-i, count - i) for i in range(count)])
     assert "SinglePartition" not in physical_plan(numbered)
 
@@ -125,5 +127,10 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_measuring_no_rows(spark):
-    assert materialize_measuring(spark.range(3).where("false"), F.sum("id"))[1] == 0
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = materialize(spark.range(3).coalesce(1)).inputFiles()
+        assert folders.exists(spark, inside)
+    assert not folders.exists(spark, inside)
+    assert outside.count() == 3

@@ -5,11 +5,12 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
-from tests.support import Landing, assert_same_rows, duck, physical_plan, table, tuples
+from tests.support import Landing, assert_same_rows, duck, table, tuples
 from weirgate.jobs import rules as jobs
 from weirgate.operators.changelog import TableName
 from weirgate.operators.rule_filter import RuleBook, judge_as_of
 from weirgate.operators.rules import current_rules, decode_changes, valid_changes
+from weirgate.plans.sizing import physical_plan
 from weirgate.queries import rules as queries
 from weirgate.queries.terms import RECORDS, RULES, verdict_terms
 from weirgate.streaming import rules as streams

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duck, physical_plan, table
+from tests.support import assert_same_rows, duck, table
 from weirgate.jobs import changelog as changelog_jobs
 from weirgate.jobs.records import collect_dead_letters
 from weirgate.jobs.words import merge_days, word_totals
 from weirgate.operators.changelog import TableName, from_position
+from weirgate.plans.sizing import physical_plan
 from weirgate.queries.changelog import REPLICA_MERGE_SQL
 from weirgate.queries.records import DEAD_LETTER_TABLE_SQL
 from weirgate.queries.terms import CHANGES
@@ -69,7 +70,8 @@ def test_overlapping_merges_apply_each_change_once(spark, data_dir, tmp_path):
 
 
 def test_a_second_run_adds_only_new_dead_letters(spark, data_dir, tmp_path):
-    records, people, sensors = (read_table(spark, data_dir, name) for name in ("record_messages", "person_messages", "sensor_lines"))
+    feeds = ("record_messages", "person_messages", "sensor_lines")
+    records, people, sensors = (read_table(spark, data_dir, name) for name in feeds)
     collect_dead_letters(records, people, sensors.limit(0), str(tmp_path / "letters"))
     letters = collect_dead_letters(records, people, sensors, str(tmp_path / "letters"))
     assert_same_rows(letters, duck(data_dir, DEAD_LETTER_TABLE_SQL))
@@ -77,7 +79,8 @@ def test_a_second_run_adds_only_new_dead_letters(spark, data_dir, tmp_path):
 
 def test_a_replay_of_an_archived_log_skips_earlier_files(spark, tmp_path):
     positions = [("log.999998", 500), ("log.999999", 4), ("log.999999", 120), ("log.1000000", 4)]
-    archive = changelog_jobs.archive_log(table(spark, positions, "log_file string, log_pos bigint"), str(tmp_path / "log"))
+    log = table(spark, positions, "log_file string, log_pos bigint")
+    archive = changelog_jobs.archive_log(log, str(tmp_path / "log"))
     replayed = from_position(archive, "log.999999", 120)
     assert_same_rows(replayed.drop("file_no"), positions[2:])
     assert "PartitionFilters: [isnotnull(file_no" in physical_plan(replayed)
@@ -85,9 +88,9 @@ def test_a_replay_of_an_archived_log_skips_earlier_files(spark, tmp_path):
 
 def test_extracting_a_table_decodes_by_type_and_quarantines(spark, tmp_path):
     images = ['{"n":-7,"ok":true,"x":1e2}', '{"n":" 7","ok":"maybe","x":"inf"}', None, '{"n":']
-    rows = [{"db_name": "d", "table_name": "t", "op": "c", "log_row": row, "after": image} for row, image in enumerate(images)]
-    output = tmp_path / "out"
-    decoded = changelog_jobs.extract_table(table(spark, rows, "db_changes"), TableName("d", "t"), "n int, ok boolean, x double", str(output))
+    rows = [(4, "log.1", row, None, "d", "t", "k", "c", None, image) for row, image in enumerate(images)]
+    changes, output = table(spark, rows, "db_changes"), str(tmp_path / "out")
+    decoded = changelog_jobs.extract_table(changes, TableName("d", "t"), "n int, ok boolean, x double", output)
     assert_same_rows(decoded.select("n", "ok", "x"), [(-7, True, 100.0), (None, None, None)])
-    quarantine = spark.read.parquet(str(output)).where(F.col("outcome") == "quarantined")
+    quarantine = spark.read.parquet(output).where(F.col("outcome") == "quarantined")
     assert_same_rows(quarantine.select("error", "raw_image"), [("no_image", None), ("not_object", '{"n":')])

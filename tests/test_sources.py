@@ -11,6 +11,7 @@ from weirgate.sources.tables import SCHEMAS
 
 KAFKA_ROW = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 NOON = datetime(2024, 3, 4, 12)
+COMMITTED = datetime(1970, 1, 1, 0, 0, 1)
 IMAGE = '{"id":7,"source":"a","parameter":"v","operator":2,"value":"x","cost":1.50}'
 ORIGIN = '{"db":"app","table":"rules","file":"log.12","pos":4,"row":1,"ts_ms":1000,"gtid":null}'
 ENVELOPE = f'{{"before":null,"after":{IMAGE},"source":{ORIGIN},"op":"c"}}'
@@ -27,7 +28,8 @@ def check(rows, name, expected):
 
 
 def test_person_messages(spark):
-    check(kafka.as_person_messages(topic(spark, b"a,b,1")), "person_messages", [(0, "t", 3, b'{"id":7}', b"a,b,1", NOON)])
+    expected = (0, "t", 3, b'{"id":7}', b"a,b,1", NOON)
+    check(kafka.as_person_messages(topic(spark, b"a,b,1")), "person_messages", [expected])
 
 
 def test_record_messages(spark):
@@ -36,12 +38,12 @@ def test_record_messages(spark):
 
 
 def test_rule_changes(spark):
-    expected = (0, "c", None, (7, "a", "v", 2, "x"), ("app", "rules", "log.12", 4, 1), datetime(1970, 1, 1, 0, 0, 1), NOON)
+    expected = (0, "c", None, (7, "a", "v", 2, "x"), ("app", "rules", "log.12", 4, 1), COMMITTED, NOON)
     check(kafka.as_rule_changes(topic(spark, ENVELOPE.encode())), "rule_changes", [expected])
 
 
 def test_db_changes_keep_their_images_as_written(spark):
-    expected = (4, "log.12", 1, None, "app", "rules", "7", "c", None, IMAGE, datetime(1970, 1, 1, 0, 0, 1), NOON)
+    expected = (4, "log.12", 1, None, "app", "rules", "7", "c", None, IMAGE, COMMITTED, NOON)
     check(kafka.as_db_changes(topic(spark, ENVELOPE.encode(), None)), "db_changes", [expected])
 
 

@@ -15,7 +15,7 @@ from weirgate.operators.rules import RULE_TABLE
 from weirgate.queries.catalog import all_queries
 from weirgate.session import build_session
 from weirgate.sinks.files import write_table
-from weirgate.sources import kafka
+from weirgate.sources import jdbc, kafka
 from weirgate.sources.tables import read_path, stream_path
 from weirgate.sources.text import socket_lines, stream_lines
 from weirgate.streaming import capture, messages, rules, sensors, sql, words
@@ -62,6 +62,14 @@ def rule_filter(spark: SparkSession, options: Options) -> StreamingQuery:
     return start(records, envelopes, _run(spark, options), options.table, options.strict)
 
 
+def snapshot_table(spark: SparkSession, options: Options) -> None:
+    """Read one database table over JDBC into snapshot rows."""
+    table = TableName.parse(options.table)
+    rows = jdbc.read_in_ranges(spark, options.url, options.table, options.key, options.connections)
+    snapshot = jdbc.as_snapshot(rows, table.db, table.table, options.key, options.file, options.position)
+    write_table(snapshot, options.output)
+
+
 def capture_database(spark: SparkSession, options: Options) -> StreamingQuery:
     """Write a snapshot and then every later change as tagged lines."""
     changes = _stream(spark, options, options.changes, "db_changes")
@@ -78,13 +86,15 @@ def replicate(spark: SparkSession, options: Options) -> StreamingQuery:
 
 def replay_log(spark: SparkSession, options: Options) -> None:
     """List a stored change log from a position onward."""
-    changelog_jobs.replay_log(read_path(spark, options.changes, "db_changes"), options.file, options.position, options.output)
+    changes = read_path(spark, options.changes, "db_changes")
+    changelog_jobs.replay_log(changes, options.file, options.position, options.output)
 
 
 def restore(spark: SparkSession, options: Options) -> None:
     """Write all captured tables as they stood at a moment."""
     snapshot = read_path(spark, options.snapshot, "db_snapshot")
-    changelog_jobs.restore_tables(snapshot, read_path(spark, options.changes, "db_changes"), options.moment, options.output)
+    changes = read_path(spark, options.changes, "db_changes")
+    changelog_jobs.restore_tables(snapshot, changes, options.moment, options.output)
 
 
 def word_count(spark: SparkSession, options: Options) -> None:
@@ -171,6 +181,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--unordered", action="store_true", help="the inputs share no clock; use the newest rules")
     command.add_argument("--strict", **strict)
 
+    command = add(snapshot_table, url="JDBC URL", table="db.table", key="numeric primary key", output=new_folder)
+    command.add_argument("--file", required=True, help="the server's log file, noted before this job starts")
+    command.add_argument("--position", type=int, required=True, help="the position in that file")
+    command.add_argument("--connections", type=int, default=8, help="number of key ranges read side by side")
     command = add(capture_database, streaming=True, snapshot=snapshot, changes=_LANDING)
     command.add_argument("--tables", **tables)
     command.add_argument("--tag", default="mysql")

@@ -36,7 +36,7 @@ def create(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
+def create_until_exit(spark: SparkSession, parent: str, label: str) -> str:
     """Make a uniquely named folder inside ``parent``. That folder alone goes when Spark exits."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
@@ -45,6 +45,18 @@ def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder inside ``parent``. That folder alone goes when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free."""
     system, old = _locate(spark, source)

@@ -17,4 +17,4 @@ def once(value: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` within one expression, with ``value`` evaluated a single time."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_SIZE = 64
-
 
 def block_of(number: str) -> Column:
     return F.expr(f"shiftright(bigint({number}), 6)")

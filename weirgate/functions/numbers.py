@@ -1,6 +1,6 @@
-"""Strict conversions from text to numbers.
+"""Strict conversions from text to numbers, and repeatable draws.
 
-Spark's casts accept blanks, ``inf`` and ``nan``, and round away extra decimals. These functions
+Spark's casts accept blanks, ``inf`` and ``nan``, and round away extra decimals. The conversions
 check the spelling first and give null for anything else.
 """
 
@@ -31,3 +31,8 @@ def decimal_spelling(precision: int, scale: int) -> str:
 
 def exact_decimal(text: Column, precision: int, scale: int) -> Column:
     return cast_if_spelled(text, decimal_spelling(precision, scale), f"decimal({precision},{scale})")
+
+
+def lot(*columns: Column | str) -> Column:
+    """A number in (0, 1] that is as good as random but depends only on the columns, so retries agree."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1) / float(1 << 53)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirgate.operators import changelog, replica
-from weirgate.operators.changelog import CHANGE_ID, LOG_ORDER, ROW, TABLE, TableName
+from weirgate.operators.changelog import LOG_ORDER, ROW, TABLE, TableName
 from weirgate.plans.joins import lookup
 from weirgate.sinks.batch_log import BatchLog
 from weirgate.sinks.files import write_lines, write_table, write_with_quarantine

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from weirgate.functions.binding import once
 from weirgate.operators.changelog import TableName, with_json_line
 from weirgate.operators.errors import accepted, rejected
-from weirgate.operators.rule_filter import RuleBook, applying_rules, judge_as_of, judge_by_current, judgement, with_error
+from weirgate.operators.rule_filter import (
+    RuleBook,
+    applying_rules,
+    judge_as_of,
+    judge_by_current,
+    judgement,
+    with_error,
+)
 from weirgate.operators.rules import CHANGE_COLUMNS, CHANGE_SCHEMA, RULE_KEY, RULE_TABLE, decode_changes
 from weirgate.plans.workspace import materialize
 from weirgate.sinks.files import write_lines, write_table, write_with_quarantine
@@ -66,7 +73,8 @@ class PublishedRecords:
         actions = materialize(
             judged.join(held, "seq", "left")
             .where("(new_verdict = 'pass') != coalesce(held, false)")
-            .selectExpr("seq", "source", "if(held, 'delete', 'insert') AS action", "old_verdict", "new_verdict", "value")
+            .withColumn("action", F.expr("if(held, 'delete', 'insert')"))
+            .select("seq", "source", "action", "old_verdict", "new_verdict", "value")
         )
         self._merge(actions.withColumn("removed", F.col("action") == "delete"))
         return actions

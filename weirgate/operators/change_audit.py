@@ -18,9 +18,11 @@ def column_changes(changes: DataFrame) -> DataFrame:
     """One row for each field that an update added, removed or changed."""
     kept = [*CHANGE_ID, *ROW, "committed_at"]
     updates = changes.where("op = 'u' AND row_key IS NOT NULL AND before != after").select(*kept, "before", "after")
-    parsed = spread(updates).withColumn("old", once(field_texts("before"))).withColumn("new", once(field_texts("after")))
     return (
-        parsed.withColumn("field", F.expr("explode(array_union(map_keys(old), map_keys(new)))"))
+        spread(updates)
+        .withColumn("old", once(field_texts("before")))
+        .withColumn("new", once(field_texts("after")))
+        .withColumn("field", F.expr("explode(array_union(map_keys(old), map_keys(new)))"))
         .selectExpr(
             *CHANGE_ID,
             "field",

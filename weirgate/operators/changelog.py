@@ -40,16 +40,14 @@ class TableName:
         return cls(db, table)
 
 
-def file_number(log_file: str) -> int:
-    """The number that ends a log file's name. Names do not sort once it gains a digit."""
-    return int(log_file.rpartition(".")[2])
+def file_no(log_file: Column | str = "log_file") -> Column:
+    """The number that ends a log file's name. The names stop sorting when it gains a digit."""
+    return F.substring_index(log_file, ".", -1).cast("bigint")
 
 
 def with_file_no(log: DataFrame) -> DataFrame:
     """Add ``file_no``, unless the log is stored with it, as a log partitioned by file is."""
-    if "file_no" in log.columns:
-        return log
-    return log.withColumn("file_no", F.expr("bigint(substring_index(log_file, '.', -1))"))
+    return log if "file_no" in log.columns else log.withColumn("file_no", file_no())
 
 
 def of_tables(rows: DataFrame, *tables: TableName) -> DataFrame:
@@ -93,8 +91,9 @@ def with_json_line(rows: DataFrame) -> DataFrame:
 
 def from_position(changes: DataFrame, log_file: str, log_pos: int) -> DataFrame:
     """The changes at or after a position, on a table or a stream."""
-    start = file_number(log_file)
-    return with_file_no(changes).where(f"file_no >= {start} AND (file_no > {start} OR log_pos >= {log_pos:d})")
+    first_file = file_no(F.lit(log_file))
+    in_files = with_file_no(changes).where(F.col("file_no") >= first_file)
+    return in_files.where((F.col("file_no") > first_file) | (F.col("log_pos") >= log_pos))
 
 
 def replay(changes: DataFrame, log_file: str, log_pos: int) -> DataFrame:
@@ -107,7 +106,7 @@ def undo(changes: DataFrame, back_to_file: str) -> DataFrame:
     """The inverse of each row change since the start of a log file, numbered from the newest."""
     inverse = (
         row_changes(changes)
-        .where(F.col("file_no") >= file_number(back_to_file))
+        .where(F.col("file_no") >= file_no(F.lit(back_to_file)))
         .selectExpr(
             *ROW,
             "CASE op WHEN 'u' THEN 'u' WHEN 'd' THEN 'c' ELSE 'd' END AS undo_op",

@@ -4,23 +4,21 @@ Records are never shuffled to meet their rules. The rules are grouped into one l
 and stretch of arrivals, the lists are broadcast, and each record checks the list that it joins.
 """
 
-import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from weirgate.functions.binding import once
+from weirgate.functions.binding import let, once
 from weirgate.functions.json_fields import render_fields
 from weirgate.functions.text import utf16_key
 from weirgate.operators.errors import fail_on_error
 from weirgate.operators.records import parse_records, sourced_records
 from weirgate.operators.rules import CONDITION, EQUAL, GREATER, LESS, NOT_EQUAL, current_rules, rule_versions
 from weirgate.plans.joins import salted_join
-from weirgate.plans.sizing import broadcast_limit, is_small, row_bytes
+from weirgate.plans.sizing import broadcast_limit, row_bytes
 
-_MOST_STRETCHES = 64
-_STRETCHES_FOR_FEW_RECORDS = 8
+_MOST_STRETCHES = 32
 
 
 class RuleBook:
@@ -44,30 +42,26 @@ class RuleBook:
         rules = current_rules(self.changes).select("source", "id", *CONDITION)
         return self._attach(records, rules, ["source"], name)
 
-    def attach_in_force(self, records: DataFrame, name: str = "rules", versions: DataFrame | None = None) -> DataFrame:
-        """Add the rules of each record's source that were in force at its ``seq``, in order of id."""
+    def attach_in_force(self, records: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+        """Add as ``rules`` those of each record's source that were in force at its ``seq``, in order of id.
+
+        ``versions`` replaces the feed's rule versions, with fewer rows or further columns.
+        """
         versions = rule_versions(self.changes) if versions is None else versions
-        stretched = versions.drop("version", "ended_by").withColumn(
-            "stretch",
-            F.explode(
-                F.sequence(
-                    self.stretch(records, F.col("valid_from")),
-                    self.stretch(records, F.coalesce(F.col("valid_to").cast("double"), F.lit(math.inf))),
-                )
-            ),
-        )
-        in_force = f"filter({name}, rule -> rule.valid_from <= seq AND (rule.valid_to IS NULL OR seq < rule.valid_to))"
-        return self.attach_by_stretch(records, stretched, name).withColumn(name, F.expr(in_force))
+        end = F.coalesce("valid_to", F.lit(self.extent.last))
+        overlapped = F.sequence(self.stretch(F.col("valid_from")), self.stretch(end))
+        entries = versions.drop("version", "ended_by").withColumn("stretch", F.explode(overlapped))
+        in_force = "filter(rules, rule -> rule.valid_from <= seq AND coalesce(seq < rule.valid_to, true))"
+        return self.attach_by_stretch(records, entries, "rules").withColumn("rules", F.expr(in_force))
 
     def attach_by_stretch(self, records: DataFrame, entries: DataFrame, name: str) -> DataFrame:
         """Add the ``entries``, at most one for each change and stretch, of each record's source and stretch."""
-        placed = records.withColumn("stretch", self.stretch(records, F.col("seq")))
+        placed = records.withColumn("stretch", self.stretch(F.col("seq")))
         return self._attach(placed, entries, ["source", "stretch"], name).drop("stretch")
 
-    def stretch(self, records: DataFrame, seq: Column) -> Column:
-        """Which of the even stretches between the first and the last change a seq lies in."""
-        wanted = _STRETCHES_FOR_FEW_RECORDS if is_small(records) else _MOST_STRETCHES
-        count = min(wanted, self._copies_that_fit or wanted)
+    def stretch(self, seq: Column) -> Column:
+        """Which of the even stretches from the first change to the last a seq lies in, or is nearest to."""
+        count = min(_MOST_STRETCHES, self._copies_that_fit or _MOST_STRETCHES)
         first, last = float(self.extent.first or 0), float(self.extent.last or 0)
         share = (F.greatest(F.least(seq.cast("double"), F.lit(last)), F.lit(first)) - first) / (last - first or 1.0)
         return F.floor(share * (count - 1))
@@ -87,40 +81,41 @@ class RuleBook:
 
 
 def holds(text: Column, operator: Column, value: Column) -> Column:
-    """Whether a field's text satisfies a condition; null for an order against a null value.
+    """True if a field's text satisfies a condition, and otherwise false or null.
 
-    Texts compare by UTF-16 code unit, so ``100`` is less than ``30``. An unknown operator never holds.
+    Texts compare by UTF-16 code unit, so ``100`` is less than ``30``. Every text differs from a null
+    value. Nothing holds for a null text or an unknown operator.
     """
     return (
-        F.when(operator == EQUAL, text.eqNullSafe(value))
-        .when(operator == NOT_EQUAL, ~text.eqNullSafe(value))
+        F.when(operator == EQUAL, text == value)
+        .when(operator == NOT_EQUAL, F.coalesce(text != value, text.isNotNull()))
         .when(operator == LESS, utf16_key(text) < utf16_key(value))
         .when(operator == GREATER, utf16_key(text) > utf16_key(value))
-        .otherwise(False)
     )
 
 
 def outcome(rule: Column) -> Column:
-    """What a rule makes of the record's ``fields``. The outcomes sort from the gravest.
+    """What a rule makes of the record's ``fields``.
 
-    It has ``erred`` on a null field or an order against a null value, has ``failed`` or ``held``
-    on any other field, and is ``skipped`` if the record lacks the field.
+    It is ``skipped`` if the record lacks the field, has ``erred`` on a null field or an order
+    against a null value, and has otherwise ``held`` or ``failed``.
     """
     text = F.col("fields")[rule["parameter"]]
-    present = F.array_contains(F.map_keys("fields"), rule["parameter"])
+    undefined = text.isNull() | (rule["value"].isNull() & rule["operator"].isin(LESS, GREATER))
     return (
-        F.when(text.isNull(), F.when(present, "erred").otherwise("skipped"))
-        .when(holds(text, rule["operator"], rule["value"]), "held")
-        .when(rule["value"].isNull() & rule["operator"].isin(LESS, GREATER), "erred")
-        .otherwise("failed")
+        F.when(holds(text, rule["operator"], rule["value"]), "held")
+        .when(F.array_contains(F.map_keys("fields"), rule["parameter"]), F.when(undefined, "erred").otherwise("failed"))
+        .otherwise("skipped")
     )
 
 
-def judgement(rules: Column) -> Column:
-    """A struct of the record's ``verdict`` under the rules, its ``reason`` and the ``rule_id`` to blame."""
+def objecting(rules: Column) -> Column:
+    """The rules that fail or err on the record."""
+    return F.filter(rules, lambda rule: outcome(rule).isin("failed", "erred"))
 
-    def gravest(so_far: Column, rule: Column) -> Column:
-        return F.least(so_far, F.struct(outcome(rule).alias("outcome"), rule["id"].alias("id")))
+
+def judgement(rules: Column) -> Column:
+    """A struct of the record's ``verdict``, its ``reason`` and the first ``rule_id`` to blame."""
 
     def verdict(name: str, reason: str | None = None, rule_id: Column | None = None) -> Column:
         return F.struct(
@@ -129,16 +124,17 @@ def judgement(rules: Column) -> Column:
             F.lit(rule_id).cast("int").alias("rule_id"),
         )
 
-    def conclude(check: Column) -> Column:
+    def conclude(objections: Column) -> Column:
+        erring = F.filter(objections, lambda rule: outcome(rule) == "erred")
         return (
             F.when(F.col("fields").isNull(), verdict("error", "not_object"))
             .when(F.col("source").isNull(), verdict("error", "no_source"))
-            .when(check["outcome"] == "erred", verdict("error", "rule_error", check["id"]))
-            .when(check["outcome"] == "failed", verdict("drop", "rule_failed", check["id"]))
-            .otherwise(verdict("pass"))
+            .when(F.size(objections) == 0, verdict("pass"))
+            .when(F.size(erring) > 0, verdict("error", "rule_error", erring[0]["id"]))
+            .otherwise(verdict("drop", "rule_failed", objections[0]["id"]))
         )
 
-    return F.aggregate(rules, F.lit(None).cast("struct<outcome:string,id:int>"), gravest, conclude)
+    return let(objecting(rules), conclude)
 
 
 def with_verdict(records: DataFrame) -> DataFrame:

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirgate.functions.numbers import lot
 from weirgate.functions.text import utf16_key
-from weirgate.operators.rule_filter import outcome
+from weirgate.operators.rule_filter import objecting, outcome
 from weirgate.operators.rules import CONDITION, EQUAL, GREATER, LESS, NOT_EQUAL
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import group_sum, running, running_sum
-from weirgate.plans.workspace import materialize, materialize_measuring
+from weirgate.plans.workspace import materialize
 from weirgate.sinks.batch_log import empty_table
 
 _LEARNED = "source string, step int, parameter string, operator int, value string, gain bigint"
 
 
-def induce_rules(judged: DataFrame, most_rules: int = 3, least_gain: int = 3, held_out_share: float = 0.25) -> DataFrame:
+def induce_rules(
+    judged: DataFrame, most_rules: int = 3, least_gain: int = 3, held_out_share: float = 0.25
+) -> DataFrame:
     """Learn rules by sequential covering, for all sources at once, and score them on unseen records.
 
     Each step adds the rule with the highest ``gain``: the dropped records less the passed ones
@@ -22,17 +25,16 @@ def induce_rules(judged: DataFrame, most_rules: int = 3, least_gain: int = 3, he
     rule and a step 0 without any. ``accuracy`` is the share of the ``held_out`` records whose
     verdict the rules up to that step reproduce.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("seq"), 1) / float(1 << 63)
     examples = materialize(
-        judged.where("verdict != 'error'").select(
-            "seq", "source", "fields", F.expr("verdict = 'pass' AS passed"), (draw < held_out_share).alias("held_out")
-        )
+        judged.where("verdict != 'error'")
+        .selectExpr("seq", "source", "fields", "verdict = 'pass' AS passed")
+        .withColumn("held_out", lot("seq") <= held_out_share)
     )
     learned = empty_table(judged.sparkSession, _LEARNED)
     remaining = examples.where("NOT held_out")
     for step in range(1, most_rules + 1):
-        best, found = materialize_measuring(_best_rules(remaining).where(F.col("gain") >= least_gain), F.count("*"))
-        if not found:
+        best = materialize(_best_rules(remaining).where(F.col("gain") >= least_gain))
+        if best.isEmpty():
             break
         learned = learned.unionByName(best.withColumn("step", F.lit(step)))
         chosen = best.select("source", F.struct(*CONDITION).alias("rule"))
@@ -77,13 +79,13 @@ def _score(learned: DataFrame, examples: DataFrame, most_rules: int) -> DataFram
     rule_sets = learned.groupBy("source").agg(
         F.sort_array(F.collect_list(F.struct("step", *CONDITION, "gain"))).alias("rules")
     )
-    rejecting = F.filter("rules", lambda rule: outcome(rule).isin("failed", "erred"))
     agreeing = [
-        F.expr(f"count_if(held_out AND passed = coalesce(rejected_at > {step}, true))") for step in range(most_rules + 1)
+        F.expr(f"count_if(held_out AND passed = coalesce(rejected_at > {step}, true))")
+        for step in range(most_rules + 1)
     ]
     tallies = (
         lookup(examples, rule_sets, ["source"], spread_by=["seq"])
-        .withColumn("rejected_at", F.get(rejecting, 0)["step"])
+        .withColumn("rejected_at", F.get(objecting(F.col("rules")), 0)["step"])
         .groupBy("source")
         .agg(F.count_if("held_out").alias("held_out"), F.array(*agreeing).alias("agreeing"))
     )

@@ -13,6 +13,7 @@ from weirgate.operators.rule_filter import (
     judge_as_of,
     judge_by_current,
     judgement,
+    objecting,
     outcome,
     with_verdict,
 )
@@ -97,10 +98,9 @@ def stale_rule_impact(messages: DataFrame, book: RuleBook) -> DataFrame:
     versions = rule_versions(changes.withColumn("stale_from", F.col("next_of_id.seq")), "stale_from")
     stale = F.expr("filter(rules, rule -> rule.stale_from <= seq)")
     fresh = F.expr("filter(rules, rule -> rule.stale_from IS NULL OR seq < rule.stale_from)")
-    objecting = F.filter(stale, lambda rule: outcome(rule).isin("failed", "erred"))
     suspects = (
         book.attach_in_force(sourced_records(messages), versions=versions)
-        .withColumn("stale_rule_id", once(F.get(objecting, 0)["id"]))
+        .withColumn("stale_rule_id", once(F.get(objecting(stale), 0)["id"]))
         .where("stale_rule_id IS NOT NULL")
         .withColumn("verdict_by_id", once(judgement(fresh)["verdict"]))
     )
@@ -131,19 +131,18 @@ def delay_exposure(messages: DataFrame, book: RuleBook) -> DataFrame:
     A change is listed only under the stretches in which some record arrived after its commit. That
     leaves a record a few candidates, without assuming that ``seq`` and the clocks agree.
     """
-    records = sourced_records(messages)
-    latest_arrivals = messages.groupBy(book.stretch(records, F.col("seq")).alias("stretch")).agg(
+    latest_arrivals = messages.groupBy(book.stretch(F.col("seq")).alias("stretch")).agg(
         F.max("arrived_at").alias("latest_arrival")
     )
     candidates = (
-        book.changes.withColumn("stretch", F.explode(F.sequence(F.lit(0), book.stretch(records, F.col("seq")))))
+        book.changes.withColumn("stretch", F.explode(F.sequence(F.lit(0), book.stretch(F.col("seq")))))
         .join(latest_arrivals, "stretch")
         .where("committed_at <= latest_arrival")
         .select("source", "stretch", "seq", "committed_at")
     )
     pending = "filter(candidates, change -> change.seq > seq AND change.committed_at <= arrived_at)"
     exposed = (
-        book.attach_by_stretch(records, candidates, "candidates")
+        book.attach_by_stretch(sourced_records(messages), candidates, "candidates")
         .withColumn("pending", once(F.expr(pending)))
         .where("size(pending) > 0")
     )

@@ -6,6 +6,7 @@ old source's copy in force.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,11 +115,9 @@ def lint(rules: DataFrame) -> DataFrame:
     rules = materialize(rules.select(*RULE_KEY, *CONDITION, F.expr(flaw).alias("finding")))
     broken = rules.where("finding IS NOT NULL").withColumn("other_id", F.col("id"))
     sound = rules.where("finding IS NULL").drop("finding")
-    findings = [
-        part.selectExpr("source", "least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "parameter", "finding")
-        for part in (broken, _pairs_by_value(sound), _crossed_bounds(sound))
-    ]
-    return findings[0].union(findings[1]).union(findings[2])
+    columns = ["source", "least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "parameter", "finding"]
+    findings = [part.selectExpr(*columns) for part in (broken, _pairs_by_value(sound), _crossed_bounds(sound))]
+    return reduce(DataFrame.unionByName, findings)
 
 
 def _pairs_by_value(rules: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@ further one. Only the centres, a few hundred numbers for each start, come back f
 
 import json
 import math
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirgate.functions.numbers import lot
+
 Centres = list[list[float]]
 
 _TRIAL_PASSES = 4
@@ -56,14 +59,17 @@ def _add_centre(points: DataFrame, trials: list[Centres]) -> list[Centres]:
 
 def _waiting_time(draw: int) -> Column:
     """An exponential variate that depends only on the point, the start and the draw."""
-    return F.expr(f"-ln((shiftrightunsigned(xxhash64(point, start, {draw:d}), 11) + 1) / {1 << 53})")
+    return -F.ln(lot("point", "start", F.lit(draw)))
 
 
 def _assign(points: DataFrame, trials: list[Centres]) -> DataFrame:
     """Each point once for each ``start``, with its nearest ``cluster_no`` and ``squared`` distance."""
     clusters, dimensions = max(map(len, trials)), len(trials[0][0])
     all_centres = F.from_json(F.lit(json.dumps(trials)), "array<array<array<double>>>")
-    squares = [" + ".join(f"pow(point[{i}] - get(centres, {c})[{i}], 2)" for i in range(dimensions)) for c in range(clusters)]
+    squares = [
+        " + ".join(f"pow(point[{i}] - get(centres, {cluster})[{i}], 2)" for i in range(dimensions))
+        for cluster in range(clusters)
+    ]
     return (
         points.select("*", F.posexplode(all_centres).alias("start", "centres"))
         .withColumn("squares", F.expr(f"array({', '.join(squares)})"))
@@ -74,9 +80,7 @@ def _assign(points: DataFrame, trials: list[Centres]) -> DataFrame:
 
 def _lloyd_pass(points: DataFrame, trials: list[Centres]) -> list[tuple[float, Centres]]:
     """For each start, the cost of its centres and the means of their non-empty clusters."""
-    mean = F.expr(f"array({', '.join(f'avg(point[{i}])' for i in range(len(trials[0][0])))})")
-    clusters = sorted(_assign(points, trials).groupBy("start", "cluster_no").agg(F.sum("squared"), mean).collect())
-    return [
-        (sum(cost for of, _, cost, _ in clusters if of == start), [centre for of, _, _, centre in clusters if of == start])
-        for start in range(len(trials))
-    ]
+    mean = F.array(*[F.expr(f"avg(point[{i}])") for i in range(len(trials[0][0]))]).alias("mean")
+    clusters = _assign(points, trials).groupBy("start", "cluster_no").agg(F.sum("squared").alias("cost"), mean)
+    by_start = [list(rows) for _, rows in groupby(sorted(clusters.collect()), key=lambda row: row.start)]
+    return [(sum(row.cost for row in rows), [row.mean for row in rows]) for rows in by_start]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirgate.plans.joins import lookup
-from weirgate.plans.workspace import materialize, materialize_measuring
+from weirgate.plans.workspace import materialize, reusable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,18 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     while True:
         lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower"))
-        lifted = lookup(edges, lowest, ["low"], spread_by=["high"]).selectExpr(
-            "high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved"
-        )
+        joined = lookup(edges, lowest, ["low"], spread_by=["high"])
+        lifted = reusable(joined.selectExpr("high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved"))
         lowest = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
         gathered = lookup(lifted, lowest, ["high"], spread_by=["low"]).selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
         )
-        edges, moved = materialize_measuring(
-            gathered.groupBy("high", "low").agg(F.max("moved").alias("moved")), F.count_if("moved")
-        )
-        edges = edges.drop("moved")
-        if not moved:
+        stored = materialize(gathered.groupBy("high", "low").agg(F.max("moved").alias("moved")))
+        edges = stored.drop("moved")
+        if stored.where("moved").isEmpty():
             return edges
 
 
@@ -70,7 +67,8 @@ def follow_parents(links: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        walks, still_open = materialize_measuring(walks, F.count_if(~F.col("ended")))
+        walks = materialize(walks)
+        still_open = walks.where("NOT ended").count()
         if still_open in (0, open_before):
             return walks
         open_before = still_open

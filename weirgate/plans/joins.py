@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirgate.plans.sizing import broadcast_limit, is_small, row_bytes, shuffle_partitions
-from weirgate.plans.workspace import materialize, materialize_measuring
+from weirgate.plans.sizing import fits_broadcast, is_small, shuffle_partitions
+from weirgate.plans.workspace import materialize
 
 _MOST_HOT_KEYS = 10_000
 
@@ -14,14 +14,14 @@ _MOST_HOT_KEYS = 10_000
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Left or inner join that broadcasts the dimension if its measured size allows, else salts.
+    """Left, inner or semi join that broadcasts the dimension if its measured size allows, else salts.
 
     ``spread_by`` names fact columns that vary within a key. The dimension is computed only once.
     """
     if is_small(facts):
         return facts.join(dimension, list(on), how)
-    dimension, size = materialize_measuring(dimension, F.sum(row_bytes(dimension.schema)))
-    if size <= broadcast_limit(facts.sparkSession):
+    dimension = materialize(dimension)
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     return salted_join(facts, dimension, on, spread_by, how)
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirgate.functions.binding import once
+from weirgate.functions.numbers import lot
 from weirgate.plans.joins import lookup
 from weirgate.plans.sizing import is_small, shuffle_partitions
-from weirgate.plans.workspace import materialize_measuring
+from weirgate.plans.workspace import materialize
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 16_384
@@ -144,8 +145,7 @@ def _within(
 def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    rows, count = materialize_measuring(rows, F.count("*"))
-    sliced, place = _with_slice(rows, count, keys, order), F.struct(*order)
+    sliced, place = _with_slice(materialize(rows), keys, order), F.struct(*order)
 
     over_slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = [measure.carried(F.col(name), over_slices).alias(name) for name, measure in measures.items()]
@@ -162,26 +162,27 @@ def _in_slices(
     return windowed.join(carries, "_slice", "left").withColumns(results).drop("_slice", "_carried")
 
 
-def _with_slice(rows: DataFrame, count: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which rises along a split group and is its alone, or is a negative hash of a whole one."""
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
     placed = rows.withColumns({"_group": F.struct(*keys), "_place": F.struct(*order)})
-    found = lookup(placed, _cut_points(placed, count, slices), ["_group"], spread_by=order)
+    found = lookup(placed, _cut_points(placed, slices), ["_group"], spread_by=order)
 
     # A binary search with one projection for each step stays in generated code. Written as a
     # higher-order function it would be interpreted, and take longer than the shuffle and sort.
     found = found.withColumn("_passed", F.lit(0))
     for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
-        found = found.withColumn("_passed", F.expr(f"_passed + if(get(_cuts, _passed + {step - 1}) <= _place, {step}, 0)"))
+        passed = f"_passed + if(get(_cuts, _passed + {step - 1}) <= _place, {step}, 0)"
+        found = found.withColumn("_passed", F.expr(passed))
     number = F.expr("coalesce(_first_slice + _passed, ~shiftrightunsigned(xxhash64(_group), 1))")
     return found.select(*rows.columns, once(number).alias("_slice"))
 
 
-def _cut_points(placed: DataFrame, count: int, slices: int) -> DataFrame:
+def _cut_points(placed: DataFrame, slices: int) -> DataFrame:
     """About ``slices`` evenly spaced rows of a sample of fixed size, listed by the group they cut."""
-    one_in = count // (slices * _SAMPLES_PER_SLICE) + 1
+    share = slices * _SAMPLES_PER_SLICE / max(placed.count(), 1)
     return (
-        placed.where(f"pmod(xxhash64(_group, _place), {one_in}) = 0")
+        placed.where(lot("_group", "_place") <= share)
         .selectExpr("sort_array(collect_list(struct(_group, _place))) AS sample")
         .selectExpr(f"posexplode(filter(sample, (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)) AS (number, cut)")
         .groupBy("cut._group")

@@ -8,8 +8,6 @@ SMALL_INPUT_SETTING = "spark.weirgate.smallInputBytes"
 BROADCAST_SETTING = "spark.weirgate.broadcastBytes"
 
 MIB = 1 << 20
-# Spark reads up to this many bytes of files in a single task, however many cores are idle.
-_ONE_SCAN_TASK = 4 * MIB
 _ROW_OVERHEAD = 32
 
 
@@ -22,15 +20,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(64 * MIB)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    return rows._jdf.queryExecution().simpleString()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Stored size of everything that a DataFrame reads. Runs no job; unknown sizes count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
 
 
+def _one_scan_task(spark: SparkSession) -> int:
+    """Spark reads up to this many bytes of a file in a single task, however many cores are idle."""
+    return min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the whole input is the work of one scan task, so that no key in it can be too hot."""
-    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_ONE_SCAN_TASK)))
+    spark = rows.sparkSession
+    return input_bytes(rows) < int(spark.conf.get(SMALL_INPUT_SETTING, None) or _one_scan_task(spark))
 
 
 def row_bytes(schema: StructType) -> Column:
@@ -44,6 +53,17 @@ def row_bytes(schema: StructType) -> Column:
     return size
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within the broadcast limit. One whose files exceed it is not even read."""
+    limit = broadcast_limit(stored.sparkSession)
+    return input_bytes(stored) <= limit and total(stored, row_bytes(stored.schema)) <= limit
+
+
+def total(rows: DataFrame, amount: Column | str) -> int:
+    """The sum of an amount over all rows, 0 without any."""
+    return rows.select(F.sum(amount)).first()[0] or 0
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input whose scan would leave most cores idle, ahead of costly work on each row.
 
@@ -51,6 +71,6 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    if rows.isStreaming or not MIB <= size < cores * _ONE_SCAN_TASK // 2:
+    if rows.isStreaming or not MIB <= size < cores * _one_scan_task(rows.sparkSession) // 2:
         return rows
     return rows.repartition(min(cores, 4 * size // MIB))

@@ -4,15 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from weirgate import folders
 from weirgate.plans.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -24,14 +27,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _workspace(application_id: str, shared_folder: str) -> str:
-    return folders.create_temporary(SparkSession.active(), shared_folder, f"weirgate-{application_id}")
+def _application_folder(application_id: str, shared_folder: str) -> str:
+    return folders.create_until_exit(SparkSession.active(), shared_folder, f"weirgate-{application_id}")
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark.sparkContext.applicationId, _shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    workspace = _workspace(spark.sparkContext.applicationId, _shared_folder(spark))
-    return f"{workspace}/{label}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``. It lasts until its scope or the application ends."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that a block made when it ends, as a job without end must."""
+    with folders.temporary(spark, _current_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 @contextmanager
@@ -55,10 +72,3 @@ def materialize(rows: DataFrame) -> DataFrame:
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several branches of a plan read: materialized, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialize(rows)
-
-
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, also returning a count or sum that is taken during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get.get("measure") or 0

@@ -1,9 +1,11 @@
 """Queries over ``db_snapshot`` and ``db_changes``."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.functions.clock import epoch_micros
 from weirgate.jobs import changelog as jobs
@@ -13,8 +15,9 @@ from weirgate.plans.workspace import scratch_path
 from weirgate.queries.terms import CHANGES, CURRENT_FIELDS, TIMELINE, field_of, fleet_rows, json_terms
 from weirgate.sinks.files import write_table
 from weirgate.sources.tables import read_table
-from weirgate.streaming import capture
+from weirgate.streaming import capture, tagged, views
 from weirgate.streaming.replay import Feed, play
+from weirgate.streaming.runs import StreamRun
 
 SITES = TableName("fleet", "sites")
 DEVICES = TableName("fleet", "devices")
@@ -33,13 +36,16 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "db_changes")
 
 
-def _feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(_changes(spark, data_dir), epoch_micros(F.col("captured_at")))
+def _follow(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **tables: TableName) -> StreamRun:
+    """Run a job from the snapshot through the changes in the order of their capture."""
+    changes = Feed(_changes(spark, data_dir), epoch_micros(F.col("captured_at")))
+    return play(start, changes, snapshot=_snapshot(spark, data_dir), **tables)
 
 
 def timeline_of(spark: SparkSession, data_dir: str, *tables: TableName) -> DataFrame:
     """The timeline entries of the given captured tables, or of all."""
-    return replica.timeline(of_tables(_snapshot(spark, data_dir), *tables), of_tables(_changes(spark, data_dir), *tables))
+    snapshot, changes = _snapshot(spark, data_dir), _changes(spark, data_dir)
+    return replica.timeline(of_tables(snapshot, *tables), of_tables(changes, *tables))
 
 
 def cdc_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +62,25 @@ FROM changes LEFT JOIN cuts USING (db_name, table_name) WHERE cut IS NULL OR [fi
 
 def database_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole server as one tagged feed: the snapshot first, then the stream of later changes."""
-    return capture.captured_feed(play(capture.start_capture, _feed(spark, data_dir), snapshot=_snapshot(spark, data_dir)))
+    return capture.captured_feed(_follow(spark, data_dir, capture.start_capture))
 
 
 DATABASE_CAPTURE_JOB_SQL = f"""
 SELECT *, to_json(event)::VARCHAR AS line FROM (SELECT 'mysql' AS tag, * FROM ({CDC_SNAPSHOT_CHANGES_SQL})) AS event"""
 
 
+def render_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw change stream printed as tagged text lines, every delivery as it comes."""
+    changes = _changes(spark, data_dir).select(*changelog.CHANGE_ID, *changelog.EVENT)
+    run = play(tagged.start_printing, Feed(changes, changelog.file_no()), tag="mysql")
+    return tagged.printed_lines(run)
+
+
+RENDER_CHANGES_SQL = f"""
+SELECT 'mysql> ' || to_json(event) AS line
+FROM (SELECT log_file, log_pos, log_row, {_ROW}, op, before, after FROM db_changes) AS event"""
+
+
 def changelog_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events from position 120 of log file 999999 onward, numbered in log order."""
     return jobs.replay_log(_changes(spark, data_dir), "changelog.999999", 120, scratch_path(spark, "replay"))
@@ -88,7 +106,8 @@ texts AS (
     FROM images WHERE image IN (FROM objects))
 SELECT log_file, log_pos, log_row, CASE op WHEN 'u' THEN 1 WHEN 'd' THEN 2 ELSE 0 END AS change_type, row_key,
        {field_of("image", "device")} AS device, {field_of("image", "status")} AS status, {_COST} AS cost,
-       if(regexp_full_match(priority, '\d{{1,9}}'), priority, NULL)::INT AS priority, {field_of("image", "note")} AS note
+       if(regexp_full_match(priority, '\d{{1,9}}'), priority, NULL)::INT AS priority,
+       {field_of("image", "note")} AS note
 FROM texts"""
 
 
@@ -134,8 +153,10 @@ def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANGELOG_COMPACTION_SQL = f"""WITH {CHANGES},
-ends AS (SELECT min(place) AS first_place, max(place) AS last_place, count(*) AS merged FROM row_changes GROUP BY {_ROW})
-SELECT a.db_name, a.table_name, a.row_key, CASE WHEN z.op = 'd' THEN 'd' WHEN a.op IN ('u', 'd') THEN 'u' ELSE 'c' END AS op,
+ends AS (SELECT min(place) AS first_place, max(place) AS last_place, count(*) AS merged
+         FROM row_changes GROUP BY {_ROW})
+SELECT a.db_name, a.table_name, a.row_key,
+       CASE WHEN z.op = 'd' THEN 'd' WHEN a.op IN ('u', 'd') THEN 'u' ELSE 'c' END AS op,
        if(a.op IN ('u', 'd'), a.before, NULL) AS before, z.state AS after, z.log_file, z.log_pos, z.log_row,
        merged AS changes
 FROM ends JOIN row_changes a ON a.place = first_place JOIN row_changes z ON z.place = last_place
@@ -243,7 +264,8 @@ def transaction_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRANSACTION_REPLAY_GROUPS_SQL = f"""WITH RECURSIVE {CHANGES},
-touches AS (SELECT txn_id, place, min(txn_id) OVER (PARTITION BY {_ROW}) AS other FROM row_changes WHERE txn_id IS NOT NULL),
+touches AS (SELECT txn_id, place, min(txn_id) OVER (PARTITION BY {_ROW}) AS other
+            FROM row_changes WHERE txn_id IS NOT NULL),
 links AS (SELECT txn_id, other FROM touches UNION SELECT other, txn_id FROM touches),
 labels(txn_id, group_id) USING KEY (txn_id) AS (
     SELECT DISTINCT txn_id, txn_id FROM touches
@@ -276,17 +298,16 @@ FROM sites LEFT JOIN (FROM walks WHERE above IS NULL OR above NOT IN (SELECT sit
 
 def replica_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica kept from changes that come late, out of order or twice, deleted rows included."""
-    return capture.replica_rows(play(capture.start_replica, _feed(spark, data_dir), snapshot=_snapshot(spark, data_dir)))
+    return capture.replica_rows(_follow(spark, data_dir, capture.start_replica))
 
 
-REPLICA_UPSERT_STREAM_SQL = f"WITH {TIMELINE} SELECT {_ROW}, op = 'd' AS deleted, image, log_file, log_pos FROM last_entries"
+REPLICA_UPSERT_STREAM_SQL = f"""WITH {TIMELINE}
+SELECT {_ROW}, op = 'd' AS deleted, image, log_file, log_pos FROM last_entries"""
 
 
 def change_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and cost of the work orders of each device and status, maintained from the changes."""
-    snapshot = _snapshot(spark, data_dir)
-    run = play(capture.start_cost_totals, _feed(spark, data_dir), snapshot=snapshot, orders=WORK_ORDERS)
-    return capture.cost_totals(run).read()
+    return views.cost_totals(_follow(spark, data_dir, views.start_cost_totals, orders=WORK_ORDERS)).read()
 
 
 CHANGE_AGGREGATE_STREAM_SQL = f"""WITH {CURRENT_FIELDS}
@@ -298,9 +319,7 @@ GROUP BY ALL"""
 
 def change_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work orders with their devices, maintained while both tables change."""
-    snapshot = _snapshot(spark, data_dir)
-    run = play(capture.start_wide_orders, _feed(spark, data_dir), snapshot=snapshot, orders=WORK_ORDERS, devices=DEVICES)
-    return capture.wide_orders(run)
+    return views.wide_orders(_follow(spark, data_dir, views.start_wide_orders, orders=WORK_ORDERS, devices=DEVICES))
 
 
 CHANGE_JOIN_STREAM_SQL = f"""WITH {CURRENT_FIELDS},

@@ -57,7 +57,8 @@ SELECT sink, partition_no, msg_offset, if(sink = 'retract', true, NULL) AS is_ad
 FROM (SELECT *, unnest(['raw', 'retract', 'append']) AS sink FROM people WHERE topic = '{TOPIC}')"""
 
 
-NAME_SUMMARY = "SELECT name, count(*) AS messages, min(id) AS lowest_id, max(id) AS highest_id FROM people GROUP BY name"
+NAME_SUMMARY = """
+SELECT name, count(*) AS messages, min(id) AS lowest_id, max(id) AS highest_id FROM people GROUP BY name"""
 
 
 def adhoc_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:

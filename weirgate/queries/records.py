@@ -51,9 +51,11 @@ def record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 RECORD_FIELD_PROFILE_SQL = f"""WITH {RECORDS}
 SELECT source, field, records, count(*) AS present, count(*) FILTER (json_type = 'null') AS "nulls",
        count(*) FILTER (json_type = 'string') AS strings, count(*) FILTER (json_type = 'number') AS numbers,
-       count(*) FILTER (json_type = 'boolean') AS booleans, count(*) FILTER (json_type IN ('array', 'object')) AS nested,
+       count(*) FILTER (json_type = 'boolean') AS booleans,
+       count(*) FILTER (json_type IN ('array', 'object')) AS nested,
        count(DISTINCT field_text) AS distinct_texts, min(field_text) AS min_text, max(field_text) AS max_text
-FROM record_fields JOIN (SELECT source, count(*) AS records FROM messages GROUP BY source) USING (source) GROUP BY ALL"""
+FROM record_fields JOIN (SELECT source, count(*) AS records FROM messages GROUP BY source) USING (source)
+GROUP BY ALL"""
 
 
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +88,9 @@ WITH marked AS (
            msg_offset <= max(msg_offset) OVER (
                PARTITION BY partition_no ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rewinds
     FROM record_messages)
-SELECT partition_no, count(*) AS deliveries, count(DISTINCT msg_offset) AS messages, deliveries - messages AS redeliveries,
-       min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) FILTER (gap > 0) AS gaps,
+SELECT partition_no, count(*) AS deliveries, count(DISTINCT msg_offset) AS messages,
+       deliveries - messages AS redeliveries, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       count(*) FILTER (gap > 0) AS gaps,
        sum(greatest(gap, 0))::BIGINT AS missing, max(greatest(gap, 0)) AS longest_gap,
        count(*) FILTER (marked.rewinds) AS rewinds
 FROM marked GROUP BY partition_no"""
@@ -101,9 +104,11 @@ def record_device_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECORD_DEVICE_LOOKUP_SQL = f"""WITH {TIMELINE},
 {json_terms("SELECT value FROM record_messages UNION ALL SELECT image FROM timeline")},
-named AS (SELECT seq, arrived_at, {field_of("value", "device")} AS device FROM record_messages WHERE value IN (FROM objects)),
+named AS (SELECT seq, arrived_at, {field_of("value", "device")} AS device
+          FROM record_messages WHERE value IN (FROM objects)),
 devices AS (
-    SELECT row_key AS device, coalesce(committed_at, TIMESTAMP '0001-01-01') AS arrived_at, last(image ORDER BY place) AS image
+    SELECT row_key AS device, coalesce(committed_at, TIMESTAMP '0001-01-01') AS arrived_at,
+           last(image ORDER BY place) AS image
     FROM timeline WHERE db_name = 'fleet' AND table_name = 'devices' GROUP BY ALL)
 SELECT seq, device, image IS NOT NULL AS found, {field_of("image", "site")} AS site,
        {field_of("image", "status")} AS status, {field_of("image", "firmware")} AS firmware

@@ -15,7 +15,7 @@ from weirgate.streaming.replay import Feed, play
 
 _RENDERED = """
 rendered AS (
-    SELECT seq, '{' || coalesce(string_agg(field || '=' || coalesce(field_text, 'null'), ', ' ORDER BY field), '') || '}' AS line
+    SELECT seq, concat('{', string_agg(field || '=' || coalesce(field_text, 'null'), ', ' ORDER BY field), '}') AS line
     FROM messages LEFT JOIN fields ON doc = value WHERE is_record GROUP BY seq)"""
 
 
@@ -216,7 +216,8 @@ sole AS (SELECT seq FROM checks JOIN verdicts USING (seq) WHERE verdict = 'drop'
          GROUP BY seq HAVING count(*) = 1)
 SELECT source, id AS rule_id, count(outcome) AS met, count(*) FILTER (outcome = 'skipped') AS skipped,
        count(*) FILTER (outcome = 'held') AS held, count(*) FILTER (outcome = 'failed') AS failed,
-       count(*) FILTER (outcome = 'erred') AS erred, count(*) FILTER (outcome = 'failed' AND seq IN (FROM sole)) AS sole_drops
+       count(*) FILTER (outcome = 'erred') AS erred,
+       count(*) FILTER (outcome = 'failed' AND seq IN (FROM sole)) AS sole_drops
 FROM (SELECT DISTINCT source, id FROM versions WHERE source IS NOT NULL) LEFT JOIN checks USING (source, id)
 GROUP BY source, id"""
 

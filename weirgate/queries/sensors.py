@@ -40,7 +40,8 @@ def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.count_lines(sensors.parse_sensors(_lines(spark, data_dir)))
 
 
-RECORD_COUNT_SQL = f"WITH {SENSORS} SELECT count(*) - count(error) AS readings, count(error) AS rejected FROM parsed_sensors"
+RECORD_COUNT_SQL = f"""WITH {SENSORS}
+SELECT count(*) - count(error) AS readings, count(error) AS rejected FROM parsed_sensors"""
 
 
 def running_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,8 @@ def sensor_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENSOR_JUMP_ALERTS_STREAM_SQL = f"""WITH {SENSORS},
 accepted AS (SELECT * FROM clean QUALIFY epoch_s = max(epoch_s) OVER (PARTITION BY name ORDER BY seq))
-SELECT seq, name, epoch_s, temperature, lag(epoch_s) OVER own AS prev_epoch_s, lag(temperature) OVER own AS prev_temperature
+SELECT seq, name, epoch_s, temperature, lag(epoch_s) OVER own AS prev_epoch_s,
+       lag(temperature) OVER own AS prev_temperature
 FROM accepted WINDOW own AS (PARTITION BY name ORDER BY seq) QUALIFY abs(temperature - prev_temperature) > 10"""
 
 

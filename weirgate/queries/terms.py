@@ -49,7 +49,8 @@ def utf16_key(text: str) -> str:
 
 
 def holds(text: str, operator: str, value: str) -> str:
-    return f"""CASE {operator} WHEN 0 THEN {text} IS NOT DISTINCT FROM {value} WHEN 1 THEN {text} IS DISTINCT FROM {value}
+    return f"""CASE {operator} WHEN 0 THEN {text} IS NOT DISTINCT FROM {value}
+        WHEN 1 THEN {text} IS DISTINCT FROM {value}
         WHEN 2 THEN {utf16_key(text)} < {utf16_key(value)} WHEN 3 THEN {utf16_key(text)} > {utf16_key(value)}
         ELSE false END"""
 
@@ -121,7 +122,8 @@ record_fields AS (SELECT m.seq, m.source, m.arrived_at, f.* FROM messages m JOIN
 RULES = """
 rule_edits AS (
     SELECT seq, change_type, unnest(rule), committed_at, arrived_at
-    FROM (SELECT *, CASE op WHEN 'u' THEN 1 WHEN 'd' THEN 2 ELSE 0 END AS change_type, if(op = 'd', before, after) AS rule
+    FROM (SELECT *, CASE op WHEN 'u' THEN 1 WHEN 'd' THEN 2 ELSE 0 END AS change_type,
+                 if(op = 'd', before, after) AS rule
           FROM rule_changes WHERE source.db = 'app' AND source."table" = 'rules' AND op IN ('c', 'r', 'u', 'd'))
     WHERE rule.id IS NOT NULL AND rule.operator IS NOT NULL),
 versions AS (

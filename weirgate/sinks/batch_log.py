@@ -53,8 +53,15 @@ class BatchLog:
         return rows.sparkSession.read.format(self.format).schema(rows.schema).load(self.folder(batch))
 
     def read_batch(self, batch: int, schema: StructType | str) -> DataFrame:
+        """The rows of one batch. There are none before batch 0."""
+        if batch < 0:
+            return empty_table(self.spark, schema)
         return self.spark.read.format(self.format).schema(schema).load(self.folder(batch))
 
+    def stream(self, schema: StructType | str) -> DataFrame:
+        """The rows as a stream, for a job further down."""
+        return self.spark.readStream.format(self.format).schema(schema).load(self.path, recursiveFileLookup=True)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows of all batches, as the columns of ``schema`` or else as stored, with ``batch``."""
         reader = self.spark.read.format(self.format)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from weirgate.plans.joins import lookup
 from weirgate.plans.sizing import is_small
 from weirgate.sinks.batch_log import BatchLog, empty_table
 
@@ -88,7 +89,7 @@ class MergeTable:
         parts = self._parts(before)
         if not is_small(parts):
             parts = parts.where(_integer_bounds(wanted))
-        return parts.join(wanted, wanted.columns, "left_semi").select(*parts.columns)
+        return lookup(parts, wanted, wanted.columns, spread_by=parts.columns, how="left_semi").select(*parts.columns)
 
     def _span(self, end: int) -> int:
         """How many versions the compaction that ends just before version ``end`` covers."""

@@ -25,7 +25,7 @@ SCHEMAS = {
 
 
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Parquet files that hold rows of one of the raw tables."""
+    """Parquet rows of one of the raw tables, from a file, a folder, a partitioned table or a glob."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 

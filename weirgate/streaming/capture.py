@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirgate.functions.binding import once
-from weirgate.functions.json_fields import field_texts
-from weirgate.functions.numbers import exact_decimal
 from weirgate.operators import replica
 from weirgate.operators.changelog import CHANGE_ID, EVENT, LOG_ORDER, ROW, TableName, of_tables, with_json_line
-from weirgate.plans.joins import lookup
-from weirgate.plans.workspace import reusable
-from weirgate.sinks.merge_table import MergeTable, aggregated, latest
+from weirgate.sinks.merge_table import MergeTable, latest
 from weirgate.streaming.deduplication import DeliveryLedger
 from weirgate.streaming.runs import StreamRun
 
-_PLACE = "file_no bigint, log_pos bigint, log_row int"
 _CAPTURED = """tag string, db_name string, table_name string, row_key string, op string, before string,
     after string, log_file string, log_pos bigint, log_row int"""
 
@@ -57,12 +51,13 @@ def captured_feed(run: StreamRun) -> DataFrame:
     return lines.select(F.inline(F.array(F.from_json("value", _CAPTURED))), F.col("value").alias("line"))
 
 
-def _follow(
+def follow(
     changes: DataFrame,
     run: StreamRun,
     snapshot: DataFrame,
     tables: Sequence[TableName],
     apply: Callable[[DataFrame, int], object],
+    reused: bool = False,
 ) -> StreamingQuery:
     """Apply the tables' timeline entries: the snapshot as version 0 and each batch as the next."""
     snapshot = of_tables(snapshot, *tables)
@@ -70,7 +65,7 @@ def _follow(
     return run.start(
         of_tables(changes, *tables).drop("before"),
         lambda batch, batch_id: apply(replica.change_entries(batch, cuts), batch_id + 1),
-        reused=len(tables) > 1,
+        reused=reused,
     )
 
 
@@ -78,89 +73,12 @@ def _replica(run: StreamRun) -> MergeTable:
     return run.table("replica", replica.ENTRY_SCHEMA, latest(ROW, LOG_ORDER))
 
 
-def start_replica(changes: DataFrame, run: StreamRun, snapshot: DataFrame, tables: Sequence[TableName] = ()) -> StreamingQuery:
+def start_replica(
+    changes: DataFrame, run: StreamRun, snapshot: DataFrame, tables: Sequence[TableName] = ()
+) -> StreamingQuery:
     """Keep :func:`replica_rows`. The entry that is last in the log wins, whenever it arrives."""
-    return _follow(changes, run, snapshot, tables, _replica(run).merge)
+    return follow(changes, run, snapshot, tables, _replica(run).merge)
 
 
 def replica_rows(run: StreamRun) -> DataFrame:
     return _replica(run).read().selectExpr(*ROW, "image IS NULL AS deleted", "image", "log_file", "log_pos")
-
-
-def _rows_table(run: StreamRun, name: str, fields: Sequence[str]) -> MergeTable:
-    """One captured table, narrowed to some field texts. Deleted rows stay, with ``live`` false."""
-    texts = ", ".join(f"{field} string" for field in fields)
-    return run.table(name, f"row_key string, live boolean, {texts}, {_PLACE}", latest(["row_key"], LOG_ORDER))
-
-
-def _narrow(entries: DataFrame, table: TableName, **fields: str) -> DataFrame:
-    parsed = of_tables(entries, table).withColumn("fields", once(field_texts("image")))
-    texts = [F.col("fields")[field].alias(name) for name, field in fields.items()]
-    return parsed.select("row_key", F.expr("image IS NOT NULL AS live"), *texts, *LOG_ORDER)
-
-
-def cost_totals(run: StreamRun) -> MergeTable:
-    """The number and cost of the current work orders of each device and status."""
-    add = aggregated(["device", "status"], work_orders="sum(work_orders)", total_cost="sum(total_cost)")
-    schema = "device string, status string, work_orders bigint, total_cost decimal(38,2)"
-    return run.table("view", schema, lambda rows: add(rows).where("work_orders != 0 OR total_cost != 0"))
-
-
-def start_cost_totals(changes: DataFrame, run: StreamRun, snapshot: DataFrame, orders: TableName) -> StreamingQuery:
-    """Keep :func:`cost_totals` by taking back each touched order's old state and adding its new one.
-
-    The old state comes from the job's own copy of the orders and not from ``before`` images, which
-    may be missing or wrong. A late or repeated change leaves the state alone and so cancels out.
-    """
-    fields = {"device": "device", "status": "status", "cost": "cost"}
-    stored, view = _rows_table(run, "orders", list(fields)), cost_totals(run)
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        cost = F.zeroifnull(exact_decimal(F.col("cost"), 14, 2))
-        return rows.where("live").withColumns({"work_orders": F.lit(sign), "total_cost": sign * cost})
-
-    def apply(entries: DataFrame, version: int) -> None:
-        touched = stored.merge(_narrow(entries, orders, **fields), version)
-        old = reusable(stored.rows_for(touched.select("row_key"), before=version))
-        new = stored.combine(touched.unionByName(old))
-        view.merge(signed(new, 1).unionByName(signed(old, -1)), version)
-
-    return _follow(changes, run, snapshot, [orders], apply)
-
-
-def _wide_orders(run: StreamRun) -> MergeTable:
-    schema = """row_key string, live boolean, status string, device string, device_found boolean,
-        site string, device_status string, version bigint"""
-    return run.table("view", schema, latest(["row_key"], ["version"]))
-
-
-def start_wide_orders(
-    changes: DataFrame, run: StreamRun, snapshot: DataFrame, orders: TableName, devices: TableName
-) -> StreamingQuery:
-    """Keep :func:`wide_orders`, joining anew only the orders that changed or whose device did."""
-    order_fields = {"status": "status", "device": "device"}
-    device_fields = {"site": "site", "device_status": "status"}
-    order_rows, device_rows = _rows_table(run, "orders", list(order_fields)), _rows_table(run, "devices", list(device_fields))
-    view = _wide_orders(run)
-
-    def apply(entries: DataFrame, version: int) -> None:
-        changed_orders = order_rows.merge(_narrow(entries, orders, **order_fields), version)
-        changed_devices = device_rows.merge(_narrow(entries, devices, **device_fields), version)
-        dependent = order_rows.mentions(changed_devices.selectExpr("row_key AS device"), before=version + 1)
-        keys = reusable(changed_orders.select("row_key").union(dependent.select("row_key")))
-        affected = reusable(order_rows.rows_for(keys, before=version + 1))
-        found = (
-            device_rows.rows_for(affected.selectExpr("device AS row_key").distinct(), before=version + 1)
-            .where("live")
-            .selectExpr("row_key AS device", "true AS found", *device_fields)
-        )
-        joined = lookup(affected, found, ["device"], spread_by=["row_key"])
-        view.merge(joined.withColumns({"device_found": F.isnotnull("found"), "version": F.lit(version)}), version, combined=True)
-
-    return _follow(changes, run, snapshot, [orders, devices], apply)
-
-
-def wide_orders(run: StreamRun) -> DataFrame:
-    """The current work orders with the site and status of their devices."""
-    rows = _wide_orders(run).read().where("live")
-    return rows.selectExpr("row_key AS work_order", "status", "device", "device_found", "site", "device_status")

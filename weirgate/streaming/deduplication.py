@@ -22,7 +22,8 @@ class DeliveryLedger:
     def __init__(self, run: StreamRun, scope: str, number: str):
         self._keys = [*StructType.fromDDL(scope).names, "block"]
         self._number = number
-        self._seen = run.table("ledger", f"{scope}, block bigint, seen bigint", aggregated(self._keys, seen="bit_or(seen)"))
+        unite = aggregated(self._keys, seen="bit_or(seen)")
+        self._seen = run.table("ledger", f"{scope}, block bigint, seen bigint", unite)
 
     def unseen(self, batch: DataFrame, batch_id: int, first_by: str | None = None) -> DataFrame:
         """Note a batch's messages, and return one row for each that no earlier batch held.

@@ -21,7 +21,9 @@ def reached_offsets(run: StreamRun) -> MergeTable:
     return run.table("offsets", schema, aggregated(PARTITION, next_offset="max(next_offset)"))
 
 
-def start_topic_reader(messages: DataFrame, run: StreamRun, commits: DataFrame, topic: str, group: str) -> StreamingQuery:
+def start_topic_reader(
+    messages: DataFrame, run: StreamRun, commits: DataFrame, topic: str, group: str
+) -> StreamingQuery:
     """Append a topic's messages as text to ``messages``, from where the consumer group left off.
 
     The group's ``commits`` are read at the first start only. A partition without one is read whole.

@@ -16,7 +16,8 @@ from weirgate.plans.workspace import scratch_path
 from weirgate.sources.text import as_file_content
 from weirgate.streaming.runs import StreamRun
 
-_BYTES_PER_PARTITION = MIB // 2
+_FEWEST_DELIVERIES, _MOST_DELIVERIES = 3, 100
+_LEAST_BYTES_PER_PARTITION, _MOST_BYTES_PER_PARTITION = MIB // 2, 128 * MIB
 
 
 class Feed:
@@ -30,12 +31,13 @@ class Feed:
         self,
         rows: DataFrame,
         order: Column,
-        deliveries: int = 3,
+        deliveries: int | None = None,
         in_step_with: "Feed | None" = None,
         as_text: bool = False,
     ):
         self.spark = rows.sparkSession
         self.size = input_bytes(rows)
+        deliveries = deliveries or _deliveries_for(self.size, shuffle_partitions(self.spark))
         self.cuts = in_step_with.cuts if in_step_with else _even_cuts(rows, order, deliveries)
         self._waiting = scratch_path(self.spark, "waiting")
         self._landing = scratch_path(self.spark, "landing")
@@ -56,6 +58,11 @@ class Feed:
             folders.rename(self.spark, waiting, f"{self._landing}/delivery-{number}")
 
 
+def _deliveries_for(size: int, partitions: int) -> int:
+    """Enough deliveries for a batch to fit the cluster, and always several."""
+    return min(max(size // (partitions * _MOST_BYTES_PER_PARTITION), _FEWEST_DELIVERIES), _MOST_DELIVERIES)
+
+
 def _even_cuts(rows: DataFrame, order: Column, deliveries: int) -> list[float]:
     shares = [number / deliveries for number in range(1, deliveries)]
     return rows.select(order.alias("place")).approxQuantile("place", shares, 0.01) or [0.0] * len(shares)
@@ -67,7 +74,7 @@ def play(start: Callable[..., StreamingQuery], *feeds: Feed, **options) -> Strea
     The job is started as ``start(*streams, run, **options)``.
     """
     run = scratch_run(*feeds)
-    for number in range(len(feeds[0].cuts) + 1):
+    for number in range(max(len(feed.cuts) for feed in feeds) + 1):
         for feed in feeds:
             feed.deliver(number)
         start(*[feed.stream for feed in feeds], run, **options).awaitTermination()
@@ -77,5 +84,5 @@ def play(start: Callable[..., StreamingQuery], *feeds: Feed, **options) -> Strea
 def scratch_run(*feeds: Feed) -> StreamRun:
     """A run in the shared workspace, with no more partitions than the feeds can fill."""
     spark = feeds[0].spark
-    parallelism = min(shuffle_partitions(spark), 2 + sum(feed.size for feed in feeds) // _BYTES_PER_PARTITION)
+    parallelism = min(shuffle_partitions(spark), 2 + sum(feed.size for feed in feeds) // _LEAST_BYTES_PER_PARTITION)
     return StreamRun(spark, scratch_path(spark, "output"), scratch_path(spark, "checkpoint"), parallelism=parallelism)

@@ -1,5 +1,6 @@
 """Where and how a streaming job runs."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirgate import folders
-from weirgate.plans.workspace import cached
+from weirgate.plans.workspace import cached, scratch_scope
 from weirgate.sinks.batch_log import BatchLog
 from weirgate.sinks.merge_table import Combine, MergeTable
 
@@ -22,10 +23,14 @@ _DEFAULTS = {
 }
 # On a local disk, Spark's usual way of writing checkpoints starts several processes for each file.
 _LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -71,7 +76,7 @@ class StreamRun:
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) if reused else nullcontext():
+            with scratch_scope(self.spark), cached(batch) if reused else nullcontext():
                 handle(batch, batch_id)
 
         self.claim()
@@ -79,7 +84,7 @@ class StreamRun:
         writer = writer.option("checkpointLocation", self._progress)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         # A query copies the session's settings when it starts.
-        with _session_settings(self.spark, self._settings()):
+        with _starting, _session_settings(self.spark, self._settings()):
             return writer.start()
 
     def start_upserts(self, aggregates: DataFrame, table: MergeTable) -> StreamingQuery:

@@ -4,9 +4,8 @@ Statements see a table ``people`` with the ``name``, ``alias`` and ``id`` of eac
 its ``topic``, ``partition_no``, ``msg_offset`` and ``sent_at``.
 """
 
-import contextlib
-import io
 import re
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -15,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.operators.errors import accepted, rejected
 from weirgate.operators.people import MESSAGE_ID, MESSAGE_ORDER, parse_people
-from weirgate.sinks.batch_log import empty_table, fan_out
+from weirgate.plans.sizing import physical_plan
+from weirgate.sinks.batch_log import fan_out
 from weirgate.streaming.messages import topic_ledger
 from weirgate.streaming.runs import StreamRun
 
 PERSON_COLUMNS = ["name", "alias", "id", *MESSAGE_ORDER]
 SELECT_PEOPLE = "SELECT name, alias, id, partition_no, msg_offset FROM people"
 
+_STAND_IN_ROWS = 1 << 40
 # Plan operators that bring rows together.
 _ACROSS_ROWS = re.compile(r"\b(Exchange|CollectLimit|TakeOrderedAndProject)\b")
 
@@ -33,6 +34,13 @@ def select(people: DataFrame, statement: str) -> DataFrame:
     return people.sparkSession.sql(with_people, rows=people.select(*PERSON_COLUMNS))
 
 
+def _plan_of(people: DataFrame, statement: str) -> str:
+    """The statement's plan on a large table of the same columns, which is never computed."""
+    numbers = people.sparkSession.range(0, _STAND_IN_ROWS, numPartitions=2)
+    stand_in = numbers.select(F.inline(F.array(F.from_json(F.lit("{}"), people.schema))))
+    return physical_plan(select(stand_in, statement))
+
+
 def as_changes(rows: DataFrame, is_add: bool = True) -> DataFrame:
     """Rows as additions or retractions."""
     return rows.select(F.lit(is_add).alias("is_add"), "*")
@@ -51,8 +59,7 @@ def start_people_sql(
     ``raw`` takes the parsed people and the next two the statement's result. Since that result is
     appended, the statement must work row by row; :func:`start_adhoc_sql` takes all others.
     """
-    messages = messages.where(F.col("topic") == topic)
-    if not _is_row_by_row(parse_people(messages), statement):
+    if _ACROSS_ROWS.search(_plan_of(parse_people(messages), statement)):
         raise ValueError(f"the result of this statement can change, so it cannot be appended: {statement}")
     ledger = topic_ledger(run)
 
@@ -67,39 +74,40 @@ def start_people_sql(
         }
         fan_out(parsed, batch_id, {run.log(name): view for name, view in views.items()})
 
-    return run.start(messages, feed, reused=True)
-
-
-def _is_row_by_row(people: DataFrame, statement: str) -> bool:
-    """Plan the statement, without running it, on a large table of the same columns."""
-    stand_in = people.sparkSession.range(0, 1 << 40, numPartitions=2).select(F.inline(F.array(F.from_json(F.lit("{}"), people.schema))))
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        select(stand_in, statement).explain()
-    return not _ACROSS_ROWS.search(plan.getvalue())
+    return run.start(messages.where(F.col("topic") == topic), feed, reused=True)
 
 
 def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str) -> StreamingQuery:
     """Append to ``changes`` the additions and retractions that keep a statement's result current.
 
-    Spark's analyzer picks the cheapest way that is right for the statement. Rows that never change
-    are appended. Aggregates are kept in the state store, and each batch's result is compared with
-    the one before. What Spark cannot stream, such as window functions, is run again on all people.
+    Each batch lands its new people in ``people``, which a second stream then works off in the
+    cheapest way that Spark accepts for the statement. Rows that never change are appended.
+    Aggregates are kept in the state store, and each result is compared with the one before. What
+    cannot be streamed, such as window functions and self-joins, is run again on all people.
     """
-    people = accepted(parse_people(messages)).select(*PERSON_COLUMNS).dropDuplicates(MESSAGE_ID)
-    result = select(people, statement)
-    changes, results, history = run.log("changes"), run.log("results"), run.log("people")
-
-    def compare(current: DataFrame, batch_id: int) -> None:
-        new = results.append(current, batch_id)
-        old = results.read_batch(batch_id - 1, new.schema) if batch_id else empty_table(run.spark, new.schema)
-        changes.append(as_changes(old.exceptAll(new), is_add=False).union(as_changes(new.exceptAll(old))), batch_id)
-
-    def recompute(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id)
-        compare(select(history.read(batch.schema), statement), batch_id)
-
-    with contextlib.suppress(AnalysisException):
-        return run.start(as_changes(result), changes.append)
-    with contextlib.suppress(AnalysisException):
-        return run.start(result, compare, mode="complete")
-    return run.start(people, recompute)
+    people = accepted(parse_people(messages)).select(*PERSON_COLUMNS)
+    reads_once = _plan_of(people, statement).count(f"Range (0, {_STAND_IN_ROWS},") == 1
+    ledger, statement_run = topic_ledger(run), run.side_run("statement")
+    landed, results, changes = run.log("people"), run.log("results"), run.log("changes")
+
+    def compare(result: DataFrame, number: int) -> None:
+        new = results.append(result, number)
+        old = results.read_batch(number - 1, new.schema)
+        changes.append(as_changes(old.exceptAll(new), is_add=False).union(as_changes(new.exceptAll(old))), number)
+
+    def start_statement() -> StreamingQuery | None:
+        result = select(landed.stream(people.schema), statement)
+        with suppress(AnalysisException):
+            return statement_run.start(as_changes(result), changes.append)
+        with suppress(AnalysisException):
+            return statement_run.start(result, compare, mode="complete")
+        return None
+
+    def land_and_query(batch: DataFrame, batch_id: int) -> None:
+        landed.append(ledger.unseen(batch, batch_id), batch_id)
+        if reads_once and (streamed := start_statement()):
+            streamed.awaitTermination()
+        else:
+            compare(select(landed.read(people.schema), statement), batch_id)
+
+    return run.start(people, land_and_query, reused=True)

@@ -12,3 +12,7 @@ def start_printing(rows: DataFrame, run: StreamRun, tag: str | None = None) -> S
     """Append each row once to the text folder ``lines``, as JSON after ``tag> `` if there is a tag."""
     line = F.concat(F.lit(f"{tag}> " if tag else ""), json_line("*"))
     return run.start(rows.select(line.alias("value")), run.log("lines", "text").append)
+
+
+def printed_lines(run: StreamRun) -> DataFrame:
+    return run.log("lines", "text").read("value string").toDF("line")

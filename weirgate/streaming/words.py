@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.functions.clock import epoch_micros, from_epoch_micros
 from weirgate.operators.words import count_words, tokenize
-from weirgate.plans.workspace import materialize_measuring
-from weirgate.sinks.batch_log import empty_table
+from weirgate.plans.sizing import total
+from weirgate.plans.workspace import materialize
 from weirgate.sinks.merge_table import MergeTable, aggregated
 from weirgate.streaming.counters import RunningCounts
 from weirgate.streaming.runs import StreamRun
 
+SUMMARY_COUNTERS = 4000
+
 _SUMMARY = "word string, weight bigint, total_words bigint"
 
 
@@ -57,7 +59,7 @@ def start_window_counts(
     return run.start_upserts(counts, window_counts(run))
 
 
-def start_frequent_words(lines: DataFrame, run: StreamRun, counters: int = 4000) -> StreamingQuery:
+def start_frequent_words(lines: DataFrame, run: StreamRun, counters: int = SUMMARY_COUNTERS) -> StreamingQuery:
     """Keep a Misra-Gries summary of the words, with at most ``counters`` + 1 rows.
 
     Each batch is counted exactly and added to the summary. The heaviest words are kept, less the
@@ -67,31 +69,24 @@ def start_frequent_words(lines: DataFrame, run: StreamRun, counters: int = 4000)
     summaries = run.log("summaries")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        summary = _summary(run, batch_id - 1)
-        new = tokenize(batch).selectExpr("word", "1L AS weight", "1L AS added")
-        weights = (
-            new.unionByName(summary, allowMissingColumns=True)
-            .groupBy("word")
-            .agg(F.sum("weight").alias("weight"), F.sum("added").alias("added"), F.max("total_words").alias("earlier"))
+        summary, counts = summaries.read_batch(batch_id - 1, _SUMMARY), materialize(count_words(batch))
+        total_words = total(counts.select("cnt").union(summary.select(F.max("total_words"))), "cnt")
+        weights = counts.union(summary.select("word", "weight")).groupBy("word").agg(F.sum("cnt").alias("weight"))
+        trimmed = (
+            weights.orderBy(F.desc("weight"), "word")
+            .limit(counters + 1)
+            .selectExpr("collect_list(struct(*)) AS words", f"if(count(*) > {counters:d}, min(weight), 0) AS excess")
+            .selectExpr("inline(words)", "excess")
+            .selectExpr("word", "weight - excess AS weight", f"{total_words}L AS total_words")
         )
-        weights, total = materialize_measuring(weights, F.expr("coalesce(sum(added), 0) + coalesce(max(earlier), 0)"))
-        heaviest = weights.orderBy(F.desc("weight"), "word").limit(counters + 1)
-        trimmed = heaviest.selectExpr(
-            "collect_list(struct(word, weight)) AS words", f"if(count(*) > {counters:d}, min(weight), 0) AS excess"
-        ).selectExpr("inline(words)", "excess")
-        summaries.append(trimmed.selectExpr("word", "weight - excess AS weight", f"{total:d}L AS total_words"), batch_id)
+        summaries.append(trimmed, batch_id)
 
     return run.start(lines, add)
 
 
-def frequent_words(run: StreamRun, one_in: int = 1000, counters: int = 4000) -> DataFrame:
+def frequent_words(run: StreamRun, one_in: int = 1000, counters: int = SUMMARY_COUNTERS) -> DataFrame:
     """The words that may make up at least one in ``one_in`` of all so far, with estimated counts."""
-    summary = _summary(run, run.log("summaries").next_batch() - 1)
+    summaries = run.log("summaries")
+    summary = summaries.read_batch(summaries.next_batch() - 1, _SUMMARY)
     likely = summary.where(f"weight + total_words / {counters:d} >= total_words / {one_in:d}")
     return likely.withColumnRenamed("weight", "est_cnt")
-
-
-def _summary(run: StreamRun, batch_id: int) -> DataFrame:
-    if batch_id < 0:
-        return empty_table(run.spark, _SUMMARY)
-    return run.log("summaries").read_batch(batch_id, _SUMMARY)
