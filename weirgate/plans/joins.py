@@ -20,7 +20,13 @@ def lookup(
     """
     if is_small(facts):
         return facts.join(dimension, list(on), how)
-    dimension = materialize(dimension)
+    return lookup_stored(facts, materialize(dimension), on, spread_by, how)
+
+
+def lookup_stored(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` for a dimension that is read straight from storage and so is cheap to measure."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     return salted_join(facts, dimension, on, spread_by, how)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from weirgate.functions.binding import once
 from weirgate.functions.numbers import lot
-from weirgate.plans.joins import lookup
+from weirgate.plans.joins import lookup_stored
 from weirgate.plans.sizing import is_small, shuffle_partitions
 from weirgate.plans.workspace import materialize
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 16_384
+_SHORTEST_SLICE = 64
 _SAMPLES_PER_SLICE = 16
 
 
@@ -164,9 +165,11 @@ def _in_slices(
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which rises along a split group and is its alone, or is a negative hash of a whole one."""
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
+    count = rows.count()
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES, count // _SHORTEST_SLICE)
     placed = rows.withColumns({"_group": F.struct(*keys), "_place": F.struct(*order)})
-    found = lookup(placed, _cut_points(placed, slices), ["_group"], spread_by=order)
+    sample = placed.where(lot("_group", "_place") * count <= slices * _SAMPLES_PER_SLICE)
+    found = lookup_stored(placed, _cut_points(sample), ["_group"], spread_by=order)
 
     # A binary search with one projection for each step stays in generated code. Written as a
     # higher-order function it would be interpreted, and take longer than the shuffle and sort.
@@ -178,12 +181,10 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return found.select(*rows.columns, once(number).alias("_slice"))
 
 
-def _cut_points(placed: DataFrame, slices: int) -> DataFrame:
-    """About ``slices`` evenly spaced rows of a sample of fixed size, listed by the group they cut."""
-    share = slices * _SAMPLES_PER_SLICE / max(placed.count(), 1)
-    return (
-        placed.where(lot("_group", "_place") <= share)
-        .selectExpr("sort_array(collect_list(struct(_group, _place))) AS sample")
+def _cut_points(sample: DataFrame) -> DataFrame:
+    """Evenly spaced rows of a sample whose size does not grow with the data, listed by the group they cut."""
+    return materialize(
+        sample.selectExpr("sort_array(collect_list(struct(_group, _place))) AS sample")
         .selectExpr(f"posexplode(filter(sample, (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)) AS (number, cut)")
         .groupBy("cut._group")
         .agg(F.expr("2 * min(number) AS _first_slice"), F.expr("sort_array(collect_list(cut._place)) AS _cuts"))
