@@ -69,7 +69,8 @@ def rule_changes(rng):
     def row(seq):
         # Deletes prevail at first, so that many records pass, and cease later, so that rules pile up.
         op = rng.choice(["c", "r", "u", "u", "t", None] + ["d"] * (14 if seq < 700 else 0))
-        origin = rng.choice([("app", "rules", "changelog.1", 4, 0)] * 20 + [("APP", "rules", None, None, None), None])
+        table = rng.choice([("app", "rules")] * 20 + [("app", "rules_draft"), ("APP", "rules"), None])
+        origin = table and (*table, "changelog.1", 4, 0)
         arrived = _moment(rng)
         return seq, op, rule(), rule(), origin, rng.choice([None, arrived, _moment(rng)]), arrived
 

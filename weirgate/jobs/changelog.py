@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weirgate.operators import changelog, replica
 from weirgate.operators.changelog import LOG_ORDER, ROW, TABLE, TableName
 from weirgate.plans.joins import lookup
+from weirgate.plans.workspace import reusable
 from weirgate.sinks.batch_log import BatchLog
 from weirgate.sinks.files import write_lines, write_table, write_with_quarantine
 from weirgate.sinks.merge_table import MergeTable, latest
@@ -68,9 +69,9 @@ class Replica:
         self._set_aside.merge(changelog.inapplicable_changes(changes))
         place = F.struct(*LOG_ORDER)
         reached = self._rows.read(columns=[*ROW, *LOG_ORDER, "changes_applied"]).select(*ROW, place.alias("reached"))
-        entries = replica.change_entries(changes, self._cuts.read(replica.CUT_SCHEMA))
+        entries = reusable(replica.change_entries(changes, self._cuts.read(replica.CUT_SCHEMA)).distinct())
         new = lookup(entries, reached, ROW, spread_by=LOG_ORDER).where(F.isnull("reached") | (place > F.col("reached")))
-        self._rows.merge(new.drop("reached").distinct().withColumn("changes_applied", F.lit(1)))
+        self._rows.merge(new.withColumn("changes_applied", F.lit(1)))
 
     def read(self) -> DataFrame:
         """The current rows. Deleted ones are stored without an image, to fend off late changes."""

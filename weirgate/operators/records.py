@@ -168,7 +168,8 @@ def enrich_as_of(messages: DataFrame, timeline: DataFrame, key_field: str, wante
     """
     image = F.col("image")
     state = F.struct((F.col("op") != "d").alias("found"), *[image[name].alias(name) for name in wanted])
-    versions = timeline.withColumn("image", once(field_texts("image"))).select(
+    entries = timeline.select("row_key", "op", "image", "committed_at", *LOG_ORDER).distinct()
+    versions = entries.withColumn("image", once(field_texts("image"))).select(
         F.col("row_key").alias("key"),
         F.col("committed_at").alias("moment"),
         F.lit(False).alias("is_record"),

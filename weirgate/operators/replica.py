@@ -10,12 +10,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirgate.functions.binding import once
 from weirgate.functions.json_fields import field_texts
 from weirgate.operators.changelog import CHANGE_ID, EVENT, LOG_ORDER, ROW, TABLE, row_changes, with_file_no
 from weirgate.plans.graphs import follow_parents
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import following, running, running_sum
-from weirgate.plans.workspace import materialize
+from weirgate.plans.workspace import materialize, reusable
 
 # Snapshot entries take this file number and row, which puts them before every change.
 SNAPSHOT_PLACE = -1
@@ -165,6 +166,21 @@ def reconcile_snapshot(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def dangling_references(entries: DataFrame, field: str, targets: DataFrame) -> DataFrame:
+    """The current rows whose ``field`` names a row of another table that was ``deleted`` or is ``unknown``.
+
+    Both arguments are timelines. A replica has no foreign keys, so lost changes show up this way.
+    """
+    referring = current_rows(entries).select(*ROW, once(field_texts("image")[field]).alias("target"))
+    ends = targets.groupBy(F.col("row_key").alias("target")).agg(_last("op").alias("last"))
+    return (
+        lookup(reusable(referring.where("target IS NOT NULL")), ends, ["target"], spread_by=["row_key"])
+        .where("last IS NULL OR last.op = 'd'")
+        .withColumn("field", F.lit(field))
+        .selectExpr(*ROW, "field", "target", "if(last IS NULL, 'unknown', 'deleted') AS problem")
+    )
+
+
 def hierarchy(rows: DataFrame, parent_field: str = "parent") -> DataFrame:
     """Resolve the parent links among one table's current rows to a top, a depth and a status."""
     links = materialize(rows.select(F.col("row_key").alias("node"), field_texts("image")[parent_field].alias("parent")))

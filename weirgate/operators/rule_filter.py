@@ -14,18 +14,21 @@ from weirgate.functions.json_fields import render_fields
 from weirgate.functions.text import utf16_key
 from weirgate.operators.errors import fail_on_error
 from weirgate.operators.records import parse_records, sourced_records
-from weirgate.operators.rules import CONDITION, EQUAL, GREATER, LESS, NOT_EQUAL, current_rules, rule_versions
+from weirgate.operators.rules import CONDITION, EQUAL, GREATER, LESS, NOT_EQUAL, RULE_KEY, current_rules, rule_versions
 from weirgate.plans.joins import salted_join
 from weirgate.plans.sizing import broadcast_limit, row_bytes
 
-_MOST_STRETCHES = 32
+# With this many stretches to the life of an average version, a list is a quarter longer than the
+# rules in force, and all lists together are five times the feed.
+_STRETCHES_PER_VERSION = 4
+_MOST_STRETCHES = 1024
 
 
 class RuleBook:
     """The valid changes of a rule feed, ready to be joined to parsed records.
 
-    The feed is measured once. No list holds a change twice, so the feed's size times the number of
-    stretches bounds what is broadcast. A feed that is too large for that is joined by a salted shuffle.
+    The feed is measured once, which bounds the size of any lists made from it. Lists within the
+    broadcast limit are broadcast, and others are joined by a salted shuffle.
     """
 
     def __init__(self, changes: DataFrame):
@@ -33,14 +36,38 @@ class RuleBook:
 
     @cached_property
     def extent(self) -> Row:
-        """The ``first`` and ``last`` seq of the feed, null if it is empty, and its size in ``bytes``."""
-        size = F.zeroifnull(F.sum(row_bytes(self.changes.schema)))
-        return self.changes.select(F.min("seq").alias("first"), F.max("seq").alias("last"), size.alias("bytes")).first()
+        """The feed's ``first`` and ``last`` seq and its ``bytes``, the number of ``stretches`` to cut it
+        into, and ``bytes_at_once``, the most that can be in force at one time.
+        """
+        rules = (
+            self.changes.withColumn("bytes", row_bytes(self.changes.schema))
+            .groupBy(*RULE_KEY)
+            .agg(
+                F.min("seq").alias("first"),
+                F.max("seq").alias("last"),
+                F.count("*").alias("changes"),
+                F.sum("bytes").alias("bytes"),
+                F.max("bytes").alias("widest"),
+            )
+        )
+        return rules.selectExpr(
+            "min(first) AS first",
+            "max(last) AS last",
+            f"least(coalesce(ceil({_STRETCHES_PER_VERSION} * avg(changes)), 1), {_MOST_STRETCHES}) AS stretches",
+            "coalesce(sum(bytes), 0) AS bytes",
+            "coalesce(sum(widest), 0) AS bytes_at_once",
+        ).first()
+
+    def stretch(self, seq: Column) -> Column:
+        """Which of the even stretches from the first change to the last a seq lies in, or is nearest to."""
+        first, last = float(self.extent.first or 0), float(self.extent.last or 0)
+        share = (F.greatest(F.least(seq.cast("double"), F.lit(last)), F.lit(first)) - first) / (last - first or 1.0)
+        return F.floor(share * (self.extent.stretches - 1))
 
     def attach_current(self, records: DataFrame, name: str = "rules") -> DataFrame:
         """Add the current rules of each record's source, as an array in order of id."""
         rules = current_rules(self.changes).select("source", "id", *CONDITION)
-        return self._attach(records, rules, ["source"], name)
+        return _attach(records, rules, ["source"], name, self.extent.bytes_at_once)
 
     def attach_in_force(self, records: DataFrame, versions: DataFrame | None = None) -> DataFrame:
         """Add as ``rules`` those of each record's source that were in force at its ``seq``, in order of id.
@@ -51,33 +78,25 @@ class RuleBook:
         end = F.coalesce("valid_to", F.lit(self.extent.last))
         overlapped = F.sequence(self.stretch(F.col("valid_from")), self.stretch(end))
         entries = versions.drop("version", "ended_by").withColumn("stretch", F.explode(overlapped))
+        # A stretch lists the versions that start in it, and at most one older version of each rule.
+        most_bytes = self.extent.bytes + self.extent.stretches * self.extent.bytes_at_once
         in_force = "filter(rules, rule -> rule.valid_from <= seq AND coalesce(seq < rule.valid_to, true))"
-        return self.attach_by_stretch(records, entries, "rules").withColumn("rules", F.expr(in_force))
+        return self.attach_by_stretch(records, entries, "rules", most_bytes).withColumn("rules", F.expr(in_force))
 
-    def attach_by_stretch(self, records: DataFrame, entries: DataFrame, name: str) -> DataFrame:
-        """Add the ``entries``, at most one for each change and stretch, of each record's source and stretch."""
+    def attach_by_stretch(self, records: DataFrame, entries: DataFrame, name: str, most_bytes: int) -> DataFrame:
+        """Add the ``entries`` of each record's source and stretch, given a bound on the size of them all."""
         placed = records.withColumn("stretch", self.stretch(F.col("seq")))
-        return self._attach(placed, entries, ["source", "stretch"], name).drop("stretch")
+        return _attach(placed, entries, ["source", "stretch"], name, most_bytes).drop("stretch")
 
-    def stretch(self, seq: Column) -> Column:
-        """Which of the even stretches from the first change to the last a seq lies in, or is nearest to."""
-        count = min(_MOST_STRETCHES, self._copies_that_fit or _MOST_STRETCHES)
-        first, last = float(self.extent.first or 0), float(self.extent.last or 0)
-        share = (F.greatest(F.least(seq.cast("double"), F.lit(last)), F.lit(first)) - first) / (last - first or 1.0)
-        return F.floor(share * (count - 1))
-
-    @property
-    def _copies_that_fit(self) -> int:
-        return broadcast_limit(self.changes.sparkSession) // max(self.extent.bytes, 1)
-
-    def _attach(self, records: DataFrame, entries: DataFrame, on: list[str], name: str) -> DataFrame:
-        entry = F.struct(*[column for column in entries.columns if column not in on])
-        lists = entries.groupBy(*on).agg(F.sort_array(F.collect_list(entry)).alias(name))
-        if self._copies_that_fit:
-            joined = records.join(F.broadcast(lists), on, "left")
-        else:
-            joined = salted_join(records, lists, on, spread_by=["seq"])
-        return joined.withColumn(name, F.coalesce(name, F.array()))
+
+def _attach(records: DataFrame, entries: DataFrame, on: list[str], name: str, most_bytes: int) -> DataFrame:
+    entry = F.struct(*[column for column in entries.columns if column not in on])
+    lists = entries.groupBy(*on).agg(F.sort_array(F.collect_list(entry)).alias(name))
+    if most_bytes <= broadcast_limit(records.sparkSession):
+        joined = records.join(F.broadcast(lists), on, "left")
+    else:
+        joined = salted_join(records, lists, on, spread_by=["seq"])
+    return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
 def holds(text: Column, operator: Column, value: Column) -> Column:

@@ -17,7 +17,7 @@ from weirgate.operators.rule_filter import (
     outcome,
     with_verdict,
 )
-from weirgate.operators.rules import GREATER, IS_SET, LESS, rule_versions
+from weirgate.operators.rules import GREATER, IS_SET, LESS, RULE_KEY, rule_versions
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import following, running, running_sum
 from weirgate.plans.workspace import materialize
@@ -79,7 +79,7 @@ def change_impact(messages: DataFrame, book: RuleBook, span_s: int = 6 * clock.H
     totals = running(
         marks.unionByName(counts, allowMissingColumns=True),
         ["source"],
-        ["moment", "records"],
+        ["moment", "records", "change_seq"],
         records_until=running_sum(F.zeroifnull("records")),
         passed_until=running_sum(F.zeroifnull("passed")),
     )
@@ -108,6 +108,28 @@ def stale_rule_impact(messages: DataFrame, book: RuleBook) -> DataFrame:
     return differing.select("seq", "source", "verdict", "verdict_by_id", "stale_rule_id")
 
 
+def draft_trial(messages: DataFrame, book: RuleBook, drafts: DataFrame) -> DataFrame:
+    """For each source, how many stored records pass now, and how many a draft would gain or lose.
+
+    ``drafts`` are valid changes that are not live yet. They act after all live ones.
+    """
+    live = book.changes
+    replaced = drafts.select(F.struct(*RULE_KEY).alias("replaced"))
+    kept = live.join(replaced, F.struct(*RULE_KEY) == F.col("replaced"), "left_anti")
+    judged = RuleBook(kept.unionByName(drafts)).attach_current(judge_by_current(messages, book), "drafted")
+    return (
+        judged.where("source IS NOT NULL")
+        .withColumn("would_pass", once(F.size(objecting(F.col("drafted"))) == 0))
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("records"),
+            F.expr("count_if(verdict = 'pass') AS passing"),
+            F.expr("count_if(verdict != 'pass' AND would_pass) AS gained"),
+            F.expr("count_if(verdict = 'pass' AND NOT would_pass) AS lost"),
+        )
+    )
+
+
 def numeric_mismatch(messages: DataFrame, book: RuleBook) -> DataFrame:
     """For each version of an ordering rule, how often text and numbers compare differently."""
     field, limit = (exact_decimal(F.col(name), 36, 18) for name in ("field_text", "rule_value"))
@@ -141,8 +163,9 @@ def delay_exposure(messages: DataFrame, book: RuleBook) -> DataFrame:
         .select("source", "stretch", "seq", "committed_at")
     )
     pending = "filter(candidates, change -> change.seq > seq AND change.committed_at <= arrived_at)"
+    most_bytes = book.extent.bytes * book.extent.stretches
     exposed = (
-        book.attach_by_stretch(sourced_records(messages), candidates, "candidates")
+        book.attach_by_stretch(sourced_records(messages), candidates, "candidates", most_bytes)
         .withColumn("pending", once(F.expr(pending)))
         .where("size(pending) > 0")
     )

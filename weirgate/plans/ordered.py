@@ -127,7 +127,8 @@ def following(*columns: str) -> Measure:
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add a column for each measure, taken within ``keys`` in ascending ``order``, nulls first.
 
-    Without keys the whole table is one group. Null is a key like any other.
+    Without keys the whole table is one group. Null is a key like any other. ``order`` should tell
+    a group's rows apart, because no cut can fall between equal ones.
     """
     if not keys:
         return _in_slices(rows.withColumn("_table", F.lit(0)), ["_table"], order, measures).drop("_table")

@@ -296,6 +296,23 @@ SELECT site, parent, CASE WHEN path IS NULL THEN 'loop' WHEN above IS NULL THEN
 FROM sites LEFT JOIN (FROM walks WHERE above IS NULL OR above NOT IN (SELECT site FROM sites)) USING (site)"""
 
 
+def replica_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work orders whose device, and the devices whose site, the replica does not hold."""
+    orders, devices, sites = (timeline_of(spark, data_dir, table) for table in (WORK_ORDERS, DEVICES, SITES))
+    lost_devices = replica.dangling_references(orders, "device", devices)
+    return lost_devices.unionByName(replica.dangling_references(devices, "site", sites))
+
+
+REPLICA_DANGLING_REFERENCES_SQL = f"""WITH {CURRENT_FIELDS},
+links(db_name, table_name, field, target_table) AS (
+    VALUES ('fleet', 'work_orders', 'device', 'devices'), ('fleet', 'devices', 'site', 'sites')),
+ends AS (SELECT db_name, table_name AS target_table, row_key AS field_text, op AS last_op FROM last_entries)
+SELECT {_ROW}, field, field_text AS target, if(last_op IS NULL, 'unknown', 'deleted') AS problem
+FROM current_rows JOIN fields ON doc = image JOIN links USING (db_name, table_name, field)
+LEFT JOIN ends USING (db_name, target_table, field_text)
+WHERE field_text IS NOT NULL AND coalesce(last_op = 'd', true)"""
+
+
 def replica_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica kept from changes that come late, out of order or twice, deleted rows included."""
     return capture.replica_rows(_follow(spark, data_dir, capture.start_replica))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weirgate.functions.json_fields import render_fields
 from weirgate.jobs import rules as jobs
 from weirgate.operators import rule_filter, rule_learning, rule_reports, rules
+from weirgate.operators.changelog import TableName
 from weirgate.operators.rule_filter import RuleBook
 from weirgate.plans.workspace import scratch_path
 from weirgate.queries.terms import RULES, VERDICTS, holds, utf16_key, verdict_terms
@@ -266,6 +267,28 @@ SELECT seq, a.source, a.verdict, b.verdict AS verdict_by_id, stale_rule_id
 FROM verdicts a JOIN by_id_verdicts b USING (seq) LEFT JOIN stale USING (seq) WHERE a.verdict <> b.verdict"""
 
 
+def rule_draft_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each source would gain and lose if the edits in ``app.rules_draft`` went live."""
+    drafts = rules.valid_changes(_envelopes(spark, data_dir), TableName("app", "rules_draft"))
+    return rule_reports.draft_trial(*_messages_and_rules(spark, data_dir), drafts)
+
+
+RULE_DRAFT_TRIAL_SQL = f"""WITH {VERDICTS},
+edits AS (
+    SELECT seq, op, source."table" AS origin, unnest(if(op = 'd', before, after)) FROM rule_changes
+    WHERE source.db = 'app' AND origin IN ('rules', 'rules_draft') AND op IN ('c', 'r', 'u', 'd')),
+trial AS (
+    WITH versions AS (
+        SELECT *, seq AS valid_from FROM edits WHERE id IS NOT NULL AND operator IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY origin DESC, seq DESC) = 1 AND op <> 'd'),
+    {verdict_terms("draft_", "true")}
+    SELECT seq, verdict = 'pass' AS would_pass FROM draft_verdicts)
+SELECT source, count(*) AS records, count(*) FILTER (verdict = 'pass') AS passing,
+       count(*) FILTER (verdict <> 'pass' AND would_pass) AS gained,
+       count(*) FILTER (verdict = 'pass' AND NOT would_pass) AS lost
+FROM current_verdicts JOIN trial USING (seq) WHERE source IS NOT NULL GROUP BY source"""
+
+
 def rule_numeric_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordering rules whose comparison as text disagrees with the numbers."""
     return rule_reports.numeric_mismatch(*_messages_and_rules(spark, data_dir))

@@ -19,6 +19,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 # On a local disk, Spark's usual way of writing checkpoints starts several processes for each file.
