@@ -72,6 +72,16 @@ def test_rule_filter_watches_the_named_table(spark, stream, run, tmp_path):
     assert_same_rows(rules.filter_feeds(run).where("tag = 'out'").select("line"), [("{source=a, v=1}",)])
 
 
+def test_a_late_reading_joins_two_sessions(spark, stream, run, tmp_path):
+    lines = Landing(spark, tmp_path, "sensor_lines")
+    lines.add([(1, "s,0,1.0"), (2, "s,14400,2.0"), (3, "s,21601,3.0")])
+    stream("follow", "sensor-sessions", source=lines.folder)
+    assert sensors.sessions(run).read().count() == 3
+    lines.add([(4, "s,7200,0.0"), (5, "s,14400,99.0")])
+    stream("follow", "sensor-sessions", source=lines.folder)
+    assert_same_rows(sensors.sessions(run).read(), [("s", 0, 14400, 3, 2.0), ("s", 21601, 21601, 1, 3.0)])
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     snapshot, changes = Landing(spark, tmp_path, "db_snapshot"), Landing(spark, tmp_path, "db_changes")

@@ -1,5 +1,7 @@
 """Each query that SQL can state returns just what its SQL does."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_table, duck
@@ -47,3 +49,8 @@ def test_large_plans_give_the_same_rows(spark, data_dir, large_plans, name):
 @pytest.mark.parametrize("name", ON_SAMPLE_TABLES)
 def test_query_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
     check(spark, sample_dir, name)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in listing] == []

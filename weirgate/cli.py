@@ -18,7 +18,7 @@ from weirgate.sinks.files import write_table
 from weirgate.sources import jdbc, kafka
 from weirgate.sources.tables import read_path, stream_path
 from weirgate.sources.text import socket_lines, stream_lines
-from weirgate.streaming import capture, messages, rules, sensors, sql, words
+from weirgate.streaming import capture, messages, people, rules, sensors, sql, words
 from weirgate.streaming.runs import StreamRun
 
 Options = argparse.Namespace
@@ -29,6 +29,18 @@ _FROM_KAFKA = {
     "person_messages": kafka.as_person_messages,
     "db_changes": kafka.as_db_changes,
 }
+# Jobs that need nothing but one stream, with the raw table whose rows it holds.
+_FOLLOWERS = {
+    "record-landing": (messages.start_record_landing, "record_messages"),
+    "latest-people": (people.start_upserts, "person_messages"),
+    "name-counts": (people.start_retract_counts, "person_messages"),
+    "sensor-states": (sensors.start_sensor_states, "sensor_lines"),
+    "sensor-windows": (sensors.start_hourly_windows, "sensor_lines"),
+    "sensor-sessions": (sensors.start_sessions, "sensor_lines"),
+    "sensor-alerts": (sensors.start_jump_alerts, "sensor_lines"),
+    "word-windows": (words.start_window_counts, "text_lines"),
+    "frequent-words": (words.start_frequent_words, "text_lines"),
+}
 _LANDING = "landing folder of Parquet files, or kafka://SERVERS/TOPIC"
 _TEXT = "landing folder of text files, or socket://HOST:PORT"
 
@@ -36,6 +48,8 @@ _TEXT = "landing folder of text files, or socket://HOST:PORT"
 def _stream(spark: SparkSession, options: Options, source: str, table: str) -> DataFrame:
     address = urlsplit(source)
     if address.scheme == "kafka":
+        if table not in _FROM_KAFKA:
+            raise ValueError(f"{table} is read from a landing folder and not from a topic")
         return _FROM_KAFKA[table](kafka.stream_topic(spark, address.netloc, address.path.lstrip("/"), options.group))
     return stream_path(spark, source, table, options.files_per_batch)
 
@@ -137,6 +151,12 @@ def sensor_count(spark: SparkSession, options: Options) -> StreamingQuery:
     return sensors.start_lane_counts(lines, _run(spark, options), options.lanes, options.strict)
 
 
+def follow(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Keep one of several tables or feeds from a single stream."""
+    start, table = _FOLLOWERS[options.name]
+    return start(_stream(spark, options, options.source, table), _run(spark, options))
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a folder of raw tables."""
     result = all_queries()[options.name](spark, options.data)
@@ -210,6 +230,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--lanes", type=int, default=8)
     command.add_argument("--strict", **strict)
 
+    add(follow, streaming=True, source=_LANDING).add_argument("name", choices=_FOLLOWERS)
+
     command = add(query, data="folder that holds the raw tables")
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
     command.add_argument("--output", help="folder to create; without it the first rows are shown")

@@ -49,7 +49,10 @@ def timeline_of(spark: SparkSession, data_dir: str, *tables: TableName) -> DataF
 
 
 def cdc_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every existing row and every later change as one table of events."""
+    """Every existing row and every later change as one table of events.
+
+    It holds what :func:`database_capture_job` emits, for a log that is stored already.
+    """
     return replica.captured_events(_snapshot(spark, data_dir), _changes(spark, data_dir))
 
 
@@ -61,7 +64,11 @@ FROM changes LEFT JOIN cuts USING (db_name, table_name) WHERE cut IS NULL OR [fi
 
 
 def database_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole server as one tagged feed: the snapshot first, then the stream of later changes."""
+    """The whole server as one tagged feed: the snapshot first, then the stream of later changes.
+
+    A consumer can build its own copy from this feed alone. Snapshot rows have op ``r`` and row -1.
+    Changes up to their table's cut are left out, since the snapshot shows them.
+    """
     return capture.captured_feed(_follow(spark, data_dir, capture.start_capture))
 
 
@@ -70,7 +77,10 @@ SELECT *, to_json(event)::VARCHAR AS line FROM (SELECT 'mysql' AS tag, * FROM ({
 
 
 def render_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw change stream printed as tagged text lines, every delivery as it comes."""
+    """The raw change stream printed as tagged text lines, every delivery as it comes.
+
+    Nothing is filtered or merged, which makes it the view for debugging a capture connector.
+    """
     changes = _changes(spark, data_dir).select(*changelog.CHANGE_ID, *changelog.EVENT)
     run = play(tagged.start_printing, Feed(changes, changelog.file_no()), tag="mysql")
     return tagged.printed_lines(run)
@@ -82,7 +92,11 @@ FROM (SELECT log_file, log_pos, log_row, {_ROW}, op, before, after FROM db_chang
 
 
 def changelog_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events from position 120 of log file 999999 onward, numbered in log order."""
+    """The events from position 120 of log file 999999 onward, numbered in log order.
+
+    It serves to inspect an incident or to feed a consumer again from a known position. The events are
+    written as lines of JSON.
+    """
     return jobs.replay_log(_changes(spark, data_dir), "changelog.999999", 120, scratch_path(spark, "replay"))
 
 
@@ -92,7 +106,11 @@ FROM changes WHERE [file_no, log_pos] >= [999999, 120]"""
 
 
 def table_change_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes of the work orders with their images as typed columns."""
+    """The changes of the work orders with their images as typed columns.
+
+    A delete is decoded from its ``before`` image and any other change from ``after``. A value that does
+    not fit its column is null, and a change without a readable image is quarantined.
+    """
     changes, output = _changes(spark, data_dir), scratch_path(spark, "work-orders")
     return jobs.extract_table(changes, WORK_ORDERS, WORK_ORDER_SCHEMA, output, spellings={"priority": "[0-9]{1,9}"})
 
@@ -112,7 +130,11 @@ FROM texts"""
 
 
 def replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored replica of every table, after the change log is merged into the snapshot."""
+    """A stored replica of every table, after the change log is merged into the snapshot.
+
+    Each current row has its last image, the position it came from and the number of changes applied to
+    it. Changes without a key or an image are set aside.
+    """
     stored = jobs.Replica(spark, scratch_path(spark, "replica"))
     stored.load(_snapshot(spark, data_dir))
     stored.merge(_changes(spark, data_dir))
@@ -123,7 +145,11 @@ REPLICA_MERGE_SQL = f"WITH {TIMELINE} SELECT {_ROW}, image, log_file, log_pos, c
 
 
 def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table: every version of every row with the time for which it was valid."""
+    """The history table: every version of every row with the time for which it was valid.
+
+    A snapshot row has no ``valid_from`` and a current row no ``valid_to``. Version numbers carry on
+    when a deleted key is inserted again.
+    """
     return write_table(replica.row_history(timeline_of(spark, data_dir)), scratch_path(spark, "history"))
 
 
@@ -134,7 +160,11 @@ FROM timeline WINDOW own AS (PARTITION BY {_ROW} ORDER BY place) QUALIFY op <> '
 
 
 def point_in_time_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tables as they stood at the start of 8 March 2024."""
+    """All tables as they stood at the start of 8 March 2024.
+
+    Each table is written to its own folder. ``since`` tells whether a row is the same today, changed or
+    deleted, and so which rows a recovery has to touch.
+    """
     snapshot, changes = _snapshot(spark, data_dir), _changes(spark, data_dir)
     return jobs.restore_tables(snapshot, changes, datetime(2024, 3, 8), scratch_path(spark, "restored"))
 
@@ -148,7 +178,10 @@ FROM past JOIN last_entries present USING ({_ROW}) WHERE past.op <> 'd'"""
 
 
 def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compacted log, with one net change for each row."""
+    """The compacted log, with one net change for each row.
+
+    A consumer that applies it reaches the same state as with the whole log, at a fraction of the work.
+    """
     return write_table(changelog.compact(_changes(spark, data_dir)), scratch_path(spark, "compacted"))
 
 
@@ -164,7 +197,11 @@ WHERE a.op IN ('u', 'd') OR z.op <> 'd'"""
 
 
 def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that each update changed, with their old and new texts."""
+    """The fields that each update changed, with their old and new texts.
+
+    Order of keys and white space do not count as changes, and an update that alters nothing gives no
+    row.
+    """
     return change_audit.column_changes(_changes(spark, data_dir))
 
 
@@ -181,7 +218,10 @@ FROM differences JOIN updates USING (place)"""
 
 
 def changelog_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that do not start from where their row's previous change left off."""
+    """The changes that do not start from where their row's previous change left off.
+
+    Such a break means that a change in between was lost, so the replica may be wrong for that row.
+    """
     return change_audit.continuity_breaks(_changes(spark, data_dir))
 
 
@@ -196,7 +236,11 @@ FROM row_changes WINDOW own AS (PARTITION BY {_ROW} ORDER BY place) QUALIFY prob
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot checked against the log that was written before it."""
+    """The snapshot checked against the log that was written before it.
+
+    ``match`` and ``ahead``, an image that a later change explains, are harmless. ``missing``,
+    ``unexpected`` and ``different`` mean that the snapshot or the log cannot be trusted.
+    """
     return replica.reconcile_snapshot(_snapshot(spark, data_dir), _changes(spark, data_dir))
 
 
@@ -212,7 +256,10 @@ FROM logged LEFT JOIN snapshot USING ({_ROW}) WHERE len(earlier) > 0"""
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's size, reach and capture delay."""
+    """Each transaction's size, reach and capture delay.
+
+    ``complete_at`` is when its last change was captured. Until then a replica shows only part of it.
+    """
     return change_audit.transactions(_changes(spark, data_dir))
 
 
@@ -226,7 +273,11 @@ FROM changes WHERE txn_id IS NOT NULL GROUP BY txn_id"""
 
 
 def changelog_undo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undo log that rolls the database back to the start of log file 999990."""
+    """The undo log that rolls the database back to the start of log file 999990.
+
+    Apply it in order of ``undo_no`` after a bad release. A change that was logged without its
+    ``before`` image is not ``restorable``.
+    """
     return write_table(changelog.undo(_changes(spark, data_dir), "changelog.999990"), scratch_path(spark, "undo"))
 
 
@@ -238,7 +289,11 @@ FROM row_changes WHERE file_no >= 999990"""
 
 
 def captured_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that each table has had, with their types and when they were seen."""
+    """The fields that each table has had, with their types and when they were seen.
+
+    The log carries no DDL, so this is how added and dropped columns show. ``in_latest`` tells whether
+    the table's newest image still has the field.
+    """
     return change_audit.schema_history(_changes(spark, data_dir))
 
 
@@ -254,12 +309,18 @@ FROM seen JOIN totals USING (db_name, table_name)"""
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change volume and typical and worst capture delay for each table and day."""
+    """Change volume and typical and worst capture delay for each table and day.
+
+    The delay runs from commit to capture, in milliseconds, and bounds how fresh any replica can be.
+    """
     return change_audit.capture_lag(_changes(spark, data_dir))
 
 
 def transaction_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of transactions that share no rows and so can be replayed side by side."""
+    """Groups of transactions that share no rows and so can be replayed side by side.
+
+    A group is named by its lowest transaction, and must itself be replayed in order of ``replay_no``.
+    """
     return change_audit.replay_groups(_changes(spark, data_dir))
 
 
@@ -279,7 +340,11 @@ FROM labels JOIN (SELECT txn_id, min(place) AS start FROM touches GROUP BY txn_i
 
 
 def replica_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's top and depth, with orphans and loops exposed."""
+    """Each site's top and depth, with orphans and loops exposed.
+
+    A site is an ``orphan`` if its way up ends at a parent that is not in the table, and a ``loop`` if
+    it never ends. Rolling figures up the tree would lose both.
+    """
     sites = replica.hierarchy(replica.current_rows(timeline_of(spark, data_dir, SITES)))
     return sites.withColumnsRenamed({"row_key": "site", "top_key": "top_site"})
 
@@ -297,7 +362,10 @@ FROM sites LEFT JOIN (FROM walks WHERE above IS NULL OR above NOT IN (SELECT sit
 
 
 def replica_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work orders whose device, and the devices whose site, the replica does not hold."""
+    """The work orders whose device, and the devices whose site, the replica does not hold.
+
+    ``problem`` tells a target that was deleted from one that was never captured.
+    """
     orders, devices, sites = (timeline_of(spark, data_dir, table) for table in (WORK_ORDERS, DEVICES, SITES))
     lost_devices = replica.dangling_references(orders, "device", devices)
     return lost_devices.unionByName(replica.dangling_references(devices, "site", sites))
@@ -314,7 +382,10 @@ WHERE field_text IS NOT NULL AND coalesce(last_op = 'd', true)"""
 
 
 def replica_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A replica kept from changes that come late, out of order or twice, deleted rows included."""
+    """A replica kept from changes that come late, out of order or twice, deleted rows included.
+
+    Log order decides, so a late change never overwrites a newer one or brings back a deleted row.
+    """
     return capture.replica_rows(_follow(spark, data_dir, capture.start_replica))
 
 
@@ -323,7 +394,10 @@ SELECT {_ROW}, op = 'd' AS deleted, image, log_file, log_pos FROM last_entries""
 
 
 def change_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and cost of the work orders of each device and status, maintained from the changes."""
+    """Number and cost of the work orders of each device and status, maintained from the changes.
+
+    An update moves an order from its old group to its new one, and a group that empties disappears.
+    """
     return views.cost_totals(_follow(spark, data_dir, views.start_cost_totals, orders=WORK_ORDERS)).read()
 
 
@@ -335,7 +409,11 @@ GROUP BY ALL"""
 
 
 def change_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work orders with their devices, maintained while both tables change."""
+    """The work orders with their devices, maintained while both tables change.
+
+    A change to a device shows in all its orders. An order whose device is absent stays, with
+    ``device_found`` false.
+    """
     return views.wide_orders(_follow(spark, data_dir, views.start_wide_orders, orders=WORK_ORDERS, devices=DEVICES))
 
 

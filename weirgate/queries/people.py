@@ -29,7 +29,10 @@ def _topics(spark: SparkSession, data_dir: str) -> Feed:
 
 
 def parse_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct message as a typed person, or with the reason why it is none."""
+    """Each distinct message as a typed person, or with the reason why it is none.
+
+    ``error`` is ``null_value``, ``too_few_fields`` or ``bad_id``.
+    """
     distinct = _messages(spark, data_dir).select(*people.MESSAGE_ID, "value").distinct()
     return people.parse_people(distinct).drop("value")
 
@@ -38,7 +41,11 @@ PARSE_PEOPLE_SQL = f"WITH {PEOPLE} SELECT topic, partition_no, msg_offset, name,
 
 
 def people_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw, retract and append outputs of a SQL query over the topic, one after another."""
+    """The raw, retract and append outputs of a SQL query over the topic, one after another.
+
+    The three outputs come from one read. The query only selects columns, so its retract output has
+    nothing but additions.
+    """
     run = play(sql.start_people_sql, _topics(spark, data_dir), topic=TOPIC)
     message, person = "partition_no int, msg_offset bigint", "name string, alias string"
     retract, raw, append = (
@@ -62,7 +69,11 @@ SELECT name, count(*) AS messages, min(id) AS lowest_id, max(id) AS highest_id F
 
 
 def adhoc_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The additions and retractions, batch by batch, that keep a grouped summary of names current."""
+    """The additions and retractions, batch by batch, that keep a grouped summary of names current.
+
+    Applying each batch's retractions and then its additions gives the statement's result so far. The
+    job behind it takes any query over ``people``.
+    """
     run = play(sql.start_adhoc_sql, _topics(spark, data_dir), statement=NAME_SUMMARY)
     return run.log("changes").read(
         "batch bigint, is_add boolean, name string, messages bigint, lowest_id int, highest_id int"
@@ -70,7 +81,11 @@ def adhoc_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_read_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's messages as text, from where the consumer group left off."""
+    """The topic's messages as text, from where the consumer group left off.
+
+    The group's last commit counts, even if it rewinds. A partition without a valid one is read from its
+    start.
+    """
     commits = read_table(spark, data_dir, "group_offsets")
     feed = _topics(spark, data_dir)
     run = play(topic_streams.start_topic_reader, feed, commits=commits, topic=TOPIC, group=CONSUMER_GROUP)
@@ -84,7 +99,10 @@ WHERE topic = '{TOPIC}' AND coalesce(msg_offset >= next_offset, true)"""
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each consumer group has still to read."""
+    """How many messages each consumer group has still to read.
+
+    Look at it before restarting a group. Messages are counted, not offsets, which may have gaps.
+    """
     return offsets.consumer_lag(_messages(spark, data_dir), read_table(spark, data_dir, "group_offsets"))
 
 
@@ -97,7 +115,11 @@ LEFT JOIN positions USING (group_id, topic, partition_no) GROUP BY ALL"""
 
 
 def people_alias_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id's history of names and aliases."""
+    """Each id's history of names and aliases.
+
+    A version is a run of messages, in order of sending, that agree in both. Going back to an earlier
+    alias starts a new one.
+    """
     return people.alias_history(_messages(spark, data_dir))
 
 
@@ -112,7 +134,11 @@ SELECT * EXCLUDE (messages), lead(valid_from) OVER (PARTITION BY id ORDER BY ver
 
 
 def people_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest name and alias of every id, kept from the stream."""
+    """The latest name and alias of every id, kept from the stream.
+
+    Latest means by time of sending, so a delayed message does not overwrite a newer one. Invalid
+    messages are quarantined.
+    """
     return streams.latest_people(play(streams.start_upserts, _topics(spark, data_dir))).read()
 
 
@@ -123,7 +149,10 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at DESC, topic DESC, pa
 
 
 def people_retract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count of messages for each name, as an addition and a retraction for every message."""
+    """The count of messages for each name, as an addition and a retraction for every message.
+
+    A consumer that inserts the additions and deletes the retractions always holds the current counts.
+    """
     return streams.count_changes(play(streams.start_retract_counts, _topics(spark, data_dir)))
 
 
@@ -133,7 +162,11 @@ SELECT true AS is_add, name, cnt FROM counts UNION ALL SELECT false, name, cnt -
 
 
 def people_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of ids that are linked through shared aliases."""
+    """The groups of ids that are linked through shared aliases.
+
+    Such ids are likely to be one person. A group is named by its lowest id, and an id without links is
+    a group of one.
+    """
     return people.identity_groups(_messages(spark, data_dir))
 
 

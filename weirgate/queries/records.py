@@ -18,7 +18,10 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level fields of every record, each with its JSON type and its text."""
+    """The top-level fields of every record, each with its JSON type and its text.
+
+    Texts are those that rules compare, so ``1.50`` keeps its digits. Other messages are quarantined.
+    """
     return jobs.unpack_records(_messages(spark, data_dir), scratch_path(spark, "fields"))
 
 
@@ -26,7 +29,11 @@ PARSE_JSON_RECORDS_SQL = f"WITH {RECORDS} SELECT seq, field, json_type, field_te
 
 
 def dead_letter_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of unreadable records, person messages and sensor lines."""
+    """The table of unreadable records, person messages and sensor lines.
+
+    Each reject keeps its whole text and a ``ref`` into its feed, so that it can be repaired and sent
+    again.
+    """
     feeds = [read_table(spark, data_dir, table) for table in ("record_messages", "person_messages", "sensor_lines")]
     return jobs.collect_dead_letters(*feeds, scratch_path(spark, "dead-letters"))
 
@@ -44,7 +51,11 @@ SELECT 'sensors', seq::VARCHAR, error, value, arrived_at FROM parsed_sensors WHE
 
 
 def record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that each source sends, for rule authors to choose from."""
+    """The fields that each source sends, for rule authors to choose from.
+
+    For each field it gives how many of the source's records have it, with which JSON types, and the
+    exact number and the range of its different texts.
+    """
     return records.field_profile(_messages(spark, data_dir))
 
 
@@ -59,7 +70,11 @@ GROUP BY ALL"""
 
 
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that appear, vanish or change type from day to day."""
+    """The fields that appear, vanish or change type from day to day.
+
+    A rule is skipped when its field is absent, so a field that vanishes switches rules off unnoticed.
+    Each day is compared with the source's previous day that had records.
+    """
     return records.schema_drift(_messages(spark, data_dir))
 
 
@@ -78,7 +93,11 @@ WHERE old_types IS DISTINCT FROM types"""
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost, redelivered and out-of-order messages of each partition."""
+    """Lost, redelivered and out-of-order messages of each partition.
+
+    A gap is a run of offsets that never arrived. A rewind is a delivery at or below an offset that the
+    partition had reached before.
+    """
     return offsets.offset_audit(_messages(spark, data_dir))
 
 
@@ -97,7 +116,11 @@ FROM marked GROUP BY partition_no"""
 
 
 def record_device_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record with its device's row as the database held it when the record arrived."""
+    """Each record with its device's row as the database held it when the record arrived.
+
+    A device that moves to another site thus leaves its earlier records at the old one. ``found`` is
+    false if the device was unknown or deleted at that time.
+    """
     devices = timeline_of(spark, data_dir, DEVICES)
     return records.enrich_as_of(_messages(spark, data_dir), devices, "device", ["site", "status", "firmware"])
 
@@ -116,7 +139,11 @@ FROM named ASOF LEFT JOIN devices USING (device, arrived_at)"""
 
 
 def record_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record topic landed exactly once: the first delivery of each message."""
+    """The record topic landed exactly once: the first delivery of each message.
+
+    A later delivery of the same partition and offset is dropped, however late it comes and whatever it
+    holds.
+    """
     landed = streams.landed_records(play(streams.start_record_landing, Feed(_messages(spark, data_dir), F.col("seq"))))
     return landed.select("partition_no", "msg_offset", "seq", "msg_key", "value", "arrived_at")
 
@@ -127,7 +154,11 @@ FROM record_messages QUALIFY seq = min(seq) OVER (PARTITION BY partition_no, msg
 
 
 def rule_bound_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounds for each source's numeric fields, as candidates for new rules."""
+    """Bounds for each source's numeric fields, as candidates for new rules.
+
+    The bounds lie three interquartile ranges beyond the exact quartiles, and ``outside`` is the number
+    of values that they would reject. A field needs at least 30 numeric values.
+    """
     return records.suggest_bounds(_messages(spark, data_dir))
 
 

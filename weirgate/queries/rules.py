@@ -42,7 +42,12 @@ def _feeds_in_step(spark: SparkSession, data_dir: str) -> tuple[Feed, Feed]:
 
 
 def rule_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in, out and error feeds of the live filter, whose rules change while it runs."""
+    """The in, out and error feeds of the live filter, whose rules change while it runs.
+
+    Operators edit rules in a database table, and the edits take effect without a restart and never
+    reach back to earlier records. Every record gives an ``in`` line and, if it passes, an ``out`` line.
+    A message that cannot be judged gives an ``error`` line with its raw payload.
+    """
     return streams.filter_feeds(play(streams.start_rule_filter, *_feeds_in_step(spark, data_dir))).drop("reason")
 
 
@@ -53,13 +58,22 @@ UNION ALL SELECT seq, 'error', value FROM verdicts WHERE verdict = 'error'"""
 
 
 def rule_filter_unordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts by the newest rules on hand, with each feed delivered at its own pace."""
+    """Verdicts by the newest rules on hand, with each feed delivered at its own pace.
+
+    This is the filter for feeds that share no clock, such as two topics. Which rules a record meets
+    then depends on timing, so ``rules_seq`` notes the last change that its verdict took into account.
+    """
     feeds = Feed(_messages(spark, data_dir), F.col("seq")), Feed(_envelopes(spark, data_dir), F.col("seq"))
     return streams.judged_records(play(streams.start_unordered_filter, *feeds))
 
 
 def verdict_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of each source's passed, dropped, failing and late records."""
+    """Hourly counts of each source's passed, dropped, failing and late records.
+
+    A sudden shift between the counts shows a harmful rule or a broken producer. A message belongs to
+    the hour in which it was sent, and counts as ``late`` if it arrived ten minutes or more after that
+    hour.
+    """
     return streams.verdict_windows(play(streams.start_verdict_windows, *_feeds_in_step(spark, data_dir))).read()
 
 
@@ -72,7 +86,11 @@ GROUP BY ALL"""
 
 
 def rule_change_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rule changes as typed adds, updates and deletes, with the line that is exported."""
+    """The valid rule changes as typed adds, updates and deletes, with the line that is exported.
+
+    Envelopes of other tables and ops are skipped, and changes without a rule, id or operator are
+    quarantined. ``change_type`` is 0 for an add or a snapshot row, 1 for an update and 2 for a delete.
+    """
     return jobs.export_changes(_envelopes(spark, data_dir), scratch_path(spark, "rule-changes"))
 
 
@@ -81,7 +99,10 @@ SELECT *, to_json(edit)::VARCHAR AS line FROM (SELECT * EXCLUDE (committed_at, a
 
 
 def rule_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of current rules: loaded from the snapshot rows, then merged with the edits."""
+    """The stored table of current rules: loaded from the snapshot rows, then merged with the edits.
+
+    There is one row for each source and id whose last change, at ``changed_seq``, was no delete.
+    """
     envelopes, store = _envelopes(spark, data_dir), jobs.rule_store(spark, scratch_path(spark, "rules"))
     store.merge(rules.valid_changes(envelopes.where("op = 'r'")))
     store.merge(rules.valid_changes(envelopes.where("op != 'r'")))
@@ -93,7 +114,11 @@ SELECT source, id, parameter, operator, value, seq AS changed_seq FROM versions
 
 
 def rule_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each rule change did, and how many rules its source had left."""
+    """What each rule change did, and how many rules its source had left.
+
+    A delete shows the rule that it really removed, which need not be the one in its envelope, and
+    ``existed`` tells whether there was one.
+    """
     return rules.change_audit(_changes(spark, data_dir))
 
 
@@ -111,7 +136,11 @@ WHERE e.change_type <> 2 OR EXISTS (
 
 
 def rule_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every rule with the stretch of arrivals for which it was in force."""
+    """Every version of every rule with the stretch of arrivals for which it was in force.
+
+    This is the table to consult when a past verdict is questioned. ``valid_to`` is exclusive, and null
+    for the current rules.
+    """
     return rules.rule_versions(_changes(spark, data_dir))
 
 
@@ -122,7 +151,11 @@ FROM versions"""
 
 
 def rule_lint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rules that are broken, repeated or contradictory."""
+    """The current rules that are broken, repeated or contradictory.
+
+    Rules are joined by AND, so two that contradict each other silently drop every record with that
+    field. A finding about a single rule has ``other_id`` equal to ``id``.
+    """
     return rules.lint(rules.current_rules(_changes(spark, data_dir)))
 
 
@@ -144,7 +177,10 @@ WHERE a.flaw IS NULL AND b.flaw IS NULL AND a.id <> b.id AND finding IS NOT NULL
 
 
 def rule_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record with the current rules of its source, and those of them that apply to it."""
+    """Each record with the current rules of its source, and those of them that apply to it.
+
+    A rule applies if the record has its field. Ids are listed in ascending order, joined by commas.
+    """
     return rule_filter.rule_lookup(*_messages_and_rules(spark, data_dir))
 
 
@@ -155,7 +191,10 @@ FROM messages LEFT JOIN current_checks USING (seq, source) WHERE source IS NOT N
 
 
 def rule_filter_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored records that satisfy every current rule of their source."""
+    """The stored records that satisfy every current rule of their source.
+
+    Use it to filter an archive by today's rules. Messages that cannot be judged are quarantined.
+    """
     return jobs.filter_by_current_rules(*_messages_and_rules(spark, data_dir), scratch_path(spark, "filtered"))
 
 
@@ -165,7 +204,11 @@ FROM current_verdicts LEFT JOIN current_checks USING (seq, source) WHERE verdict
 
 
 def rule_filter_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's verdict under the rules that were in force when it arrived."""
+    """Every message's verdict under the rules that were in force when it arrived.
+
+    This repeats on stored data what the live filter decided. ``reason`` explains a drop or an error,
+    and ``rule_id`` is the lowest id of a rule that is to blame.
+    """
     judged = rule_filter.judge_as_of(*_messages_and_rules(spark, data_dir))
     return judged.select("seq", "source", "verdict", "reason", "rule_id")
 
@@ -174,7 +217,10 @@ RULE_FILTER_ASOF_SQL = f"WITH {VERDICTS} SELECT seq, source, verdict, reason, ru
 
 
 def render_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that passed on arrival, as ``{k=v, k=v}`` lines."""
+    """The records that passed on arrival, as ``{k=v, k=v}`` lines.
+
+    These are the lines of the live filter's ``out`` feed, rebuilt from stored data.
+    """
     passed = rule_filter.judge_as_of(*_messages_and_rules(spark, data_dir)).where("verdict = 'pass'")
     return passed.select("seq", render_fields(F.col("fields")).alias("line"))
 
@@ -184,7 +230,11 @@ SELECT seq, line FROM rendered JOIN verdicts USING (seq) WHERE verdict = 'pass'"
 
 
 def rule_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every equal, not-equal, less and greater comparison of a field with a rule in force."""
+    """Every equal, not-equal, less and greater comparison of a field with a rule in force.
+
+    Unlike :func:`rule_verdicts` it goes on after a failure, so it shows all that is wrong with a
+    record.
+    """
     operators = (rules.EQUAL, rules.NOT_EQUAL, rules.LESS, rules.GREATER)
     return rule_filter.comparisons(*_messages_and_rules(spark, data_dir), *operators)
 
@@ -195,7 +245,11 @@ FROM checks WHERE outcome <> 'skipped' AND operator IN (0, 1, 2, 3)"""
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule tested on each record, up to the first that failed."""
+    """Each rule tested on each record, up to the first that failed.
+
+    This answers why a record was dropped: its last step is the failure. Messages with the verdict
+    ``error`` and records to which no rule applies have no steps.
+    """
     return rule_filter.explain_verdicts(*_messages_and_rules(spark, data_dir))
 
 
@@ -208,7 +262,11 @@ QUALIFY count(*) FILTER (outcome = 'failed') OVER own = 0"""
 
 
 def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rule was met, skipped, held and failed, and what it alone dropped."""
+    """How often each rule was met, skipped, held and failed, and what it alone dropped.
+
+    All versions of a rule count together. One that never fails is dead weight, and ``sole_drops`` is
+    the number of records that removing it would let through.
+    """
     return rule_reports.hit_report(*_messages_and_rules(spark, data_dir))
 
 
@@ -224,7 +282,11 @@ GROUP BY source, id"""
 
 
 def rule_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and deletes that bring the published records in line with the current rules."""
+    """The inserts and deletes that bring the published records in line with the current rules.
+
+    The table starts with the records that passed on arrival. After a bad rule is corrected, this
+    restores what it cost and withdraws what should not have passed.
+    """
     messages, book = _messages_and_rules(spark, data_dir)
     published = jobs.PublishedRecords(spark, scratch_path(spark, "published"))
     published.publish(messages, book)
@@ -238,7 +300,11 @@ FROM verdicts a JOIN current_verdicts b USING (seq) WHERE (a.verdict = 'pass') <
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A source's pass rate in the six hours before and after each rule change."""
+    """A source's pass rate in the six hours before and after each rule change.
+
+    A large step between the two rates points to a harmful edit. Every record is judged by the rules in
+    force at its own arrival.
+    """
     return rule_reports.change_impact(*_messages_and_rules(spark, data_dir))
 
 
@@ -255,7 +321,11 @@ WHERE e.source IS NOT NULL GROUP BY e.seq, e.source, e.id"""
 
 
 def stale_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records lost to old copies of rules that were moved to another source."""
+    """The records lost to old copies of rules that were moved to another source.
+
+    ``verdict_by_id`` is what the verdict would be if a moved rule left nothing behind, and
+    ``stale_rule_id`` names the copy to delete.
+    """
     return rule_reports.stale_rule_impact(*_messages_and_rules(spark, data_dir))
 
 
@@ -268,7 +338,10 @@ FROM verdicts a JOIN by_id_verdicts b USING (seq) LEFT JOIN stale USING (seq) WH
 
 
 def rule_draft_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each source would gain and lose if the edits in ``app.rules_draft`` went live."""
+    """The records that each source would gain and lose if the edits in ``app.rules_draft`` went live.
+
+    It lets an author see the effect of an edit on stored records before any live record is dropped.
+    """
     drafts = rules.valid_changes(_envelopes(spark, data_dir), TableName("app", "rules_draft"))
     return rule_reports.draft_trial(*_messages_and_rules(spark, data_dir), drafts)
 
@@ -290,7 +363,11 @@ FROM current_verdicts JOIN trial USING (seq) WHERE source IS NOT NULL GROUP BY s
 
 
 def rule_numeric_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordering rules whose comparison as text disagrees with the numbers."""
+    """The ordering rules whose comparison as text disagrees with the numbers.
+
+    As text, ``100`` is less than ``30``, which a rule's author rarely means. Each version of a rule is
+    reported with the number of records that it wrongly failed and wrongly held.
+    """
     return rule_reports.numeric_mismatch(*_messages_and_rules(spark, data_dir))
 
 
@@ -306,7 +383,10 @@ FROM pairs GROUP BY ALL"""
 
 
 def rule_delay_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that were judged while a committed change of their rules had not arrived yet."""
+    """The records that were judged while a committed change of their rules had not arrived yet.
+
+    These are the records to judge again after the change feed has lagged.
+    """
     return rule_reports.delay_exposure(*_messages_and_rules(spark, data_dir))
 
 
@@ -318,15 +398,27 @@ GROUP BY ALL"""
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated devices of each source and day, and how many of them lost records to the rules."""
+    """Estimated devices of each source and day, and how many of them lost records to the rules.
+
+    It tells whether drops come from a few faulty devices or hit the whole fleet. ``records`` is exact,
+    and the other two counts come from sketches with a standard error of 1.6%.
+    """
     return rule_reports.active_devices(*_messages_and_rules(spark, data_dir))
 
 
 def rule_dry_run_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's pass rate under the current rules, estimated from 2500 of its records."""
+    """Each source's pass rate under the current rules, estimated from 2500 of its records.
+
+    It is a check before a backfill. The sample depends only on ``seq``, so a rerun gives the same
+    result, and a source with fewer records is judged whole.
+    """
     return rule_reports.dry_run_estimate(*_messages_and_rules(spark, data_dir))
 
 
 def rule_set_induction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three fixed rules for each source that mimic its past verdicts, with held-out accuracy."""
+    """Up to three fixed rules for each source that mimic its past verdicts, with held-out accuracy.
+
+    A source whose rules are edited all the time may be served as well by a few stable ones. Step 0 has
+    no rule, and its accuracy is the baseline to beat.
+    """
     return rule_learning.induce_rules(rule_filter.judge_as_of(*_messages_and_rules(spark, data_dir)))

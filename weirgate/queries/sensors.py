@@ -28,7 +28,10 @@ def _feed(spark: SparkSession, data_dir: str) -> Feed:
 
 
 def parse_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line as a typed reading, or with the reason why it is none."""
+    """Each line as a typed reading, or with the reason why it is none.
+
+    ``error`` is ``too_few_fields``, ``bad_time`` or ``bad_temperature``.
+    """
     return sensors.parse_sensors(_lines(spark, data_dir)).drop("value", "arrived_at")
 
 
@@ -45,7 +48,10 @@ SELECT count(*) - count(error) AS readings, count(error) AS rejected FROM parsed
 
 
 def running_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings numbered in order of arrival, over all and for each sensor."""
+    """The readings numbered in order of arrival, over all and for each sensor.
+
+    Unlike ``seq``, the numbers have no gaps. Bad lines are not counted and repeated ones are.
+    """
     return sensors.number_readings(_lines(spark, data_dir))
 
 
@@ -56,7 +62,11 @@ FROM readings"""
 
 
 def sensor_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading of the stream with the running count of its lane, out of eight."""
+    """Each reading of the stream with the running count of its lane, out of eight.
+
+    A reading's lane is its ``seq`` modulo eight, so the counts are the same in every run and the lanes'
+    last counts add up to all readings. Bad lines are quarantined.
+    """
     return streams.lane_counts(play(streams.start_lane_counts, _feed(spark, data_dir), lanes=8))
 
 
@@ -66,7 +76,10 @@ FROM readings"""
 
 
 def record_count_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of a stream that is counted in two lanes, stopped, and continued in five."""
+    """The totals of a stream that is counted in two lanes, stopped, and continued in five.
+
+    It shows that a counter can be rescaled without reading old lines again.
+    """
     feed = Feed(_lines(spark, data_dir), F.col("seq"), deliveries=2)
     run = scratch_run(feed)
     for delivery, lanes in enumerate((2, 5)):
@@ -79,7 +92,10 @@ RECORD_COUNT_RESTORE_SQL = RECORD_COUNT_SQL
 
 
 def sensor_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading against its sensor's previous six hours, with spikes flagged."""
+    """Each reading against its sensor's previous six hours, with spikes flagged.
+
+    A spike lies over five degrees outside the range of at least three earlier readings.
+    """
     return sensors.rolling_stats(_clean(spark, data_dir))
 
 
@@ -91,7 +107,10 @@ FROM clean WINDOW history AS (PARTITION BY name ORDER BY epoch_s RANGE BETWEEN 2
 
 
 def sensor_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each sensor's readings are repeated, contradicted and out of order."""
+    """How each sensor's readings are repeated, contradicted and out of order.
+
+    ``max_behind_s`` is how long a stream would have had to wait to see the sensor's readings in order.
+    """
     return sensors.disorder_report(_lines(spark, data_dir))
 
 
@@ -107,7 +126,11 @@ FROM marked GROUP BY name"""
 
 
 def site_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily temperatures of each site, by the replicated device table."""
+    """Daily temperatures of each site, by the replicated device table.
+
+    A sensor belongs to the site that its device has now. Those without one are reported under a null
+    site.
+    """
     devices = current_rows(timeline_of(spark, data_dir, DEVICES))
     return sensors.site_daily_temperature(_clean(spark, data_dir), devices)
 
@@ -120,7 +143,11 @@ USING (name) GROUP BY ALL"""
 
 
 def sensor_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly statistics of each sensor on the stream, with late readings counted apart."""
+    """Hourly statistics of each sensor on the stream, with late readings counted apart.
+
+    A reading that arrives ten minutes or more after its hour is left out of the statistics and goes to
+    a side output.
+    """
     return streams.hourly_windows(play(streams.start_hourly_windows, _feed(spark, data_dir)))
 
 
@@ -135,7 +162,10 @@ FROM placed GROUP BY ALL"""
 
 
 def sensor_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's count, extremes and latest reading, kept as state across restarts."""
+    """Each sensor's count, extremes and latest reading, kept as state across restarts.
+
+    Latest means by the reading's own time, so one that was delayed does not replace a newer one.
+    """
     return streams.sensor_states(play(streams.start_sensor_states, _feed(spark, data_dir))).read()
 
 
@@ -146,7 +176,10 @@ FROM plausible GROUP BY name"""
 
 
 def sensor_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each jump of over ten degrees from one reading of a sensor to its next."""
+    """An alert for each jump of over ten degrees from one reading of a sensor to its next.
+
+    Repeats and stragglers are passed over, since comparing with them would raise false alarms.
+    """
     return streams.jump_alerts(play(streams.start_jump_alerts, _feed(spark, data_dir)))
 
 
@@ -158,7 +191,10 @@ FROM accepted WINDOW own AS (PARTITION BY name ORDER BY seq) QUALIFY abs(tempera
 
 
 def sensor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's spells of activity, between which it was silent for over two hours."""
+    """Each sensor's spells of activity, between which it was silent for over two hours.
+
+    The gaps between a sensor's sessions are its outages. A late reading can still close one.
+    """
     return streams.sessions(play(streams.start_sessions, _feed(spark, data_dir))).read()
 
 
@@ -170,15 +206,25 @@ GROUP BY name, spell"""
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's estimated median and usual range."""
+    """Each sensor's estimated median and usual range.
+
+    The range runs from the 5th to the 95th percentile, which spikes do not move.
+    """
     return sensors.temperature_quantiles(_clean(spark, data_dir))
 
 
 def sensor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings from 10 March 2024 on, beside what each sensor's earlier daily cycle predicts."""
+    """The readings from 10 March 2024 on, beside what each sensor's earlier daily cycle predicts.
+
+    A reading that is off by several times ``train_rmse`` shows a sensor that has left its pattern.
+    """
     return sensor_models.forecast(_clean(spark, data_dir), FORECAST_FROM)
 
 
 def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors in four clusters by the shape of their day."""
+    """The sensors in four clusters by the shape of their day.
+
+    Sensors of one cluster can share alert thresholds. The shape ignores a sensor's mean temperature,
+    and a large ``distance`` marks one that fits no cluster well.
+    """
     return sensor_models.cluster_profiles(sensor_models.day_profiles(_clean(spark, data_dir)))
