@@ -1,6 +1,7 @@
 """The jobs as a user starts them, on folders of files."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -86,8 +87,9 @@ def test_a_late_reading_joins_two_sessions(spark, stream, run, tmp_path):
 def database(spark, tmp_path):
     snapshot, changes = Landing(spark, tmp_path, "db_snapshot"), Landing(spark, tmp_path, "db_changes")
     snapshot.add([("k", "d", name, "{}", "log.9", 50) for name in ("kept", "other")])
-    changes.add([(50, "log.9", 0, 1, "d", "kept", "k", "c"), (4, "log.10", 0, 2, "d", "kept", "k", "d")])
-    changes.add([(8, "log.10", 0, 3, "d", "other", "k", "d")])
+    events = [(50, "log.9", "kept", "c"), (4, "log.10", "kept", "d"), (8, "log.10", "other", "d")]
+    for txn, (position, file, name, op) in enumerate(events, 1):
+        changes.add([(position, file, 0, txn, "d", name, "k", op, None, None, datetime(2024, 3, 4, 12))])
     return {"snapshot": snapshot.folder, "changes": changes.folder}
 
 
@@ -103,6 +105,12 @@ def test_replay_log(call, database, tmp_path):
     assert [(event["replay_no"], event["file_no"], event["log_pos"]) for event in events] == [(1, 10, 4), (2, 10, 8)]
 
 
+def test_restore_gives_each_table_a_folder(spark, call, database, tmp_path):
+    call("restore", moment="2024-03-04T11:59", output=tmp_path / "restored", **database)
+    rows = spark.read.parquet(str(tmp_path / "restored" / "by_db_name=d" / "by_table_name=kept"))
+    assert_same_rows(rows, [("d", "kept", "k", "{}", None, "deleted")])
+
+
 def test_query(spark, call, database, tmp_path):
     (tmp_path / "db_changes.parquet").symlink_to(database["changes"])
     call("query", "transaction_summary", data=tmp_path, output=tmp_path / "result")

@@ -3,18 +3,22 @@
 import itertools
 import json
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duck, table, tuples
-from weirgate.operators.rule_filter import RuleBook, judge_as_of
+from weirgate.functions.numbers import lot
+from weirgate.operators.rule_filter import RuleBook, judge_as_of, judge_by_current
 from weirgate.operators.rule_learning import induce_rules
 from weirgate.operators.rules import CHANGE_SCHEMA, GREATER, NOT_EQUAL
 from weirgate.operators.topics import file_topics
 from weirgate.plans.clustering import kmeans
-from weirgate.queries import sensors
-from weirgate.queries.terms import SENSORS
+from weirgate.queries import rules, sensors, words
+from weirgate.queries.terms import SENSORS, WORDS
+from weirgate.sources.tables import read_table
 
 
 def readings_by_sensor(data_dir):
@@ -100,3 +104,25 @@ def test_topics_separate_files_with_different_vocabularies(spark):
     dominant = [row for row in rows if row.share > 0.9]
     assert len(dominant) == 12
     assert all(word[0] == row.file_name[0] for row in dominant for word in row.leading_words.split(" "))
+
+
+def test_induced_rules_on_odd_records_score_as_reported(spark, data_dir):
+    """The held-out accuracy is recounted by judging the same records with the learned rules."""
+    steps = rules.rule_set_induction(spark, data_dir).orderBy("step").collect()
+    learned = [(0, 0, row.step, row.source, row.parameter, row.operator, row.value) for row in steps if row.step]
+    past = dict(tuples(duck(data_dir, f"SELECT seq, verdict FROM ({rules.RULE_FILTER_ASOF_SQL})")))
+    held_out = read_table(spark, data_dir, "record_messages").where(lot("seq") <= 0.25)
+    judged = judge_by_current(held_out, RuleBook(table(spark, learned, CHANGE_SCHEMA)))
+    agreements = defaultdict(list)
+    for seq, source, verdict in tuples(judged.select("seq", "source", "verdict")):
+        if past[seq] != "error":
+            agreements[source].append((verdict == "pass") == (past[seq] == "pass"))
+    final = {row.source: (row.held_out, row.accuracy) for row in steps if row.held_out}
+    assert learned
+    assert final == {source: (len(agreed), pytest.approx(np.mean(agreed))) for source, agreed in agreements.items()}
+
+
+def test_every_file_with_words_has_a_whole_mix_of_topics(spark, data_dir):
+    mixes = words.file_topic_model(spark, data_dir).groupBy("file_name").agg(F.count("leading_words"), F.sum("share"))
+    expected = f"WITH {WORDS} SELECT DISTINCT file_name, 8, 1::DOUBLE FROM words WHERE word <> ''"
+    assert_same_rows(mixes, duck(data_dir, expected))

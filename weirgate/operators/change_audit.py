@@ -133,7 +133,7 @@ def schema_history(changes: DataFrame) -> DataFrame:
 
 
 def capture_lag(changes: DataFrame) -> DataFrame:
-    """Volume and capture delay of each table and day. Quantiles are within 0.0001 in rank."""
+    """Volume and capture delay of each table and day. Quantiles are within 0.0005 in rank."""
     delay = clock.epoch_micros(F.col("captured_at")) - clock.epoch_micros(F.col("committed_at"))
     lag_ms = F.call_function("div", clock.round_down(delay, 1000), F.lit(1000))
     return (
@@ -142,7 +142,7 @@ def capture_lag(changes: DataFrame) -> DataFrame:
         .groupBy(*TABLE, "day")
         .agg(
             F.count("*").alias("changes"),
-            F.percentile_approx("lag_ms", [0.5, 0.99], 10_000).alias("quantiles"),
+            F.percentile_approx("lag_ms", [0.5, 0.99], 2000).alias("quantiles"),
             F.max("lag_ms").alias("max_ms"),
         )
         .selectExpr(*TABLE, "day", "changes", "quantiles[0] AS p50_ms", "quantiles[1] AS p99_ms", "max_ms")

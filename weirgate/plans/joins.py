@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirgate.plans.sizing import fits_broadcast, is_small, shuffle_partitions
+from weirgate.functions.numbers import lot
+from weirgate.plans.sizing import fits_broadcast, input_bytes, is_small, shuffle_partitions, total
 from weirgate.plans.workspace import materialize
 
-_MOST_HOT_KEYS = 10_000
+_SAMPLE_BYTES_PER_SHARE = 100_000
+_LEAST_SAMPLE_RATE = 1e-4
 
 
 def lookup(
@@ -40,7 +42,7 @@ def salted_join(
     Only the dimension rows of hot keys are copied. Salts are hashes and not random numbers, so a
     retried task sends each row where the lost one did. Key types must agree on both sides.
     """
-    hot_keys = F.broadcast(materialize(_hot_keys(facts, on)))
+    hot_keys = F.broadcast(_hot_keys(facts, on, spread_by))
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
         joined = rows.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
@@ -51,14 +53,13 @@ def salted_join(
     return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would fill over half a partition: a bounded number of 16-byte rows."""
-    shares = min(2 * shuffle_partitions(facts.sparkSession), _MOST_HOT_KEYS)
-    sketch = facts.select(F.xxhash64(*on).alias("key")).selectExpr(
-        "count(*) AS total", f"approx_top_k(key, {shares}, {16 * shares}) AS frequent"
-    )
-    return (
-        sketch.select("total", F.inline("frequent"))
-        .selectExpr("item AS _key", f"ceil(`count` / total * {shares}) AS _salts")
-        .where("_salts > 1")
-    )
+def _hot_keys(facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Hashes of the keys that a sample shows to fill over half a partition, with their number of salts.
+
+    There cannot be more than two such keys for each partition, so the result is safe to broadcast.
+    """
+    shares = 2 * shuffle_partitions(facts.sparkSession)
+    rate = max(shares * _SAMPLE_BYTES_PER_SHARE / max(input_bytes(facts), 1), _LEAST_SAMPLE_RATE)
+    counts = materialize(facts.where(lot(*spread_by) <= rate).groupBy(F.xxhash64(*on).alias("_key")).count())
+    salts = F.ceil(F.col("count") * shares / max(total(counts, "count"), 1))
+    return counts.select("_key", salts.alias("_salts")).where("_salts > 1")
