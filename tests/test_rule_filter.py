@@ -13,6 +13,7 @@ from weirgate.operators.rules import current_rules, decode_changes, valid_change
 from weirgate.plans.sizing import physical_plan
 from weirgate.queries import rules as queries
 from weirgate.queries.terms import RECORDS, RULES, verdict_terms
+from weirgate.sources.tables import stream_path
 from weirgate.streaming import rules as streams
 
 # A change is an op and (id, source, parameter, operator, value); a record has its verdict.
@@ -143,6 +144,12 @@ def test_records_are_parsed_once_and_never_shuffled(spark, sample_dir):
     assert "Python" not in plan
 
 
+def check_feeds(run):
+    tags = {"pass": "out", "error": "error"}
+    expected = [(seq, tags[verdict]) for seq, verdict in VERDICTS.items() if verdict in tags]
+    assert_same_rows(streams.filter_feeds(run).where("tag != 'in'").select("seq", "tag"), expected)
+
+
 def test_rules_change_while_the_job_runs(spark, run, tmp_path):
     records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")
     query = streams.start_rule_filter(records.stream, changes.stream, replace(run, interval="100 milliseconds"))
@@ -153,12 +160,21 @@ def test_rules_change_while_the_job_runs(spark, run, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
-    tags = {"pass": "out", "error": "error"}
-    expected = [(seq, tags[verdict]) for seq, verdict in VERDICTS.items() if verdict in tags]
-    assert_same_rows(streams.filter_feeds(run).where("tag != 'in'").select("seq", "tag"), expected)
+    check_feeds(run)
     assert_same_rows(streams.invalid_rule_changes(run).select("seq", "error"), [(98, "no_image")])
 
 
+def test_the_batches_of_the_two_streams_need_not_line_up(spark, run, tmp_path):
+    records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")
+    for start in range(0, len(ENVELOPES), 4):
+        changes.add(ENVELOPES[start : start + 4])
+    records.add(MESSAGES[:-3])
+    records.add(MESSAGES[-3:])
+    file_by_file = [stream_path(spark, str(feed.folder), feed.name, files_per_batch=1) for feed in (records, changes)]
+    streams.start_rule_filter(*file_by_file, run).awaitTermination()
+    check_feeds(run)
+
+
 @pytest.mark.parametrize(("payload", "rule"), [("ping", (1, "a", "v", 0, "x")), ('{"source":"a"}', None)])
 def test_the_strict_job_fails_on_either_input(spark, run, tmp_path, payload, rule):
     records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")

@@ -11,13 +11,14 @@ from weirgate.jobs import changelog as changelog_jobs
 from weirgate.jobs.records import collect_dead_letters
 from weirgate.jobs.words import merge_days, word_totals
 from weirgate.operators.changelog import TableName, from_position
+from weirgate.plans.combining import aggregated
 from weirgate.plans.sizing import physical_plan
 from weirgate.queries.changelog import REPLICA_MERGE_SQL
 from weirgate.queries.records import DEAD_LETTER_TABLE_SQL
 from weirgate.queries.terms import CHANGES
 from weirgate.sinks.batch_log import BatchLog
 from weirgate.sinks.files import write_table
-from weirgate.sinks.merge_table import MergeTable, aggregated
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.sources.tables import read_table
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from weirgate.operators import changelog, replica
 from weirgate.operators.changelog import LOG_ORDER, ROW, TABLE, TableName
+from weirgate.plans.combining import latest
 from weirgate.plans.joins import lookup
 from weirgate.plans.workspace import reusable
 from weirgate.sinks.batch_log import BatchLog
 from weirgate.sinks.files import write_lines, write_table, write_with_quarantine
-from weirgate.sinks.merge_table import MergeTable, latest
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.sources.tables import SCHEMAS
 
 

@@ -15,9 +15,10 @@ from weirgate.operators.rule_filter import (
     with_error,
 )
 from weirgate.operators.rules import CHANGE_COLUMNS, CHANGE_SCHEMA, RULE_KEY, RULE_TABLE, decode_changes
+from weirgate.plans.combining import latest
 from weirgate.plans.workspace import materialize
 from weirgate.sinks.files import write_lines, write_table, write_with_quarantine
-from weirgate.sinks.merge_table import MergeTable, latest
+from weirgate.sinks.merge_table import MergeTable
 
 
 def export_changes(

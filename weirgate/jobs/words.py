@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirgate.operators.words import count_words, with_count_line, with_day
+from weirgate.plans.combining import aggregated
 from weirgate.sinks.files import write_lines
-from weirgate.sinks.merge_table import MergeTable, aggregated
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.sources.text import read_lines
 
 

@@ -10,7 +10,7 @@ from weirgate.operators.rules import CONDITION, EQUAL, GREATER, LESS, NOT_EQUAL
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import group_sum, running, running_sum
 from weirgate.plans.workspace import materialize
-from weirgate.sinks.batch_log import empty_table
+from weirgate.sources.tables import empty_table
 
 _LEARNED = "source string, step int, parameter string, operator int, value string, gain bigint"
 

@@ -223,7 +223,7 @@ def dry_run_estimate(messages: DataFrame, book: RuleBook, sample_size: int = 250
         .where(F.col("place") <= sample_size)
         .select("seq", "records")
     )
-    sample = lookup(messages.select("seq", "value"), drawn, ["seq"], spread_by=["seq"], how="inner")
+    sample = lookup(messages.select("seq", "value"), drawn, ["seq"], how="inner")
     return (
         judge_by_current(sample, book)
         .groupBy("source", "records")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from weirgate.functions.text import utf16_key
 from weirgate.operators.changelog import DELETE, TableName, with_row_image
 from weirgate.operators.errors import accepted, fail_on_error
+from weirgate.plans.combining import latest
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import following, previous, running, running_sum
 from weirgate.plans.ranges import expand_range
 from weirgate.plans.workspace import materialize
-from weirgate.sinks.merge_table import latest
 
 # Values of ``operator``.
 EQUAL, NOT_EQUAL, LESS, GREATER = 0, 1, 2, 3

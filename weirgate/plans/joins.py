@@ -14,11 +14,12 @@ _LEAST_SAMPLE_RATE = 1e-4
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
-    """Left, inner or semi join that broadcasts the dimension if its measured size allows, else salts.
+    """Left, inner or semi join that broadcasts the dimension if its measured size allows, else shuffles.
 
-    ``spread_by`` names fact columns that vary within a key. The dimension is computed only once.
+    Where a key can be hot, ``spread_by`` must name fact columns that vary within it, and the shuffle
+    is salted by them. The dimension is computed only once.
     """
     if is_small(facts):
         return facts.join(dimension, list(on), how)
@@ -26,12 +27,14 @@ def lookup(
 
 
 def lookup_stored(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
     """:func:`lookup` for a dimension that is read straight from storage and so is cheap to measure."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    return salted_join(facts, dimension, on, spread_by, how)
+    if spread_by:
+        return salted_join(facts, dimension, on, spread_by, how)
+    return facts.join(dimension, list(on), how)
 
 
 def salted_join(

@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirgate import folders
 from weirgate.plans.workspace import cached
+from weirgate.sources.tables import empty_table
 
 _PREFIX = "batch="
 
@@ -79,11 +79,6 @@ class BatchLog:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{_PREFIX}*/_receipt/*.parquet")
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that the optimizer removes from the plans that use it."""
-    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
-
-
 def fan_out(rows: DataFrame, batch: int, views: Mapping[BatchLog, DataFrame]) -> None:
     """Compute rows once and append a different view of them to each log."""
     with cached(rows):

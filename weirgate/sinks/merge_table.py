@@ -1,34 +1,17 @@
 """A keyed Parquet table that takes upserts without being rewritten."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from weirgate.plans.combining import Combine
 from weirgate.plans.joins import lookup
 from weirgate.plans.sizing import is_small
-from weirgate.sinks.batch_log import BatchLog, empty_table
-
-Combine = Callable[[DataFrame], DataFrame]
-
-
-def aggregated(keys: Sequence[str], **columns: str) -> Combine:
-    """Combine the rows of a key by a SQL aggregate for each other column."""
-    return lambda rows: rows.groupBy(*keys).agg(*[F.expr(sql).alias(name) for name, sql in columns.items()])
-
-
-def latest(keys: Sequence[str], order: Sequence[str], **columns: str) -> Combine:
-    """Keep the last row of a key in ``order``, but for ``columns``, which are SQL aggregates."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        payload = [name for name in rows.columns if name not in keys and name not in columns]
-        last = F.max_by(F.struct(*payload), F.struct(*order)).alias("_last")
-        others = [F.expr(sql).alias(name) for name, sql in columns.items()]
-        return rows.groupBy(*keys).agg(last, *others).select(*keys, "_last.*", *columns).select(*rows.columns)
-
-    return combine
+from weirgate.sinks.batch_log import BatchLog
+from weirgate.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -84,12 +67,15 @@ class MergeTable:
         """The rows with the keys in ``wanted``, picked out before anything is combined."""
         return self.combine(self.mentions(wanted, before))
 
-    def mentions(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Stored rows, superseded ones too, that agree with a row of ``wanted`` in all its columns."""
+    def mentions(self, wanted: DataFrame, before: int | None = None, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Stored rows, superseded ones too, that agree with a row of ``wanted`` in all its columns.
+
+        If those are not the key, one value can be hot, and ``spread_by`` must name the key.
+        """
         parts = self._parts(before)
         if not is_small(parts):
             parts = parts.where(_integer_bounds(wanted))
-        return lookup(parts, wanted, wanted.columns, spread_by=parts.columns, how="left_semi").select(*parts.columns)
+        return lookup(parts, wanted, wanted.columns, spread_by, "left_semi").select(*parts.columns)
 
     def _span(self, end: int) -> int:
         """How many versions the compaction that ends just before version ``end`` covers."""

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.operators import replica
 from weirgate.operators.changelog import CHANGE_ID, EVENT, LOG_ORDER, ROW, TableName, of_tables, with_json_line
-from weirgate.sinks.merge_table import MergeTable, latest
+from weirgate.plans.combining import latest
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.streaming.deduplication import DeliveryLedger
 from weirgate.streaming.runs import StreamRun
 

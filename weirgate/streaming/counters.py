@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirgate.plans.combining import aggregated
 from weirgate.plans.ranges import expand_range
-from weirgate.sinks.merge_table import aggregated
 from weirgate.streaming.runs import StreamRun
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirgate.functions.bitsets import bit_of, block_of
-from weirgate.sinks.merge_table import aggregated
+from weirgate.plans.combining import aggregated
+from weirgate.plans.joins import lookup
 from weirgate.streaming.runs import StreamRun
 
 
@@ -39,24 +40,22 @@ class DeliveryLedger:
         else:
             firsts = placed.distinct()
         is_new = F.zeroifnull("seen").bitwiseAND(bit_of(self._number)) == 0
-        return firsts.join(earlier, self._keys, "left").where(is_new).select(*batch.columns)
+        return lookup(firsts, earlier, self._keys).where(is_new).select(*batch.columns)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key, the row with the lowest ``order`` in the first batch that holds the key.
+    """For each key, the row with the lowest unique ``order`` in the first batch that holds the key.
 
     ``dropDuplicates`` would keep any row of that batch. This aggregates instead, to be run in update
     mode, and lets a key through only while a single batch has touched it. Whole rows are kept as
     state, so it suits narrow ones.
     """
-    batch_time = F.current_timestamp()
+    firsts = [F.min_by(name, order).alias(name) for name in stream.columns if name not in keys]
+    # In a stream this is the batch's time, which the checkpoint keeps for a repeated attempt.
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
     return (
-        stream.withColumn("_batch", batch_time)
-        .groupBy(*keys)
-        .agg(
-            F.min_by(F.struct(*[name for name in stream.columns if name not in keys]), order).alias("first"),
-            F.expr("min(_batch) = max(_batch) AS is_new"),
-        )
+        stamped.groupBy(*keys)
+        .agg(*firsts, F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
-        .select(*keys, "first.*")
+        .drop("is_new")
     )

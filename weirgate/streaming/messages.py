@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.operators.offsets import PARTITION, committed_offsets, message_texts, unread
-from weirgate.sinks.merge_table import MergeTable, aggregated
+from weirgate.plans.combining import aggregated
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.sources.tables import SCHEMAS
 from weirgate.streaming.deduplication import DeliveryLedger
 from weirgate.streaming.runs import StreamRun

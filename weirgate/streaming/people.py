@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.operators.errors import accepted, rejected
 from weirgate.operators.people import MESSAGE_ID, MESSAGE_ORDER, parse_people
-from weirgate.sinks.merge_table import MergeTable, latest
+from weirgate.plans.combining import latest
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.streaming.counters import RunningCounts
 from weirgate.streaming.messages import topic_ledger
 from weirgate.streaming.runs import StreamRun

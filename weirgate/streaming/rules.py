@@ -9,7 +9,8 @@ from weirgate.operators.changelog import TableName
 from weirgate.operators.errors import accepted, rejected
 from weirgate.operators.rule_filter import RuleBook, judge_as_of, judge_by_current, tagged_feed, with_error
 from weirgate.operators.rules import CHANGE_SCHEMA, RULE_TABLE, decode_changes
-from weirgate.sinks.merge_table import MergeTable, aggregated
+from weirgate.plans.combining import aggregated
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.streaming.runs import StreamRun
 
 _VERDICT_COUNTS = {"passed": "pass", "dropped": "drop", "errors": "error", "late": "late"}

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirgate import folders
+from weirgate.plans.combining import Combine
 from weirgate.plans.workspace import cached, scratch_scope
 from weirgate.sinks.batch_log import BatchLog
-from weirgate.sinks.merge_table import Combine, MergeTable
+from weirgate.sinks.merge_table import MergeTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 

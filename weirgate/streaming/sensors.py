@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from weirgate.functions import clock
 from weirgate.operators.errors import accepted, rejected
 from weirgate.operators.sensors import count_lines, parse_sensors, plausible_readings
+from weirgate.plans.combining import aggregated, latest
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import max_before, row_number, running
 from weirgate.plans.workspace import cached
-from weirgate.sinks.merge_table import MergeTable, aggregated, latest
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.streaming.counters import RunningCounts
 from weirgate.streaming.deduplication import first_arrivals
 from weirgate.streaming.runs import StreamRun

@@ -8,9 +8,10 @@ from weirgate.functions.binding import once
 from weirgate.functions.json_fields import field_texts
 from weirgate.functions.numbers import exact_decimal
 from weirgate.operators.changelog import LOG_ORDER, TableName, of_tables
+from weirgate.plans.combining import aggregated, latest
 from weirgate.plans.joins import lookup
 from weirgate.plans.workspace import reusable
-from weirgate.sinks.merge_table import MergeTable, aggregated, latest
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.streaming.capture import follow
 from weirgate.streaming.runs import StreamRun
 
@@ -79,8 +80,9 @@ def start_wide_orders(
     def apply(entries: DataFrame, version: int) -> None:
         changed_orders = order_copy.merge(entries, version).select("row_key")
         changed_devices = device_copy.merge(entries, version).selectExpr("row_key AS device")
-        dependent = order_copy.rows.mentions(changed_devices, before=version).select("row_key")
-        affected = reusable(order_copy.rows.rows_for(changed_orders.union(dependent), before=version + 1))
+        dependent = order_copy.rows.mentions(changed_devices, before=version, spread_by=["row_key"])
+        keys = changed_orders.union(dependent.select("row_key"))
+        affected = reusable(order_copy.rows.rows_for(keys, before=version + 1))
         found = (
             device_copy.rows.rows_for(affected.selectExpr("device AS row_key").distinct(), before=version + 1)
             .where("live")

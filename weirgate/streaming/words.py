@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.functions.clock import epoch_micros, from_epoch_micros
 from weirgate.operators.words import count_words, tokenize
+from weirgate.plans.combining import aggregated
 from weirgate.plans.sizing import total
 from weirgate.plans.workspace import materialize
-from weirgate.sinks.merge_table import MergeTable, aggregated
+from weirgate.sinks.merge_table import MergeTable
 from weirgate.streaming.counters import RunningCounts
 from weirgate.streaming.runs import StreamRun
 
