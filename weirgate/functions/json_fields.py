@@ -5,8 +5,8 @@ A field's *text* is a string's unescaped content, a number or boolean as written
 Of a repeated key the last wins. Anything but exactly one standard JSON object has no fields.
 
 Most payloads are *plain*: flat, without escapes, nulls or repeated keys. Their texts are cut out as
-they stand, which is over twice as fast as parsing. All others go to ``from_json``, which by itself
-would reformat numbers and lose the difference between ``"1"`` and ``1``. So their scalars are first
+they stand, which is cheaper than parsing. All others go to ``from_json``, which by itself would
+reformat numbers and lose the difference between ``"1"`` and ``1``. So their scalars are first
 *tagged*: the string ``"abc"`` becomes ``":abc"`` and the number ``1.50`` becomes ``"1.50:"``.
 """
 
