@@ -8,9 +8,7 @@ from weirgate.session import build_session
 from weirgate.streaming.runs import StreamRun
 
 # Test inputs are tiny, so the JVM is tuned for a quick start rather than for throughput.
-QUICK_JVM = (
-    "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -Xms2g"
-)
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
 
 PLANS = {
     "small": {},

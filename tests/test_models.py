@@ -14,7 +14,7 @@ from weirgate.functions.numbers import lot
 from weirgate.operators.rule_filter import RuleBook, judge_as_of, judge_by_current
 from weirgate.operators.rule_learning import induce_rules
 from weirgate.operators.rules import CHANGE_SCHEMA, GREATER, NOT_EQUAL
-from weirgate.operators.topics import file_topics
+from weirgate.operators.topic_model import file_topics
 from weirgate.plans.clustering import kmeans
 from weirgate.queries import rules, sensors, words
 from weirgate.queries.terms import SENSORS, WORDS

@@ -54,6 +54,20 @@ def test_adhoc_statements(run, topic, statement, expected):
     assert_same_rows([(row[-1], *row[:-1]) for row in run.log("changes").read().collect()], expected)
 
 
+@pytest.mark.parametrize(
+    ("having", "later"),
+    [("", [(False, None, 1, 1), (True, None, 2, 1)]), ("HAVING n = 1", [(False, None, 1, 1)])],
+    ids=["updated", "vanished"],
+)
+def test_keyed_statements_retract_a_null_group_too(run, topic, having, later):
+    statement = f"SELECT nullif(name, 'ann') AS who, count(*) AS n FROM people GROUP BY who {having}"
+    for delivery in (FIRST, SECOND):
+        topic.add(delivery)
+        sql.start_adhoc_sql(topic.stream, run, statement, keys=["who"]).awaitTermination()
+    assert_same_rows(run.log("changes").read(), [(True, None, 1, 0), (True, "bob", 1, 0), *later])
+    assert run.log("results").has(0) == bool(having)
+
+
 def test_applying_the_changes_in_order_gives_the_result_of_the_statement(spark, data_dir):
     result = Counter()
     for _, is_add, *row in tuples(queries.adhoc_sql_stream(spark, data_dir)):

@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, duck
 from weirgate.queries.catalog import all_queries, stated_sql
+from weirgate.sources.tables import SCHEMAS
 
 STATED = {name: query for name, query in all_queries().items() if stated_sql(query)}
 
@@ -20,6 +23,7 @@ WITH_LARGE_PLANS = [
     "running_word_count",
     "word_pair_counts",
 ]
+IN_ANY_ORDER = ["database_capture_job", "topic_read_from_offsets", "people_retract_counts", "sensor_state_stream"]
 ON_SAMPLE_TABLES = [
     "rule_filter_asof",
     "parse_json_records",
@@ -51,6 +55,16 @@ def test_query_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
     check(spark, sample_dir, name)
 
 
+@pytest.mark.parametrize("name", IN_ANY_ORDER)
+def test_streaming_the_files_of_a_shuffled_table(spark, data_dir, tmp_path, name):
+    for table in SCHEMAS:
+        rows = pq.read_table(f"{data_dir}/{table}.parquet")
+        (tmp_path / f"{table}.parquet").mkdir()
+        for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(rows.num_rows), 3)):
+            pq.write_table(rows.take(part), tmp_path / f"{table}.parquet" / f"{number}.parquet")
+    check(spark, str(tmp_path), name)
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in all_queries() if f"`{name}`" not in listing] == []

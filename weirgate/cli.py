@@ -135,7 +135,7 @@ def people_sql(spark: SparkSession, options: Options) -> StreamingQuery:
 def adhoc_sql(spark: SparkSession, options: Options) -> StreamingQuery:
     """Keep the result of any query over person messages as additions and retractions."""
     stream = _stream(spark, options, options.source, "person_messages")
-    return sql.start_adhoc_sql(stream, _run(spark, options), options.statement)
+    return sql.start_adhoc_sql(stream, _run(spark, options), options.statement, options.keys)
 
 
 def read_topic(spark: SparkSession, options: Options) -> StreamingQuery:
@@ -222,7 +222,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(people_sql, streaming=True, source=_LANDING, topic="topic to read")
     command.add_argument("--statement", default=sql.SELECT_PEOPLE, help="query over the table people")
     command.add_argument("--strict", **strict)
-    add(adhoc_sql, streaming=True, source=_LANDING, statement="query over the table people")
+    command = add(adhoc_sql, streaming=True, source=_LANDING, statement="query over the table people")
+    command.add_argument("--keys", nargs="+", default=(), help="all its GROUP BY columns, to write only touched groups")
     add(read_topic, streaming=True, source=_LANDING, topic="topic to read", commits="Parquet rows of committed offsets")
 
     command = add(sensor_count, streaming=True, source=_TEXT)

@@ -59,24 +59,29 @@ def _sole_object(parsed: Column) -> Column:
     return F.when(parsed["broken"].isNull() & complete, F.get(objects, 0))
 
 
-def _last_key_wins(fields: Column) -> Column:
+def _settle_keys(fields: Column) -> Column:
+    """Unescape the names, and keep the last value of each."""
+
     def rebuild(names: Column) -> Column:
-        kept = F.array_distinct(names)
-        last = F.transform(
-            kept, lambda name: F.element_at(F.map_values(fields), -F.array_position(names, name).cast("int"))
-        )
-        return F.map_from_arrays(kept, last)
+        kept, values = F.array_distinct(names), F.map_values(fields)
+        from_end = F.transform(kept, lambda name: F.array_position(F.reverse(names), name).cast("int"))
+        lasts = F.transform(from_end, lambda place: F.element_at(values, -place))
+        return F.map_from_arrays(kept, F.when(_all_different(names), values).otherwise(lasts))
+
+    return let(F.transform(F.map_keys(fields), _unescape), rebuild)
+
 
-    return let(F.reverse(F.transform(F.map_keys(fields), _unescape)), rebuild)
+def _all_different(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) == F.size(names)
 
 
 def _tagged_fields(payload: Column) -> Column:
-    def settle_keys(fields: Column) -> Column:
-        unique = F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
-        return F.when(unique & ~payload.contains("\\"), fields).otherwise(_last_key_wins(fields))
+    def settled(fields: Column) -> Column:
+        as_parsed = _all_different(F.map_keys(fields)) & ~payload.contains("\\")
+        return F.when(as_parsed, fields).otherwise(_settle_keys(fields))
 
     wrapped = F.concat(F.lit(_OPENING), _tag(payload), F.lit(_CLOSING))
-    return let(let(F.from_json(wrapped, _WRAPPER, _STANDARD_JSON), _sole_object), settle_keys)
+    return let(let(F.from_json(wrapped, _WRAPPER, _STANDARD_JSON), _sole_object), settled)
 
 
 def _text(tagged: Column) -> Column:
@@ -102,7 +107,7 @@ def _json_type(tagged: Column) -> Column:
 
 def _plain_fields(payload: Column, values: Column) -> Column:
     def pair(names: Column) -> Column:
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, values))
+        return F.when(_all_different(names), F.map_from_arrays(names, values))
 
     return F.when(payload.rlike(_PLAIN_OBJECT), let(F.regexp_extract_all(payload, F.lit(_PLAIN_MEMBER), 1), pair))
 

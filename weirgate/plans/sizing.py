@@ -31,6 +31,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """Like ``len(rows.inputFiles())``, without fetching the names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def _one_scan_task(spark: SparkSession) -> int:
     """Spark reads up to this many bytes of a file in a single task, however many cores are idle."""
     return min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes())

@@ -16,7 +16,7 @@ from weirgate.queries.terms import CHANGES, CURRENT_FIELDS, TIMELINE, field_of,
 from weirgate.sinks.files import write_table
 from weirgate.sources.tables import read_table
 from weirgate.streaming import capture, tagged, views
-from weirgate.streaming.replay import Feed, play
+from weirgate.streaming.replay import Feed, ordered_feed, play, unordered_feed
 from weirgate.streaming.runs import StreamRun
 
 SITES = TableName("fleet", "sites")
@@ -36,10 +36,12 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "db_changes")
 
 
+def _feed(spark: SparkSession, data_dir: str) -> Feed:
+    return unordered_feed(spark, data_dir, "db_changes", split_by=epoch_micros(F.col("captured_at")))
+
+
 def _follow(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **tables: TableName) -> StreamRun:
-    """Run a job from the snapshot through the changes in the order of their capture."""
-    changes = Feed(_changes(spark, data_dir), epoch_micros(F.col("captured_at")))
-    return play(start, changes, snapshot=_snapshot(spark, data_dir), **tables)
+    return play(start, _feed(spark, data_dir), snapshot=_snapshot(spark, data_dir), **tables)
 
 
 def timeline_of(spark: SparkSession, data_dir: str, *tables: TableName) -> DataFrame:
@@ -81,9 +83,8 @@ def render_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is filtered or merged, which makes it the view for debugging a capture connector.
     """
-    changes = _changes(spark, data_dir).select(*changelog.CHANGE_ID, *changelog.EVENT)
-    run = play(tagged.start_printing, Feed(changes, changelog.file_no()), tag="mysql")
-    return tagged.printed_lines(run)
+    shown = [*changelog.CHANGE_ID, *changelog.EVENT]
+    return tagged.printed_lines(play(tagged.start_printing, _feed(spark, data_dir), tag="mysql", columns=shown))
 
 
 RENDER_CHANGES_SQL = f"""
@@ -386,7 +387,8 @@ def replica_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Log order decides, so a late change never overwrites a newer one or brings back a deleted row.
     """
-    return capture.replica_rows(_follow(spark, data_dir, capture.start_replica))
+    changes = ordered_feed(_changes(spark, data_dir), epoch_micros(F.col("captured_at")))
+    return capture.replica_rows(play(capture.start_replica, changes, snapshot=_snapshot(spark, data_dir)))
 
 
 REPLICA_UPSERT_STREAM_SQL = f"""WITH {TIMELINE}

@@ -9,7 +9,7 @@ from weirgate.sources.tables import read_table
 from weirgate.streaming import messages as topic_streams
 from weirgate.streaming import people as streams
 from weirgate.streaming import sql
-from weirgate.streaming.replay import Feed, play
+from weirgate.streaming.replay import Feed, play, unordered_feed
 
 TOPIC = "people"
 CONSUMER_GROUP = "test"
@@ -25,7 +25,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topics(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(_messages(spark, data_dir), F.col("msg_offset"))
+    return unordered_feed(spark, data_dir, "person_messages", split_by=F.col("msg_offset"))
 
 
 def parse_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def adhoc_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Applying each batch's retractions and then its additions gives the statement's result so far. The
     job behind it takes any query over ``people``.
     """
-    run = play(sql.start_adhoc_sql, _topics(spark, data_dir), statement=NAME_SUMMARY)
+    run = play(sql.start_adhoc_sql, _topics(spark, data_dir), statement=NAME_SUMMARY, keys=["name"])
     return run.log("changes").read(
         "batch bigint, is_add boolean, name string, messages bigint, lowest_id int, highest_id int"
     )

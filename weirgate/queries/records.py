@@ -10,7 +10,7 @@ from weirgate.queries.changelog import DEVICES, timeline_of
 from weirgate.queries.terms import PEOPLE, RECORDS, SENSORS, TIMELINE, field_of, json_terms
 from weirgate.sources.tables import read_table
 from weirgate.streaming import messages as streams
-from weirgate.streaming.replay import Feed, play
+from weirgate.streaming.replay import ordered_feed, play
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,8 @@ def record_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A later delivery of the same partition and offset is dropped, however late it comes and whatever it
     holds.
     """
-    landed = streams.landed_records(play(streams.start_record_landing, Feed(_messages(spark, data_dir), F.col("seq"))))
+    deliveries = ordered_feed(_messages(spark, data_dir), F.col("seq"))
+    landed = streams.landed_records(play(streams.start_record_landing, deliveries))
     return landed.select("partition_no", "msg_offset", "seq", "msg_key", "value", "arrived_at")
 
 

@@ -12,7 +12,7 @@ from weirgate.plans.workspace import scratch_path
 from weirgate.queries.terms import RULES, VERDICTS, holds, utf16_key, verdict_terms
 from weirgate.sources.tables import read_table
 from weirgate.streaming import rules as streams
-from weirgate.streaming.replay import Feed, play
+from weirgate.streaming.replay import Feed, even_cuts, ordered_feed, play
 
 _RENDERED = """
 rendered AS (
@@ -37,8 +37,9 @@ def _messages_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def _feeds_in_step(spark: SparkSession, data_dir: str) -> tuple[Feed, Feed]:
-    messages = Feed(_messages(spark, data_dir), F.col("seq"))
-    return messages, Feed(_envelopes(spark, data_dir), F.col("seq"), in_step_with=messages)
+    messages, envelopes, arrival = _messages(spark, data_dir), _envelopes(spark, data_dir), F.col("seq")
+    cuts = even_cuts(messages, arrival)
+    return ordered_feed(messages, arrival, cuts), ordered_feed(envelopes, arrival, cuts)
 
 
 def rule_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def rule_filter_unordered_stream(spark: SparkSession, data_dir: str) -> DataFram
     This is the filter for feeds that share no clock, such as two topics. Which rules a record meets
     then depends on timing, so ``rules_seq`` notes the last change that its verdict took into account.
     """
-    feeds = Feed(_messages(spark, data_dir), F.col("seq")), Feed(_envelopes(spark, data_dir), F.col("seq"))
+    feeds = [ordered_feed(read(spark, data_dir), F.col("seq")) for read in (_messages, _envelopes)]
     return streams.judged_records(play(streams.start_unordered_filter, *feeds))
 
 

@@ -9,7 +9,7 @@ from weirgate.queries.changelog import DEVICES, timeline_of
 from weirgate.queries.terms import CURRENT_FIELDS, SENSORS, field_of, fleet_rows
 from weirgate.sources.tables import read_table
 from weirgate.streaming import sensors as streams
-from weirgate.streaming.replay import Feed, play, scratch_run
+from weirgate.streaming.replay import Feed, even_cuts, ordered_feed, play, scratch_run, unordered_feed
 
 # 2024-03-10 00:00:00 UTC.
 FORECAST_FROM = 1_710_028_800
@@ -24,7 +24,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(_lines(spark, data_dir), F.col("seq"))
+    return ordered_feed(_lines(spark, data_dir), F.col("seq"))
 
 
 def parse_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def record_count_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows that a counter can be rescaled without reading old lines again.
     """
-    feed = Feed(_lines(spark, data_dir), F.col("seq"), deliveries=2)
+    lines, arrival = _lines(spark, data_dir), F.col("seq")
+    feed = ordered_feed(lines, arrival, even_cuts(lines, arrival, deliveries=2))
     run = scratch_run(feed)
     for delivery, lanes in enumerate((2, 5)):
         feed.deliver(delivery)
@@ -166,7 +167,8 @@ def sensor_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Latest means by the reading's own time, so one that was delayed does not replace a newer one.
     """
-    return streams.sensor_states(play(streams.start_sensor_states, _feed(spark, data_dir))).read()
+    lines = unordered_feed(spark, data_dir, "sensor_lines", split_by=F.col("seq"))
+    return streams.sensor_states(play(streams.start_sensor_states, lines)).read()
 
 
 SENSOR_STATE_STREAM_SQL = f"""WITH {SENSORS}

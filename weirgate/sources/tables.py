@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_path(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    """The files of the folder ``<data_dir>/<table>.parquet`` as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{data_dir}/{table}.parquet")
+
+
 def stream_path(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows of one of the raw tables as their Parquet files reach a landing folder, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[table])

@@ -1,71 +1,83 @@
 """Running a streaming job over stored tables, for a backfill or a rehearsal.
 
-The rows reach the job unchanged through a landing folder, in a few deliveries that follow their
-arrival order. The job is started anew for each delivery and resumes from its checkpoint.
+The rows reach the job unchanged and in several batches. A job that needs them in order gets them
+through a landing folder, and is started anew from its checkpoint for each delivery.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirgate import folders
-from weirgate.plans.sizing import MIB, input_bytes, shuffle_partitions
+from weirgate.plans.sizing import MIB, input_bytes, input_file_count, shuffle_partitions
 from weirgate.plans.workspace import scratch_path
+from weirgate.sources.tables import read_table, stream_table
 from weirgate.sources.text import as_file_content
 from weirgate.streaming.runs import StreamRun
 
-_FEWEST_DELIVERIES, _MOST_DELIVERIES = 3, 100
+_FEWEST_BATCHES, _MOST_BATCHES = 3, 100
 _LEAST_BYTES_PER_PARTITION, _MOST_BYTES_PER_PARTITION = MIB // 2, 128 * MIB
 
 
+@dataclass(frozen=True)
 class Feed:
-    """A stored table, cut into deliveries along a numeric ``order`` and readable as a stream.
+    """A stored table of ``size`` bytes as a stream, which shows more rows after each delivery."""
+
+    stream: DataFrame
+    size: int
+    deliveries: int = 1
+    deliver: Callable[[int], None] = lambda number: None
 
-    A feed ``in_step_with`` another is cut at the same places of their common clock. With
-    ``as_text``, the ``value`` column is delivered as text files.
-    """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        order: Column,
-        deliveries: int | None = None,
-        in_step_with: "Feed | None" = None,
-        as_text: bool = False,
-    ):
-        self.spark = rows.sparkSession
-        self.size = input_bytes(rows)
-        deliveries = deliveries or _deliveries_for(self.size, shuffle_partitions(self.spark))
-        self.cuts = in_step_with.cuts if in_step_with else _even_cuts(rows, order, deliveries)
-        self._waiting = scratch_path(self.spark, "waiting")
-        self._landing = scratch_path(self.spark, "landing")
-
-        delivery = sum((order > cut).cast("int") for cut in self.cuts)
-        numbered = rows.withColumn("delivery", F.lit(delivery))
-        if as_text:
-            numbered = as_file_content(numbered).select("value", "delivery")
-        layout = "text" if as_text else "parquet"
-        numbered.write.format(layout).partitionBy("delivery").save(self._waiting)
-        folders.create(self.spark, self._landing)
-        reader = self.spark.readStream.format(layout).schema(numbered.drop("delivery").schema)
-        self.stream = reader.load(self._landing, recursiveFileLookup=True)
-
-    def deliver(self, number: int) -> None:
-        waiting = f"{self._waiting}/delivery={number}"
-        if folders.exists(self.spark, waiting):
-            folders.rename(self.spark, waiting, f"{self._landing}/delivery-{number}")
-
-
-def _deliveries_for(size: int, partitions: int) -> int:
-    """Enough deliveries for a batch to fit the cluster, and always several."""
-    return min(max(size // (partitions * _MOST_BYTES_PER_PARTITION), _FEWEST_DELIVERIES), _MOST_DELIVERIES)
-
-
-def _even_cuts(rows: DataFrame, order: Column, deliveries: int) -> list[float]:
+def even_cuts(rows: DataFrame, order: Column, deliveries: int | None = None) -> list[float]:
+    """Values of a numeric ``order`` that divide a table into deliveries of about equal size."""
+    deliveries = deliveries or _batches_for(rows)
     shares = [number / deliveries for number in range(1, deliveries)]
-    return rows.select(order.alias("place")).approxQuantile("place", shares, 0.01) or [0.0] * len(shares)
+    return rows.select(order.alias("place")).approxQuantile("place", shares, 0.1 / deliveries)
+
+
+def ordered_feed(rows: DataFrame, order: Column, cuts: Sequence[float] | None = None, as_text: bool = False) -> Feed:
+    """Deliver a table in ``order``. Feeds that share a clock stay in step if they share their ``cuts``.
+
+    With ``as_text``, the ``value`` column is delivered as text files.
+    """
+    spark, layout = rows.sparkSession, "text" if as_text else "parquet"
+    cuts = even_cuts(rows, order) if cuts is None else cuts
+    waiting, landing = scratch_path(spark, "waiting"), scratch_path(spark, "landing")
+
+    numbered = rows.withColumn("delivery", sum(((order > cut).cast("int") for cut in cuts), F.lit(0)))
+    if as_text:
+        numbered = as_file_content(numbered).select("value", "delivery")
+    numbered.write.format(layout).partitionBy("delivery").save(waiting)
+    folders.create(spark, landing)
+
+    def deliver(number: int) -> None:
+        if folders.exists(spark, f"{waiting}/delivery={number}"):
+            folders.rename(spark, f"{waiting}/delivery={number}", f"{landing}/delivery-{number}")
+
+    reader = spark.readStream.format(layout).schema(numbered.drop("delivery").schema)
+    return Feed(reader.load(landing, recursiveFileLookup=True), input_bytes(rows), len(cuts) + 1, deliver)
+
+
+def unordered_feed(spark: SparkSession, data_dir: str, table: str, split_by: Column) -> Feed:
+    """Feed a job that takes rows in any order straight from a table's files, without copying them.
+
+    Only a table of too few files for several batches is divided, along ``split_by``.
+    """
+    rows = read_table(spark, data_dir, table)
+    files_per_batch = input_file_count(rows) // _batches_for(rows)
+    if not files_per_batch:
+        return ordered_feed(rows, split_by)
+    return Feed(stream_table(spark, data_dir, table, files_per_batch), input_bytes(rows))
+
+
+def _batches_for(rows: DataFrame) -> int:
+    """Enough batches for each to fit the cluster, and always several."""
+    fitting = input_bytes(rows) // (shuffle_partitions(rows.sparkSession) * _MOST_BYTES_PER_PARTITION)
+    return min(max(fitting, _FEWEST_BATCHES), _MOST_BATCHES)
 
 
 def play(start: Callable[..., StreamingQuery], *feeds: Feed, **options) -> StreamRun:
@@ -74,7 +86,7 @@ def play(start: Callable[..., StreamingQuery], *feeds: Feed, **options) -> Strea
     The job is started as ``start(*streams, run, **options)``.
     """
     run = scratch_run(*feeds)
-    for number in range(max(len(feed.cuts) for feed in feeds) + 1):
+    for number in range(max(feed.deliveries for feed in feeds)):
         for feed in feeds:
             feed.deliver(number)
         start(*[feed.stream for feed in feeds], run, **options).awaitTermination()
@@ -83,6 +95,6 @@ def play(start: Callable[..., StreamingQuery], *feeds: Feed, **options) -> Strea
 
 def scratch_run(*feeds: Feed) -> StreamRun:
     """A run in the shared workspace, with no more partitions than the feeds can fill."""
-    spark = feeds[0].spark
+    spark = feeds[0].stream.sparkSession
     parallelism = min(shuffle_partitions(spark), 2 + sum(feed.size for feed in feeds) // _LEAST_BYTES_PER_PARTITION)
     return StreamRun(spark, scratch_path(spark, "output"), scratch_path(spark, "checkpoint"), parallelism=parallelism)

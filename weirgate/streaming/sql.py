@@ -5,6 +5,7 @@ its ``topic``, ``partition_no``, ``msg_offset`` and ``sent_at``.
 """
 
 import re
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.operators.errors import accepted, rejected
 from weirgate.operators.people import MESSAGE_ID, MESSAGE_ORDER, parse_people
+from weirgate.plans.combining import latest
 from weirgate.plans.sizing import physical_plan
 from weirgate.sinks.batch_log import fan_out
 from weirgate.streaming.messages import topic_ledger
@@ -23,8 +25,9 @@ PERSON_COLUMNS = ["name", "alias", "id", *MESSAGE_ORDER]
 SELECT_PEOPLE = "SELECT name, alias, id, partition_no, msg_offset FROM people"
 
 _STAND_IN_ROWS = 1 << 40
-# Plan operators that bring rows together.
+# Plan operators that bring rows together, and those by which a group can vanish from a result.
 _ACROSS_ROWS = re.compile(r"\b(Exchange|CollectLimit|TakeOrderedAndProject)\b")
+_DROPS_OR_ADDS_ROWS = re.compile("Filter|Join|Generate|Union")
 
 
 def select(people: DataFrame, statement: str) -> DataFrame:
@@ -77,30 +80,30 @@ def start_people_sql(
     return run.start(messages.where(F.col("topic") == topic), feed, reused=True)
 
 
-def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str) -> StreamingQuery:
+def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str, keys: Sequence[str] = ()) -> StreamingQuery:
     """Append to ``changes`` the additions and retractions that keep a statement's result current.
 
-    Each batch lands its new people in ``people``, which a second stream then works off in the
-    cheapest way that Spark accepts for the statement. Rows that never change are appended.
-    Aggregates are kept in the state store, and each result is compared with the one before. What
-    cannot be streamed, such as window functions and self-joins, is run again on all people.
+    Each batch lands its new people in ``people``, which a second stream then works off in the first
+    of these ways that is right for the statement:
+
+    1. Rows that never change are appended.
+    2. A plain GROUP BY whose grouping columns are given as ``keys`` yields just the touched groups.
+    3. Any other aggregate is kept in the state store, and its whole result compared with the last.
+    4. What Spark cannot stream, such as window functions and self-joins, is run again on all people.
     """
     people = accepted(parse_people(messages)).select(*PERSON_COLUMNS)
-    reads_once = _plan_of(people, statement).count(f"Range (0, {_STAND_IN_ROWS},") == 1
-    ledger, statement_run = topic_ledger(run), run.side_run("statement")
-    landed, results, changes = run.log("people"), run.log("results"), run.log("changes")
-
-    def compare(result: DataFrame, number: int) -> None:
-        new = results.append(result, number)
-        old = results.read_batch(number - 1, new.schema)
-        changes.append(as_changes(old.exceptAll(new), is_add=False).union(as_changes(new.exceptAll(old))), number)
+    plan = _plan_of(people, statement)
+    reads_once = plan.count(f"Range (0, {_STAND_IN_ROWS},") == 1
+    ledger, landed, changes = topic_ledger(run), run.log("people"), _ResultChanges(run, keys)
+    modes = {"append": changes.from_new_rows, "update": changes.from_touched_groups, "complete": changes.from_result}
+    if not keys or _DROPS_OR_ADDS_ROWS.search(plan.partition("Exchange")[0]):
+        del modes["update"]
 
     def start_statement() -> StreamingQuery | None:
         result = select(landed.stream(people.schema), statement)
-        with suppress(AnalysisException):
-            return statement_run.start(as_changes(result), changes.append)
-        with suppress(AnalysisException):
-            return statement_run.start(result, compare, mode="complete")
+        for mode, handle in modes.items():
+            with suppress(AnalysisException):
+                return run.side_run("statement").start(result, handle, mode)
         return None
 
     def land_and_query(batch: DataFrame, batch_id: int) -> None:
@@ -108,6 +111,34 @@ def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str) -> Stre
         if reads_once and (streamed := start_statement()):
             streamed.awaitTermination()
         else:
-            compare(select(landed.read(people.schema), statement), batch_id)
+            changes.from_result(select(landed.read(people.schema), statement), batch_id)
 
     return run.start(people, land_and_query, reused=True)
+
+
+class _ResultChanges:
+    """Turns what a statement yields for a batch into additions and retractions."""
+
+    def __init__(self, run: StreamRun, keys: Sequence[str]):
+        self._run, self._keys, self._changes = run, keys, run.log("changes")
+
+    def from_new_rows(self, rows: DataFrame, batch_id: int) -> None:
+        self._changes.append(as_changes(rows), batch_id)
+
+    def from_touched_groups(self, rows: DataFrame, batch_id: int) -> None:
+        keyed = rows.select(
+            F.struct(*self._keys).alias("key"), F.struct("*").alias("row"), F.lit(batch_id).alias("version")
+        )
+        groups = self._run.table("groups", keyed.schema.toNullable().toDDL(), latest(["key"], ["version"]))
+        new = groups.merge(keyed, batch_id, combined=True)
+        old = groups.rows_for(new.select("key"), before=batch_id)
+        self._replace(old.select("row.*"), new.select("row.*"), batch_id)
+
+    def from_result(self, rows: DataFrame, batch_id: int) -> None:
+        results = self._run.log("results")
+        new = results.append(rows, batch_id)
+        self._replace(results.read_batch(batch_id - 1, new.schema), new, batch_id)
+
+    def _replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        retracted, added = as_changes(old.exceptAll(new), is_add=False), as_changes(new.exceptAll(old))
+        self._changes.append(retracted.union(added), batch_id)

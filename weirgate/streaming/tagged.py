@@ -1,5 +1,7 @@
 """Printing any stream, with a tag that tells it from others."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,9 +10,11 @@ from weirgate.functions.text import json_line
 from weirgate.streaming.runs import StreamRun
 
 
-def start_printing(rows: DataFrame, run: StreamRun, tag: str | None = None) -> StreamingQuery:
+def start_printing(
+    rows: DataFrame, run: StreamRun, tag: str | None = None, columns: Sequence[str] = ("*",)
+) -> StreamingQuery:
     """Append each row once to the text folder ``lines``, as JSON after ``tag> `` if there is a tag."""
-    line = F.concat(F.lit(f"{tag}> " if tag else ""), json_line("*"))
+    line = F.concat(F.lit(f"{tag}> " if tag else ""), json_line(*columns))
     return run.start(rows.select(line.alias("value")), run.log("lines", "text").append)
 
 

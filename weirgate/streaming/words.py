@@ -82,7 +82,7 @@ def start_frequent_words(lines: DataFrame, run: StreamRun, counters: int = SUMMA
         )
         summaries.append(trimmed, batch_id)
 
-    return run.start(lines, add)
+    return run.start(lines.select("value"), add)
 
 
 def frequent_words(run: StreamRun, one_in: int = 1000, counters: int = SUMMARY_COUNTERS) -> DataFrame:
