@@ -1,6 +1,6 @@
 """Strict conversions from text to numbers, and repeatable draws.
 
-Spark's casts accept blanks, ``inf`` and ``nan``, and round away extra decimals. The conversions
+Spark's casts accept blanks, ``inf`` and ``nan``, and lose extra decimals. The conversions
 check the spelling first and give null for anything else.
 """
 

@@ -67,6 +67,8 @@ class Replica:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that lie beyond what their row has reached, so a repeat applies none."""
+        if not self._rows.log.has(0):
+            raise RuntimeError("load a snapshot, if only an empty one, before merging changes")
         self._set_aside.merge(changelog.inapplicable_changes(changes))
         place = F.struct(*LOG_ORDER)
         reached = self._rows.read(columns=[*ROW, *LOG_ORDER, "changes_applied"]).select(*ROW, place.alias("reached"))

@@ -17,5 +17,6 @@ def collect_dead_letters(records: DataFrame, people: DataFrame, sensors: DataFra
     """Add the rejects that the dead-letter table does not hold yet, and return the table."""
     table = BatchLog(records.sparkSession, output)
     new = dead_letters(records, people, sensors).join(table.read(DEAD_LETTER), ["feed", "ref"], "left_anti")
-    table.append(new, table.next_batch())
+    # Rejects are few and come from every input split, each of which would write a tiny file.
+    table.append(new.hint("rebalance"), table.next_batch())
     return table.read(DEAD_LETTER)

@@ -47,7 +47,7 @@ def file_no(log_file: Column | str = "log_file") -> Column:
 
 def with_file_no(log: DataFrame) -> DataFrame:
     """Add ``file_no``, unless the log is stored with it, as a log partitioned by file is."""
-    return log if "file_no" in log.columns else log.withColumn("file_no", file_no())
+    return log.withColumn("file_no", F.col("file_no").cast("bigint") if "file_no" in log.columns else file_no())
 
 
 def of_tables(rows: DataFrame, *tables: TableName) -> DataFrame:

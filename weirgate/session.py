@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Writes an output with a few subfolders, such as a quarantine, without sorting it first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A streaming job runs the same few hundred generated classes in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a plan several times slower.

@@ -16,12 +16,14 @@ from weirgate.sinks.merge_table import MergeTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# Used where the session says nothing else. State is kept off the heap, as most of it never expires.
+# Used where the session says nothing else. State is kept off the heap, as most of it never expires,
+# and an output with a few subfolders is written without being sorted first.
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 # On a local disk, Spark's usual way of writing checkpoints starts several processes for each file.
 _LOCAL_DISK_DEFAULTS = {

@@ -1,4 +1,8 @@
-"""Counters, windows, state and alerts on the stream of sensor lines."""
+"""Counters, windows, state and alerts on the stream of sensor lines.
+
+Totals and states take lines in any order. The other jobs ask which of two lines came first, and so
+expect batches in order of ``seq``.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -48,7 +48,8 @@ def start_window_counts(
 ) -> StreamingQuery:
     """Count words in sliding windows of ``arrived_at``, open ones too, into :func:`window_counts`.
 
-    A window's state is freed once lines arrive ``lateness`` past its end.
+    A window is closed and its state freed once lines arrive ``lateness`` past its end, so the stream
+    must keep to the order of arrival within that margin.
     """
     timed = lines.withColumn("instant", F.timestamp_micros(epoch_micros(F.col("arrived_at"))))
     counts = (
