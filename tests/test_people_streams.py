@@ -44,8 +44,9 @@ def topic(spark, tmp_path):
             [(0, True, 1), (0, True, 2), (0, True, 20), (1, False, 20), (1, True, 3), (1, True, 30)],
         ),
         ("SELECT id FROM people WHERE id > (SELECT avg(id) FROM people)", [(0, True, 2), (1, False, 2), (1, True, 3)]),
+        ("SELECT DISTINCT name FROM people", [(0, True, "ann"), (0, True, "bob")]),
     ],
-    ids=["appended", "aggregated", "ranked", "distinct", "top", "union", "subquery"],
+    ids=["appended", "aggregated", "ranked", "count-distinct", "top", "union", "subquery", "distinct"],
 )
 def test_adhoc_statements(run, topic, statement, expected):
     for delivery in (FIRST, SECOND):
@@ -56,14 +57,14 @@ def test_adhoc_statements(run, topic, statement, expected):
 
 @pytest.mark.parametrize(
     ("having", "later"),
-    [("", [(False, None, 1, 1), (True, None, 2, 1)]), ("HAVING n = 1", [(False, None, 1, 1)])],
+    [("", [(False, None, 1, 1), (True, None, 2, 1)]), ("HAVING count(*) = 1", [(False, None, 1, 1)])],
     ids=["updated", "vanished"],
 )
-def test_keyed_statements_retract_a_null_group_too(run, topic, having, later):
-    statement = f"SELECT nullif(name, 'ann') AS who, count(*) AS n FROM people GROUP BY who {having}"
+def test_grouped_statements_retract_a_null_group_too(run, topic, having, later):
+    statement = f"SELECT nullif(name, 'ann') AS who, count(*) FROM people GROUP BY who {having}"
     for delivery in (FIRST, SECOND):
         topic.add(delivery)
-        sql.start_adhoc_sql(topic.stream, run, statement, keys=["who"]).awaitTermination()
+        sql.start_adhoc_sql(topic.stream, run, statement).awaitTermination()
     assert_same_rows(run.log("changes").read(), [(True, None, 1, 0), (True, "bob", 1, 0), *later])
     assert run.log("results").has(0) == bool(having)
 

@@ -13,7 +13,8 @@ from weirgate.plans import ordered
 from weirgate.plans.graphs import follow_parents, groups_by_sharing
 from weirgate.plans.joins import lookup
 from weirgate.plans.ranges import expand_range
-from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING, physical_plan
+from weirgate.plans.shapes import group_keys, physical_plan, stand_in_for
+from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
 from weirgate.plans.workspace import materialize, scratch_scope
 
 EIGHT_FIXED_PARTITIONS = {
@@ -121,6 +122,26 @@ def test_following_parents_to_roots_orphans_and_loops(spark):
     assert_same_rows(walks.where("NOT ended").select("node"), [(200,), (210,), (211,), (212,), (213,)])
 
 
+@pytest.mark.parametrize(
+    ("statement", "keys"),
+    [
+        ("SELECT count(*), b, a FROM {rows} WHERE c > 0 GROUP BY a, b", [1, 2]),
+        ("SELECT upper(a) AS big, max(c) + 1 FROM {rows} GROUP BY big", [0]),
+        ("SELECT DISTINCT a, b FROM {rows}", [0, 1]),
+        ("SELECT a, count(*) FROM {rows} GROUP BY a, b", []),
+        ("SELECT upper(a), count(*) FROM {rows} GROUP BY a", []),
+        ("SELECT a, count(*) FROM {rows} GROUP BY a HAVING count(*) < 3", []),
+        ("SELECT a, count(*) FROM {rows} GROUP BY ROLLUP(a)", []),
+        ("SELECT a, count(*) FROM {rows} GROUP BY a ORDER BY 2 LIMIT 3", []),
+        ("SELECT count(*) FROM {rows}", []),
+        ("SELECT a FROM {rows}", []),
+    ],
+)
+def test_group_keys(spark, statement, keys):
+    rows = stand_in_for(table(spark, [], "a string, b string, c int"))
+    assert group_keys(spark.sql(statement, rows=rows)) == keys
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files

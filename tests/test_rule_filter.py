@@ -10,7 +10,7 @@ from weirgate.jobs import rules as jobs
 from weirgate.operators.changelog import TableName
 from weirgate.operators.rule_filter import RuleBook, judge_as_of
 from weirgate.operators.rules import current_rules, decode_changes, valid_changes
-from weirgate.plans.sizing import physical_plan
+from weirgate.plans.shapes import physical_plan
 from weirgate.queries import rules as queries
 from weirgate.queries.terms import RECORDS, RULES, verdict_terms
 from weirgate.sources.tables import stream_path

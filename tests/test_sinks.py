@@ -12,7 +12,7 @@ from weirgate.jobs.records import collect_dead_letters
 from weirgate.jobs.words import merge_days, word_totals
 from weirgate.operators.changelog import TableName, from_position
 from weirgate.plans.combining import aggregated
-from weirgate.plans.sizing import physical_plan
+from weirgate.plans.shapes import physical_plan
 from weirgate.queries.changelog import REPLICA_MERGE_SQL
 from weirgate.queries.records import DEAD_LETTER_TABLE_SQL
 from weirgate.queries.terms import CHANGES

@@ -20,11 +20,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(64 * MIB)))
 
 
-def physical_plan(rows: DataFrame) -> str:
-    """What ``explain`` prints."""
-    return rows._jdf.queryExecution().simpleString()
-
-
 def input_bytes(rows: DataFrame) -> int:
     """Stored size of everything that a DataFrame reads. Runs no job; unknown sizes count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

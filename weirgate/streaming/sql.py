@@ -4,7 +4,6 @@ Statements see a table ``people`` with the ``name``, ``alias`` and ``id`` of eac
 its ``topic``, ``partition_no``, ``msg_offset`` and ``sent_at``.
 """
 
-import re
 from collections.abc import Sequence
 from contextlib import suppress
 
@@ -15,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.operators.errors import accepted, rejected
 from weirgate.operators.people import MESSAGE_ID, MESSAGE_ORDER, parse_people
+from weirgate.plans import shapes
 from weirgate.plans.combining import latest
-from weirgate.plans.sizing import physical_plan
 from weirgate.sinks.batch_log import fan_out
 from weirgate.streaming.messages import topic_ledger
 from weirgate.streaming.runs import StreamRun
@@ -24,11 +23,6 @@ from weirgate.streaming.runs import StreamRun
 PERSON_COLUMNS = ["name", "alias", "id", *MESSAGE_ORDER]
 SELECT_PEOPLE = "SELECT name, alias, id, partition_no, msg_offset FROM people"
 
-_STAND_IN_ROWS = 1 << 40
-# Plan operators that bring rows together, and those by which a group can vanish from a result.
-_ACROSS_ROWS = re.compile(r"\b(Exchange|CollectLimit|TakeOrderedAndProject)\b")
-_DROPS_OR_ADDS_ROWS = re.compile("Filter|Join|Generate|Union")
-
 
 def select(people: DataFrame, statement: str) -> DataFrame:
     """Run a query over parsed people, a table or a stream, without leaving a view in the session."""
@@ -37,13 +31,6 @@ def select(people: DataFrame, statement: str) -> DataFrame:
     return people.sparkSession.sql(with_people, rows=people.select(*PERSON_COLUMNS))
 
 
-def _plan_of(people: DataFrame, statement: str) -> str:
-    """The statement's plan on a large table of the same columns, which is never computed."""
-    numbers = people.sparkSession.range(0, _STAND_IN_ROWS, numPartitions=2)
-    stand_in = numbers.select(F.inline(F.array(F.from_json(F.lit("{}"), people.schema))))
-    return physical_plan(select(stand_in, statement))
-
-
 def as_changes(rows: DataFrame, is_add: bool = True) -> DataFrame:
     """Rows as additions or retractions."""
     return rows.select(F.lit(is_add).alias("is_add"), "*")
@@ -62,7 +49,7 @@ def start_people_sql(
     ``raw`` takes the parsed people and the next two the statement's result. Since that result is
     appended, the statement must work row by row; :func:`start_adhoc_sql` takes all others.
     """
-    if _ACROSS_ROWS.search(_plan_of(parse_people(messages), statement)):
+    if not shapes.is_row_by_row(select(shapes.stand_in_for(parse_people(messages)), statement)):
         raise ValueError(f"the result of this statement can change, so it cannot be appended: {statement}")
     ledger = topic_ledger(run)
 
@@ -80,23 +67,23 @@ def start_people_sql(
     return run.start(messages.where(F.col("topic") == topic), feed, reused=True)
 
 
-def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str, keys: Sequence[str] = ()) -> StreamingQuery:
+def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str) -> StreamingQuery:
     """Append to ``changes`` the additions and retractions that keep a statement's result current.
 
     Each batch lands its new people in ``people``, which a second stream then works off in the first
     of these ways that is right for the statement:
 
     1. Rows that never change are appended.
-    2. A plain GROUP BY whose grouping columns are given as ``keys`` yields just the touched groups.
-    3. Any other aggregate is kept in the state store, and its whole result compared with the last.
+    2. A plain GROUP BY is kept in the state store, and only the touched groups are compared.
+    3. Any other aggregate is kept there too, and its whole result is compared with the last.
     4. What Spark cannot stream, such as window functions and self-joins, is run again on all people.
     """
     people = accepted(parse_people(messages)).select(*PERSON_COLUMNS)
-    plan = _plan_of(people, statement)
-    reads_once = plan.count(f"Range (0, {_STAND_IN_ROWS},") == 1
+    planned = select(shapes.stand_in_for(people), statement)
+    reads_once, keys = shapes.reads_stand_in_once(planned), shapes.group_keys(planned)
     ledger, landed, changes = topic_ledger(run), run.log("people"), _ResultChanges(run, keys)
     modes = {"append": changes.from_new_rows, "update": changes.from_touched_groups, "complete": changes.from_result}
-    if not keys or _DROPS_OR_ADDS_ROWS.search(plan.partition("Exchange")[0]):
+    if not keys:
         del modes["update"]
 
     def start_statement() -> StreamingQuery | None:
@@ -119,16 +106,15 @@ def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str, keys: S
 class _ResultChanges:
     """Turns what a statement yields for a batch into additions and retractions."""
 
-    def __init__(self, run: StreamRun, keys: Sequence[str]):
+    def __init__(self, run: StreamRun, keys: Sequence[int]):
         self._run, self._keys, self._changes = run, keys, run.log("changes")
 
     def from_new_rows(self, rows: DataFrame, batch_id: int) -> None:
         self._changes.append(as_changes(rows), batch_id)
 
     def from_touched_groups(self, rows: DataFrame, batch_id: int) -> None:
-        keyed = rows.select(
-            F.struct(*self._keys).alias("key"), F.struct("*").alias("row"), F.lit(batch_id).alias("version")
-        )
+        key = F.struct(*[rows[position] for position in self._keys])
+        keyed = rows.select(key.alias("key"), F.struct("*").alias("row"), F.lit(batch_id).alias("version"))
         groups = self._run.table("groups", keyed.schema.toNullable().toDDL(), latest(["key"], ["version"]))
         new = groups.merge(keyed, batch_id, combined=True)
         old = groups.rows_for(new.select("key"), before=batch_id)
