@@ -16,7 +16,7 @@ from weirgate.functions.binding import once
 from weirgate.functions.numbers import lot
 from weirgate.plans.joins import lookup_stored
 from weirgate.plans.sizing import is_small, shuffle_partitions
-from weirgate.plans.workspace import materialize
+from weirgate.plans.workspace import materialize, stored
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 16_384
@@ -147,7 +147,7 @@ def _within(
 def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    sliced, place = _with_slice(materialize(rows), keys, order), F.struct(*order)
+    sliced, place = _with_slice(stored(rows), keys, order), F.struct(*order)
 
     over_slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = [measure.carried(F.col(name), over_slices).alias(name) for name, measure in measures.items()]

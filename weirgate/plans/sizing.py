@@ -31,6 +31,14 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def is_table_scan(rows: DataFrame) -> bool:
+    """Whether the rows are just some columns of a stored table."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "Project" and plan.outputSet().subsetOf(plan.child().outputSet()):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _one_scan_task(spark: SparkSession) -> int:
     """Spark reads up to this many bytes of a file in a single task, however many cores are idle."""
     return min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes())

@@ -1,6 +1,5 @@
 """Intermediate tables on shared storage, which outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from weirgate import folders
-from weirgate.plans.sizing import is_small
+from weirgate.plans.sizing import is_small, is_table_scan
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,12 +17,9 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints, or else one in its warehouse, which is shared too."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return f"file:{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch").rstrip("/")
 
 
 @cache
@@ -69,6 +65,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Rows as columns of a table: where they lie if they are that already, and else materialized."""
+    return rows if is_table_scan(rows) else materialize(rows)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several branches of a plan read: materialized, unless recomputing them is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else stored(rows)
