@@ -65,18 +65,18 @@ class Normalizer:
 
     def __call__(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised bytes of valid UTF-8, and for each of them and for their end the offset in ``text``."""
-        data, origin = self._rewrite(text)
-        end = len(text)
-        is_blank = not text
+        data, starts, widths = self._rewrite(text)
+        origin, start, end = np.repeat(starts, widths), 0, len(text)
         if self.remove_extra_whitespaces:
-            is_blank = bool((data == _SPACE).all())
+            is_space = (widths == 1) & (np.append(0, data)[np.cumsum(widths)] == _SPACE)
+            start = end if is_space.all() else starts[is_space.argmin()]
             data, origin = _without_extra_spaces(data, origin)
-        if is_blank:
+        if start == end:
             return b"", np.zeros(1, np.int64)
 
         space = _SPACE_MARK if self.escape_whitespaces else np.array([_SPACE], np.uint8)
         if self.add_dummy_prefix and not self.treat_whitespace_as_suffix:
-            data, origin = np.insert(data, 0, _SPACE), np.insert(origin, 0, origin[0] if len(origin) else end)
+            data, origin = np.insert(data, 0, _SPACE), np.insert(origin, 0, start)
         if self.escape_whitespaces:
             data, origin = _with_marked_spaces(data, origin)
         while self.remove_extra_whitespaces and np.array_equal(data[-len(space) :], space):
@@ -85,8 +85,11 @@ class Normalizer:
             data, origin = np.append(data, space), np.append(origin, [end] * len(space))
         return data.tobytes(), np.append(origin, end)
 
-    def _rewrite(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Replace the longest rule at each place, from left to right. Other characters stay."""
+    def _rewrite(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Replace the longest rule at each place, from left to right. Other characters stand for themselves.
+
+        Returns the new bytes, and for each replacement its start in the text and its new width.
+        """
         data = np.frombuffer(text, np.uint8)
         starts = np.flatnonzero(data & 0xC0 != 0x80)
         widths = np.diff(starts, append=len(data))
@@ -95,7 +98,7 @@ class Normalizer:
             index = np.searchsorted(starts, start)
             matched[index], widths[index] = 0, width
         if not matched.any() and not self.symbols:
-            return data, np.repeat(starts, widths)
+            return data, starts, widths
 
         ends = starts + np.where(matched, matched, widths)
         taken = np.ones(len(starts), bool)
@@ -109,7 +112,7 @@ class Normalizer:
         result = np.empty(len(is_replaced), np.uint8)
         result[is_replaced] = _gather(self.rules.replacements, replacement[by_rule], widths[by_rule])
         result[~is_replaced] = _gather(data, starts[~by_rule], widths[~by_rule])
-        return result, np.repeat(starts, widths)
+        return result, starts, widths
 
     def _symbols_in(self, text: bytes) -> list[tuple[int, int]]:
         if not self.symbols:
