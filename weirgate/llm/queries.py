@@ -6,11 +6,39 @@ Where SQL can state a result, the constant ``<NAME>_SQL`` beside the query does
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirgate.llm import exact_dedup, line_dedup, mixing, pieces, simhash
+from weirgate.llm import exact_dedup, extraction, line_dedup, mixing, pieces, quality, sanitizer, simhash, toxicity
 from weirgate.llm.corpus import read_corpus
+from weirgate.llm.identifiers import KINDS
 
 MIX_EXPONENT = 0.5
 
+# For each label, the number of folds by the CRC-32 of the id, and the fold that is kept for evaluation.
+HELD_OUT_FOLDS = {"quality": (4, 2), "toxic": (5, 0)}
+
+
+def is_held_out(label: str) -> Column:
+    n_folds, fold = HELD_OUT_FOLDS[label]
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "labels").where(~is_held_out(label)).select("doc_id", F.col(label).alias("label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out of the fit."""
+    measured = quality.measure_corpus(read_corpus(spark, data_dir))
+    model = quality.fit_quality(measured, training_labels(spark, data_dir, "quality"))
+    scored = quality.score_quality(measured, model, F.col("statistics"))
+    return scored.select("doc_id", is_held_out("quality").alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out of the fit."""
+    docs = read_corpus(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic")))
+    return scored.select("doc_id", is_held_out("toxic").alias("held_out"), "score", "predicted")
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which a source's share follows the square root of its number of documents."""
@@ -55,3 +83,29 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
         F.xxhash64("offsets").alias("offsets_hash"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identifiers by kind, all its spans as ``kind:start:end``, and digests of spans and result."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listing(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    names = [kind.name for kind in KINDS]
+    return sanitizer.sanitize(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(spans_of(name)).cast("bigint").alias(f"n_{name}") for name in names],
+        F.sha2(listing(spans_of(*names)), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+        F.sha2("sanitized", 256).alias("sanitized_sha256"),
+    )
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its number of code points."""
+    articles = extraction.extract_articles(read_corpus(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
