@@ -41,7 +41,7 @@ class _Terminal:
 
 def _replace(rows: pa.Table, **columns: pa.Array) -> pa.Table:
     for name, values in columns.items():
-        rows = rows.set_column(rows.schema.get_field_index(name), name, values)
+        rows = rows.set_column(rows.schema.get_field_index(name), rows.field(name), values)
     return rows
 
 
@@ -71,7 +71,8 @@ class _Owners:
                 raise ValueError("equal texts must reach the trie in the order of their identifiers")
             self.open_subtree = subtree
         self.held.append(rows.take(pa.array(owning, pa.int64())))
-        links = _replace(rows, text=pa.nulls(len(rows), rows["text"].type)).take(pa.array(copies, pa.int64()))
+        no_texts = pa.array([""] * len(rows), rows["text"].type)
+        links = _replace(rows, text=no_texts).take(pa.array(copies, pa.int64()))
         return _replace(links, owner=pa.array(owners, pa.int64()))
 
     def spill(self, keep: bytes | None) -> pa.Table:
@@ -118,10 +119,10 @@ def _through_tries(docs: DataFrame, payload: Column, keep: Keep, hash_bits: int,
     )
     order, settle = ["subtree", F.asc_nulls_last("rank")], partial(_settle, budget=trie_bytes)
     rows = rows.sortWithinPartitions(*order, "text").withColumn("ticket", F.monotonically_increasing_id())
-    combined = rows.mapInArrow(settle, rows.schema.toNullable())
+    combined = rows.mapInArrow(settle, rows.schema)
     # Links have nothing left to compare, so they are dealt evenly and do not follow a hot text.
     dealt = combined.repartition("subtree", F.when(F.col("owner").isNotNull(), F.col("ticket")))
-    return dealt.sortWithinPartitions(*order, "ticket").mapInArrow(settle, combined.schema)
+    return dealt.sortWithinPartitions(*order, "ticket").mapInArrow(settle, rows.schema)
 
 
 def find_copies(docs: DataFrame, keep: Keep = "smallest", hash_bits: int = 64, trie_bytes: int = TRIE_BYTES) -> DataFrame:
