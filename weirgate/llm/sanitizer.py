@@ -32,8 +32,8 @@ class Policy:
     """The share of any entity's information content from which a term may not stay."""
     context_words: int = 8
     """How near to a mention, on either side, a word occurs together with it."""
-    min_contexts: int = 2
-    """In how many different contexts a term must meet an entity. One meeting makes any rare word look telling."""
+    min_texts: int = 2
+    """In how many different texts a term must meet an entity. One meeting makes any rare word look telling."""
 
 
 def _words(text: Column) -> Column:
@@ -50,7 +50,7 @@ def _terms(words: Column) -> Column:
 
 
 def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each mention's ``row``, ``entity`` and the ``words`` around it."""
+    """Each mention's ``row``, ``text_hash``, ``entity`` and the ``words`` around it."""
 
     def describe(_: int, kind: Kind, match: Column) -> Column:
         sides = [F.reverse(_words(match["before"])), _words(match["after"])]
@@ -58,13 +58,14 @@ def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(kind.name), kind.canonical(match["value"])).alias("entity"), words.alias("words"))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
-    return materialize(rows.select("row", F.inline(mentions(F.col("text"), policy.kinds, describe))))
+    found = F.inline(mentions(F.col("text"), policy.kinds, describe))
+    return materialize(rows.select("row", F.xxhash64("text").alias("text_hash"), found))
 
 
 def _evidence(contexts: DataFrame, *keys: str) -> DataFrame:
-    """For each key its number of ``rows``, and of different ``contexts`` with one counted for each row."""
-    by_row = contexts.groupBy(*keys, "row").agg(F.min("context").alias("context"))
-    return by_row.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_distinct("context").alias("contexts"))
+    """For each key the number of ``rows`` and of different ``texts`` that have it."""
+    by_row = contexts.select(*keys, "row", "text_hash").distinct()
+    return by_row.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_distinct("text_hash").alias("texts"))
 
 
 def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -77,17 +78,17 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term`` that meets an entity often enough, with the greatest ``disclosure`` of any entity by it.
 
-    Counts cover all documents. Copies of one passage are a single observation of a term beside an entity.
+    Counts cover all documents. Copies of one text are a single observation of a term beside an entity.
     """
-    contexts = _contexts(docs, policy).withColumn("context", F.xxhash64("words"))
-    entities = _evidence(contexts, "entity").where(F.col("rows") >= policy.min_contexts)
-    entities = entities.select("entity", F.log(docs.count() / F.col("contexts")).alias("information"))
+    contexts = _contexts(docs, policy)
+    entities = _evidence(contexts, "entity").where(F.col("texts") >= policy.min_texts)
+    entities = entities.select("entity", F.log(docs.count() / F.col("texts")).alias("information"))
     pairs = _evidence(contexts.withColumn("term", F.explode(_terms(F.col("words")))), "entity", "term")
-    pairs = materialize(pairs.where(F.col("contexts") >= policy.min_contexts))
+    pairs = materialize(pairs.where(F.col("texts") >= policy.min_texts))
     frequencies = _document_frequencies(docs, materialize(pairs.select("term").distinct()))
 
     known = lookup(lookup(pairs, entities, ["entity"], spread_by=["term"]), frequencies, ["term"], spread_by=["entity"])
-    entity_given_term = F.col("contexts") / (F.col("contexts") + F.greatest(F.col("frequency") - F.col("rows"), F.lit(0)))
+    entity_given_term = F.col("texts") / (F.col("texts") + F.greatest(F.col("frequency") - F.col("rows"), F.lit(0)))
     # PMI = log p(entity | term) + IC(entity). An entity that is in every document has nothing to disclose.
     disclosure = F.zeroifnull(1 + F.try_divide(F.log(entity_given_term), F.col("information")))
     return known.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
