@@ -21,7 +21,7 @@ WIDTH = 16
 
 _HASHES = 3
 _GROWTH = 4
-_RETRIES = 12
+_ATTEMPTS = 13
 _PEELING_PASSES = 32
 
 
@@ -104,11 +104,18 @@ def _peeled(table: Column, width: Column) -> Column:
         return F.when(is_over, last).otherwise(let(F.array(alone(1), alone(-1)), without))
 
     def outcome(last: Column) -> Column:
-        found = [last[side].alias(side) for side in ("removed", "added")]
-        return F.struct(*found, (F.size(last["cells"]) == 0).alias("complete"), width.alias("width"))
+        return _outcome(last["removed"], last["added"], F.size(last["cells"]) == 0, width)
 
-    none = F.array().cast("array<bigint>")
-    return F.aggregate(indices(F.lit(_PEELING_PASSES)), state(table, none, none, F.lit(False)), peel, outcome)
+    start = state(table, _no_digests(), _no_digests(), F.lit(False))
+    return F.aggregate(indices(F.lit(_PEELING_PASSES)), start, peel, outcome)
+
+
+def _no_digests() -> Column:
+    return F.array().cast("array<bigint>")
+
+
+def _outcome(removed: Column, added: Column, complete: Column, width: Column) -> Column:
+    return F.struct(removed.alias("removed"), added.alias("added"), complete.alias("complete"), width.alias("width"))
 
 
 def version(text: Column) -> Column:
@@ -133,11 +140,11 @@ def difference(old: Column, new: Column) -> Column:
     ``width`` is that of the last. The likeness is the Jaccard index of the paragraphs, 1 if neither has any.
     """
 
-    def retry(last: Column, _: Column) -> Column:
-        def attempt(width: Column) -> Column:
-            return _peeled(_summed(_entries(old["digests"], 1, width), _entries(new["digests"], -1, width)), width)
-
-        return F.when(last["complete"], last).otherwise(let(last["width"] * _GROWTH, attempt))
+    def attempt(last: Column, width: Column) -> Column:
+        stored = F.concat(_read(old["fingerprint"], 1), _read(new["fingerprint"], -1))
+        rebuilt = F.concat(_entries(old["digests"], 1, width), _entries(new["digests"], -1, width))
+        subtracted = _summed(F.when(width == WIDTH, stored).otherwise(rebuilt))
+        return F.when(last["complete"], last).otherwise(_peeled(subtracted, width))
 
     def rated(found: Column) -> Column:
         shared, either = F.size(old["digests"]) - F.size(found["removed"]), F.size(old["digests"]) + F.size(found["added"])
@@ -145,8 +152,8 @@ def difference(old: Column, new: Column) -> Column:
         result = F.struct(*[found[name].alias(name) for name in ("removed", "added", "width")], likeness.alias("likeness"))
         return F.when(found["complete"], result).otherwise(F.raise_error("the widest table did not peel"))
 
-    first = fingerprint_difference(old["fingerprint"], new["fingerprint"])
-    return F.aggregate(indices(F.lit(_RETRIES)), first, retry, rated)
+    widths = F.lit([WIDTH * _GROWTH**number for number in range(_ATTEMPTS)])
+    return F.aggregate(widths, _outcome(_no_digests(), _no_digests(), F.lit(False), F.lit(0)), attempt, rated)
 
 
 def compare_versions(docs: DataFrame, **others: Column) -> DataFrame:
@@ -156,11 +163,11 @@ def compare_versions(docs: DataFrame, **others: Column) -> DataFrame:
     added. The order and repetition of paragraphs do not count, and null texts are empty. Each row
     is handled by itself, so null ids and repeated rows need no care.
     """
-    rows = packed(docs, own=F.col("text"), **{f"{name}_version": text for name, text in others.items()})
-    rows, results = rows.withColumn("own", once(version(F.col("own")))), {"fingerprint": F.col("own.fingerprint")}
-    for name in others:
-        other = F.col(f"{name}_version")
-        rows = rows.withColumn(f"{name}_version", once(version(other)))
-        rows = rows.withColumn(f"{name}_difference", once(difference(F.col("own"), other)))
-        results |= {f"{name}_fingerprint": other["fingerprint"], f"{name}_difference": F.col(f"{name}_difference")}
-    return unpacked(rows, **results)
+    versions = F.col("versions")
+    differences = F.transform(F.slice(versions, 2, len(others)), lambda other: difference(versions[0], other))
+    rows = packed(docs, versions=once(F.transform(F.array("text", *others.values()), version)))
+    results = {"fingerprint": versions[0]["fingerprint"]}
+    for number, name in enumerate(others):
+        results[f"{name}_fingerprint"] = versions[number + 1]["fingerprint"]
+        results[f"{name}_difference"] = F.col("differences")[number]
+    return unpacked(rows.withColumn("differences", once(differences)), **results)
