@@ -4,7 +4,7 @@ import pytest
 
 from tests.odd_tables import write_odd_tables
 from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
-from weirgate.session import build_session
+from weirgate.session import LOCAL_CHECKPOINTS, build_session
 from weirgate.streaming.runs import StreamRun
 
 # Test inputs are tiny, so the JVM is tuned for a quick start rather than for throughput.
@@ -33,6 +33,7 @@ def spark(request, tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone. This one changes its offset on 10 March 2024.
         "spark.sql.session.timeZone": "America/St_Johns",
+        **LOCAL_CHECKPOINTS,
     }
     session = build_session("weirgate-tests", settings | PLANS[request.config.getoption("--plans")])
     session.sparkContext.setLogLevel("OFF")
@@ -42,6 +43,8 @@ def spark(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{request.config.getoption('--tables') or 'sf0.01'}"
 
 
@@ -56,25 +59,27 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(params=["data_dir", "sample_dir"])
 def either_dir(request):
+    """The odd tables with the plans of large inputs, then the sample tables with their own."""
+    if request.param == "data_dir":
+        request.getfixturevalue("large_plans")
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
 def configure(spark):
-    """Change session settings for one test."""
+    """Change session settings for one test. None unsets one."""
     earlier = {}
 
-    def change(settings):
+    def apply(settings):
         for key, value in settings.items():
             earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+    yield apply
+    apply(earlier)
 
 
 @pytest.fixture

@@ -18,11 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
-    system, _ = _locate(spark, path)
-    return system.getUri().getScheme() == "file"
-
-
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, none if the folder is absent."""
     system, location = _locate(spark, path)

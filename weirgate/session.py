@@ -17,6 +17,14 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a session whose checkpoints lie on a local disk, where Spark's usual way starts several processes for each file.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def build_session(name: str = "weirgate", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources are left to ``spark-submit``."""

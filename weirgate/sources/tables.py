@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirgate.sources.landing import stream_folder
+
 RULE_IMAGE = "struct<id:int, source:string, parameter:string, operator:int, value:string>"
 
 SCHEMAS = {
@@ -23,9 +25,14 @@ SCHEMAS = {
     "db_changes": """log_pos bigint, log_file string, log_row int, txn_id bigint, db_name string,
         table_name string, row_key string, op string, before string, after string,
         committed_at timestamp_ntz, captured_at timestamp_ntz""",
+    "change_messages": "msg_offset bigint, partition_no int, msg_key string, value string, arrived_at timestamp_ntz",
 }
 
 
+def columns_of(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet rows of one of the raw tables, from a file, a folder, a partitioned table or a glob."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)
@@ -36,18 +43,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_path(spark, f"{data_dir}/{table}.parquet", table)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """The files of the folder ``<data_dir>/<table>.parquet`` as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{table}.parquet")
-
-
 def stream_path(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows of one of the raw tables as their Parquet files reach a landing folder, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return stream_folder(spark, path, "parquet", SCHEMAS[table], files_per_batch)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirgate.sources.landing import stream_folder
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or of all files under a folder."""
@@ -11,10 +13,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of text files as they reach a landing folder."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path, recursiveFileLookup=True)
+    return stream_folder(spark, path, "text", "value string", files_per_batch)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

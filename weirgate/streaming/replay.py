@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from weirgate import folders
 from weirgate.plans.sizing import MIB, input_bytes, input_file_count, shuffle_partitions
 from weirgate.plans.workspace import scratch_path
-from weirgate.sources.tables import read_table, stream_table
+from weirgate.sources.landing import stream_folder
+from weirgate.sources.tables import read_table, stream_path
 from weirgate.sources.text import as_file_content
 from weirgate.streaming.runs import StreamRun
 
@@ -58,8 +59,8 @@ def ordered_feed(rows: DataFrame, order: Column, cuts: Sequence[float] | None =
         if folders.exists(spark, f"{waiting}/delivery={number}"):
             folders.rename(spark, f"{waiting}/delivery={number}", f"{landing}/delivery-{number}")
 
-    reader = spark.readStream.format(layout).schema(numbered.drop("delivery").schema)
-    return Feed(reader.load(landing, recursiveFileLookup=True), input_bytes(rows), len(cuts) + 1, deliver)
+    stream = stream_folder(spark, landing, layout, numbered.drop("delivery").schema)
+    return Feed(stream, input_bytes(rows), len(cuts) + 1, deliver)
 
 
 def unordered_feed(spark: SparkSession, data_dir: str, table: str, split_by: Column) -> Feed:
@@ -71,7 +72,7 @@ def unordered_feed(spark: SparkSession, data_dir: str, table: str, split_by: Col
     files_per_batch = input_file_count(rows) // _batches_for(rows)
     if not files_per_batch:
         return ordered_feed(rows, split_by)
-    return Feed(stream_table(spark, data_dir, table, files_per_batch), input_bytes(rows))
+    return Feed(stream_path(spark, f"{data_dir}/{table}.parquet", table, files_per_batch), input_bytes(rows))
 
 
 def _batches_for(rows: DataFrame) -> int:

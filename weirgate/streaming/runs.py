@@ -25,13 +25,6 @@ _DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
-# On a local disk, Spark's usual way of writing checkpoints starts several processes for each file.
-_LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 _starting = threading.Lock()
 
@@ -53,12 +46,13 @@ class StreamRun:
     def log(self, name: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> BatchLog:
         return BatchLog(self.spark, f"{self.output}/{name}", format, partition_by)
 
-    def table(self, name: str, schema: str, combine: Combine) -> MergeTable:
-        return MergeTable(self.spark, f"{self.output}/{name}", schema, combine)
+    def table(self, name: str, schema: str, combine: Combine, index: Sequence[str] = ()) -> MergeTable:
+        return MergeTable(self.spark, f"{self.output}/{name}", schema, combine, index=index)
 
-    def side_run(self, name: str) -> "StreamRun":
-        """A run in subfolders, for a second stream that the job works off on demand."""
-        return replace(self, output=f"{self.output}/{name}", checkpoint=f"{self.checkpoint}/{name}", interval=None)
+    def side_run(self, name: str, interval: str | None = None) -> "StreamRun":
+        """A run in subfolders, for a second stream of the job."""
+        subfolders = {"output": f"{self.output}/{name}", "checkpoint": f"{self.checkpoint}/{name}"}
+        return replace(self, **subfolders, interval=interval)
 
     def claim(self) -> None:
         """Tie the output to the checkpoint.
@@ -100,8 +94,7 @@ class StreamRun:
         return f"{self.checkpoint}/progress"
 
     def _settings(self) -> dict[str, str]:
-        defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if folders.is_local(self.spark, self.checkpoint) else {})
-        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        settings = {key: value for key, value in _DEFAULTS.items() if self.spark.conf.get(key, None) is None}
         if self.parallelism:
             settings["spark.sql.shuffle.partitions"] = str(self.parallelism)
         return settings
