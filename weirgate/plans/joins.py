@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirgate.functions.numbers import lot
 from weirgate.plans.sizing import fits_broadcast, input_bytes, is_small, shuffle_partitions, total
-from weirgate.plans.workspace import materialize
+from weirgate.plans.workspace import materialize, stored
 
 _SAMPLE_BYTES_PER_SHARE = 100_000
 _LEAST_SAMPLE_RATE = 1e-4
@@ -23,7 +23,7 @@ def lookup(
     """
     if is_small(facts):
         return facts.join(dimension, list(on), how)
-    return lookup_stored(facts, materialize(dimension), on, spread_by, how)
+    return lookup_stored(facts, stored(dimension), on, spread_by, how)
 
 
 def lookup_stored(

@@ -23,8 +23,8 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.clean_readings(_lines(spark, data_dir))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> Feed:
-    return ordered_feed(_lines(spark, data_dir), F.col("seq"))
+def _feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
+    return ordered_feed(_lines(spark, data_dir).select("seq", "value", *columns), F.col("seq"))
 
 
 def parse_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def record_count_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows that a counter can be rescaled without reading old lines again.
     """
-    lines, arrival = _lines(spark, data_dir), F.col("seq")
+    lines, arrival = _lines(spark, data_dir).select("seq", "value"), F.col("seq")
     feed = ordered_feed(lines, arrival, even_cuts(lines, arrival, deliveries=2))
     run = scratch_run(feed)
     for delivery, lanes in enumerate((2, 5)):
@@ -149,7 +149,7 @@ def sensor_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A reading that arrives ten minutes or more after its hour is left out of the statistics and goes to
     a side output.
     """
-    return streams.hourly_windows(play(streams.start_hourly_windows, _feed(spark, data_dir)))
+    return streams.hourly_windows(play(streams.start_hourly_windows, _feed(spark, data_dir, "arrived_at")))
 
 
 SENSOR_WINDOWS_STREAM_SQL = f"""WITH {SENSORS},

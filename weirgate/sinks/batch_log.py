@@ -1,13 +1,15 @@
 """An append-only output that takes each numbered batch exactly once."""
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weirgate import folders
 from weirgate.plans.workspace import cached
+from weirgate.sources.landing import stream_folder
 from weirgate.sources.tables import empty_table
 
 _PREFIX = "batch="
@@ -25,6 +27,7 @@ class BatchLog:
     path: str
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
@@ -33,9 +36,11 @@ class BatchLog:
         return folders.exists(self.spark, self.folder(batch))
 
     def next_batch(self) -> int:
-        names = folders.children(self.spark, self.path)
-        numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        return max(numbers, default=-1) + 1
+        """Batches count from 0 without gaps, so a few probes find the end and the folder is never listed."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=lambda batch: not self.has(batch))
 
     def append(self, rows: DataFrame, batch: int, receipt: DataFrame | None = None) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored.
@@ -47,7 +52,7 @@ class BatchLog:
             rows.write.format("noop").mode("append").save()
         else:
             with folders.publishing(self.spark, self.folder(batch)) as draft:
-                rows.write.format(self.format).partitionBy(*self.partition_by).save(draft)
+                rows.write.format(self.format).partitionBy(*self.partition_by).save(draft, **self.options)
                 if receipt is not None:
                     receipt.write.parquet(f"{draft}/_receipt")
         return rows.sparkSession.read.format(self.format).schema(rows.schema).load(self.folder(batch))
@@ -60,7 +65,7 @@ class BatchLog:
 
     def stream(self, schema: StructType | str) -> DataFrame:
         """The rows as a stream, for a job further down."""
-        return self.spark.readStream.format(self.format).schema(schema).load(self.path, recursiveFileLookup=True)
+        return stream_folder(self.spark, self.path, self.format, schema)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows of all batches, as the columns of ``schema`` or else as stored, with ``batch``."""

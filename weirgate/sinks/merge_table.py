@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from weirgate.plans.combining import Combine
 from weirgate.plans.joins import lookup
+from weirgate.plans.pruning import covering_ranges
 from weirgate.plans.sizing import is_small
+from weirgate.plans.workspace import stored
 from weirgate.sinks.batch_log import BatchLog
 from weirgate.sources.tables import empty_table
 
+# A page is the least that a reader can fetch.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -23,6 +28,9 @@ class MergeTable:
     batch costs. Every ``fan_in`` versions are also stored combined, as is every ``fan_in`` of those,
     so a reader opens a logarithmic number of folders. Earlier versions stay readable, which is
     what lets a repeated batch start from the same state as its first attempt.
+
+    A table that is looked up names those columns as its ``index``. It is stored in their order, so
+    that a lookup reads only the Parquet pages that can hold its keys.
     """
 
     spark: SparkSession
@@ -30,15 +38,16 @@ class MergeTable:
     schema: str
     combine: Combine
     fan_in: int = 16
+    index: Sequence[str] = ()
 
     @property
     def log(self) -> BatchLog:
         """The rows of each merge."""
-        return BatchLog(self.spark, f"{self.path}/merges")
+        return BatchLog(self.spark, f"{self.path}/merges", options=_SMALL_PAGES if self.index else {})
 
     @property
     def _compacted(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/compacted")
+        return BatchLog(self.spark, f"{self.path}/compacted", options=self.log.options)
 
     def merge(
         self, rows: DataFrame, version: int | None = None, combined: bool = False, receipt: DataFrame | None = None
@@ -50,10 +59,10 @@ class MergeTable:
         """
         version = self.log.next_batch() if version is None else version
         rows = rows.to(StructType.fromDDL(self.schema))
-        merged = self.log.append(rows if combined else self.combine(rows), version, receipt)
+        merged = self.log.append(self._sorted(rows) if combined else self._combined(rows), version, receipt)
         end, span = version + 1, self._span(version + 1)
         if span > 1 and not self._compacted.has(version):
-            self._compacted.append(self.combine(self._parts(end, start=end - span)), version)
+            self._compacted.append(self._combined(self._parts(end, start=end - span)), version)
         return merged
 
     def read(self, before: int | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -74,9 +83,19 @@ class MergeTable:
         """
         parts = self._parts(before)
         if not is_small(parts):
-            parts = parts.where(_integer_bounds(wanted))
+            wanted = stored(wanted)
+            parts = parts.where(covering_ranges(wanted))
         return lookup(parts, wanted, wanted.columns, spread_by, "left_semi").select(*parts.columns)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.index) if self.index else rows
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """Rows that fill several files give each its own range of the index. Only a hot value spans more."""
+        if not self.index or is_small(rows):
+            return self._sorted(self.combine(rows))
+        return self._sorted(self.combine(rows).repartitionByRange(*self.index, F.hash(*rows.columns)))
+
     def _span(self, end: int) -> int:
         """How many versions the compaction that ends just before version ``end`` covers."""
         span = 1
@@ -95,14 +114,3 @@ class MergeTable:
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-def _integer_bounds(wanted: DataFrame) -> Column:
-    """A filter to the range of each integer key, by which Parquet skips the files of old history."""
-    names = [field.name for field in wanted.schema if isinstance(field.dataType, IntegralType)]
-    within = F.lit(True)
-    if names:
-        bounds = wanted.select(*[F.array(F.min(name), F.max(name)) for name in names]).first()
-        for name, (low, high) in zip(names, bounds):
-            within &= F.col(name).between(F.lit(low), F.lit(high))
-    return within

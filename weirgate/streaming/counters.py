@@ -13,7 +13,8 @@ class RunningCounts:
 
     def __init__(self, run: StreamRun, key: str, key_type: str):
         self._key = key
-        self._totals = run.table("totals", f"{key} {key_type}, total bigint", aggregated([key], total="sum(total)"))
+        add = aggregated([key], total="sum(total)")
+        self._totals = run.table("totals", f"{key} {key_type}, total bigint", add, index=[key])
 
     def advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch in. Returns its keys with their total ``before`` it and the rows ``added``."""

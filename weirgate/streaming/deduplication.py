@@ -1,19 +1,19 @@
 """Taking each message of a stream once, however late it comes again."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weirgate.functions.bitsets import bit_of, block_of
 from weirgate.plans.combining import aggregated
 from weirgate.plans.joins import lookup
+from weirgate.sources.tables import columns_of
 from weirgate.streaming.runs import StreamRun
 
+_PERIOD_S = 6 * 3600
+
 
 class DeliveryLedger:
-    """Remembers which numbered messages earlier batches held, at one bit for each message.
+    """Remembers which numbered messages earlier batches held, in a 64-bit mask for each block of numbers.
 
     A message is named by the columns of ``scope``, such as its partition, and a dense ``number``,
     such as its offset. Unlike ``dropDuplicates`` on a stream, this keeps no row for each message,
@@ -21,10 +21,10 @@ class DeliveryLedger:
     """
 
     def __init__(self, run: StreamRun, scope: str, number: str):
-        self._keys = [*StructType.fromDDL(scope).names, "block"]
+        self._keys = [*columns_of(scope), "block"]
         self._number = number
         unite = aggregated(self._keys, seen="bit_or(seen)")
-        self._seen = run.table("ledger", f"{scope}, block bigint, seen bigint", unite)
+        self._seen = run.table("ledger", f"{scope}, block bigint, seen bigint", unite, index=self._keys)
 
     def unseen(self, batch: DataFrame, batch_id: int, first_by: str | None = None) -> DataFrame:
         """Note a batch's messages, and return one row for each that no earlier batch held.
@@ -43,19 +43,19 @@ class DeliveryLedger:
         return lookup(firsts, earlier, self._keys).where(is_new).select(*batch.columns)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key, the row with the lowest unique ``order`` in the first batch that holds the key.
+class ReadingLedger:
+    """Remembers for which seconds earlier batches held a reading, in one row for each sensor and six hours."""
 
-    ``dropDuplicates`` would keep any row of that batch. This aggregates instead, to be run in update
-    mode, and lets a key through only while a single batch has touched it. Whole rows are kept as
-    state, so it suits narrow ones.
-    """
-    firsts = [F.min_by(name, order).alias(name) for name in stream.columns if name not in keys]
-    # In a stream this is the batch's time, which the checkpoint keeps for a repeated attempt.
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return (
-        stamped.groupBy(*keys)
-        .agg(*firsts, F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    def __init__(self, run: StreamRun):
+        unite = aggregated(["period", "name"], seconds="array_distinct(flatten(collect_list(seconds)))")
+        schema = "period bigint, name string, seconds array<smallint>"
+        self._seen = run.table("ledger", schema, unite, index=["period", "name"])
+
+    def unseen(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        """Note a batch's readings, and return that with the lowest ``seq`` for each new ``name`` and ``epoch_s``."""
+        periods = readings.groupBy(F.expr(f"epoch_s div {_PERIOD_S} AS period"), "name")
+        noted = self._seen.merge(periods.agg(F.expr(f"collect_set(smallint(epoch_s % {_PERIOD_S})) AS seconds")), batch_id)
+        earlier = self._seen.mentions(noted.select("period", "name"), before=batch_id)
+        known = earlier.selectExpr("name", f"explode(transform(seconds, s -> period * {_PERIOD_S} + s)) AS epoch_s")
+        firsts = [F.min_by(name, "seq").alias(name) for name in readings.columns if name not in known.columns]
+        return readings.groupBy(*known.columns).agg(*firsts).join(known, known.columns, "anti")

@@ -14,10 +14,10 @@ from weirgate.operators.sensors import count_lines, parse_sensors, plausible_rea
 from weirgate.plans.combining import aggregated, latest
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import max_before, row_number, running
-from weirgate.plans.workspace import cached
+from weirgate.plans.workspace import cached, materialize
 from weirgate.sinks.merge_table import MergeTable
 from weirgate.streaming.counters import RunningCounts
-from weirgate.streaming.deduplication import first_arrivals
+from weirgate.streaming.deduplication import ReadingLedger
 from weirgate.streaming.runs import StreamRun
 
 SESSION_GAP_S = 2 * clock.HOUR
@@ -31,10 +31,6 @@ def _with_lane(lines: DataFrame, lanes: int) -> DataFrame:
     return lines.withColumn("lane", F.expr(f"int(pmod(seq, {lanes:d}))"))
 
 
-def _clean_readings(lines: DataFrame) -> DataFrame:
-    return first_arrivals(plausible_readings(lines), ["name", "epoch_s"], "seq")
-
-
 def start_lane_counts(lines: DataFrame, run: StreamRun, lanes: int = 8, strict: bool = False) -> StreamingQuery:
     """Append each reading with its lane's count so far to ``counts``, and bad lines to ``quarantine``.
 
@@ -117,18 +113,18 @@ def _window_sums(run: StreamRun) -> MergeTable:
 
 def start_hourly_windows(lines: DataFrame, run: StreamRun, grace_s: int = 600) -> StreamingQuery:
     """Keep :func:`hourly_windows`, and append readings ``grace_s`` or more past their hour to ``late``."""
-    windows, late = _window_sums(run), run.log("late")
+    ledger, windows, late = ReadingLedger(run), _window_sums(run), run.log("late")
     start = clock.from_epoch_seconds(clock.round_down(F.col("epoch_s"), clock.HOUR))
     is_late = F.col("arrived_at") >= start + clock.seconds(clock.HOUR + grace_s)
 
-    def add(readings: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        readings = materialize(ledger.unseen(batch, batch_id)).withColumns({"window_start": start, "is_late": is_late})
         late.append(readings.where("is_late").drop("is_late"), batch_id)
         punctual = [f"if(is_late, NULL, temperature) AS {name}" for name in ("min_temp", "max_temp", "total")]
         counts = ["bigint(NOT is_late) AS readings", "bigint(is_late) AS late"]
         windows.merge(readings.selectExpr("name", "window_start", *counts, *punctual), batch_id)
 
-    placed = _clean_readings(lines).withColumns({"window_start": start, "is_late": is_late})
-    return run.start(placed, add, mode="update", reused=True)
+    return run.start(plausible_readings(lines), add, reused=True)
 
 
 def hourly_windows(run: StreamRun) -> DataFrame:
@@ -142,7 +138,8 @@ def start_jump_alerts(lines: DataFrame, run: StreamRun, degrees: float = 10.0) -
     whether one does and what it follows, so a single running maximum does all the work.
     """
     schema = "name string, reading struct<epoch_s:bigint, earliness:bigint, temperature:double>"
-    states, alerts = run.table("states", schema, aggregated(["name"], reading="max(reading)")), run.log("alerts")
+    states = run.table("states", schema, aggregated(["name"], reading="max(reading)"), index=["name"])
+    alerts = run.log("alerts")
 
     def check(readings: DataFrame, batch_id: int) -> None:
         sensors = states.merge(readings, batch_id).select("name")
@@ -192,7 +189,10 @@ def sessions(run: StreamRun, gap_s: int = SESSION_GAP_S) -> MergeTable:
 
 def start_sessions(lines: DataFrame, run: StreamRun, gap_s: int = SESSION_GAP_S) -> StreamingQuery:
     """Keep :func:`sessions`. No reading is too late to extend a session or to join two."""
-    spells = _clean_readings(lines.select("seq", "value")).selectExpr(
-        "name", "epoch_s AS start_s", "epoch_s AS end_s", "1L AS readings", "temperature AS max_temp"
-    )
-    return run.start(spells, sessions(run, gap_s).merge, mode="update")
+    ledger, spells = ReadingLedger(run), sessions(run, gap_s)
+    as_spell = ["name", "epoch_s AS start_s", "epoch_s AS end_s", "1L AS readings", "temperature AS max_temp"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spells.merge(ledger.unseen(batch, batch_id).selectExpr(*as_spell), batch_id)
+
+    return run.start(plausible_readings(lines.select("seq", "value")), add, reused=True)

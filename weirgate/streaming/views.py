@@ -26,7 +26,7 @@ class TableCopy:
         self._table, self._fields = table, fields
         texts = ", ".join(f"{column} string" for column in fields)
         schema = f"row_key string, live boolean, {texts}, file_no bigint, log_pos bigint, log_row int"
-        self.rows = run.table(name, schema, latest(["row_key"], LOG_ORDER))
+        self.rows = run.table(name, schema, latest(["row_key"], LOG_ORDER), index=["row_key"])
 
     def merge(self, entries: DataFrame, version: int) -> DataFrame:
         """Merge in this table's timeline entries, and return the last of them for each row."""
@@ -75,12 +75,14 @@ def start_wide_orders(
     """Keep :func:`wide_orders`, joining anew only the orders that changed or whose device did."""
     order_copy = TableCopy(run, "orders", orders, status="status", device="device")
     device_copy = TableCopy(run, "devices", devices, site="site", device_status="status")
+    # Every device that an order has ever named, so that a device's orders are found without reading all.
+    by_device = run.table("orders_by_device", "device string, row_key string", DataFrame.distinct, index=["device"])
     view = _wide_orders(run)
 
     def apply(entries: DataFrame, version: int) -> None:
-        changed_orders = order_copy.merge(entries, version).select("row_key")
+        changed_orders = by_device.merge(order_copy.merge(entries, version), version).select("row_key")
         changed_devices = device_copy.merge(entries, version).selectExpr("row_key AS device")
-        dependent = order_copy.rows.mentions(changed_devices, before=version, spread_by=["row_key"])
+        dependent = by_device.mentions(changed_devices, before=version, spread_by=["row_key"])
         keys = changed_orders.union(dependent.select("row_key"))
         affected = reusable(order_copy.rows.rows_for(keys, before=version + 1))
         found = (
