@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirgate.functions.clock import epoch_micros, from_epoch_micros
+from weirgate.functions import clock
 from weirgate.operators.words import count_words, tokenize
 from weirgate.plans.combining import aggregated
 from weirgate.plans.sizing import total
@@ -40,25 +40,23 @@ def start_totals(lines: DataFrame, run: StreamRun) -> StreamingQuery:
 
 def window_counts(run: StreamRun) -> MergeTable:
     schema = "window_start timestamp_ntz, word string, cnt bigint"
-    return run.table("windows", schema, aggregated(["window_start", "word"], cnt="max(cnt)"))
+    return run.table("windows", schema, aggregated(["window_start", "word"], cnt="sum(cnt)"))
 
 
 def start_window_counts(
-    lines: DataFrame, run: StreamRun, length: str = "2 hours", slide: str = "1 hour", lateness: str = "1 hour"
+    lines: DataFrame, run: StreamRun, slide_s: int = clock.HOUR, slides_per_window: int = 2
 ) -> StreamingQuery:
     """Count words in sliding windows of ``arrived_at``, open ones too, into :func:`window_counts`.
 
-    A window is closed and its state freed once lines arrive ``lateness`` past its end, so the stream
-    must keep to the order of arrival within that margin.
+    Each batch's counts are added to the table, so no window ever closes and no line is too late.
     """
-    timed = lines.withColumn("instant", F.timestamp_micros(epoch_micros(F.col("arrived_at"))))
-    counts = (
-        tokenize(timed.withWatermark("instant", lateness), "instant")
-        .groupBy(F.window("instant", length, slide), "word")
-        .agg(F.count("*").alias("cnt"))
-        .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
-    )
-    return run.start_upserts(counts, window_counts(run))
+    windows = window_counts(run)
+    starts = F.array(*[F.col("slide") - clock.seconds(age * slide_s) for age in range(slides_per_window)])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        windows.merge(count_words(batch, "slide").withColumn("window_start", F.explode(starts)), batch_id)
+
+    return run.start(lines.select("value", clock.window_start(F.col("arrived_at"), slide_s).alias("slide")), add)
 
 
 def start_frequent_words(lines: DataFrame, run: StreamRun, counters: int = SUMMARY_COUNTERS) -> StreamingQuery:
