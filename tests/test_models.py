@@ -26,7 +26,7 @@ def readings_by_sensor(data_dir):
     return {name: (np.array(times), np.array(degrees)) for name, times, degrees in tuples(rows)}
 
 
-def test_forecast_is_the_least_squares_fit(spark, data_dir):
+def test_forecast_is_the_least_squares_fit(spark, data_dir, large_plans):
     expected = []
     for name, (times, degrees) in readings_by_sensor(data_dir).items():
         training, angle = times < sensors.FORECAST_FROM, 2 * np.pi * (times % 86400) / 86400
@@ -73,6 +73,11 @@ def test_kmeans_with_fewer_different_points_than_clusters(spark, values, cluster
     assert {row.cluster_no for row in rows} == set(range(clusters))
 
 
+def test_kmeans_does_not_stop_silently(spark):
+    with pytest.raises(RuntimeError, match="not converged"):
+        kmeans(table(spark, [([0.0],), ([1.0],)], "point array<double>"), 1, starts=1, tolerance=-1, most_passes=1)
+
+
 def test_induction_recovers_planted_rules(spark):
     """The records are made up. Source ``a`` has two rules, ``b`` has none, and some rows are broken."""
     rng = random.Random(4)
@@ -99,14 +104,15 @@ def test_topics_separate_files_with_different_vocabularies(spark):
         for number in range(6)
     ]
     lines += [("common", "the the"), ("blank", "  ")]
-    rows = file_topics(table(spark, lines, "file_name string, value string"), topics=2, leading=5).collect()
+    lines = table(spark, lines, "file_name string, value string")
+    rows = file_topics(lines, topics=2, leading=5, least_files=2, most_files_share=0.5).collect()
     assert [row.share for row in rows if row.file_name in ("common", "blank")] == [0.5, 0.5]
     dominant = [row for row in rows if row.share > 0.9]
     assert len(dominant) == 12
     assert all(word[0] == row.file_name[0] for row in dominant for word in row.leading_words.split(" "))
 
 
-def test_induced_rules_on_odd_records_score_as_reported(spark, data_dir):
+def test_induced_rules_on_odd_records_score_as_reported(spark, data_dir, large_plans):
     """The held-out accuracy is recounted by judging the same records with the learned rules."""
     steps = rules.rule_set_induction(spark, data_dir).orderBy("step").collect()
     learned = [(0, 0, row.step, row.source, row.parameter, row.operator, row.value) for row in steps if row.step]
@@ -122,7 +128,7 @@ def test_induced_rules_on_odd_records_score_as_reported(spark, data_dir):
     assert final == {source: (len(agreed), pytest.approx(np.mean(agreed))) for source, agreed in agreements.items()}
 
 
-def test_every_file_with_words_has_a_whole_mix_of_topics(spark, data_dir):
+def test_every_file_with_words_has_a_whole_mix_of_topics(spark, data_dir, large_plans):
     mixes = words.file_topic_model(spark, data_dir).groupBy("file_name").agg(F.count("leading_words"), F.sum("share"))
     expected = f"WITH {WORDS} SELECT DISTINCT file_name, 8, 1::DOUBLE FROM words WHERE word <> ''"
     assert_same_rows(mixes, duck(data_dir, expected))

@@ -16,14 +16,15 @@ _LEARNED = "source string, step int, parameter string, operator int, value strin
 
 
 def induce_rules(
-    judged: DataFrame, most_rules: int = 3, least_gain: int = 3, held_out_share: float = 0.25
+    judged: DataFrame, most_rules: int = 3, least_sigmas: float = 1.0, held_out_share: float = 0.25
 ) -> DataFrame:
     """Learn rules by sequential covering, for all sources at once, and score them on unseen records.
 
     Each step adds the rule with the highest ``gain``: the dropped records less the passed ones
-    that it rejects, among those which the earlier rules let through. The result has a row for each
-    rule and a step 0 without any. ``accuracy`` is the share of the ``held_out`` records whose
-    verdict the rules up to that step reproduce.
+    that it rejects, among those which the earlier rules let through. Chance alone gives gains of
+    about the square root of their number, so a rule must exceed ``least_sigmas`` times that. The
+    result has a row for each rule and a step 0 without any. ``accuracy`` is the share of the
+    ``held_out`` records whose verdict the rules up to that step reproduce.
     """
     examples = materialize(
         judged.where("verdict != 'error'")
@@ -33,7 +34,8 @@ def induce_rules(
     learned = empty_table(judged.sparkSession, _LEARNED)
     remaining = examples.where("NOT held_out")
     for step in range(1, most_rules + 1):
-        best = materialize(_best_rules(remaining).where(F.col("gain") >= least_gain))
+        candidates = _best_rules(remaining).join(remaining.groupBy("source").count(), "source")
+        best = materialize(candidates.where(F.col("gain") > least_sigmas * F.sqrt("count")).drop("count"))
         if best.isEmpty():
             break
         learned = learned.unionByName(best.withColumn("step", F.lit(step)))

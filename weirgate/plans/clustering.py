@@ -16,14 +16,16 @@ from weirgate.functions.numbers import lot
 Centres = list[list[float]]
 
 _TRIAL_PASSES = 4
-_MOST_PASSES = 300
 
 
-def kmeans(points: DataFrame, clusters: int, starts: int = 24, tolerance: float = 1e-4) -> DataFrame:
+def kmeans(
+    points: DataFrame, clusters: int, starts: int = 24, tolerance: float = 1e-4, most_passes: int = 1000
+) -> DataFrame:
     """Add ``cluster_no`` and the ``distance`` to its centre to stored rows with an array ``point``.
 
     All starts get a few of Lloyd's passes. The tightest then continues until no centre moves by
-    more than ``tolerance``. There are fewer clusters only if there are fewer different points.
+    more than ``tolerance``, and it is an error if that takes over ``most_passes``. There are fewer
+    clusters only if there are fewer different points.
     """
     trials = _seed(points, clusters, starts)
     if not trials:
@@ -32,11 +34,13 @@ def kmeans(points: DataFrame, clusters: int, starts: int = 24, tolerance: float
         outcomes = _lloyd_pass(points, trials)
         trials = [centres for _, centres in outcomes]
     _, centres = min(outcomes, key=lambda outcome: (-len(outcome[1]), outcome[0]))
-    for _ in range(_MOST_PASSES):
+    for _ in range(most_passes):
         [(_, moved)] = _lloyd_pass(points, [centres])
         if len(moved) == len(centres) and not max(map(math.dist, moved, centres)) > tolerance:
             break
         centres = moved if len(moved) == len(centres) else _add_centre(points, [moved])[0]
+    else:
+        raise RuntimeError(f"k-means has not converged after {most_passes} passes")
     return _assign(points, [centres]).select(*points.columns, "cluster_no", F.sqrt("squared").alias("distance"))
 
 
