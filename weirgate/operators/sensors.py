@@ -12,6 +12,7 @@ from weirgate.functions.numbers import FLOATING, INTEGER, cast_if_spelled
 from weirgate.functions.text import comma_fields
 from weirgate.operators.errors import accepted, fail_on_error
 from weirgate.plans.ordered import max_before, row_number, running
+from weirgate.plans.workspace import materialize
 
 # The last second of the year 2099. Later times are taken for milliseconds or broken clocks.
 LATEST_TIME = 4_102_444_799
@@ -57,9 +58,9 @@ def count_lines(parsed: DataFrame, *by: str) -> DataFrame:
 
 def number_readings(lines: DataFrame) -> DataFrame:
     """Number the valid readings in order of arrival, over all and for each sensor."""
-    readings = accepted(parse_sensors(lines)).select("seq", "name")
+    readings = materialize(accepted(parse_sensors(lines)).select("seq", "name"))
     per_sensor = running(readings, ["name"], ["seq"], sensor_count=row_number())
-    numbered = running(per_sensor, [], ["seq"], total_count=row_number())
+    numbered = running(per_sensor, [], ["seq"], basis=readings, total_count=row_number())
     return numbered.select("seq", "name", "total_count", "sensor_count")
 
 

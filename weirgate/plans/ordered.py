@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from weirgate.functions.binding import once
 from weirgate.functions.numbers import lot
-from weirgate.plans.joins import lookup_stored
 from weirgate.plans.sizing import is_small, shuffle_partitions
 from weirgate.plans.workspace import materialize, stored
 
@@ -124,17 +123,24 @@ def following(*columns: str) -> Measure:
     )
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], basis: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
     """Add a column for each measure, taken within ``keys`` in ascending ``order``, nulls first.
 
     Without keys the whole table is one group. Null is a key like any other. ``order`` should tell
-    a group's rows apart, because no cut can fall between equal ones.
+    a group's rows apart, because no cut can fall between equal ones. Cut points and summaries take
+    passes of their own, for which the rows are stored first. A stored ``basis``, the same rows with
+    just the columns that the keys, order and measures need, saves that.
     """
-    if not keys:
-        return _in_slices(rows.withColumn("_table", F.lit(0)), ["_table"], order, measures).drop("_table")
-    if is_small(rows):
+    if keys and is_small(rows):
         return _within(rows, keys, order, measures)
-    return _in_slices(rows, keys, order, measures)
+    if basis is None:
+        rows = basis = stored(rows)
+    if keys:
+        return _in_slices(rows, basis, keys, order, measures)
+    as_one_group = [side.withColumn("_table", once(F.lit(0))) for side in (rows, basis)]
+    return _in_slices(*as_one_group, ["_table"], order, measures).drop("_table")
 
 
 def _within(
@@ -145,14 +151,15 @@ def _within(
 
 
 def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    rows: DataFrame, basis: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    sliced, place = _with_slice(stored(rows), keys, order), F.struct(*order)
+    with_slice, place = _slicer(basis, keys, order), F.struct(*order)
 
     over_slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = [measure.carried(F.col(name), over_slices).alias(name) for name, measure in measures.items()]
     carries = (
-        sliced.where("_slice >= 0")
+        with_slice(basis)
+        .where("_slice >= 0")
         .groupBy("_slice", *keys)
         .agg(*[measure.summary(place).alias(name) for name, measure in measures.items()])
         .select("_slice", F.struct(*carried).alias("_carried"))
@@ -160,32 +167,38 @@ def _in_slices(
     results = {
         name: measure.combined(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()
     }
-    windowed = _within(sliced.repartition("_slice"), ["_slice", *keys], order, measures)
+    windowed = _within(with_slice(rows).repartition("_slice"), ["_slice", *keys], order, measures)
     return windowed.join(carries, "_slice", "left").withColumns(results).drop("_slice", "_carried")
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises along a split group and is its alone, or is a negative hash of a whole one."""
-    count = rows.count()
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES, count // _SHORTEST_SLICE)
-    placed = rows.withColumns({"_group": F.struct(*keys), "_place": F.struct(*order)})
-    sample = placed.where(lot("_group", "_place") * count <= slices * _SAMPLES_PER_SLICE)
-    found = lookup_stored(placed, _cut_points(sample), ["_group"], spread_by=order)
+def _slicer(basis: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Adds ``_slice``, which rises along a split group and is its alone, or is a negative hash of a whole one."""
+    count, partitions = basis.count(), shuffle_partitions(basis.sparkSession)
+    slices = min(_SLICES_PER_PARTITION * partitions, _MOST_SLICES, count // _SHORTEST_SLICE)
+    placing = {"_group": F.struct(*keys), "_place": F.struct(*order)}
+    cuts = _cut_points(basis.withColumns(placing).where(lot("_group", "_place") * count <= slices * _SAMPLES_PER_SLICE))
+
+    def with_slice(rows: DataFrame) -> DataFrame:
+        found = rows.withColumns(placing).join(F.broadcast(cuts), "_group", "left")
+        # A binary search with one projection for each step stays in generated code. Written as a
+        # higher-order function it would be interpreted, and take longer than the shuffle and sort.
+        found = found.withColumn("_passed", F.lit(0))
+        for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
+            passed = f"_passed + if(get(_cuts, _passed + {step - 1}) <= _place, {step}, 0)"
+            found = found.withColumn("_passed", F.expr(passed))
+        number = F.expr("coalesce(_first_slice + _passed, ~shiftrightunsigned(xxhash64(_group), 1))")
+        return found.select(*rows.columns, once(number).alias("_slice"))
 
-    # A binary search with one projection for each step stays in generated code. Written as a
-    # higher-order function it would be interpreted, and take longer than the shuffle and sort.
-    found = found.withColumn("_passed", F.lit(0))
-    for step in (1 << bit for bit in reversed(range(slices.bit_length()))):
-        passed = f"_passed + if(get(_cuts, _passed + {step - 1}) <= _place, {step}, 0)"
-        found = found.withColumn("_passed", F.expr(passed))
-    number = F.expr("coalesce(_first_slice + _passed, ~shiftrightunsigned(xxhash64(_group), 1))")
-    return found.select(*rows.columns, once(number).alias("_slice"))
+    return with_slice
 
 
 def _cut_points(sample: DataFrame) -> DataFrame:
-    """Evenly spaced rows of a sample whose size does not grow with the data, listed by the group they cut."""
+    """Evenly spaced rows of a sample whose size does not grow with the data, listed by the group they cut.
+
+    There are about as many as there are slices, and so few enough to broadcast.
+    """
     return materialize(
-        sample.selectExpr("sort_array(collect_list(struct(_group, _place))) AS sample")
+        sample.selectExpr("sort_array(collect_set(struct(_group, _place))) AS sample")
         .selectExpr(f"posexplode(filter(sample, (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)) AS (number, cut)")
         .groupBy("cut._group")
         .agg(F.expr("2 * min(number) AS _first_slice"), F.expr("sort_array(collect_list(cut._place)) AS _cuts"))
