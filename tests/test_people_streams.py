@@ -18,6 +18,7 @@ def message(offset, value, partition=0):
 
 FIRST = [message(0, b"ann,a,1"), message(1, b"bob,b,2"), message(1, b"bob,b,2"), message(2, b"short")]
 SECOND = [message(0, b"ann,a,1"), message(2, b"short"), message(3, b"ann,c,3")]
+SELF_JOIN = "SELECT a.id, b.id AS other FROM people a JOIN people b ON a.id < b.id"
 
 
 @pytest.fixture
@@ -51,7 +52,7 @@ def topic(spark, tmp_path):
 def test_adhoc_statements(run, topic, statement, expected):
     for delivery in (FIRST, SECOND):
         topic.add(delivery)
-        sql.start_adhoc_sql(topic.stream, run, statement).awaitTermination()
+        sql.start_adhoc_sql(topic.stream, run, statement, recompute=True).awaitTermination()
     assert_same_rows([(row[-1], *row[:-1]) for row in run.log("changes").read().collect()], expected)
 
 
@@ -66,10 +67,20 @@ def test_grouped_statements_retract_a_null_group_too(run, topic, having, later):
         topic.add(delivery)
         sql.start_adhoc_sql(topic.stream, run, statement).awaitTermination()
     assert_same_rows(run.log("changes").read(), [(True, None, 1, 0), (True, "bob", 1, 0), *later])
-    assert run.log("results").has(0) == bool(having)
+    assert not run.log("results").has(0)
+
+
+@pytest.mark.parametrize("deliveries", [[FIRST + SECOND], [FIRST[:1], FIRST[1:], SECOND]], ids=["one", "three"])
+def test_a_self_join_is_recomputed_if_allowed_and_ignores_batches(run, topic, deliveries):
+    with pytest.raises(ValueError, match="recompute"):
+        sql.start_adhoc_sql(topic.stream, run, SELF_JOIN)
+    for delivery in deliveries:
+        topic.add(delivery)
+        sql.start_adhoc_sql(topic.stream, run, SELF_JOIN, recompute=True).awaitTermination()
+    assert_same_rows(run.log("changes").read().drop("batch"), [(True, 1, 2), (True, 1, 3), (True, 2, 3)])
 
 
-def test_applying_the_changes_in_order_gives_the_result_of_the_statement(spark, data_dir):
+def test_applying_the_changes_in_order_gives_the_result_of_the_statement(spark, data_dir, large_plans):
     result = Counter()
     for _, is_add, *row in tuples(queries.adhoc_sql_stream(spark, data_dir)):
         result[tuple(row)] += 1 if is_add else -1
@@ -78,9 +89,10 @@ def test_applying_the_changes_in_order_gives_the_result_of_the_statement(spark,
 
 
 def test_the_three_outputs_and_the_quarantine(run, topic):
+    statement = "SELECT name, id FROM people WHERE id > 1 AND name <> 'Exchange'"
     for delivery in (FIRST, SECOND):
         topic.add(delivery)
-        sql.start_people_sql(topic.stream, run, "people", "SELECT name, id FROM people WHERE id > 1").awaitTermination()
+        sql.start_people_sql(topic.stream, run, "people", statement).awaitTermination()
     outputs = {name: run.log(name).read() for name in ("raw", "retract", "append")}
     assert [dict(rows.dtypes)["id"] for rows in outputs.values()] == ["int", "int", "bigint"]
     assert_same_rows(outputs["raw"].select("id"), [(1,), (2,), (3,)])
@@ -94,6 +106,8 @@ def test_the_three_outputs_and_the_quarantine(run, topic):
         "SELECT name, count(*) FROM people GROUP BY name",
         "SELECT DISTINCT name FROM people",
         "SELECT * FROM people LIMIT 3",
+        "SELECT id FROM range(3)",
+        SELF_JOIN,
         "SELECT id FROM people WHERE id > (SELECT avg(id) FROM people)",
     ],
 )

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, table, tuples
+from tests.support import assert_same_rows, physical_plan, table, tuples
 from weirgate import folders
 from weirgate.plans import ordered
 from weirgate.plans.graphs import follow_parents, groups_by_sharing
 from weirgate.plans.joins import lookup
 from weirgate.plans.ranges import expand_range
-from weirgate.plans.shapes import group_keys, physical_plan, stand_in_for
+from weirgate.plans.shapes import group_keys, stand_in_for
 from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
 from weirgate.plans.workspace import materialize, scratch_scope
 
@@ -128,13 +128,15 @@ def test_following_parents_to_roots_orphans_and_loops(spark):
         ("SELECT count(*), b, a FROM {rows} WHERE c > 0 GROUP BY a, b", [1, 2]),
         ("SELECT upper(a) AS big, max(c) + 1 FROM {rows} GROUP BY big", [0]),
         ("SELECT DISTINCT a, b FROM {rows}", [0, 1]),
-        ("SELECT a, count(*) FROM {rows} GROUP BY a, b", []),
-        ("SELECT upper(a), count(*) FROM {rows} GROUP BY a", []),
-        ("SELECT a, count(*) FROM {rows} GROUP BY a HAVING count(*) < 3", []),
-        ("SELECT a, count(*) FROM {rows} GROUP BY ROLLUP(a)", []),
-        ("SELECT a, count(*) FROM {rows} GROUP BY a ORDER BY 2 LIMIT 3", []),
+        ("SELECT a, count(*) FROM {rows} GROUP BY a, b", None),
+        ("SELECT upper(a), count(*) FROM {rows} GROUP BY a", None),
+        ("SELECT a, count(*) FROM {rows} GROUP BY a HAVING count(*) < 3", None),
+        ("SELECT a, count(*) FROM {rows} GROUP BY ROLLUP(a)", None),
+        ("SELECT a, count(*) FROM {rows} GROUP BY a ORDER BY 2 LIMIT 3", None),
         ("SELECT count(*) FROM {rows}", []),
-        ("SELECT a FROM {rows}", []),
+        ("SELECT a, count(DISTINCT b) FROM {rows} GROUP BY a", None),
+        ("SELECT a, max(b) FROM {rows} WHERE b != 'Exchange Filter' GROUP BY a", [0]),
+        ("SELECT a FROM {rows}", None),
     ],
 )
 def test_group_keys(spark, statement, keys):

@@ -1,24 +1,13 @@
-"""What Spark's plan for a query tells about how its result reacts to new input rows.
+"""What the logical plan of a query tells about how its result reacts to new input rows.
 
 The query is planned over a stand-in for the input and is never run.
 """
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_STAND_IN_ROWS = 1 << 40
-
-# Plan operators that bring rows together, and those by which a group can enter or leave a result.
-_ACROSS_ROWS = re.compile(r"\b(?:Exchange|CollectLimit|TakeOrderedAndProject)\b")
-_DROPS_OR_ADDS_ROWS = re.compile("Filter|Join|Generate|Union")
-
-
-def physical_plan(rows: DataFrame) -> str:
-    """What ``explain`` prints."""
-    return rows._jdf.queryExecution().simpleString()
+_STAND_IN_ROWS = (1 << 40) + 1
+_ROW_BY_ROW = ("Project", "Filter", "Generate")
 
 
 def stand_in_for(rows: DataFrame) -> DataFrame:
@@ -28,28 +17,54 @@ def stand_in_for(rows: DataFrame) -> DataFrame:
 
 
 def is_row_by_row(result: DataFrame) -> bool:
-    return not _gatherings(result)
+    """Whether a query only projects, filters and explodes the stand-in, without any subquery."""
+    return _is_row_by_row(_plan(result))
 
 
-def reads_stand_in_once(result: DataFrame) -> bool:
-    return physical_plan(result).count(f"Range (0, {_STAND_IN_ROWS},") == 1
+def group_keys(result: DataFrame) -> list[int] | None:
+    """For one aggregation of a row-by-row query, the positions of the columns that name its groups.
 
+    The list is empty without a GROUP BY. Any other query gives None, as does one that hides a key or
+    aggregates distinct values.
+    """
+    plan = _plan(result)
+    if plan.nodeName() != "Aggregate" or plan.subqueries().nonEmpty() or not _is_row_by_row(plan.child()):
+        return None
+    shown = [value.child() if value.nodeName() == "Alias" else value for value in _items(plan.aggregateExpressions())]
+    if any(map(_aggregates_distinct_values, shown)):
+        return None
+    positions = [
+        next((position for position, value in enumerate(shown) if value.semanticEquals(key)), None)
+        for key in _items(plan.groupingExpressions())
+    ]
+    return None if None in positions else sorted(positions)
 
-def group_keys(result: DataFrame) -> list[int]:
-    """Positions of the columns that name the groups of a plain GROUP BY, and none for other queries.
 
-    They are the columns without which grouping the result again would take another shuffle.
-    """
-    if _gatherings(result) != 1 or _DROPS_OR_ADDS_ROWS.search(physical_plan(result).partition("Exchange")[0]):
-        return []
+def final_condition(result: DataFrame) -> str | None:
+    """If a query ends in a filter, such as HAVING, its condition as SQL over the columns of the result."""
+    plan = _plan(result)
+    return plan.condition().sql() if plan.nodeName() == "Filter" else None
+
+
+def same_plan(one: DataFrame, other: DataFrame) -> bool:
+    return _plan(one).sameResult(_plan(other))
+
+
+def _plan(result: DataFrame):
+    return result._jdf.queryExecution().optimizedPlan()
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
 
-    def suffice(positions: Sequence[int]) -> bool:
-        return _gatherings(result.groupBy(*[result[position] for position in positions]).count()) == 1
 
-    everything = range(len(result.columns))
-    needed = [position for position in everything if not suffice([other for other in everything if other != position])]
-    return needed if suffice(needed) else []
+def _is_row_by_row(plan) -> bool:
+    while plan.nodeName() in _ROW_BY_ROW and plan.subqueries().isEmpty():
+        plan = plan.child()
+    return plan.nodeName() == "Range" and plan.end() == _STAND_IN_ROWS
 
 
-def _gatherings(result: DataFrame) -> int:
-    return len(_ACROSS_ROWS.findall(physical_plan(result)))
+def _aggregates_distinct_values(value) -> bool:
+    if value.nodeName() == "AggregateExpression":
+        return value.isDistinct()
+    return any(map(_aggregates_distinct_values, _items(value.children())))

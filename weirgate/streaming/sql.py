@@ -4,6 +4,7 @@ Statements see a table ``people`` with the ``name``, ``alias`` and ``id`` of eac
 its ``topic``, ``partition_no``, ``msg_offset`` and ``sent_at``.
 """
 
+import re
 from collections.abc import Sequence
 from contextlib import suppress
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirgate.functions.text import json_line
 from weirgate.operators.errors import accepted, rejected
 from weirgate.operators.people import MESSAGE_ID, MESSAGE_ORDER, parse_people
 from weirgate.plans import shapes
@@ -64,39 +66,46 @@ def start_people_sql(
         }
         fan_out(parsed, batch_id, {run.log(name): view for name, view in views.items()})
 
-    return run.start(messages.where(F.col("topic") == topic), feed, reused=True)
+    return run.start(messages.where(F.col("topic") == topic), feed)
 
 
-def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str) -> StreamingQuery:
+def _split_having(people: DataFrame, statement: str) -> tuple[str, str]:
+    """A statement without its last HAVING, and that condition over its result, if the two mean the same."""
+    whole = select(people, statement)
+    condition, clause = shapes.final_condition(whole), re.match(r"(?is)(.*)\bHAVING\b", statement)
+    with suppress(AnalysisException):
+        if condition and clause and shapes.same_plan(select(people, clause[1]).where(condition), whole):
+            return clause[1], condition
+    return statement, "true"
+
+
+def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str, recompute: bool = False) -> StreamingQuery:
     """Append to ``changes`` the additions and retractions that keep a statement's result current.
 
-    Each batch lands its new people in ``people``, which a second stream then works off in the first
-    of these ways that is right for the statement:
+    Each batch lands its new people in ``people``, and then costs what it holds:
+
+    - The rows of a statement that works row by row are appended.
+    - An aggregation is kept in Spark's state store, and only the touched groups are compared. It
+      must show its grouping columns, and may have a HAVING over the columns that it shows.
 
-    1. Rows that never change are appended.
-    2. A plain GROUP BY is kept in the state store, and only the touched groups are compared.
-    3. Any other aggregate is kept there too, and its whole result is compared with the last.
-    4. What Spark cannot stream, such as window functions and self-joins, is run again on all people.
+    Anything else, such as window functions, self-joins or distinct counts, has to be run on all people
+    in every batch. That is refused unless ``recompute`` allows it.
     """
     people = accepted(parse_people(messages)).select(*PERSON_COLUMNS)
-    planned = select(shapes.stand_in_for(people), statement)
-    reads_once, keys = shapes.reads_stand_in_once(planned), shapes.group_keys(planned)
-    ledger, landed, changes = topic_ledger(run), run.log("people"), _ResultChanges(run, keys)
-    modes = {"append": changes.from_new_rows, "update": changes.from_touched_groups, "complete": changes.from_result}
-    if not keys:
-        del modes["update"]
-
-    def start_statement() -> StreamingQuery | None:
-        result = select(landed.stream(people.schema), statement)
-        for mode, handle in modes.items():
-            with suppress(AnalysisException):
-                return run.side_run("statement").start(result, handle, mode)
-        return None
+    stand_in = shapes.stand_in_for(people)
+    grouping, having = _split_having(stand_in, statement)
+    is_appended, keys = shapes.is_row_by_row(select(stand_in, statement)), shapes.group_keys(select(stand_in, grouping))
+    if not is_appended and keys is None and not recompute:
+        raise ValueError(f"every batch would run this statement on all people; allow that with recompute: {statement}")
+    ledger, landed, changes = topic_ledger(run), run.log("people"), _ResultChanges(run, keys, having)
 
     def land_and_query(batch: DataFrame, batch_id: int) -> None:
-        landed.append(ledger.unseen(batch, batch_id), batch_id)
-        if reads_once and (streamed := start_statement()):
-            streamed.awaitTermination()
+        new = landed.append(ledger.unseen(batch, batch_id), batch_id)
+        if is_appended:
+            changes.from_new_rows(select(new, statement), batch_id)
+        elif keys is not None:
+            groups = select(landed.stream(people.schema), grouping)
+            run.side_run("statement").start(groups, changes.from_touched_groups, "update").awaitTermination()
         else:
             changes.from_result(select(landed.read(people.schema), statement), batch_id)
 
@@ -106,19 +115,20 @@ def start_adhoc_sql(messages: DataFrame, run: StreamRun, statement: str) -> Stre
 class _ResultChanges:
     """Turns what a statement yields for a batch into additions and retractions."""
 
-    def __init__(self, run: StreamRun, keys: Sequence[int]):
-        self._run, self._keys, self._changes = run, keys, run.log("changes")
+    def __init__(self, run: StreamRun, keys: Sequence[int] | None, having: str):
+        self._run, self._keys, self._having, self._changes = run, keys, having, run.log("changes")
 
     def from_new_rows(self, rows: DataFrame, batch_id: int) -> None:
         self._changes.append(as_changes(rows), batch_id)
 
     def from_touched_groups(self, rows: DataFrame, batch_id: int) -> None:
-        key = F.struct(*[rows[position] for position in self._keys])
-        keyed = rows.select(key.alias("key"), F.struct("*").alias("row"), F.lit(batch_id).alias("version"))
-        groups = self._run.table("groups", keyed.schema.toNullable().toDDL(), latest(["key"], ["version"]))
+        named = rows.select(F.struct("*").alias("row"), *[rows[place].alias(f"key_{place}") for place in self._keys])
+        key = json_line(*named.columns[1:]) if self._keys else F.lit("")
+        keyed = named.select(key.alias("key"), "row", F.lit(batch_id).alias("version"))
+        groups = self._run.table("groups", keyed.schema.toNullable().toDDL(), latest(["key"], ["version"]), ["key"])
         new = groups.merge(keyed, batch_id, combined=True)
         old = groups.rows_for(new.select("key"), before=batch_id)
-        self._replace(old.select("row.*"), new.select("row.*"), batch_id)
+        self._replace(*[side.select("row.*").where(self._having) for side in (old, new)], batch_id)
 
     def from_result(self, rows: DataFrame, batch_id: int) -> None:
         results = self._run.log("results")
