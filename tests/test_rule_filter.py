@@ -5,16 +5,17 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
-from tests.support import Landing, assert_same_rows, duck, table, tuples
+from tests.support import Landing, assert_same_rows, duck, physical_plan, table, tuples
 from weirgate.jobs import rules as jobs
 from weirgate.operators.changelog import TableName
 from weirgate.operators.rule_filter import RuleBook, judge_as_of
 from weirgate.operators.rules import current_rules, decode_changes, valid_changes
-from weirgate.plans.shapes import physical_plan
 from weirgate.queries import rules as queries
 from weirgate.queries.terms import RECORDS, RULES, verdict_terms
 from weirgate.sources.tables import stream_path
+from weirgate.streaming import rule_feed
 from weirgate.streaming import rules as streams
+from weirgate.streaming.runs import StreamRun
 
 # A change is an op and (id, source, parameter, operator, value); a record has its verdict.
 TIMELINE = [
@@ -161,10 +162,12 @@ def test_rules_change_while_the_job_runs(spark, run, tmp_path):
     finally:
         query.stop()
     check_feeds(run)
-    assert_same_rows(streams.invalid_rule_changes(run).select("seq", "error"), [(98, "no_image")])
+    assert_same_rows(rule_feed.invalid_rule_changes(run).select("seq", "error"), [(98, "no_image")])
 
 
-def test_the_batches_of_the_two_streams_need_not_line_up(spark, run, tmp_path):
+def test_the_batches_of_the_two_streams_need_not_line_up(spark, run, tmp_path, monkeypatch):
+    begin, started = StreamRun.start, []
+    monkeypatch.setattr(StreamRun, "start", lambda *arguments: started.append(begin(*arguments)) or started[-1])
     records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")
     for start in range(0, len(ENVELOPES), 4):
         changes.add(ENVELOPES[start : start + 4])
@@ -173,6 +176,23 @@ def test_the_batches_of_the_two_streams_need_not_line_up(spark, run, tmp_path):
     file_by_file = [stream_path(spark, str(feed.folder), feed.name, files_per_batch=1) for feed in (records, changes)]
     streams.start_rule_filter(*file_by_file, run).awaitTermination()
     check_feeds(run)
+    assert [query.isActive for query in started] == [False, False]
+    assert rule_feed.late_rule_changes(run).isEmpty()
+
+
+def test_a_change_that_lands_after_its_records_is_reported_and_corrected(spark, run, tmp_path):
+    records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")
+    messages = [{"seq": seq, "value": f'{{"source":"{source}","v":1}}'} for seq, source in ((4, "a"), (5, "a"), (6, "b"))]
+    records.add(messages)
+    streams.start_rule_filter(records.stream, changes.stream, run).awaitTermination()
+    changes.add([envelope(5, "c", (1, "a", "v", 0, "2")), envelope(7, "c", (2, "b", "v", 0, "2"))])
+    streams.start_rule_filter(records.stream, changes.stream, run).awaitTermination()
+
+    assert_same_rows(rule_feed.late_rule_changes(run).select("seq", "judged_up_to"), [(5, 6)])
+    corrected = rule_feed.corrected_verdicts(run, table(spark, messages, "record_messages"))
+    assert_same_rows(corrected, [(5, "a", "drop", "rule_failed", 1)])
+    with pytest.raises(ValueError, match="rule change 5 came after record 6"):
+        streams.start_rule_filter(records.stream, changes.stream, run, strict=True).awaitTermination()
 
 
 @pytest.mark.parametrize(("payload", "rule"), [("ping", (1, "a", "v", 0, "x")), ('{"source":"a"}', None)])
@@ -185,7 +205,7 @@ def test_the_strict_job_fails_on_either_input(spark, run, tmp_path, payload, rul
     assert streams.filter_feeds(run).isEmpty()
 
 
-def test_unordered_verdicts_follow_from_the_noted_rules(spark, data_dir):
+def test_unordered_verdicts_follow_from_the_noted_rules(spark, data_dir, large_plans):
     judged = queries.rule_filter_unordered_stream(spark, data_dir)
     found = tuples(judged.select("seq", "verdict", "rule_id", "rules_seq"))
     verdicts = {}

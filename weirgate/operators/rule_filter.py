@@ -4,6 +4,7 @@ Records are never shuffled to meet their rules. The rules are grouped into one l
 and stretch of arrivals, the lists are broadcast, and each record checks the list that it joins.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,16 +24,20 @@ from weirgate.plans.sizing import broadcast_limit, row_bytes
 _STRETCHES_PER_VERSION = 4
 _MOST_STRETCHES = 1024
 
+Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 
 class RuleBook:
     """The valid changes of a rule feed, ready to be joined to parsed records.
 
     The feed is measured once, which bounds the size of any lists made from it. Lists within the
-    broadcast limit are broadcast, and others are joined by a salted shuffle.
+    broadcast limit are broadcast, and others are joined by a salted shuffle. A book that judges
+    many batches is given ``keep``, which gets the name of some lists and a way to derive them, and
+    may return them from storage instead.
     """
 
-    def __init__(self, changes: DataFrame):
-        self.changes = changes
+    def __init__(self, changes: DataFrame, keep: Keep = lambda _, derive: derive()):
+        self.changes, self._keep = changes, keep
 
     @cached_property
     def extent(self) -> Row:
@@ -67,31 +72,45 @@ class RuleBook:
     def attach_current(self, records: DataFrame, name: str = "rules") -> DataFrame:
         """Add the current rules of each record's source, as an array in order of id."""
         rules = current_rules(self.changes).select("source", "id", *CONDITION)
-        return _attach(records, rules, ["source"], name, self.extent.bytes_at_once)
+        lists = self._keep("current", lambda: _lists(rules, ["source"]))
+        return _attach(records, lists, ["source"], name, self.extent.bytes_at_once)
 
     def attach_in_force(self, records: DataFrame, versions: DataFrame | None = None) -> DataFrame:
         """Add as ``rules`` those of each record's source that were in force at its ``seq``, in order of id.
 
         ``versions`` replaces the feed's rule versions, with fewer rows or further columns.
         """
-        versions = rule_versions(self.changes) if versions is None else versions
-        end = F.coalesce("valid_to", F.lit(self.extent.last))
-        overlapped = F.sequence(self.stretch(F.col("valid_from")), self.stretch(end))
-        entries = versions.drop("version", "ended_by").withColumn("stretch", F.explode(overlapped))
+        if versions is None:
+            lists = self._keep("in_force", lambda: self._lists_by_stretch(rule_versions(self.changes)))
+        else:
+            lists = self._lists_by_stretch(versions)
         # A stretch lists the versions that start in it, and at most one older version of each rule.
         most_bytes = self.extent.bytes + self.extent.stretches * self.extent.bytes_at_once
         in_force = "filter(rules, rule -> rule.valid_from <= seq AND coalesce(seq < rule.valid_to, true))"
-        return self.attach_by_stretch(records, entries, "rules", most_bytes).withColumn("rules", F.expr(in_force))
+        return self._attach_stretch(records, lists, "rules", most_bytes).withColumn("rules", F.expr(in_force))
 
     def attach_by_stretch(self, records: DataFrame, entries: DataFrame, name: str, most_bytes: int) -> DataFrame:
         """Add the ``entries`` of each record's source and stretch, given a bound on the size of them all."""
+        return self._attach_stretch(records, _lists(entries, ["source", "stretch"]), name, most_bytes)
+
+    def _lists_by_stretch(self, versions: DataFrame) -> DataFrame:
+        end = F.coalesce("valid_to", F.lit(self.extent.last))
+        overlapped = F.sequence(self.stretch(F.col("valid_from")), self.stretch(end))
+        entries = versions.drop("version", "ended_by").withColumn("stretch", F.explode(overlapped))
+        return _lists(entries, ["source", "stretch"])
+
+    def _attach_stretch(self, records: DataFrame, lists: DataFrame, name: str, most_bytes: int) -> DataFrame:
         placed = records.withColumn("stretch", self.stretch(F.col("seq")))
-        return _attach(placed, entries, ["source", "stretch"], name, most_bytes).drop("stretch")
+        return _attach(placed, lists, ["source", "stretch"], name, most_bytes).drop("stretch")
 
 
-def _attach(records: DataFrame, entries: DataFrame, on: list[str], name: str, most_bytes: int) -> DataFrame:
+def _lists(entries: DataFrame, on: list[str]) -> DataFrame:
     entry = F.struct(*[column for column in entries.columns if column not in on])
-    lists = entries.groupBy(*on).agg(F.sort_array(F.collect_list(entry)).alias(name))
+    return entries.groupBy(*on).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+
+def _attach(records: DataFrame, lists: DataFrame, on: list[str], name: str, most_bytes: int) -> DataFrame:
+    lists = lists.withColumnRenamed("entries", name)
     if most_bytes <= broadcast_limit(records.sparkSession):
         joined = records.join(F.broadcast(lists), on, "left")
     else:
@@ -105,11 +124,13 @@ def holds(text: Column, operator: Column, value: Column) -> Column:
     Texts compare by UTF-16 code unit, so ``100`` is less than ``30``. Every text differs from a null
     value. Nothing holds for a null text or an unknown operator.
     """
+    # Against an ASCII value, which is the usual one, Spark's own order agrees and nothing is encoded.
+    is_ascii = F.octet_length(value) == F.length(value)
     return (
         F.when(operator == EQUAL, text == value)
         .when(operator == NOT_EQUAL, F.coalesce(text != value, text.isNotNull()))
-        .when(operator == LESS, utf16_key(text) < utf16_key(value))
-        .when(operator == GREATER, utf16_key(text) > utf16_key(value))
+        .when(operator == LESS, F.when(is_ascii, text < value).otherwise(utf16_key(text) < utf16_key(value)))
+        .when(operator == GREATER, F.when(is_ascii, text > value).otherwise(utf16_key(text) > utf16_key(value)))
     )
 
 

@@ -36,10 +36,10 @@ def _messages_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return _messages(spark, data_dir), RuleBook(_changes(spark, data_dir))
 
 
-def _feeds_in_step(spark: SparkSession, data_dir: str) -> tuple[Feed, Feed]:
+def _feeds_in_step(spark: SparkSession, data_dir: str, *columns: str) -> tuple[Feed, Feed]:
     messages, envelopes, arrival = _messages(spark, data_dir), _envelopes(spark, data_dir), F.col("seq")
     cuts = even_cuts(messages, arrival)
-    return ordered_feed(messages, arrival, cuts), ordered_feed(envelopes, arrival, cuts)
+    return ordered_feed(messages.select("seq", "value", *columns), arrival, cuts), ordered_feed(envelopes, arrival, cuts)
 
 
 def rule_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,8 @@ def verdict_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     the hour in which it was sent, and counts as ``late`` if it arrived ten minutes or more after that
     hour.
     """
-    return streams.verdict_windows(play(streams.start_verdict_windows, *_feeds_in_step(spark, data_dir))).read()
+    feeds = _feeds_in_step(spark, data_dir, "sent_at", "arrived_at")
+    return streams.verdict_windows(play(streams.start_verdict_windows, *feeds)).read()
 
 
 VERDICT_WINDOWS_STREAM_SQL = f"""WITH {VERDICTS}

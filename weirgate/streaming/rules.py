@@ -6,49 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.functions import clock
 from weirgate.operators.changelog import TableName
-from weirgate.operators.errors import accepted, rejected
-from weirgate.operators.rule_filter import RuleBook, judge_as_of, judge_by_current, tagged_feed, with_error
-from weirgate.operators.rules import CHANGE_SCHEMA, RULE_TABLE, decode_changes
+from weirgate.operators.rule_filter import judge_as_of, judge_by_current, tagged_feed, with_error
+from weirgate.operators.rules import RULE_TABLE
 from weirgate.plans.combining import aggregated
 from weirgate.sinks.merge_table import MergeTable
+from weirgate.streaming.rule_feed import RuleFeed
 from weirgate.streaming.runs import StreamRun
 
 _VERDICT_COUNTS = {"passed": "pass", "dropped": "drop", "errors": "error", "late": "late"}
 
 
-def _rule_log(run: StreamRun) -> MergeTable:
-    return run.side_run("rules").table("changes", f"{CHANGE_SCHEMA}, error string", lambda changes: changes)
-
-
-def invalid_rule_changes(run: StreamRun) -> DataFrame:
-    """The rule changes that a job has quarantined, with the reason as ``error``."""
-    return rejected(_rule_log(run).read())
-
-
-class RuleFeed:
-    """A stream of rule envelopes that a job works off before it judges each batch of records.
-
-    The batch is fixed first and the feed is read afterwards, so every change that arrived before a
-    record is known when the record is judged, the rule snapshot included.
-    """
-
-    def __init__(self, envelopes: DataFrame, run: StreamRun, table: TableName, strict: bool):
-        self._changes = decode_changes(envelopes, table, strict=strict)
-        self._run = run.side_run("rules")
-        self._log = _rule_log(run)
-        self._book = None
-
-    def catch_up(self) -> RuleBook:
-        self._run.start(self._changes, self._store).awaitTermination()
-        if self._book is None:
-            self._book = RuleBook(accepted(self._log.read()))
-        return self._book
-
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        self._log.merge(changes, batch_id)
-        self._book = None
-
-
 def start_rule_filter(
     messages: DataFrame, envelopes: DataFrame, run: StreamRun, table: TableName = RULE_TABLE, strict: bool = False
 ) -> StreamingQuery:
@@ -56,14 +23,15 @@ def start_rule_filter(
 
     One pass writes ``feeds``, with a folder for each tag: ``in`` for all records, ``out`` for those
     that pass, and ``error`` for bad messages with their reason. In strict mode bad input of either
-    stream fails the job instead.
+    stream fails the job instead, as does a change that lands after records which it governs.
     """
     rules, feeds = RuleFeed(envelopes, run, table, strict), run.log("feeds", partition_by=["tag"])
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        feeds.append(tagged_feed(with_error(judge_as_of(batch, rules.catch_up()), strict)), batch_id)
+        judged = judge_as_of(batch, rules.book_as_of(batch, batch_id))
+        feeds.append(tagged_feed(with_error(judged, strict)), batch_id)
 
-    return run.start(messages.select("seq", "value"), judge)
+    return rules.start(messages.select("seq", "value"), judge)
 
 
 def filter_feeds(run: StreamRun) -> DataFrame:
@@ -81,12 +49,12 @@ def start_unordered_filter(
     rules, records = RuleFeed(envelopes, run, table, strict), run.log("records", partition_by=["verdict"])
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        book = rules.catch_up()
+        book = rules.newest_book()
         judged = with_error(judge_by_current(batch, book), strict)
         rules_seq = F.lit(book.extent.last).cast("bigint").alias("rules_seq")
         records.append(judged.select(*batch.columns, "source", "verdict", "reason", "rule_id", rules_seq), batch_id)
 
-    return run.start(messages.select("seq", "partition_no", "msg_offset", "value"), judge)
+    return rules.start(messages.select("seq", "partition_no", "msg_offset", "value"), judge)
 
 
 def judged_records(run: StreamRun) -> DataFrame:
@@ -116,6 +84,6 @@ def start_verdict_windows(
     ones = {name: F.expr(f"bigint(if(is_late, 'late', verdict) = '{kind}')") for name, kind in _VERDICT_COUNTS.items()}
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        windows.merge(judge_as_of(batch, rules.catch_up()).withColumns(ones), batch_id)
+        windows.merge(judge_as_of(batch, rules.book_as_of(batch, batch_id)).withColumns(ones), batch_id)
 
-    return run.start(messages.select("seq", "value", start.alias("window_start"), is_late.alias("is_late")), count)
+    return rules.start(messages.select("seq", "value", start.alias("window_start"), is_late.alias("is_late")), count)
