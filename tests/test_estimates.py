@@ -53,7 +53,7 @@ def test_frequent_words(spark, either_dir):
         assert abs(estimate - counts[word]) <= total / 2000 <= counts[word]
 
 
-def test_active_devices(spark, data_dir):
+def test_active_devices(spark, data_dir, large_plans):
     exact = f"""WITH {VERDICTS}
         SELECT source, arrived_at::DATE, count(*), count(DISTINCT field_text),
                count(DISTINCT field_text) FILTER (verdict = 'drop')
@@ -70,7 +70,7 @@ def test_sensor_quantiles(spark, either_dir):
         assert all(is_quantile(value, truth[2], q, 0.01) for value, q in zip(found[2:], (0.05, 0.5, 0.95)))
 
 
-def test_capture_lag(spark, data_dir):
+def test_capture_lag(spark, data_dir, large_plans):
     exact = f"""WITH {CHANGES}
         SELECT db_name, table_name, committed_at::DATE, count(*),
                list_sort(list(floor((epoch_us(captured_at) - epoch_us(committed_at)) / 1000)::BIGINT))
@@ -81,7 +81,7 @@ def test_capture_lag(spark, data_dir):
         assert is_quantile(median, lags, 0.5, 0.002) and is_quantile(high, lags, 0.99, 0.002)
 
 
-def test_dry_run_on_the_tables(spark, data_dir):
+def test_dry_run_on_the_tables(spark, data_dir, large_plans):
     exact = f"""WITH {VERDICTS} SELECT source, count(*), least(count(*), 2500), avg((verdict = 'pass')::INT)
         FROM current_verdicts WHERE source IS NOT NULL GROUP BY source"""
     for found, truth in paired(rules.rule_dry_run_estimate(spark, data_dir), data_dir, exact):

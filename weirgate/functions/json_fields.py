@@ -10,6 +10,7 @@ reformat numbers and lose the difference between ``"1"`` and ``1``. So their sca
 *tagged*: the string ``"abc"`` becomes ``":abc"`` and the number ``1.50`` becomes ``"1.50:"``.
 """
 
+import re
 from functools import cache
 
 from pyspark.sql import Column
@@ -141,6 +142,19 @@ def typed_fields(column: str) -> Column:
     )
 
 
+def field_text(column: str, name: str) -> Column:
+    """One entry of :func:`field_texts`, for which the other members of a plain payload are not cut out."""
+    key = f'"{re.escape(name)}"'
+    other = rf"(?!{key}){_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_NUMBER}|true|false)"
+    sole = rf'\A\{{(?:{other}, ?+)*+{key}: ?+"([^"\\\x00-\x1f]++)"(?:, ?+{other})*+\}}\z'
+    return let(F.regexp_extract(column, sole, 1), lambda text: F.when(text != "", text).otherwise(field_texts(column)[name]))
+
+
+def without_white_space(json: Column) -> Column:
+    """Valid JSON as written, less the white space between its tokens."""
+    return F.regexp_replace(json, rf'("{_STRING_BODY}")|[ \t\n\r]++', "$1")
+
+
 def render_fields(fields: Column) -> Column:
     """A map of field texts as ``{k=v, k=v}``, sorted by name, with nothing quoted."""
     pairs = F.transform(

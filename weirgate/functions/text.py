@@ -31,5 +31,15 @@ def utf16_key(text: Column) -> Column:
 
 def json_line(*columns: str) -> Column:
     """The named columns as one line of JSON, nulls included."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    options = {
+        "ignoreNullFields": "false",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+    }
     return F.to_json(F.struct(*columns), options)
+
+
+def quoted(name: str) -> str:
+    """A column or table name in backticks, in which dots and spaces mean nothing."""
+    return "`" + name.replace("`", "``") + "`"

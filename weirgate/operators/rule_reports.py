@@ -1,10 +1,11 @@
 """Reports that tell rule authors what their rules did."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirgate.functions import clock
 from weirgate.functions.binding import once
+from weirgate.functions.json_fields import field_text
 from weirgate.functions.numbers import exact_decimal
 from weirgate.operators.records import sourced_records
 from weirgate.operators.rule_filter import (
@@ -19,8 +20,8 @@ from weirgate.operators.rule_filter import (
 )
 from weirgate.operators.rules import GREATER, IS_SET, LESS, RULE_KEY, rule_versions
 from weirgate.plans.joins import lookup
-from weirgate.plans.ordered import following, running, running_sum
-from weirgate.plans.workspace import materialize
+from weirgate.plans.ordered import following, running, running_sum, top_rows
+from weirgate.plans.sizing import spread
 
 _OUTCOMES = ["skipped", "held", "failed", "erred"]
 
@@ -199,33 +200,19 @@ def active_devices(messages: DataFrame, book: RuleBook) -> DataFrame:
 def dry_run_estimate(messages: DataFrame, book: RuleBook, sample_size: int = 2500) -> DataFrame:
     """Each source's share of passing records under the current rules, from a uniform sample.
 
-    The sample is the records with the lowest hashes of ``seq``. Counting hashes by their length
-    shows how long the sample's can be, so only about twice the sample is ranked for any source.
+    The sample is the records with the lowest hashes of ``seq``. Of the others only the source is
+    read, and no task passes on more of a source than twice the sample.
     """
-    tickets = materialize(
-        sourced_records(messages.select("seq", "value")).selectExpr(
-            "source", "seq", "length(bin(shiftrightunsigned(xxhash64(seq), 1))) AS bits"
-        )
-    )
-    shorter = Window.partitionBy("source").orderBy("bits").rowsBetween(Window.unboundedPreceding, -1)
-    sources = (
-        tickets.groupBy("source", "bits")
-        .count()
-        .withColumn("needed", F.zeroifnull(F.sum("count").over(shorter)) < sample_size)
+    named = spread(messages.select("seq", "value")).withColumn("source", once(field_text("value", "source")))
+    records = named.where("source IS NOT NULL")
+    # Spark trims groups before the shuffle only below 1000 rows, so a source is dealt over lanes. Each
+    # expects at most 500 of the sample, and 999 is over 20 standard deviations above that.
+    laned = records.withColumn("lane", F.pmod(F.hash("seq"), F.lit(-(-sample_size // 500))))
+    by_lot = [F.xxhash64("seq"), "seq"]
+    sample = top_rows(top_rows(laned, ["source", "lane"], by_lot, 999), ["source"], by_lot, sample_size)
+    shares = (
+        judge_by_current(sample.select("seq", "value"), book)
         .groupBy("source")
-        .agg(F.sum("count").alias("records"), F.expr("max(bits) FILTER (WHERE needed) AS most_bits"))
-    )
-    draw = Window.partitionBy("source").orderBy(F.expr("shiftrightunsigned(xxhash64(seq), 1)"), "seq")
-    drawn = (
-        lookup(tickets, sources, ["source"], spread_by=["seq"])
-        .where("bits <= most_bits")
-        .withColumn("place", F.row_number().over(draw))
-        .where(F.col("place") <= sample_size)
-        .select("seq", "records")
-    )
-    sample = lookup(messages.select("seq", "value"), drawn, ["seq"], how="inner")
-    return (
-        judge_by_current(sample, book)
-        .groupBy("source", "records")
         .agg(F.count("*").alias("sampled"), F.expr("avg(double(verdict = 'pass')) AS pass_share"))
     )
+    return records.groupBy("source").agg(F.count("*").alias("records")).join(shares, "source")
