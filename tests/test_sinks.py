@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duck, table
+from tests.support import assert_same_rows, duck, physical_plan, table
 from weirgate.jobs import changelog as changelog_jobs
 from weirgate.jobs.records import collect_dead_letters
 from weirgate.jobs.words import merge_days, word_totals
-from weirgate.operators.changelog import TableName, from_position
+from weirgate.operators.changelog import TableName
 from weirgate.plans.combining import aggregated
-from weirgate.plans.shapes import physical_plan
+from weirgate.plans.pruning import covering_ranges
+from weirgate.plans.sizing import SMALL_INPUT_SETTING
 from weirgate.queries.changelog import REPLICA_MERGE_SQL
 from weirgate.queries.records import DEAD_LETTER_TABLE_SQL
 from weirgate.queries.terms import CHANGES
@@ -20,6 +21,8 @@ from weirgate.sinks.batch_log import BatchLog
 from weirgate.sinks.files import write_table
 from weirgate.sinks.merge_table import MergeTable
 from weirgate.sources.tables import read_table
+from weirgate.streaming.counters import RunningCounts
+from weirgate.streaming.runs import StreamRun
 
 
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -78,13 +81,40 @@ def test_a_second_run_adds_only_new_dead_letters(spark, data_dir, tmp_path):
     assert_same_rows(letters, duck(data_dir, DEAD_LETTER_TABLE_SQL))
 
 
-def test_a_replay_of_an_archived_log_skips_earlier_files(spark, tmp_path):
-    positions = [("log.999998", 500), ("log.999999", 4), ("log.999999", 120), ("log.1000000", 4)]
-    log = table(spark, positions, "log_file string, log_pos bigint")
-    archive = changelog_jobs.archive_log(log, str(tmp_path / "log"))
-    replayed = from_position(archive, "log.999999", 120)
-    assert_same_rows(replayed.drop("file_no"), positions[2:])
-    assert "PartitionFilters: [isnotnull(file_no" in physical_plan(replayed)
+def test_merging_the_log_as_it_was_captured_equals_one_merge(spark, data_dir, tmp_path):
+    replica, changes = changelog_jobs.Replica(spark, str(tmp_path)), read_table(spark, data_dir, "db_changes")
+    replica.load(read_table(spark, data_dir, "db_snapshot"))
+    for part in ("day(captured_at) < 8", "day(captured_at) = 8", "day(captured_at) > 8"):
+        replica.merge(changes.where(part))
+    assert_same_rows(replica.read(), duck(data_dir, REPLICA_MERGE_SQL))
+
+
+def bytes_read(spark):
+    return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_a_small_batch_reads_about_as_much_of_100_times_the_state(spark, tmp_path, configure):
+    # Vectored reads would escape the file system's count.
+    configure({SMALL_INPUT_SETTING: "0", "parquet.hadoop.vectored.io.enabled": "false"})
+
+    def cost(n_words):
+        counts = RunningCounts(StreamRun(spark, str(tmp_path / str(n_words)), "unused"), "word", "string")
+        counts.advance(spark.range(n_words).selectExpr("conv(xxhash64(id), 10, 36) AS word"), 0)
+        before = bytes_read(spark)
+        found = counts.advance(spark.range(-1, 4).selectExpr("conv(xxhash64(id), 10, 36) AS word"), 1)
+        assert_same_rows(found.drop("word"), [(0, 1), *[(1, 1)] * 4])
+        return bytes_read(spark) - before
+
+    # What grows is Parquet's index of pages, at a thousandth of the rows.
+    assert cost(2_000_000) < 3 * cost(20_000)
+
+
+@pytest.mark.parametrize("n_keys", [0, 3, 2000])
+def test_covering_ranges_pass_every_key_and_few_others(spark, n_keys):
+    rows = spark.range(100_000).selectExpr("nullif(string(id % 3), '2') AS part", "id")
+    keys = rows.where(f"id < {n_keys} OR (id = 99998 AND {n_keys} > 0)")
+    covered = rows.where(covering_ranges(keys))
+    assert keys.exceptAll(covered).isEmpty() and covered.count() <= 2 * n_keys
 
 
 def test_extracting_a_table_decodes_by_type_and_quarantines(spark, tmp_path):

@@ -6,22 +6,47 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirgate.functions.bitsets import bit_of, block_of
 from weirgate.operators import changelog, replica
-from weirgate.operators.changelog import LOG_ORDER, ROW, TABLE, TableName
-from weirgate.plans.combining import latest
+from weirgate.operators.changelog import CHANGE_ID, LOG_ORDER, ROW, TABLE, TableName
+from weirgate.plans.combining import aggregated, latest
 from weirgate.plans.joins import lookup
+from weirgate.plans.pruning import covering_ranges
 from weirgate.plans.workspace import reusable
 from weirgate.sinks.batch_log import BatchLog
 from weirgate.sinks.files import write_lines, write_table, write_with_quarantine
 from weirgate.sinks.merge_table import MergeTable
-from weirgate.sources.tables import SCHEMAS
+from weirgate.sources.tables import SCHEMAS, columns_of, empty_table
 
+_APPLIED = "file_no bigint, log_pos bigint, block bigint, applied bigint"
 
-def archive_log(changes: DataFrame, output: str) -> DataFrame:
-    """Store a log in one folder for each log file, so that a replay opens only the files it needs."""
-    numbered = changelog.with_file_no(changes)
-    numbered.hint("rebalance", "file_no").write.partitionBy("file_no").parquet(output)
-    return changes.sparkSession.read.schema(numbered.schema).parquet(output)
+
+class LogArchive:
+    """A change log that holds each change once, in folders by log file, so that reading from one skips the earlier."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._log = BatchLog(spark, path, partition_by=["file_no"])
+
+    def add(self, changes: DataFrame) -> None:
+        """Add the changes that are new, however late, all at once. Only their own log files are looked at."""
+        offered = changelog.with_file_no(changes.select(*columns_of(SCHEMAS["db_changes"])))
+        known = self.read().where(covering_ranges(offered.select("file_no"))).select(*CHANGE_ID)
+        new = offered.distinct().join(known, CHANGE_ID, "anti")
+        self._log.append(new.hint("rebalance", "file_no").sortWithinPartitions(*LOG_ORDER), self._log.next_batch())
+
+    def read(self) -> DataFrame:
+        return self._log.read(f"{SCHEMAS['db_changes']}, file_no bigint")
+
+    def files(self) -> DataFrame:
+        """Each log file with its number of ``changes``, and the range of their positions and commit times."""
+        return aggregated(
+            ["file_no", "log_file"],
+            changes="count(*)",
+            first_pos="min(log_pos)",
+            last_pos="max(log_pos)",
+            first_commit="min(committed_at)",
+            last_commit="max(committed_at)",
+        )(self.read())
 
 
 def replay_log(changes: DataFrame, log_file: str, log_pos: int, output: str) -> DataFrame:
@@ -40,7 +65,7 @@ def extract_table(
 
 
 def restore_tables(snapshot: DataFrame, changes: DataFrame, moment: datetime, output: str) -> DataFrame:
-    """Write every table as it stood at a UTC moment to a folder of its own, and return the rows."""
+    """Write every table as it stood at a moment to a folder of its own, and return the rows."""
     return write_table(replica.restore(replica.timeline(snapshot, changes), moment), output, folders_by=TABLE)
 
 
@@ -63,18 +88,25 @@ class Replica:
         """Start from a snapshot, unless the replica has one already."""
         if not self._rows.log.has(0):
             self._cuts.append(replica.table_cuts(snapshot), 0)
-            self._rows.merge(replica.snapshot_entries(snapshot).withColumn("changes_applied", F.lit(0)), 0)
+            entries = replica.snapshot_entries(snapshot).withColumn("changes_applied", F.lit(0))
+            self._rows.merge(entries, 0, receipt=empty_table(snapshot.sparkSession, _APPLIED))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply the changes that lie beyond what their row has reached, so a repeat applies none."""
+        """Apply the changes that no earlier merge did, in whatever order they come.
+
+        A merge stores the ids of its changes together with its rows, which tells a repeat from a late change.
+        """
         if not self._rows.log.has(0):
             raise RuntimeError("load a snapshot, if only an empty one, before merging changes")
         self._set_aside.merge(changelog.inapplicable_changes(changes))
-        place = F.struct(*LOG_ORDER)
-        reached = self._rows.read(columns=[*ROW, *LOG_ORDER, "changes_applied"]).select(*ROW, place.alias("reached"))
-        entries = reusable(replica.change_entries(changes, self._cuts.read(replica.CUT_SCHEMA)).distinct())
-        new = lookup(entries, reached, ROW, spread_by=LOG_ORDER).where(F.isnull("reached") | (place > F.col("reached")))
-        self._rows.merge(new.withColumn("changes_applied", F.lit(1)))
+        entries = replica.change_entries(changes, self._cuts.read(replica.CUT_SCHEMA)).distinct()
+        new, position = reusable(entries.withColumn("block", block_of("log_row"))), ["file_no", "log_pos", "block"]
+        if self._rows.log.has(1):
+            earlier = self._rows.log.receipts(_APPLIED).where(covering_ranges(new.select(*position)))
+            masks = earlier.groupBy(*position).agg(F.bit_or("applied").alias("applied"))
+            new = reusable(lookup(new, masks, position).where(F.zeroifnull("applied").bitwiseAND(bit_of("log_row")) == 0))
+        applied = new.groupBy(*position).agg(F.bit_or(bit_of("log_row")).alias("applied"))
+        self._rows.merge(new.withColumn("changes_applied", F.lit(1)), receipt=applied.sortWithinPartitions(*position))
 
     def read(self) -> DataFrame:
         """The current rows. Deleted ones are stored without an image, to fend off late changes."""

@@ -15,6 +15,7 @@ from weirgate.functions.json_fields import field_texts
 from weirgate.functions.numbers import FLOATING, INTEGER, cast_if_spelled, decimal_spelling
 from weirgate.functions.text import json_line
 from weirgate.plans.ordered import group_sum, row_number, running
+from weirgate.plans.pruning import any_of
 
 TABLE = ["db_name", "table_name"]
 ROW = [*TABLE, "row_key"]
@@ -63,11 +64,13 @@ def change_type() -> Column:
     return F.expr(f"CASE WHEN op IN ('c', 'r') THEN {ADD} WHEN op = 'u' THEN {UPDATE} WHEN op = 'd' THEN {DELETE} END")
 
 
+def row_image() -> Column:
+    return F.expr("if(op = 'd', before, after)")
+
+
 def with_row_image(changes: DataFrame) -> DataFrame:
     """Adds, updates and deletes with their ``change_type`` and the ``image`` that each is about."""
-    return changes.where("op IN ('c', 'r', 'u', 'd')").withColumns(
-        {"change_type": change_type(), "image": F.expr("if(op = 'd', before, after)")}
-    )
+    return changes.where("op IN ('c', 'r', 'u', 'd')").withColumns({"change_type": change_type(), "image": row_image()})
 
 
 def row_changes(changes: DataFrame) -> DataFrame:
@@ -89,6 +92,20 @@ def with_json_line(rows: DataFrame) -> DataFrame:
     return rows.withColumn("line", json_line(*rows.columns))
 
 
+def skip_earlier_files(changes: DataFrame, log_file: str) -> DataFrame:
+    """Have the scan of a stored log skip what precedes a log file.
+
+    An archive skips folders by ``file_no``. Elsewhere only a filter on the names reaches the scan. As
+    names of one length sort by number, a pass over that column finds one range for each length.
+    """
+    is_wanted = F.col("file_no") >= file_no(F.lit(log_file))
+    if "file_no" in changes.columns:
+        return changes.where(is_wanted)
+    names = with_file_no(changes.select("log_file")).where(is_wanted).groupBy(F.length("log_file"))
+    ranges = names.agg(F.min("log_file"), F.max("log_file")).collect()
+    return changes.where(any_of([F.col("log_file").between(first, last) for _, first, last in ranges]))
+
+
 def from_position(changes: DataFrame, log_file: str, log_pos: int) -> DataFrame:
     """The changes at or after a position, on a table or a stream."""
     first_file = file_no(F.lit(log_file))
@@ -98,14 +115,15 @@ def from_position(changes: DataFrame, log_file: str, log_pos: int) -> DataFrame:
 
 def replay(changes: DataFrame, log_file: str, log_pos: int) -> DataFrame:
     """The changes at or after a position, numbered in log order."""
-    events = from_position(changes, log_file, log_pos).select(*LOG_ORDER, *EVENT).distinct()
+    later = from_position(skip_earlier_files(changes, log_file), log_file, log_pos)
+    events = later.select(*LOG_ORDER, *EVENT).distinct()
     return running(events, [], LOG_ORDER, replay_no=row_number()).select("replay_no", *events.columns)
 
 
 def undo(changes: DataFrame, back_to_file: str) -> DataFrame:
     """The inverse of each row change since the start of a log file, numbered from the newest."""
     inverse = (
-        row_changes(changes)
+        row_changes(skip_earlier_files(changes, back_to_file))
         .where(F.col("file_no") >= file_no(F.lit(back_to_file)))
         .selectExpr(
             *ROW,

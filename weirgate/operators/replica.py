@@ -5,7 +5,7 @@ snapshot row, if any, and then in log order its row changes after the cut. Each
 timeline has an ``op`` and the ``image`` that it leaves, which is null for a delete.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +112,9 @@ def row_history(entries: DataFrame) -> DataFrame:
 
 
 def restore(entries: DataFrame, moment: datetime) -> DataFrame:
-    """The rows as they stood at a UTC moment, and what has become of each ``since``."""
+    """The rows as they stood at a moment, and what has become of each ``since``. Without a zone it is UTC."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     happened = F.expr(f"committed_at IS NULL OR committed_at <= TIMESTAMP_NTZ '{moment.isoformat()}'")
     ends = entries.groupBy(*ROW).agg(
         _last("image", "committed_at", among=happened).alias("past"), _last("image").alias("present")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.functions.clock import epoch_micros
 from weirgate.jobs import changelog as jobs
+from weirgate.jobs.snapshot import take_snapshot
 from weirgate.operators import change_audit, changelog, replica
 from weirgate.operators.changelog import TableName, of_tables
 from weirgate.plans.workspace import scratch_path
@@ -24,6 +25,9 @@ DEVICES = TableName("fleet", "devices")
 WORK_ORDERS = TableName("fleet", "work_orders")
 WORK_ORDER_SCHEMA = "device string, status string, cost decimal(14,2), priority int, note string"
 
+SHOP_TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events"]
+SHOP_KEYS = {"nation": ["n_name"], "lineitem": ["l_orderkey", "l_linenumber"], "events": []}
+
 _ROW = "db_name, table_name, row_key"
 _COST = r"if(regexp_full_match(cost, '-?\d{1,12}(\.\d{1,2})?'), cost, NULL)::DECIMAL(14,2)"
 
@@ -106,6 +110,43 @@ SELECT row_number() OVER (ORDER BY place) AS replay_no, file_no, log_pos, log_ro
 FROM changes WHERE [file_no, log_pos] >= [999999, 120]"""
 
 
+def changelog_follow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event from log file 999938 on, emitted once as the log grows and the job restarts."""
+    start = "changelog.999938"
+    feed = ordered_feed(changelog.skip_earlier_files(_changes(spark, data_dir), start), epoch_micros(F.col("captured_at")))
+    return capture.followed_events(play(capture.start_log_follower, feed, log_file=start))
+
+
+CHANGELOG_FOLLOW_JOB_SQL = f"""
+WITH {CHANGES}, events AS (
+    SELECT file_no, log_pos, log_row, txn_id, {_ROW}, op, before, after FROM changes WHERE file_no >= 999938)
+SELECT *, to_json(events)::VARCHAR AS line FROM events"""
+
+
+def changelog_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log files of an archive that was filled in two runs, the second of them repeated."""
+    changes, archive = _changes(spark, data_dir), jobs.LogArchive(spark, scratch_path(spark, "archive"))
+    is_early = F.expr("captured_at < TIMESTAMP_NTZ '2024-03-07 14:30:00'")
+    for offered in (is_early, ~is_early, ~is_early):
+        archive.add(changes.where(offered))
+    return archive.files()
+
+
+CHANGELOG_ARCHIVE_JOB_SQL = f"""
+WITH {CHANGES}
+SELECT file_no, log_file, count(*) AS changes, min(log_pos) AS first_pos, max(log_pos) AS last_pos,
+       min(committed_at) AS first_commit, max(committed_at) AS last_commit
+FROM changes GROUP BY ALL"""
+
+
+def server_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight typed tables of the database ``shop`` as one snapshot of JSON row images."""
+    tables = {TableName("shop", name): spark.read.parquet(f"{data_dir}/{name}.parquet") for name in SHOP_TABLES}
+    keys = {TableName("shop", name): key for name, key in SHOP_KEYS.items()}
+    snapshot = take_snapshot(tables, keys, "changelog.999900", 4, scratch_path(spark, "snapshot"))
+    return snapshot.select(*changelog.ROW, "image", "log_file", "log_pos")
+
+
 def table_change_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of the work orders with their images as typed columns.
 

@@ -1,36 +1,48 @@
-"""Snapshots of database tables. Reading one needs the database's JDBC jar."""
+"""The tables of a MySQL-compatible server. Reading them needs its JDBC jar.
+
+``options`` go to Spark's JDBC source and carry the login.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirgate.functions.clock import from_epoch_micros
-from weirgate.functions.text import json_line
-
-
-def read_in_ranges(spark: SparkSession, url: str, table: str, key: str, ranges: int, **options: str) -> DataFrame:
-    """Read a table with one connection for each range of its numeric primary key.
-
-    ``options`` go to Spark's JDBC source and carry the login.
-    """
-    bounds = f"(SELECT min({key}) AS low, max({key}) AS high FROM {table}) bounds"
-    low, high = spark.read.jdbc(url, bounds, properties=options).first()
-    if low is None:
-        return spark.read.jdbc(url, table, properties=options)
-    return spark.read.jdbc(url, table, key, low, high, ranges, properties=options)
-
-
-def as_snapshot(rows: DataFrame, db_name: str, table_name: str, key: str, log_file: str, log_pos: int) -> DataFrame:
-    """A table's rows with the columns of ``db_snapshot``.
-
-    Note the log position before reading the table. Changes that the read already shows are then
-    applied once more, which leaves the same rows.
-    """
-    return rows.select(
-        F.col(key).cast("string").alias("row_key"),
-        F.lit(db_name).alias("db_name"),
-        F.lit(table_name).alias("table_name"),
-        json_line("*").alias("image"),
-        F.lit(log_file).alias("log_file"),
-        F.lit(log_pos).cast("bigint").alias("log_pos"),
-        from_epoch_micros(F.unix_micros(F.current_timestamp())).alias("taken_at"),
-    )
+from weirgate.functions.text import quoted
+
+CATALOG_SQL = """
+SELECT t.table_schema AS db_name, t.table_name AS table_name, k.ordinal_position AS place, k.column_name AS key_column
+FROM information_schema.tables t LEFT JOIN information_schema.key_column_usage k
+  ON k.table_schema = t.table_schema AND k.table_name = t.table_name AND k.constraint_name = 'PRIMARY'
+WHERE t.table_type = 'BASE TABLE' AND t.table_schema NOT IN ('mysql', 'performance_schema', 'sys')"""
+
+
+def primary_keys(catalog: DataFrame) -> dict[tuple[str, str], list[str]]:
+    """The key columns of each database and table, none if it has no key, from the rows of ``CATALOG_SQL``."""
+    columns = F.sort_array(F.collect_list(F.struct("place", "key_column")))["key_column"]
+    tables = catalog.groupBy("db_name", "table_name").agg(F.array_compact(columns))
+    return {(db, table): key for db, table, key in tables.collect()}
+
+
+def list_tables(spark: SparkSession, url: str, options: Mapping[str, str]) -> dict[tuple[str, str], list[str]]:
+    return primary_keys(spark.read.jdbc(url, f"({CATALOG_SQL}) catalog", properties=dict(options)))
+
+
+def hash_ranges(columns: Sequence[str], count: int) -> list[str]:
+    """Conditions of which each row meets exactly one."""
+    row_text = f"CONCAT_WS(',', {', '.join(map(quoted, columns))})"
+    return [f"MOD(CRC32({row_text}), {count:d}) = {number}" for number in range(count)]
+
+
+def read_in_ranges(
+    spark: SparkSession, url: str, db: str, table: str, key: Sequence[str], ranges: int, options: Mapping[str, str]
+) -> DataFrame:
+    """Read a table over several connections: by ranges of a key that starts with an integer, else by hashes."""
+    name, properties = f"{quoted(db)}.{quoted(table)}", dict(options)
+    if key:
+        bounds = f"(SELECT min({quoted(key[0])}) AS low, max({quoted(key[0])}) AS high FROM {name}) bounds"
+        low, high = spark.read.jdbc(url, bounds, properties=properties).first()
+        if isinstance(low, int):
+            return spark.read.jdbc(url, name, key[0], low, high, ranges, properties=properties)
+    columns = key or spark.read.jdbc(url, name, properties=properties).columns
+    return spark.read.jdbc(url, name, predicates=hash_ranges(columns, ranges), properties=properties)

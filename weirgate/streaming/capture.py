@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirgate.operators import replica
-from weirgate.operators.changelog import CHANGE_ID, EVENT, LOG_ORDER, ROW, TableName, of_tables, with_json_line
+from weirgate.operators.changelog import (
+    CHANGE_ID,
+    EVENT,
+    LOG_ORDER,
+    ROW,
+    TableName,
+    from_position,
+    of_tables,
+    with_json_line,
+)
 from weirgate.plans.combining import latest
 from weirgate.sinks.merge_table import MergeTable
 from weirgate.streaming.deduplication import DeliveryLedger
@@ -15,6 +24,21 @@ from weirgate.streaming.runs import StreamRun
 
 _CAPTURED = """tag string, db_name string, table_name string, row_key string, op string, before string,
     after string, log_file string, log_pos bigint, log_row int"""
+_FOLLOWED = """file_no bigint, log_pos bigint, log_row int, txn_id bigint, db_name string, table_name string,
+    row_key string, op string, before string, after string"""
+
+
+def _change_ledger(run: StreamRun) -> DeliveryLedger:
+    return DeliveryLedger(run, "file_no bigint, log_pos bigint", "log_row")
+
+
+def _append_lines(run: StreamRun, events: DataFrame, number: int) -> None:
+    run.log("lines", "text").append(with_json_line(events).select(F.col("line").alias("value")), number)
+
+
+def _read_lines(run: StreamRun, schema: str) -> DataFrame:
+    lines = run.log("lines", "text").read("value string")
+    return lines.select(F.inline(F.array(F.from_json("value", schema))), F.col("value").alias("line"))
 
 
 def _load_once(run: StreamRun, snapshot: DataFrame, load: Callable[[], object]) -> DataFrame:
@@ -31,11 +55,10 @@ def start_capture(
     changes: DataFrame, run: StreamRun, snapshot: DataFrame, tables: Sequence[TableName] = (), tag: str = "mysql"
 ) -> StreamingQuery:
     """Write tagged JSON lines to ``lines``: the snapshot as batch 0, then each later change once."""
-    lines, ledger = run.log("lines", "text"), DeliveryLedger(run, "file_no bigint, log_pos bigint", "log_row")
+    ledger = _change_ledger(run)
 
     def emit(events: DataFrame, number: int) -> None:
-        tagged = events.select(F.lit(tag).alias("tag"), *EVENT, *CHANGE_ID)
-        lines.append(with_json_line(tagged).select(F.col("line").alias("value")), number)
+        _append_lines(run, events.select(F.lit(tag).alias("tag"), *EVENT, *CHANGE_ID), number)
 
     snapshot = of_tables(snapshot, *tables)
     cuts = _load_once(run, snapshot, lambda: emit(replica.snapshot_events(snapshot).distinct(), 0))
@@ -48,8 +71,18 @@ def start_capture(
 
 def captured_feed(run: StreamRun) -> DataFrame:
     """The lines that :func:`start_capture` wrote, beside the columns that they carry."""
-    lines = run.log("lines", "text").read("value string")
-    return lines.select(F.inline(F.array(F.from_json("value", _CAPTURED))), F.col("value").alias("line"))
+    return _read_lines(run, _CAPTURED)
+
+
+def start_log_follower(changes: DataFrame, run: StreamRun, log_file: str, log_pos: int = 0) -> StreamingQuery:
+    """Write each change at or after a position to ``lines`` once, as JSON, however late it comes."""
+    ledger, events = _change_ledger(run), from_position(changes, log_file, log_pos).select(*LOG_ORDER, "txn_id", *EVENT)
+    return run.start(events, lambda batch, number: _append_lines(run, ledger.unseen(batch, number), number), reused=True)
+
+
+def followed_events(run: StreamRun) -> DataFrame:
+    """The lines that :func:`start_log_follower` wrote, beside the columns that they carry."""
+    return _read_lines(run, _FOLLOWED)
 
 
 def follow(
