@@ -1,5 +1,7 @@
 """Offsets of topics: where consumer groups stand, and what was lost or delivered twice."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from weirgate.functions.bitsets import bit_of, block_of
 from weirgate.functions.text import utf8_text
 from weirgate.plans.joins import lookup
 from weirgate.plans.ordered import max_before, running
+from weirgate.plans.pruning import any_of
 from weirgate.plans.workspace import reusable
 
 PARTITION = ["topic", "partition_no"]
@@ -28,9 +31,21 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
     return commits.groupBy("group_id", *PARTITION).agg(F.max_by("next_offset", "commit_no").alias("next_offset"))
 
 
-def unread(messages: DataFrame, positions: DataFrame, how: str = "left") -> DataFrame:
+def as_starts(positions: DataFrame) -> dict[int, int]:
+    """One topic's ``next_offset`` by partition, where there is one."""
+    return dict(positions.where("next_offset IS NOT NULL").select("partition_no", "next_offset").collect())
+
+
+def from_starts(messages: DataFrame, topic: str, starts: Mapping[int, int]) -> DataFrame:
+    """A topic's messages from each partition's start on, by a filter that reaches the scan of a table or stream."""
+    partition, offset = F.col("partition_no"), F.col("msg_offset")
+    reached = [(partition == number) & (offset >= start) for number, start in starts.items()]
+    return messages.where(F.col("topic") == topic).where(any_of([~partition.isin(list(starts)), *reached]))
+
+
+def _unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or above their partition's ``next_offset``, or all where there is none."""
-    placed = lookup(messages, positions, PARTITION, spread_by=["msg_offset"], how=how)
+    placed = lookup(messages, positions, PARTITION, spread_by=["msg_offset"], how="inner")
     return placed.where("next_offset IS NULL OR msg_offset >= next_offset")
 
 
@@ -45,7 +60,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     # Uniting offsets into bit masks drops the copies and shrinks the shuffle up to 64 times.
     backlog = (
-        unread(messages, positions, "inner")
+        _unread(messages, positions)
         .groupBy(*reader, block_of("msg_offset"))
         .agg(F.bit_or(bit_of("msg_offset")).alias("offsets"), F.min("sent_at").alias("sent_at"))
         .groupBy(*reader)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirgate.functions.text import utf16_key
-from weirgate.operators.changelog import DELETE, TableName, with_row_image
+from weirgate.operators.changelog import DELETE, TableName, change_type, row_image
 from weirgate.operators.errors import accepted, fail_on_error
 from weirgate.plans.combining import latest
 from weirgate.plans.joins import lookup
@@ -37,20 +37,20 @@ def decode_changes(
 ) -> DataFrame:
     """The watched table's envelopes as typed adds, updates and deletes, on a table or a stream.
 
-    A change that lacks its rule, id or operator has an ``error``.
+    A change that lacks its rule, id or operator has an ``error``. So has a message that its source
+    marks as ``unreadable``, since it may have been a change of the table.
     """
-    watched = envelopes.where((F.col("source.db") == table.db) & (F.col("source.table") == table.table))
-    if skip_snapshot:
-        watched = watched.where("op != 'r'")
-    decoded = with_row_image(watched).selectExpr(
-        "seq",
-        "change_type",
-        "image.*",
-        "committed_at",
-        "arrived_at",
-        """CASE WHEN image IS NULL THEN 'no_image'
-                WHEN image.id IS NULL THEN 'no_id'
-                WHEN image.operator IS NULL THEN 'no_operator' END AS error""",
+    is_watched = (F.col("source.db") == table.db) & (F.col("source.table") == table.table)
+    is_wanted = is_watched & change_type().isNotNull() & ~(F.lit(skip_snapshot) & (F.col("op") == "r"))
+    unreadable = F.col("unreadable") if "unreadable" in envelopes.columns else F.lit(None).cast("string")
+    invalid = """CASE WHEN image IS NULL THEN 'no_image'
+                      WHEN image.id IS NULL THEN 'no_id'
+                      WHEN image.operator IS NULL THEN 'no_operator' END"""
+    decoded = (
+        envelopes.where(is_wanted | unreadable.isNotNull())
+        .withColumns({"change_type": change_type(), "image": row_image()})
+        .withColumn("error", F.coalesce(unreadable, F.expr(invalid)))
+        .select("seq", "change_type", "image.*", "committed_at", "arrived_at", "error")
     )
     return fail_on_error(decoded, "seq") if strict else decoded
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirgate.queries import changelog, people, records, rules, sensors, words
+from weirgate.queries import changelog, envelopes, people, records, rules, sensors, words
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of a session and a data folder in the query modules."""
     return {
         name: function
-        for module in (rules, records, changelog, people, sensors, words)
+        for module in (rules, records, changelog, envelopes, people, sensors, words)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")

@@ -169,3 +169,61 @@ def fleet_rows(table: str) -> str:
 
 
 CURRENT_FIELDS = f"{TIMELINE}, {json_terms('SELECT image FROM current_rows')}"
+
+
+def _with_fields(rows: str, document: str, name: str) -> str:
+    """A query of ``rows`` with the map ``name`` from each field of a document to its type and text."""
+    return f"""
+    WITH {json_terms(f"SELECT {document} FROM {rows}")},
+    maps AS (
+        SELECT doc, map_from_entries(coalesce(
+            list((field, {{'type': json_type, 'text': field_text}})) FILTER (field IS NOT NULL), [])) AS {name}
+        FROM objects LEFT JOIN fields USING (doc) GROUP BY doc)
+    SELECT * EXCLUDE (doc) FROM {rows} LEFT JOIN maps ON doc = {document}"""
+
+
+def _nested(fields: str, name: str) -> str:
+    return f"if({fields}['{name}'].type = 'object', {fields}['{name}'].text, NULL)"
+
+
+def _body(fields: str, document: str) -> str:
+    is_wrapped = f"map_contains({fields}, 'schema') AND map_contains({fields}, 'payload')"
+    return f"if({is_wrapped}, {_nested(fields, 'payload')}, {document})"
+
+
+def _whole(fields: str, name: str) -> str:
+    return f"if(regexp_full_match({fields}['{name}'].text, '[0-9]{{1,18}}'), {fields}['{name}'].text, NULL)::BIGINT"
+
+
+ENVELOPES = rf"""
+delivered AS (SELECT DISTINCT * FROM change_messages),
+with_value AS MATERIALIZED ({_with_fields("delivered", "value", "outer_value")}),
+with_body AS MATERIALIZED ({_with_fields("with_value", _body("outer_value", "value"), "body")}),
+with_origin AS MATERIALIZED ({_with_fields("with_body", _nested("body", "source"), "origin")}),
+with_txn AS MATERIALIZED ({_with_fields("with_origin", _nested("body", "transaction"), "txn")}),
+with_key AS MATERIALIZED ({_with_fields("with_txn", "msg_key", "outer_key")}),
+with_parts AS MATERIALIZED ({_with_fields("with_key", _body("outer_key", "msg_key"), "parts")}),
+envelopes AS (
+    SELECT partition_no, msg_offset, msg_key, value, arrived_at, body['op'].text AS op,
+           CASE WHEN value IS NULL THEN 'tombstone' WHEN body IS NULL THEN 'not_object'
+                WHEN NOT map_contains(body, 'op') THEN 'notice'
+                WHEN op IS NULL OR op NOT IN ('c', 'r', 'u', 'd', 't') THEN 'bad_op'
+                WHEN (origin['db'].text IS NOT NULL AND origin['table'].text IS NOT NULL
+                      AND regexp_matches(origin['file'].text, '\.[0-9]{{1,18}}$') AND {_whole("origin", "pos")} >= 0
+                      AND {_whole("origin", "row")} < 2147483648) IS NOT TRUE THEN 'bad_source'
+                WHEN op <> 't' AND body[if(op = 'd', 'before', 'after')].type IS DISTINCT FROM 'object' THEN 'bad_image'
+                WHEN msg_key IS NOT NULL AND list_bool_and([part.type <> 'null' FOR part IN map_values(parts)])
+                     IS NOT TRUE THEN 'bad_key'
+                ELSE 'change' END AS kind,
+           if(kind = 'change', {{
+               'db_name': origin['db'].text, 'table_name': origin['table'].text,
+               'row_key': if(cardinality(parts) = 1, map_values(parts)[1].text,
+                             regexp_replace({_body("outer_key", "msg_key")}, '({_STRING})|{_SPACE}', '\1', 'g')),
+               'op': op, 'before': body['before'].text, 'after': body['after'].text, 'log_file': origin['file'].text,
+               'log_pos': {_whole("origin", "pos")}, 'log_row': try_cast({_whole("origin", "row")} AS INT),
+               'txn_id': {_whole("txn", "id")},
+               'committed_at': epoch_ms(if({_whole("origin", "ts_ms")} <= 4102444799999,
+                                           {_whole("origin", "ts_ms")}, NULL))}}, NULL) AS change,
+           if(kind = 'notice' AND body['status'].text = 'END', {_whole("body", "id")}, NULL) AS ended,
+           {_whole("body", "event_count")} AS event_count
+    FROM with_parts)"""

@@ -1,27 +1,43 @@
 """Kafka topics in the shape of the raw tables. Reading one needs Spark's Kafka connector."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirgate.functions.binding import once
 from weirgate.functions.clock import from_epoch_micros
-from weirgate.functions.json_fields import field_texts
 from weirgate.functions.text import utf8_text
+from weirgate.operators import envelopes
 from weirgate.sources.tables import RULE_IMAGE
 
+MESSAGES_PER_BATCH = 1_000_000
+
 # Where and when a change was logged, as the JSON envelopes of Debezium's MySQL connector state it.
 _ORIGIN = "struct<db:string, `table`:string, file:string, pos:bigint, row:int, ts_ms:bigint>"
+_EARLIEST = -2
+_MOST_PARTITIONS = 1 << 16
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, group: str, **options: str) -> DataFrame:
-    """A topic from its earliest offset, or from where the job's checkpoint left off."""
-    defaults = {
+def topic_options(servers: str, topic: str, group: str, messages_per_batch: int = MESSAGES_PER_BATCH) -> dict[str, str]:
+    """Options that read a topic in batches of a bounded size, from its earliest offset or the job's checkpoint."""
+    return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "groupIdPrefix": group,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(messages_per_batch),
     }
-    return spark.readStream.format("kafka").options(**{**defaults, **options}).load()
+
+
+def starting_offsets(topic: str, starts: Mapping[int, int], partitions: int) -> dict[str, str]:
+    """The option that starts each partition at its offset in ``starts``, or at the earliest. Spark needs all named."""
+    offsets = {str(number): starts.get(number, _EARLIEST) for number in range(partitions)}
+    return {"startingOffsets": json.dumps({topic: offsets})}
+
+
+def stream_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def _stamp() -> Column:
@@ -41,9 +57,9 @@ def as_person_messages(topic: DataFrame) -> DataFrame:
 
 
 def as_record_messages(topic: DataFrame) -> DataFrame:
-    """Kafka rows with the columns of ``record_messages``. ``seq`` is the stamp in microseconds."""
+    """Kafka rows with the columns of ``record_messages``. ``seq`` is unique and rises within a partition."""
     return topic.select(
-        F.unix_micros("timestamp").alias("seq"),
+        (F.col("offset") * _MOST_PARTITIONS + F.col("partition")).alias("seq"),
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
         utf8_text(F.col("key")).alias("msg_key"),
@@ -53,43 +69,37 @@ def as_record_messages(topic: DataFrame) -> DataFrame:
     )
 
 
+def as_change_messages(topic: DataFrame) -> DataFrame:
+    """Kafka rows with the columns of ``change_messages``."""
+    return as_record_messages(topic).select("msg_offset", "partition_no", "msg_key", "value", "arrived_at")
+
+
 def as_rule_changes(topic: DataFrame) -> DataFrame:
-    """JSON envelopes from a topic of one partition, with the columns of ``rule_changes``.
+    """JSON envelopes, wrapped or not, from a topic of one partition, with the columns of ``rule_changes``.
 
-    ``seq`` is the offset. It orders the changes among themselves but not against any records.
+    ``seq`` is the offset. It orders the changes among themselves but not against any records. A
+    further column says why a message is ``unreadable``, so that the job quarantines it or fails.
     """
-    envelope = f"op string, before {RULE_IMAGE}, after {RULE_IMAGE}, source {_ORIGIN}"
-    parsed = topic.withColumn("envelope", F.from_json(utf8_text(F.col("value")), envelope))
-    return parsed.select("offset", "timestamp", "envelope.*").select(
-        F.col("offset").alias("seq"),
+    types = {"before": RULE_IMAGE, "after": RULE_IMAGE, "source": _ORIGIN}
+    fields = {name: F.from_json(envelopes.body_text(name), schema) for name, schema in types.items()}
+    messages = envelopes.with_body(as_change_messages(topic).where("value IS NOT NULL"))
+    lacks_table = F.map_contains_key("body", "op") & F.expr("source.db IS NULL OR source.table IS NULL")
+    return messages.withColumns({"op": envelopes.body_text("op"), **fields}).select(
+        F.col("msg_offset").alias("seq"),
         "op",
         "before",
         "after",
         F.col("source").dropFields("ts_ms").alias("source"),
-        F.when(F.col("op") != "r", from_epoch_micros(F.col("source.ts_ms") * 1000)).alias("committed_at"),
-        _stamp().alias("arrived_at"),
+        F.when(F.col("op") != "r", envelopes.commit_time(F.col("source.ts_ms"))).alias("committed_at"),
+        "arrived_at",
+        F.when(F.col("body").isNull(), "not_object").when(lacks_table, "bad_source").alias("unreadable"),
     )
 
 
-def as_db_changes(topic: DataFrame, key_field: str = "id") -> DataFrame:
-    """JSON envelopes of any tables, with the columns of ``db_changes`` and images as written.
+def as_db_changes(topic: DataFrame) -> DataFrame:
+    """The changes among JSON envelopes of tables with any key, with the columns of ``db_changes``.
 
-    The tombstones that follow deletes on a compacted topic are no changes and are left out.
+    An unreadable message fails the job. To quarantine those instead, decode the topic with
+    ``streaming.envelopes.start_decoding`` and read its ``changes``.
     """
-    texts = topic.where("value IS NOT NULL").withColumns(
-        {"key": utf8_text(F.col("key")), "value": utf8_text(F.col("value"))}
-    )
-    envelope = F.col("envelope")
-    parsed = texts.withColumn("envelope", once(field_texts("value")))
-    return parsed.withColumn("origin", F.from_json(envelope["source"], _ORIGIN)).select(
-        F.col("origin.pos").alias("log_pos"),
-        F.col("origin.file").alias("log_file"),
-        F.col("origin.row").alias("log_row"),
-        F.lit(None).cast("bigint").alias("txn_id"),
-        F.col("origin.db").alias("db_name"),
-        F.col("origin.table").alias("table_name"),
-        field_texts("key")[key_field].alias("row_key"),
-        *[envelope[name].alias(name) for name in ("op", "before", "after")],
-        from_epoch_micros(F.col("origin.ts_ms") * 1000).alias("committed_at"),
-        _stamp().alias("captured_at"),
-    )
+    return envelopes.as_change_log(envelopes.decode_messages(as_change_messages(topic), strict=True))

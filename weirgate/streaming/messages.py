@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirgate.operators.offsets import PARTITION, committed_offsets, message_texts, unread
+from weirgate.operators.offsets import PARTITION, as_starts, committed_offsets, from_starts, message_texts
 from weirgate.plans.combining import aggregated
 from weirgate.sinks.merge_table import MergeTable
 from weirgate.sources.tables import SCHEMAS
@@ -22,6 +22,16 @@ def reached_offsets(run: StreamRun) -> MergeTable:
     return run.table("offsets", schema, aggregated(PARTITION, next_offset="max(next_offset)"))
 
 
+def pinned_starts(run: StreamRun, commits: DataFrame, topic: str, group: str) -> dict[int, int]:
+    """The offset at which a job starts in each partition: the group's last commit at the job's first start."""
+    offsets = reached_offsets(run)
+    run.claim()
+    if not offsets.log.has(0):
+        own = commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
+        offsets.merge(committed_offsets(own), 0, combined=True)
+    return as_starts(offsets.log.read_batch(0, offsets.schema))
+
+
 def start_topic_reader(
     messages: DataFrame, run: StreamRun, commits: DataFrame, topic: str, group: str
 ) -> StreamingQuery:
@@ -30,17 +40,12 @@ def start_topic_reader(
     The group's ``commits`` are read at the first start only. A partition without one is read whole.
     """
     offsets, ledger, texts = reached_offsets(run), topic_ledger(run), run.log("messages")
-    run.claim()
-    if not offsets.log.has(0):
-        own = commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
-        offsets.merge(committed_offsets(own), 0, combined=True)
 
     def read(batch: DataFrame, batch_id: int) -> None:
-        wanted = unread(batch, offsets.read(before=1)).drop("next_offset")
-        stored = texts.append(message_texts(ledger.unseen(wanted, batch_id)), batch_id)
+        stored = texts.append(message_texts(ledger.unseen(batch, batch_id)), batch_id)
         offsets.merge(stored.withColumns({"topic": F.lit(topic), "next_offset": F.col("msg_offset") + 1}), batch_id + 1)
 
-    return run.start(messages.where(F.col("topic") == topic), read)
+    return run.start(from_starts(messages, topic, pinned_starts(run, commits, topic, group)), read)
 
 
 def read_texts(run: StreamRun) -> DataFrame:
