@@ -1,15 +1,22 @@
 """The jobs as a user starts them, on folders of files."""
 
 import json
+import os
+import re
+import time
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import Landing, assert_same_rows
+from tests.support import Landing, assert_same_rows, physical_plan, table
 from weirgate.cli import main
+from weirgate.jobs import changelog as changelog_jobs
+from weirgate.jobs.rules import PublishedRecords
+from weirgate.jobs.words import word_totals
+from weirgate.plans import ordered
 from weirgate.sources.text import stream_lines
-from weirgate.streaming import capture, rules, sensors, words
+from weirgate.streaming import capture, envelopes, rules, sensors, views, words
 from weirgate.streaming.tagged import start_printing
 
 
@@ -57,6 +64,32 @@ def test_stream_word_count_writes_only_changed_totals(spark, stream, run, texts)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
+def test_no_file_is_too_old(stream, run, texts):
+    for delivery in ({"a.txt": ("red fox", 0)}, {"b.txt": ("owl", 0), "c.txt": ("red hen", 8)}):
+        for name, (text, days) in delivery.items():
+            (texts / name).write_text(text)
+            os.utime(texts / name, (time.time() - days * 86_400,) * 2)
+        stream("stream-word-count", source=texts)
+    assert_same_rows(words.word_totals(run).read(), [("fox", 1), ("hen", 1), ("owl", 1), ("red", 2)])
+
+
+def test_no_line_is_too_late_for_its_windows(spark, stream, run, tmp_path):
+    lines = Landing(spark, tmp_path, "text_lines")
+    for moments in ([datetime(2024, 3, 4, 12), datetime(2024, 3, 4, 7)], [datetime(2024, 3, 4, 6), datetime(1969, 1, 1, 3)]):
+        lines.add([(0, "a.txt", "owl", moment) for moment in moments])
+        stream("follow", "word-windows", source=lines.folder)
+    by_hour = words.window_counts(run).read().selectExpr("hour(window_start)", "cnt")
+    assert_same_rows(by_hour, [(2, 1), (3, 1), (5, 1), (6, 2), (7, 1), (11, 1), (12, 1)])
+
+
+def test_people_sql_starts_where_its_group_left_off(spark, stream, run, tmp_path):
+    topic, commits = Landing(spark, tmp_path, "person_messages"), Landing(spark, tmp_path, "group_offsets")
+    topic.add([(offset, "people", 0, None, f"a,b,{offset}".encode()) for offset in range(3)])
+    commits.add([(1, "mine", "people", 0, 2), (2, "other", "people", 0, 0)])
+    stream("people-sql", source=topic.folder, topic="people", commits=commits.folder, group="mine")
+    assert_same_rows(run.log("append").read().select("id"), [(2,)])
+
+
 def test_sensor_count_stamps_plain_text_lines(stream, run, texts):
     for name, text in {"a.txt": "a,1,2.5\nb,2,2.5\nc,3,NaN\nbad", "b.txt": "d,4,1"}.items():
         (texts / name).write_text(text)
@@ -105,8 +138,76 @@ def test_replay_log(call, database, tmp_path):
     assert [(event["replay_no"], event["file_no"], event["log_pos"]) for event in events] == [(1, 10, 4), (2, 10, 8)]
 
 
-def test_restore_gives_each_table_a_folder(spark, call, database, tmp_path):
-    call("restore", moment="2024-03-04T11:59", output=tmp_path / "restored", **database)
+@pytest.mark.parametrize("archived", [False, True])
+def test_replay_and_undo_skip_earlier_log_files(spark, call, database, tmp_path, monkeypatch, configure, archived):
+    log, plans, stored = database["changes"], [], ordered.stored
+    if archived:
+        log = tmp_path / "archive"
+        for _ in range(2):
+            call("archive-log", changes=database["changes"], output=log)
+        assert spark.read.parquet(str(log)).count() == 3
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr(ordered, "stored", lambda rows: plans.append(physical_plan(rows)) or stored(rows))
+    for job in ("replay-log", "undo-log"):
+        call(job, changes=log, file="log.10", output=tmp_path / job)
+    pruning = r"PartitionFilters: \[[^]]*file_no#\d+L? >= 10" if archived else r"GreaterThanOrEqual\(log_file,log.10\)"
+    assert [bool(re.search(pruning, plan)) for plan in plans] == [True, True]
+    assert len(written_lines(tmp_path / "replay-log")) == spark.read.parquet(str(tmp_path / "undo-log")).count() == 2
+
+
+def test_following_a_log_resumes_without_repeats(stream, run, database):
+    for _ in range(2):
+        stream("follow-log", changes=database["changes"], file="log.9", position=51)
+    assert_same_rows(capture.followed_events(run).select("file_no", "log_pos"), [(10, 4), (10, 8)])
+
+
+def test_a_snapshot_and_decoded_envelopes_make_a_replica(spark, call, stream, run, tmp_path):
+    for name in ("stock", "unlisted"):
+        table(spark, [("a", 1), ("a", 2)], "bin string, sku int").write.parquet(str(tmp_path / "server" / f"{name}.parquet"))
+    listed = {"tables": "d.stock", "key": "d.stock=bin,sku", "file": "log.1", "position": 4}
+    call("snapshot-server", source=tmp_path / "server", output=tmp_path / "snapshot", **listed)
+
+    topic, replica = Landing(spark, tmp_path, "change_messages"), changelog_jobs.Replica(spark, str(tmp_path / "replica"))
+    for sku, left in ((1, ['{"bin":"a","sku":2}']), (2, [])):
+        origin = {"db": "d", "table": "stock", "file": "log.1", "pos": 9, "row": sku}
+        delete = json.dumps({"op": "d", "before": {}, "source": origin})
+        topic.add([(sku, 0, json.dumps({"bin": "a", "sku": sku}), delete), (7, 0, "k", "cut off")])
+        stream("decode-envelopes", source=topic.folder, tables="d.stock")
+        call("merge-replica", snapshot=tmp_path / "snapshot", changes=run.log("changes").path, output=tmp_path / "replica")
+        assert [row.row_key for row in replica.read().collect()] == left
+    assert_same_rows(run.log("quarantine").read().select("msg_key", "value", "kind"), [("k", "cut off", "not_object")])
+    assert envelopes.decoded_messages(run).count() == 3
+
+
+def test_orders_follow_their_devices_from_run_to_run(spark, stream, run, tmp_path):
+    snapshot, changes = Landing(spark, tmp_path, "db_snapshot"), Landing(spark, tmp_path, "db_changes")
+    snapshot.add([(key, "f", "orders", '{"status":"open","device":"d1"}', "log.1", 4) for key in ("o1", "o2", "o3")])
+    steps = [
+        [(9, "devices", "d1", "c", '{"site":"north","status":"up"}'), (10, "orders", "o2", "u", '{"device":"d9"}')],
+        [(12, "devices", "d1", "u", '{"site":"south"}'), (11, "orders", "o3", "d", None), (8, "orders", "o2", "d", None)],
+    ]
+    for step in steps:
+        changes.add([(position, "log.1", 0, None, "f", *event, None, image) for position, *event, image in step])
+        stream("wide-orders", snapshot=snapshot.folder, changes=changes.folder, orders="f.orders", devices="f.devices")
+    expected = [("o1", "open", "d1", True, "south", None), ("o2", None, "d9", False, None, None)]
+    assert_same_rows(views.wide_orders(run), expected)
+
+
+def test_a_second_run_continues_the_stored_tables(spark, call, tmp_path):
+    lines, records, changes = (Landing(spark, tmp_path, name) for name in ("text_lines", "record_messages", "rule_changes"))
+    records.add([{"seq": seq, "value": f'{{"v":{seq},"source":"a"}}'} for seq in (1, 2)])
+    for day in (1, 2):
+        lines.add([(day, "a.txt", "owl", datetime(2024, 3, day))])
+        changes.add([{"seq": day, "op": "c", "after": (1, "a", "v", 0, str(day)), "source": {"db": "app", "table": "rules"}}])
+        call("merge-word-counts", source=lines.folder, output=tmp_path / "totals")
+        call("backfill-rules", records=records.folder, rules=changes.folder, output=tmp_path / "passing")
+        assert_same_rows(word_totals(spark, str(tmp_path / "totals")).read().select("cnt"), [(day,)])
+        assert_same_rows(PublishedRecords(spark, str(tmp_path / "passing")).read().select("seq"), [(day,)])
+
+
+@pytest.mark.parametrize("moment", ["2024-03-04T11:59", "2024-03-04T13:59+02:00"])
+def test_restore_gives_each_table_a_folder(spark, call, database, tmp_path, moment):
+    call("restore", moment=moment, output=tmp_path / "restored", **database)
     rows = spark.read.parquet(str(tmp_path / "restored" / "by_db_name=d" / "by_table_name=kept"))
     assert_same_rows(rows, [("d", "kept", "k", "{}", None, "deleted")])
 

@@ -1,15 +1,22 @@
 """Rows of Kafka and JDBC sources take the shapes of the raw tables. The messages are made up."""
 
+import json
 from datetime import UTC, datetime
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, table
-from weirgate.sources import kafka
-from weirgate.sources.jdbc import as_snapshot
+from weirgate.cli import build_parser, kafka_options
+from weirgate.jobs.snapshot import as_snapshot
+from weirgate.operators.changelog import TableName
+from weirgate.operators.rules import decode_changes
+from weirgate.sources import jdbc, kafka
 from weirgate.sources.tables import SCHEMAS
 
 KAFKA_ROW = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+CONTACTS = TableName("crm", "contacts")
 NOON = datetime(2024, 3, 4, 12)
 COMMITTED = datetime(1970, 1, 1, 0, 0, 1)
 IMAGE = '{"id":7,"source":"a","parameter":"v","operator":2,"value":"x","cost":1.50}'
@@ -33,13 +40,41 @@ def test_person_messages(spark):
 
 
 def test_record_messages(spark):
-    expected = (1_709_553_600_000_000, 3, 0, '{"id":7}', "\N{REPLACEMENT CHARACTER}", NOON, NOON)
+    expected = (3, 3, 0, '{"id":7}', "\N{REPLACEMENT CHARACTER}", NOON, NOON)
     check(kafka.as_record_messages(topic(spark, b"\xff")), "record_messages", [expected])
 
 
 def test_rule_changes(spark):
     expected = (0, "c", None, (7, "a", "v", 2, "x"), ("app", "rules", "log.12", 4, 1), COMMITTED, NOON)
-    check(kafka.as_rule_changes(topic(spark, ENVELOPE.encode())), "rule_changes", [expected])
+    check(kafka.as_rule_changes(topic(spark, ENVELOPE.encode())).drop("unreadable"), "rule_changes", [expected])
+
+
+def test_messages_of_one_moment_get_their_own_seq(spark):
+    assert kafka.as_record_messages(topic(spark, b"a", b"b")).select("seq").distinct().count() == 2
+
+
+def test_wrapped_envelopes_decode_and_unreadable_ones_are_not_lost(spark):
+    values = [f'{{"schema":{{}},"payload":{ENVELOPE}}}', ENVELOPE[:-9], '{"op":"c"}', '{"ts_ms":1}']
+    messages = topic(spark, *[value.encode() for value in values], None)
+    decoded = decode_changes(kafka.as_rule_changes(messages)).select("seq", "id", "error")
+    assert_same_rows(decoded, [(0, 7, None), (1, None, "not_object"), (2, None, "bad_source")])
+    for strict in (decode_changes(kafka.as_rule_changes(messages), strict=True), kafka.as_db_changes(messages)):
+        with pytest.raises(SparkRuntimeException, match="bad input"):
+            strict.collect()
+
+
+def test_commits_become_start_offsets_and_batches_have_a_size():
+    source = "kafka://broker.example:9092/people"
+    required = [f"--{name}={source}" for name in ("source", "topic", "commits", "output", "checkpoint")]
+    given = ["--group=audit", "--partitions=3", "--kafka-option=kafka.sasl.mechanism=PLAIN"]
+    assert kafka_options(build_parser().parse_args(["read-topic", *required, *given]), source, {1: 70}) == {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "people",
+        "groupIdPrefix": "audit",
+        "startingOffsets": '{"people": {"0": -2, "1": 70, "2": -2}}',
+        "maxOffsetsPerTrigger": "1000000",
+        "kafka.sasl.mechanism": "PLAIN",
+    }
 
 
 def test_db_changes_keep_their_images_as_written(spark):
@@ -48,6 +83,26 @@ def test_db_changes_keep_their_images_as_written(spark):
 
 
 def test_snapshot_of_a_table(spark):
-    snapshot = as_snapshot(table(spark, [(1, None)], "id int, name string"), "crm", "contacts", "id", "log.3", 9)
+    snapshot = as_snapshot(table(spark, [(1, None)], "id int, name string"), CONTACTS, ["id"], "log.3", 9)
     assert snapshot.schema.simpleString() == StructType.fromDDL(SCHEMAS["db_snapshot"]).simpleString()
     assert_same_rows(snapshot.drop("taken_at"), [("1", "crm", "contacts", '{"id":1,"name":null}', "log.3", 9)])
+
+
+def test_snapshots_take_any_key_and_lose_no_value(spark):
+    moment = NOON.replace(microsecond=1)
+    schema = "`a.b` int, note string, ratio double, at timestamp_ntz, zoned timestamp"
+    rows = table(spark, [(None, "two\nlines", float("nan"), moment, moment.replace(tzinfo=UTC))], schema)
+    keys = {(): None, ("a.b", "ratio"): '{"a.b":null,"ratio":"NaN"}', ("at",): moment.isoformat()}
+    for key, row_key in keys.items():
+        found = as_snapshot(rows, CONTACTS, key, "log.3", 9).first()
+        assert found.row_key == row_key
+    times = {"at": moment.isoformat(), "zoned": f"{moment.isoformat()}Z"}
+    assert json.loads(found.image) == {"a.b": None, "note": "two\nlines", "ratio": "NaN", **times}
+
+
+def test_keys_and_ranges_of_a_server(spark):
+    catalog = [("d", "items", 2, "line"), ("d", "items", 1, "order"), ("d", "log", None, None)]
+    schema = "db_name string, table_name string, place int, key_column string"
+    assert jdbc.primary_keys(table(spark, catalog, schema)) == {("d", "items"): ["order", "line"], ("d", "log"): []}
+    rows = spark.range(50).selectExpr("nullif(string(id), '7') AS `order`")
+    assert sum(rows.where(condition).count() for condition in jdbc.hash_ranges(["order"], 3)) == 50

@@ -1,24 +1,30 @@
 """The command line: ``python -m weirgate <job> ...``."""
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from weirgate import folders
 from weirgate.jobs import changelog as changelog_jobs
 from weirgate.jobs import words as word_jobs
-from weirgate.operators.changelog import TableName
-from weirgate.operators.rules import RULE_TABLE
+from weirgate.jobs.records import collect_dead_letters
+from weirgate.jobs.rules import PublishedRecords
+from weirgate.jobs.snapshot import take_snapshot
+from weirgate.operators.changelog import TableName, undo
+from weirgate.operators.offsets import from_starts
+from weirgate.operators.rule_filter import RuleBook
+from weirgate.operators.rules import RULE_TABLE, valid_changes
 from weirgate.queries.catalog import all_queries
 from weirgate.session import build_session
 from weirgate.sinks.files import write_table
 from weirgate.sources import jdbc, kafka
 from weirgate.sources.tables import read_path, stream_path
 from weirgate.sources.text import socket_lines, stream_lines
-from weirgate.streaming import capture, messages, people, rules, sensors, sql, words
+from weirgate.streaming import capture, envelopes, messages, people, rules, sensors, sql, views, words
 from weirgate.streaming.runs import StreamRun
 
 Options = argparse.Namespace
@@ -28,10 +34,12 @@ _FROM_KAFKA = {
     "rule_changes": kafka.as_rule_changes,
     "person_messages": kafka.as_person_messages,
     "db_changes": kafka.as_db_changes,
+    "change_messages": kafka.as_change_messages,
 }
 # Jobs that need nothing but one stream, with the raw table whose rows it holds.
 _FOLLOWERS = {
     "record-landing": (messages.start_record_landing, "record_messages"),
+    "whole-transactions": (envelopes.start_transaction_release, "change_messages"),
     "latest-people": (people.start_upserts, "person_messages"),
     "name-counts": (people.start_retract_counts, "person_messages"),
     "sensor-states": (sensors.start_sensor_states, "sensor_lines"),
@@ -43,15 +51,52 @@ _FOLLOWERS = {
 }
 _LANDING = "landing folder of Parquet files, or kafka://SERVERS/TOPIC"
 _TEXT = "landing folder of text files, or socket://HOST:PORT"
+_SETTINGS = {"action": "append", "type": lambda text: text.split("=", 1), "default": [], "metavar": "NAME=VALUE"}
 
 
-def _stream(spark: SparkSession, options: Options, source: str, table: str) -> DataFrame:
+def kafka_options(options: Options, source: str, starts: Mapping[int, int] | None = None) -> dict[str, str]:
+    """The reader's options for an address ``kafka://SERVERS/TOPIC``."""
     address = urlsplit(source)
-    if address.scheme == "kafka":
-        if table not in _FROM_KAFKA:
-            raise ValueError(f"{table} is read from a landing folder and not from a topic")
-        return _FROM_KAFKA[table](kafka.stream_topic(spark, address.netloc, address.path.lstrip("/"), options.group))
-    return stream_path(spark, source, table, options.files_per_batch)
+    topic = address.path.lstrip("/")
+    settings = kafka.topic_options(address.netloc, topic, options.group, options.messages_per_batch)
+    if starts:
+        if not options.partitions:
+            raise ValueError("starting a topic from commits needs its number of --partitions")
+        settings |= kafka.starting_offsets(topic, starts, options.partitions)
+    return settings | dict(options.kafka_option)
+
+
+def _stream(
+    spark: SparkSession, options: Options, source: str, table: str, starts: Mapping[int, int] | None = None
+) -> DataFrame:
+    if urlsplit(source).scheme != "kafka":
+        return stream_path(spark, source, table, options.files_per_batch)
+    if table not in _FROM_KAFKA:
+        raise ValueError(f"{table} is read from a landing folder and not from a topic")
+    return _FROM_KAFKA[table](kafka.stream_topic(spark, kafka_options(options, source, starts)))
+
+
+def _group_starts(spark: SparkSession, options: Options) -> dict[int, int]:
+    """Where the consumer group stood when the job first ran. Later commits do not move a job that has begun."""
+    if not options.commits:
+        return {}
+    return messages.pinned_starts(_run(spark, options), _commits(spark, options), options.topic, options.group)
+
+
+def _commits(spark: SparkSession, options: Options) -> DataFrame:
+    return read_path(spark, options.commits, "group_offsets")
+
+
+def _records_and_rules(spark: SparkSession, options: Options, ordered: bool) -> tuple[DataFrame, DataFrame]:
+    if ordered and "kafka" in (urlsplit(options.records).scheme, urlsplit(options.rules).scheme):
+        raise ValueError("topics share no arrival clock; use rule-filter --unordered")
+    records = _stream(spark, options, options.records, "record_messages")
+    return records, _stream(spark, options, options.rules, "rule_changes")
+
+
+def _database(spark: SparkSession, options: Options) -> tuple[DataFrame, StreamRun, DataFrame]:
+    changes = _stream(spark, options, options.changes, "db_changes")
+    return changes, _run(spark, options), read_path(spark, options.snapshot, "db_snapshot")
 
 
 def _lines(spark: SparkSession, options: Options) -> DataFrame:
@@ -68,34 +113,84 @@ def _run(spark: SparkSession, options: Options) -> StreamRun:
 
 def rule_filter(spark: SparkSession, options: Options) -> StreamingQuery:
     """Filter JSON records by rules that a change feed alters meanwhile."""
-    if not options.unordered and "kafka" in (urlsplit(options.records).scheme, urlsplit(options.rules).scheme):
-        raise ValueError("topics share no arrival clock; pass --unordered")
     start = rules.start_unordered_filter if options.unordered else rules.start_rule_filter
-    records = _stream(spark, options, options.records, "record_messages")
-    envelopes = _stream(spark, options, options.rules, "rule_changes")
-    return start(records, envelopes, _run(spark, options), options.table, options.strict)
+    streams = _records_and_rules(spark, options, ordered=not options.unordered)
+    return start(*streams, _run(spark, options), options.table, options.strict)
+
+
+def verdict_windows(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Keep hourly counts of the rule filter's verdicts."""
+    streams = _records_and_rules(spark, options, ordered=True)
+    return rules.start_verdict_windows(*streams, _run(spark, options), options.table)
+
+
+def backfill_rules(spark: SparkSession, options: Options) -> None:
+    """Bring a stored table of passing records in line with the current rules."""
+    book = RuleBook(valid_changes(read_path(spark, options.rules, "rule_changes"), options.table))
+    actions = PublishedRecords(spark, options.output).backfill(read_path(spark, options.records, "record_messages"), book)
+    actions.groupBy("action").count().show()
+
 
+def dead_letters(spark: SparkSession, options: Options) -> None:
+    """Add the unreadable records, person messages and sensor lines to one stored table."""
+    feeds = {"record_messages": options.records, "person_messages": options.people, "sensor_lines": options.sensors}
+    collect_dead_letters(*[read_path(spark, path, table) for table, path in feeds.items()], options.output)
 
-def snapshot_table(spark: SparkSession, options: Options) -> None:
-    """Read one database table over JDBC into snapshot rows."""
-    table = TableName.parse(options.table)
-    rows = jdbc.read_in_ranges(spark, options.url, options.table, options.key, options.connections)
-    snapshot = jdbc.as_snapshot(rows, table.db, table.table, options.key, options.file, options.position)
-    write_table(snapshot, options.output)
+
+def snapshot_server(spark: SparkSession, options: Options) -> None:
+    """Write all tables of a server, or the listed ones, as one snapshot."""
+    login, source = dict(options.option), options.source
+    if source.startswith("jdbc:"):
+        keys = {TableName(*name): key for name, key in jdbc.list_tables(spark, source, login).items()}
+        keys |= dict(options.key)
+        tables = {
+            name: jdbc.read_in_ranges(spark, source, name.db, name.table, keys[name], options.connections, login)
+            for name in options.tables or keys
+        }
+    else:
+        files = [name for name in folders.children(spark, source) if name.endswith(".parquet")]
+        names = options.tables or [TableName(options.database, name.removesuffix(".parquet")) for name in files]
+        tables = {name: spark.read.options(**login).parquet(f"{source}/{name.table}.parquet") for name in names}
+        keys = dict(options.key)
+    take_snapshot(tables, keys, options.file, options.position, options.output)
+
+
+def decode_envelopes(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Turn a topic of raw change envelopes into a change log."""
+    stream = _stream(spark, options, options.source, "change_messages")
+    return envelopes.start_decoding(stream, _run(spark, options), options.tables, options.strict)
 
 
 def capture_database(spark: SparkSession, options: Options) -> StreamingQuery:
     """Write a snapshot and then every later change as tagged lines."""
-    changes = _stream(spark, options, options.changes, "db_changes")
-    snapshot = read_path(spark, options.snapshot, "db_snapshot")
-    return capture.start_capture(changes, _run(spark, options), snapshot, options.tables, options.tag)
+    return capture.start_capture(*_database(spark, options), options.tables, options.tag)
 
 
 def replicate(spark: SparkSession, options: Options) -> StreamingQuery:
     """Keep a replica of captured tables current."""
-    changes = _stream(spark, options, options.changes, "db_changes")
-    snapshot = read_path(spark, options.snapshot, "db_snapshot")
-    return capture.start_replica(changes, _run(spark, options), snapshot, options.tables)
+    return capture.start_replica(*_database(spark, options), options.tables)
+
+
+def order_costs(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Keep the number and cost of the captured work orders of each device and status."""
+    return views.start_cost_totals(*_database(spark, options), TableName.parse(options.orders))
+
+
+def wide_orders(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Keep the captured work orders joined to their devices."""
+    return views.start_wide_orders(*_database(spark, options), *map(TableName.parse, (options.orders, options.devices)))
+
+
+def merge_replica(spark: SparkSession, options: Options) -> None:
+    """Merge stored changes into a replica, which starts from the snapshot if it is new."""
+    replica = changelog_jobs.Replica(spark, options.output)
+    replica.load(read_path(spark, options.snapshot, "db_snapshot"))
+    replica.merge(read_path(spark, options.changes, "db_changes"))
+
+
+def archive_log(spark: SparkSession, options: Options) -> None:
+    """Add new and late changes to an archive by log file."""
+    changelog_jobs.LogArchive(spark, options.output).add(read_path(spark, options.changes, "db_changes"))
 
 
 def replay_log(spark: SparkSession, options: Options) -> None:
@@ -104,6 +199,17 @@ def replay_log(spark: SparkSession, options: Options) -> None:
     changelog_jobs.replay_log(changes, options.file, options.position, options.output)
 
 
+def undo_log(spark: SparkSession, options: Options) -> None:
+    """Write the inverse changes that roll the database back to the start of a log file."""
+    write_table(undo(read_path(spark, options.changes, "db_changes"), options.file), options.output)
+
+
+def follow_log(spark: SparkSession, options: Options) -> StreamingQuery:
+    """List a growing change log from a position onward."""
+    changes = _stream(spark, options, options.changes, "db_changes")
+    return capture.start_log_follower(changes, _run(spark, options), options.file, options.position)
+
+
 def restore(spark: SparkSession, options: Options) -> None:
     """Write all captured tables as they stood at a moment."""
     snapshot = read_path(spark, options.snapshot, "db_snapshot")
@@ -116,6 +222,11 @@ def word_count(spark: SparkSession, options: Options) -> None:
     word_jobs.count_words_in_files(spark, options.source, options.output, options.parallelism)
 
 
+def merge_word_counts(spark: SparkSession, options: Options) -> None:
+    """Add the days that a stored table of word totals lacks."""
+    word_jobs.merge_days(word_jobs.word_totals(spark, options.output), read_path(spark, options.source, "text_lines"))
+
+
 def live_word_count(spark: SparkSession, options: Options) -> StreamingQuery:
     """Emit a word's new total at every occurrence."""
     return words.start_live_count(_lines(spark, options), _run(spark, options))
@@ -128,21 +239,22 @@ def stream_word_count(spark: SparkSession, options: Options) -> StreamingQuery:
 
 def people_sql(spark: SparkSession, options: Options) -> StreamingQuery:
     """Feed raw, retract and append outputs from a row-by-row query over person messages."""
-    stream = _stream(spark, options, options.source, "person_messages")
+    starts = _group_starts(spark, options)
+    stream = from_starts(_stream(spark, options, options.source, "person_messages", starts), options.topic, starts)
     return sql.start_people_sql(stream, _run(spark, options), options.topic, options.statement, options.strict)
 
 
 def adhoc_sql(spark: SparkSession, options: Options) -> StreamingQuery:
     """Keep the result of any query over person messages as additions and retractions."""
     stream = _stream(spark, options, options.source, "person_messages")
-    return sql.start_adhoc_sql(stream, _run(spark, options), options.statement)
+    return sql.start_adhoc_sql(stream, _run(spark, options), options.statement, options.recompute)
 
 
 def read_topic(spark: SparkSession, options: Options) -> StreamingQuery:
     """Read a topic as text from where a consumer group left off."""
-    stream = _stream(spark, options, options.source, "person_messages")
-    commits = read_path(spark, options.commits, "group_offsets")
-    return messages.start_topic_reader(stream, _run(spark, options), commits, options.topic, options.group)
+    stream = _stream(spark, options, options.source, "person_messages", _group_starts(spark, options))
+    run = _run(spark, options)
+    return messages.start_topic_reader(stream, run, _commits(spark, options), options.topic, options.group)
 
 
 def sensor_count(spark: SparkSession, options: Options) -> StreamingQuery:
@@ -166,6 +278,11 @@ def query(spark: SparkSession, options: Options) -> None:
         result.show(truncate=80)
 
 
+def _primary_key(text: str) -> tuple[TableName, list[str]]:
+    table, columns = text.split("=", 1)
+    return TableName.parse(table), [column for column in columns.split(",") if column]
+
+
 def _streaming_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", required=True, help="folder for the job's outputs")
@@ -173,7 +290,9 @@ def _streaming_options() -> argparse.ArgumentParser:
     shared.add_argument("--interval", default="500 milliseconds", help="time between batches")
     shared.add_argument("--once", action="store_true", help="work off what has arrived, then end")
     shared.add_argument("--parallelism", type=int, help="number of shuffle partitions")
-    shared.add_argument("--files-per-batch", type=int, help="most files that one batch takes")
+    shared.add_argument("--files-per-batch", type=int, default=1000, help="most files that one batch takes")
+    shared.add_argument("--messages-per-batch", type=int, default=kafka.MESSAGES_PER_BATCH, help="likewise for a topic")
+    shared.add_argument("--kafka-option", **_SETTINGS, help="further option of Spark's Kafka source")
     shared.add_argument("--group", default="weirgate", help="consumer group")
     return shared
 
@@ -194,14 +313,25 @@ def build_parser() -> argparse.ArgumentParser:
 
     strict = {"action": "store_true", "help": "fail on bad input instead of quarantining it"}
     tables = {"nargs": "+", "type": TableName.parse, "default": (), "help": "db.table names; all by default"}
-    snapshot, log, new_folder = "Parquet rows of the snapshot", "Parquet rows of the change log", "folder to create"
+    watched = {"type": TableName.parse, "default": RULE_TABLE, "help": "the db.table of the rules"}
+    position = {"type": int, "default": 0, "help": "first position in that file"}
+    partitions = {"type": int, "help": "number of partitions of a Kafka topic that starts from commits"}
+    snapshot, log, new_folder = "Parquet rows of the snapshot", "stored change log or its archive", "folder to create"
+    rows, kept, commits = "Parquet rows", "table to create or continue", "Parquet rows of committed offsets"
 
     command = add(rule_filter, streaming=True, records=_LANDING, rules=_LANDING)
-    command.add_argument("--table", type=TableName.parse, default=RULE_TABLE, help="the watched db.table")
+    command.add_argument("--table", **watched)
     command.add_argument("--unordered", action="store_true", help="the inputs share no clock; use the newest rules")
     command.add_argument("--strict", **strict)
+    add(verdict_windows, streaming=True, records=_LANDING, rules=_LANDING).add_argument("--table", **watched)
+    add(backfill_rules, records=rows, rules=rows, output=kept).add_argument("--table", **watched)
+    add(dead_letters, records=rows, people=rows, sensors=rows, output=kept)
 
-    command = add(snapshot_table, url="JDBC URL", table="db.table", key="numeric primary key", output=new_folder)
+    command = add(snapshot_server, source="JDBC URL, or folder of TABLE.parquet", output=new_folder)
+    command.add_argument("--option", **_SETTINGS, help="option of the source, such as user or password")
+    command.add_argument("--database", default="default", help="the database that a folder stands for")
+    command.add_argument("--tables", **tables)
+    command.add_argument("--key", action="append", type=_primary_key, default=[], help="db.table=COLUMN,COLUMN")
     command.add_argument("--file", required=True, help="the server's log file, noted before this job starts")
     command.add_argument("--position", type=int, required=True, help="the position in that file")
     command.add_argument("--connections", type=int, default=8, help="number of key ranges read side by side")
@@ -210,20 +340,34 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--tag", default="mysql")
     add(replicate, streaming=True, snapshot=snapshot, changes=_LANDING).add_argument("--tables", **tables)
     command = add(replay_log, changes=log, file="log file to start in", output=new_folder)
-    command.add_argument("--position", type=int, default=0, help="first position in that file")
+    command.add_argument("--position", **position)
+    add(follow_log, streaming=True, changes=_LANDING, file="log file to start in").add_argument("--position", **position)
+    add(undo_log, changes=log, file="first log file to undo", output=new_folder)
+    add(archive_log, changes=log, output=kept)
+    add(merge_replica, snapshot=snapshot, changes=log, output=kept)
+    add(order_costs, streaming=True, snapshot=snapshot, changes=_LANDING, orders="db.table")
+    add(wide_orders, streaming=True, snapshot=snapshot, changes=_LANDING, orders="db.table", devices="db.table")
+    command = add(decode_envelopes, streaming=True, source=_LANDING)
+    command.add_argument("--tables", **tables)
+    command.add_argument("--strict", **strict)
     command = add(restore, snapshot=snapshot, changes=log, output=new_folder)
     command.add_argument("--moment", type=datetime.fromisoformat, required=True, help="UTC, as 2024-03-08T00:00")
 
     command = add(word_count, source="text file or folder", output=new_folder)
     command.add_argument("--parallelism", type=int, help="number of tasks that split lines")
+    add(merge_word_counts, source="Parquet rows of whole days of lines", output=kept)
     add(live_word_count, streaming=True, source=_TEXT)
     add(stream_word_count, streaming=True, source=_TEXT)
 
     command = add(people_sql, streaming=True, source=_LANDING, topic="topic to read")
     command.add_argument("--statement", default=sql.SELECT_PEOPLE, help="query over the table people")
     command.add_argument("--strict", **strict)
-    add(adhoc_sql, streaming=True, source=_LANDING, statement="query over the table people")
-    add(read_topic, streaming=True, source=_LANDING, topic="topic to read", commits="Parquet rows of committed offsets")
+    command.add_argument("--commits", help=f"{commits}, to start where the group left off")
+    command.add_argument("--partitions", **partitions)
+    command = add(adhoc_sql, streaming=True, source=_LANDING, statement="query over the table people")
+    command.add_argument("--recompute", action="store_true", help="allow a query that needs all people in every batch")
+    command = add(read_topic, streaming=True, source=_LANDING, topic="topic to read", commits=commits)
+    command.add_argument("--partitions", **partitions)
 
     command = add(sensor_count, streaming=True, source=_TEXT)
     command.add_argument("--stamped", action="store_true", help="the source holds Parquet files with a seq")
