@@ -147,8 +147,36 @@ def db_changes(rng):
     return _with_copies(rng, [row(*place) for place in rng.sample(places, len(places))])
 
 
+def change_messages(rng):
+    def mostly(usual, *others):
+        return rng.choice(others) if rng.random() < 0.04 else usual
+
+    def written(body):
+        body = rng.choice([body, body, {"schema": None, "payload": mostly(body, json.dumps(body), None)}])
+        text = json.dumps(body, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5).replace("6.5", "6.50")
+        return mostly(text, None, text[:-1], "[]", "{}")
+
+    def transaction_id():
+        return mostly(rng.choice([0, str(rng.randrange(70)), rng.randrange(70)]), None, "x", -1, "007")
+
+    def envelope():
+        origin = {"db": mostly("d", None), "table": rng.choice(TEXTS), "file": mostly("log.9", "log.09", "log", 7.5)}
+        origin |= {"pos": mostly(4, "4", 4.0, 10**18), "row": mostly(rng.randrange(6), 2**31), "ts_ms": mostly(9, 10**17)}
+        before, after = (mostly({"cost": 6.5, "note": "a b"}, None, "{}") for _ in range(2))
+        change = {"op": mostly(rng.choice("crudt"), None, "x"), "before": before, "after": after}
+        return change | {"source": mostly(origin, json.dumps(origin)), "transaction": mostly({"id": transaction_id()}, 1)}
+
+    def row(offset):
+        marker = {"status": mostly("END", "BEGIN"), "id": transaction_id(), "event_count": mostly(rng.randrange(5), "x")}
+        key = mostly(rng.choice([{"code": "a b"}, {"bin": "a b", "sku": 6.5}, {"id": [1, 2]}]), {"id": None})
+        value = written(marker if rng.random() < 0.15 else envelope())
+        return offset, rng.randrange(3), written(key), value, START + timedelta(hours=rng.randrange(30))
+
+    return _with_copies(rng, [row(offset) for offset in _stamps(rng, 700)])
+
+
 def write_odd_tables(folder, seed=0):
     feeds = (record_messages, rule_changes, person_messages, group_offsets, sensor_lines, text_lines)
-    for make in (*feeds, db_snapshot, db_changes):
+    for make in (*feeds, db_snapshot, db_changes, change_messages):
         rows = make(random.Random(f"{make.__name__}-{seed}"))
         pq.write_table(arrow_table(rows, make.__name__), Path(folder, f"{make.__name__}.parquet"))

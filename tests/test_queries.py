@@ -1,4 +1,8 @@
-"""Each query that SQL can state returns just what its SQL does."""
+"""Each query that SQL can state returns just what its SQL does.
+
+All run as they would on a cluster: with sliced windows and salted joins, on tables of several files.
+The tests of recovery run the streaming jobs once more, on tables of one file.
+"""
 
 from pathlib import Path
 
@@ -12,9 +16,8 @@ from weirgate.sources.tables import SCHEMAS
 
 STATED = {name: query for name, query in all_queries().items() if stated_sql(query)}
 
-# One user of each plan that only large inputs get. ``--plans salted`` forces them on every test.
-WITH_LARGE_PLANS = [
-    "rule_filter_asof",
+# One user of each plain window and join that small inputs get instead.
+WITH_SMALL_PLANS = [
     "rule_change_audit",
     "record_device_lookup",
     "row_history",
@@ -23,7 +26,6 @@ WITH_LARGE_PLANS = [
     "running_word_count",
     "word_pair_counts",
 ]
-IN_ANY_ORDER = ["database_capture_job", "topic_read_from_offsets", "people_retract_counts", "sensor_state_stream"]
 ON_SAMPLE_TABLES = [
     "rule_filter_asof",
     "parse_json_records",
@@ -35,18 +37,31 @@ ON_SAMPLE_TABLES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def split_dir(data_dir, tmp_path_factory):
+    """The tables shuffled into three files each."""
+    folder = tmp_path_factory.mktemp("split")
+    for table in SCHEMAS:
+        rows = pq.read_table(f"{data_dir}/{table}.parquet")
+        (folder / f"{table}.parquet").mkdir()
+        for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(rows.num_rows), 3)):
+            pq.write_table(rows.take(part), folder / f"{table}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
 def check(spark, folder, name):
     expected = duck(folder, stated_sql(STATED[name]))
+    assert expected.num_rows, "an empty expectation proves nothing"
     assert_same_table(STATED[name](spark, folder), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    check(spark, data_dir, name)
+def test_query_matches_its_sql(spark, split_dir, large_plans, name):
+    check(spark, split_dir, name)
 
 
-@pytest.mark.parametrize("name", WITH_LARGE_PLANS)
-def test_large_plans_give_the_same_rows(spark, data_dir, large_plans, name):
+@pytest.mark.parametrize("name", WITH_SMALL_PLANS)
+def test_small_plans_give_the_same_rows(spark, data_dir, name):
     check(spark, data_dir, name)
 
 
@@ -55,16 +70,6 @@ def test_query_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
     check(spark, sample_dir, name)
 
 
-@pytest.mark.parametrize("name", IN_ANY_ORDER)
-def test_streaming_the_files_of_a_shuffled_table(spark, data_dir, tmp_path, name):
-    for table in SCHEMAS:
-        rows = pq.read_table(f"{data_dir}/{table}.parquet")
-        (tmp_path / f"{table}.parquet").mkdir()
-        for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(rows.num_rows), 3)):
-            pq.write_table(rows.take(part), tmp_path / f"{table}.parquet" / f"{number}.parquet")
-    check(spark, str(tmp_path), name)
-
-
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in all_queries() if f"`{name}`" not in listing] == []

@@ -1,4 +1,7 @@
-"""Streaming jobs lose and double nothing when they die in the middle of a batch."""
+"""Streaming jobs lose and double nothing when they die in the middle of a batch.
+
+Checkpoints are written as on a cluster here, with their checksums.
+"""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same_table, duck
 from weirgate import folders
 from weirgate.queries.catalog import all_queries, stated_sql
+from weirgate.session import LOCAL_CHECKPOINTS
 from weirgate.streaming.runs import StreamRun
 
 # Each job dies right after it has published this folder, with its checkpoint and any further
@@ -18,11 +22,29 @@ LAST_WRITES = {
     "sensor_windows_stream": "late/batch=1",
     "change_aggregate_stream": "orders/merges/batch=2",
     "rule_filter_job": "feeds/batch=1",
+    "verdict_windows_stream": "judged/merges/batch=1",
+    "database_capture_job": "ledger/merges/batch=1",
+    "render_changes": "batch=1",
+    "changelog_follow_job": "lines/batch=1",
+    "replica_upsert_stream": "replica/merges/batch=2",
+    "change_join_stream": "orders_by_device/merges/batch=2",
+    "envelope_decode_job": "notices/batch=1",
+    "transaction_release_stream": "transactions/merges/batch=1",
+    "topic_read_from_offsets": "messages/batch=1",
+    "people_upsert_stream": "quarantine/merges/batch=1",
+    "people_retract_counts": "totals/merges/batch=1",
+    "sensor_count_job": "totals/merges/batch=1",
+    "record_count_restore": "lanes/merges/batch=1",
+    "sensor_state_stream": "states/merges/batch=1",
+    "sensor_jump_alerts_stream": "states/merges/batch=1",
+    "sensor_sessions_stream": "ledger/merges/batch=1",
+    "word_windows_stream": "windows/merges/batch=1",
 }
 
 
 @pytest.mark.parametrize("name", LAST_WRITES)
-def test_result_after_a_crash(spark, data_dir, monkeypatch, name):
+def test_result_after_a_crash(spark, data_dir, monkeypatch, configure, name):
+    configure(dict.fromkeys(LOCAL_CHECKPOINTS))
     rename, start, crashes = folders.rename, StreamRun.start, []
 
     def rename_then_die(session, source, target):
@@ -32,6 +54,8 @@ def test_result_after_a_crash(spark, data_dir, monkeypatch, name):
 
     def start_and_restart(run, *arguments, **options):
         query = start(run, *arguments, **options)
+        if run.interval:
+            return query
         try:
             query.awaitTermination()
         except StreamingQueryException as error:
