@@ -89,24 +89,19 @@ def test_merging_the_log_as_it_was_captured_equals_one_merge(spark, data_dir, tm
     assert_same_rows(replica.read(), duck(data_dir, REPLICA_MERGE_SQL))
 
 
-def bytes_read(spark):
-    return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
-
-
-def test_a_small_batch_reads_about_as_much_of_100_times_the_state(spark, tmp_path, configure):
-    # Vectored reads would escape the file system's count.
-    configure({SMALL_INPUT_SETTING: "0", "parquet.hadoop.vectored.io.enabled": "false"})
-
-    def cost(n_words):
-        counts = RunningCounts(StreamRun(spark, str(tmp_path / str(n_words)), "unused"), "word", "string")
-        counts.advance(spark.range(n_words).selectExpr("conv(xxhash64(id), 10, 36) AS word"), 0)
-        before = bytes_read(spark)
-        found = counts.advance(spark.range(-1, 4).selectExpr("conv(xxhash64(id), 10, 36) AS word"), 1)
-        assert_same_rows(found.drop("word"), [(0, 1), *[(1, 1)] * 4])
-        return bytes_read(spark) - before
-
-    # What grows is Parquet's index of pages, at a thousandth of the rows.
-    assert cost(2_000_000) < 3 * cost(20_000)
+def rows_scanned(collected):
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
+@pytest.mark.parametrize("n_words", [4_000, 400_000])
+def test_a_small_batch_reads_a_page_for_each_key_whatever_the_size_of_the_state(spark, run, configure, n_words):
+    configure({SMALL_INPUT_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    counts, word = RunningCounts(run, "word", "string"), "conv(xxhash64(id), 10, 36) AS word"
+    counts.advance(spark.range(n_words).selectExpr(word), 0)
+    found = counts.advance(spark.range(-1, 4).selectExpr(word), 1).drop("word")
+    assert_same_rows(found.collect(), [(0, 1), *[(1, 1)] * 4])
+    assert 1000 <= rows_scanned(found) <= 5 * 1000 + 20
 
 
 @pytest.mark.parametrize("n_keys", [0, 3, 2000])
