@@ -61,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table, which cuts their lineage and lets readers prune columns."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**folders.WITHOUT_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

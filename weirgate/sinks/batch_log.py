@@ -52,9 +52,10 @@ class BatchLog:
             rows.write.format("noop").mode("append").save()
         else:
             with folders.publishing(self.spark, self.folder(batch)) as draft:
-                rows.write.format(self.format).partitionBy(*self.partition_by).save(draft, **self.options)
+                writer = rows.write.format(self.format).options(**folders.WITHOUT_MARKER, **self.options)
+                writer.partitionBy(*self.partition_by).save(draft)
                 if receipt is not None:
-                    receipt.write.parquet(f"{draft}/_receipt")
+                    receipt.write.options(**folders.WITHOUT_MARKER).parquet(f"{draft}/_receipt")
         return rows.sparkSession.read.format(self.format).schema(rows.schema).load(self.folder(batch))
 
     def read_batch(self, batch: int, schema: StructType | str) -> DataFrame:
