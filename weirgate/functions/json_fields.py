@@ -23,10 +23,12 @@ _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _ESCAPE = r'(\\["\\])|\\(?=[/bfnrt]|u[0-9a-fA-F]{4})'
 
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_OBJECT = rf'\A\{{(?:{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_NUMBER}|true|false)(?:, ?+(?=")|\}}\z))++\z'
-# In a plain object: a member's name, its value less any closing quote, and that value's text.
-_PLAIN_MEMBER = r'\G[{,] ?+"([^"]*+)": ?+("?+((?<=")[^"]*+|[^,}]++))"?+'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_BARE_VALUE = rf"{_NUMBER}|true|false"
+# The next member of a plain object as its name and its string or bare value, or the closing brace, or any other rest.
+_PLAIN_PART = (
+    rf'\G(?:(?:\A\{{|(?!\A), ?+)"({_PLAIN_TEXT})": ?+(?:"({_PLAIN_TEXT})"|({_BARE_VALUE}))|(?!\A)(\}})\z|(?s:.++))'
+)
 
 _KEY = rf'"{_STRING_BODY}"(?=\s*+:)'
 _NEXT_SCALAR = rf'\G((?:[^"0-9-]++|{_KEY})*+)(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
@@ -99,6 +101,7 @@ def _json_type(tagged: Column) -> Column:
     return (
         F.when(tagged.isNull(), "null")
         .when(tagged.startswith(":"), "string")
+        .when(tagged.isin("true:", "false:"), "boolean")
         .when(tagged.endswith(":"), "number")
         .when(tagged.startswith("["), "array")
         .when(tagged.startswith("{"), "object")
@@ -106,48 +109,48 @@ def _json_type(tagged: Column) -> Column:
     )
 
 
-def _plain_fields(payload: Column, values: Column) -> Column:
-    def pair(names: Column) -> Column:
-        return F.when(_all_different(names), F.map_from_arrays(names, values))
+def _plain_fields(payload: Column, value: str) -> Column:
+    """Check and cut up a plain payload in one pass. ``value`` puts the groups ``$2`` and ``$3`` together.
 
-    return F.when(payload.rlike(_PLAIN_OBJECT), let(F.regexp_extract_all(payload, F.lit(_PLAIN_MEMBER), 1), pair))
+    Quotes separate the pieces, since no plain text has any. Only a plain payload leaves its brace as the last.
+    """
 
+    def paired(pieces: Column) -> Column:
+        def every_second(first: int) -> Column:
+            return F.filter(pieces, lambda _, i: (i.bitwiseAND(1) == first) & (i < F.size(pieces) - 3))
 
-def _typed(json_type: Column, text: Column) -> Column:
-    return F.struct(json_type.alias("json_type"), text.alias("field_text"))
+        def as_map(names: Column) -> Column:
+            return F.when(_all_different(names), F.map_from_arrays(names, every_second(1)))
 
+        return F.when(F.element_at(pieces, -1) == "}", let(every_second(0), as_map))
 
-def _typed_plain(value: Column) -> Column:
-    bare = _typed(F.when(value.isin("true", "false"), "boolean").otherwise("number"), value)
-    return F.when(value.startswith('"'), _typed(F.lit("string"), F.substr(value, F.lit(2)))).otherwise(bare)
+    return let(F.split(F.regexp_replace(payload, _PLAIN_PART, f'$1"{value}"$4'), '"'), paired)
 
 
 @cache
 def field_texts(column: str) -> Column:
     """A map from field name to text, or null if the column holds no JSON object."""
     payload = F.col(column)
-    return F.coalesce(
-        _plain_fields(payload, F.regexp_extract_all(payload, F.lit(_PLAIN_MEMBER), 3)),
-        F.transform_values(_tagged_fields(payload), lambda _, tagged: _text(tagged)),
-    )
+    parsed = F.transform_values(_tagged_fields(payload), lambda _, tagged: _text(tagged))
+    return F.coalesce(_plain_fields(payload, "$2$3"), parsed)
 
 
 @cache
 def typed_fields(column: str) -> Column:
     """Like :func:`field_texts`, with a struct of ``json_type`` and ``field_text`` for each field."""
     payload = F.col(column)
-    return F.coalesce(
-        _plain_fields(payload, F.transform(F.regexp_extract_all(payload, F.lit(_PLAIN_MEMBER), 2), _typed_plain)),
-        F.transform_values(_tagged_fields(payload), lambda _, tagged: _typed(_json_type(tagged), _text(tagged))),
+    return F.transform_values(
+        F.coalesce(_plain_fields(payload, "$3:$2"), _tagged_fields(payload)),
+        lambda _, tagged: F.struct(_json_type(tagged).alias("json_type"), _text(tagged).alias("field_text")),
     )
 
 
 def field_text(column: str, name: str) -> Column:
     """One entry of :func:`field_texts`, for which the other members of a plain payload are not cut out."""
     key = f'"{re.escape(name)}"'
-    other = rf"(?!{key}){_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_NUMBER}|true|false)"
-    sole = rf'\A\{{(?:{other}, ?+)*+{key}: ?+"([^"\\\x00-\x1f]++)"(?:, ?+{other})*+\}}\z'
-    return let(F.regexp_extract(column, sole, 1), lambda text: F.when(text != "", text).otherwise(field_texts(column)[name]))
+    other = rf'(?!{key})"{_PLAIN_TEXT}": ?+(?:"{_PLAIN_TEXT}"|{_BARE_VALUE})'
+    plain = F.regexp_extract(column, rf'\A\{{(?:{other}, ?+)*+{key}: ?+"({_PLAIN_TEXT})"(?:, ?+{other})*+\}}\z', 1)
+    return let(plain, lambda text: F.when(text != "", text).otherwise(field_texts(column)[name]))
 
 
 def without_white_space(json: Column) -> Column:
