@@ -18,7 +18,8 @@ PAGES = "page_id bigint, url string, html string"
 
 # Made-up sites: one with telling tags, one with telling classes, and two whose names tell nothing.
 LAYOUTS = {
-    "tags.example": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>
+    "tags.example": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article class="post has-comments">
+        <header><h1>{title}</h1></header>
         {body}<div class="ad">{advert}</div><p>Sign up for our letter.</p></article>
         <section id="comments">{comments}</section></main><aside>{advert}</aside><footer>{terms}</footer>""",
     "classes.example": """<form><div class="page with-sidebar"><div class="topMenu">{menu}</div><h1>{title}</h1>
@@ -27,6 +28,10 @@ LAYOUTS = {
         <div class="xd">{menu}</div></div><div class="xe">{comments}</div></div><div class="xf"><p>{terms}</p></div>""",
     "tables.example": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><div>{terms}</div>""",
 }
+COMMENT = '<div class="xg"><h5>Reader</h5><p>{}</p></div>'
+
+TOKENS = st.sampled_from(["<div>", "</div>", "<p>", "<h2>a</h2>", "<li>", "b"])
+SCRAPS = st.sampled_from([*"<>/=\"' &", "<!--", "p", "h1", "li", "td", "nav", "script", "a href", "&#xD800;"])
 
 
 def wrapper_of(*pages):
@@ -38,9 +43,9 @@ def site_page(rng, layout):
     shapes = ["<p>{}</p>", "<p>{}", "<blockquote>{}</blockquote>", "<ul><li>{}</ul>", "<h3>{}</h3>"]
     html = layout.format(
         title=title,
-        body="".join(rng.choice(shapes if number < len(blocks) - 1 else shapes[:1]).format(text) for number, text in enumerate(blocks)),
+        body="".join(rng.choice(shapes).format(text) for text in blocks[:-1]) + shapes[0].format(blocks[-1]),
         menu="".join(f'<a href="/{number}">{prose(rng, 2)}</a> ' for number in range(rng.randrange(3, 9))),
-        comments="".join(f'<div class="xg"><h5>Reader</h5><p>{text}</p></div>' for text in paragraphs(rng, rng.randrange(9), 25)),
+        comments="".join(map(COMMENT.format, paragraphs(rng, rng.randrange(9), 25))),
         advert=prose(rng, 15),
         maybe=rng.choice(["", f'<div class="xh">{prose(rng, 20)}</div>']),
         terms="These terms stand on every page. " * 200,
@@ -63,7 +68,7 @@ def test_mismatches_become_slots_optionals_and_repeats(pages, expression):
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["<div>", "</div>", "<p>", "<h2>a</h2>", "<li>", "b"]), max_size=10), min_size=1, max_size=4))
+@given(st.lists(st.lists(TOKENS, max_size=10), min_size=1, max_size=4))
 def test_a_wrapper_matches_every_page_that_it_absorbed(streams):
     pages = ["".join(stream) for stream in streams]
     expression = str(wrapper_of(*pages)).replace("#fixed", "#text")
@@ -71,29 +76,33 @@ def test_a_wrapper_matches_every_page_that_it_absorbed(streams):
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"' &", "<!--", "p", "h1", "li", "td", "nav", "script", "a href", "&#xD800;"])).map("".join))
+@given(st.lists(SCRAPS).map("".join))
 def test_no_markup_is_too_broken(html):
     assert article_text(tokenize(html), wrapper_of(html)) == article_text(tokenize(html), None)
 
 
 def test_text_is_decoded_and_spaced():
-    html = """<script>x = "</p>"</script><!-- <p>no --><article><P title="a>b"> Fish &amp;amp;\n <b>chi</b>ps&nbsp;&#233;<br>1 < 2
-        <span class="ad">Buy <span>now</span>!</span><p hidden>no<p><a href=x>A link</a><form><p>Search</form></article>"""
+    html = """<script>x = "</p>"</script><!-- <p>no --><article>
+        <P title="a>b"> Fish &amp;amp;\n <b>chi</b>ps&nbsp;&#233;<br>1 < 2
+        <span class="ad">Buy <span>now</span>!</span><p hidden>no
+        <p><a href=x>A link</a><form><p>Search</form></article>"""
     assert article_text(tokenize(html), None) == "Fish &amp; chips é 1 < 2\n\nA link"
 
 
 def test_articles_of_several_sites(spark, large_plans):
     rng = random.Random(12)
-    made = [(f"https://{host}/{number}", *site_page(rng, layout)) for host, layout in LAYOUTS.items() for number in range(40)]
+    made = [(f"https://{host}/{n}", *site_page(rng, layout)) for host, layout in LAYOUTS.items() for n in range(40)]
     pages = table(spark, [(number, url, html) for number, (url, html, _) in enumerate(made)], PAGES).repartition(5)
     wrappers = infer_wrappers(pages)
-    assert {row["host"]: Term.load(json.loads(row["wrapper"])).n_pages for row in records(wrappers)} == dict.fromkeys(LAYOUTS, 40)
+    aligned = {row["host"]: Term.load(json.loads(row["wrapper"])).n_pages for row in records(wrappers)}
+    assert aligned == dict.fromkeys(LAYOUTS, 40)
     found = by_id(extract_articles(pages, wrappers), "page_id")
     assert [url for number, (url, _, text) in enumerate(made) if found[number]["text"] != text] == []
 
 
 def test_odd_rows_and_a_full_wrapper_lose_no_text(spark):
-    copied, many = "<nav>Menu</nav><div><h1>Copy</h1><p>Same text.</p></div>", [f"Block {number}" for number in range(20_000)]
+    copied = "<nav>Menu</nav><div><h1>Copy</h1><p>Same text.</p></div>"
+    many = [f"Block {number}" for number in range(20_000)]
     odd = {
         (None, "http://a.example/", None): "",
         (1, "http://a.example/", ""): "",

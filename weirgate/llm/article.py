@@ -79,7 +79,9 @@ class _Page:
 
     def _furniture(self) -> list[bool]:
         """Which blocks lie in furniture. A box around the article is none, whatever it is called."""
-        around_main = {outer for element in self.elements if element.start.tag == "main" for outer in element.lineage()}
+        marked = [element for element in self.elements if element.start.tag == "main"]
+        marked += [element for element in self._titled if element.start.tag == "article"]
+        around_main = {outer for element in marked for outer in element.lineage()}
         flags, total = [False] * len(self.blocks), sum(self.weights)
         for element in self.elements:
             if element.start.is_furniture and element not in around_main:
