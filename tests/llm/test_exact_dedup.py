@@ -50,7 +50,8 @@ def test_odd_rows(spark, keep, choose):
 
 
 def test_colliding_hashes_constant_spills_and_a_hot_text_change_nothing(spark, configure, large_plans):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.execution.arrow.maxBytesPerBatch": "999"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "999"})
     rng = random.Random(1)
     rows = [(doc_id, "hot" if doc_id % 3 == 0 else str(rng.randrange(300))) for doc_id in rng.sample(range(900), 900)]
     found = find_copies(documents(spark, rows, partitions=5), hash_bits=1, trie_bytes=0)

@@ -23,8 +23,9 @@ def numbered(*numbers):
 def compared(spark):
     rng = random.Random(6)
     sizes = [(rng.randrange(40), rng.randrange(40)) for _ in range(40)]
-    rows = [(0, numbered(*rng.choices(range(50), k=one)), numbered(*rng.choices(range(50), k=other))) for one, other in sizes]
-    rows += [(1, numbered(*range(10_000)), numbered(*range(3, 10_002))), (2, numbered(*range(900)), numbered(*range(500, 999)))]
+    rows = [(0, *[numbered(*rng.choices(range(50), k=size)) for size in pair]) for pair in sizes]
+    rows += [(1, numbered(*range(10_000)), numbered(*range(3, 10_002)))]
+    rows += [(2, numbered(*range(900)), numbered(*range(500, 999)))]
     rows += [(None, None, None), (3, "", "\n\n"), (4, None, "é😀"), (5, "a\nb", "b\na\nb"), (5, "a\nb", "b\na\nb")]
     return compare_versions(with_clashing_columns(table(spark, rows, SCHEMA)), new=F.col("new"))
 
@@ -48,7 +49,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(rows):
 def test_the_table_grows_with_the_difference_and_not_with_the_texts(spark, rows):
     small_edit, rewrite = (next(row for row in rows if row["doc_id"] == doc_id) for doc_id in (1, 2))
     assert small_edit["new_difference"]["width"] == WIDTH < rewrite["new_difference"]["width"]
-    stored = table(spark, [(row["fingerprint"], row["new_fingerprint"]) for row in (small_edit, rewrite)], "old string, new string")
+    prints = [(row["fingerprint"], row["new_fingerprint"]) for row in (small_edit, rewrite)]
+    stored = table(spark, prints, "old string, new string")
     found = records(stored.select(fingerprint_difference(F.col("old"), F.col("new")).alias("found")))
     assert [row["found"]["complete"] for row in found] == [True, False]
     assert set(found[0]["found"]["removed"]) == digests(numbered(0, 1, 2))

@@ -68,7 +68,7 @@ def test_bytes_decide_when_all_hashes_collide(spark, texts, monkeypatch, large_p
 
 def test_odd_rows(spark):
     long = "\n".join(map(str, range(50_000)))
-    unchanged = [(1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, "one"), (6, "one"), (7, "a\nb"), (7, "a\nb"), (8, long)]
+    unchanged = [(1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, "one"), (6, "one"), *[(7, "a\nb")] * 2, (8, long)]
     copies = [(None, "a\nb"), (9, long), (10, "\n".join(["same"] * 1000))]
     rows = records(remove_repeated_chunks(with_clashing_columns(documents(spark, unchanged + copies))))
     found = [(row["doc_id"], row["text"]) for row in rows]

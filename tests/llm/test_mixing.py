@@ -24,7 +24,8 @@ def test_quantiles_invert_the_distribution_function(spark):
         return next(count for count, reached in enumerate(accumulate(masses)) if reached >= level)
 
     cases = [(level, mean) for level in (1e-9, 0.1, 0.5, 0.9, 0.999999) for mean in (0.01, 1.0, 7.5, 256.0)]
-    found = table(spark, cases, "level double, mean double").select("*", poisson_quantile(F.col("level"), F.col("mean")))
+    given = table(spark, cases, "level double, mean double")
+    found = given.select("*", poisson_quantile(F.col("level"), F.col("mean")))
     assert tuples(found) == tuples((*case, quantile(*case)) for case in cases)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -40,7 +41,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, folder))
-        ids.append(sorted((row.doc_id for row in docs.select("doc_id").collect()), key=lambda doc_id: (doc_id is None, doc_id)))
+        ids.append([row.doc_id for row in docs.select("doc_id").orderBy(F.asc_nulls_last("doc_id")).collect()])
     good, distinct, dissimilar, mixed, encoded = ids
     assert good == [*range(6), *range(5, 60), 70, 71, None]
     assert distinct == [*range(1, 60), 70, 71, None]
@@ -59,7 +60,8 @@ def test_the_pipeline_on_no_rows(spark, tmp_path):
 def test_exact_copies_match_their_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_same_table(queries.exact_copies(spark, sample_dir), connection.sql(queries.EXACT_COPIES_SQL).to_arrow_table())
+        expected = connection.sql(queries.EXACT_COPIES_SQL).to_arrow_table()
+        assert_same_table(queries.exact_copies(spark, sample_dir), expected)
 
 
 @pytest.mark.parametrize("query, label", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])

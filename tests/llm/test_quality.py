@@ -15,7 +15,8 @@ LABELS = "doc_id bigint, label int"
 def spoiled(text, kind):
     """Junk that is made up for the test."""
     words = text.split()
-    return [" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words), " ".join(words[:1] * len(words))][kind % 4]
+    kinds = [" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words), " ".join(words[:1] * len(words))]
+    return kinds[kind % len(kinds)]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def test_own_preferences_and_a_given_quantile(spark, texts, measured):
     by_length = sorted(range(4, 400), key=lambda number: len(texts[number]))
     longer_wins = table(spark, list(zip(by_length[100:], by_length)), "better_id bigint, worse_id bigint")
     model = quality.fit_quality(measured, table(spark, [], LABELS), longer_wins, reject_share=0.75, max_pairs=200)
-    kept = {row["doc_id"] for row in records(quality.score_quality(measured, model, F.col("statistics"))) if row["predicted"]}
+    kept = set(by_id(quality.score_quality(measured, model, F.col("statistics")).where("predicted = 1")))
     assert len(kept) == pytest.approx(101, abs=2)
     assert not kept & set(by_length[:200])
 
@@ -59,7 +60,8 @@ def test_own_preferences_and_a_given_quantile(spark, texts, measured):
 def test_odd_rows(spark, texts, model):
     junk_at_the_end = texts[1] + " " + "$$$ buy " * 200_000
     odd = [(None, texts[1]), (1, None), (2, ""), (3, " \n"), (4, texts[1]), (4, texts[1]), (5, junk_at_the_end)]
-    rows = records(quality.score_quality(with_clashing_columns(documents(spark, odd)).withColumn("score", F.lit("x")), model))
+    docs = with_clashing_columns(documents(spark, odd)).withColumn("score", F.lit("replaced"))
+    rows = records(quality.score_quality(docs, model))
     scores = {row["doc_id"]: row["score"] for row in rows}
     assert len(rows) == len(odd) and scores[1] == scores[2] == scores[3] == 0
     assert 0 <= scores[5] < quality.PASS_MARK <= scores[4] == scores[None] <= 1

@@ -95,7 +95,8 @@ def test_revealing_words_are_generalized_or_removed_everywhere(spark, large_plan
 
 
 def test_odd_rows(spark):
-    long = {3: "7" * 300_000, 4: "a" * 300_000 + "@", 5: "x@y" + ".z" * 100_000, 6: "1 " * 100_000, 7: "é 1.2.3.4," * 20_000}
+    long = {3: "7" * 300_000, 4: "a" * 300_000 + "@", 5: "x@y" + ".z" * 100_000, 6: "1 " * 100_000}
+    long[7] = "é 1.2.3.4," * 20_000
     odd = [(None, "1.2.3.4"), (1, None), (2, ""), (2, ""), *long.items()]
     rows = records(sanitize(with_clashing_columns(documents(spark, odd))))
     expected = {None: "[ip]", 1: "", 2: "", **long, 5: "[email]", 7: "é [ip]," * 20_000}

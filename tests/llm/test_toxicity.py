@@ -39,14 +39,16 @@ def model(spark, texts):
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     rng = np.random.default_rng(11)
     toxic = rng.random(50_000) < 0.25
-    fired = rng.random((len(toxic), 5)) < np.where(toxic[:, None], [0.8, 0.6, 0.7, 0.5, 0.1], [0.02, 0.05, 0.1, 0.2, 0.5])
+    rates = np.where(toxic[:, None], [0.8, 0.6, 0.7, 0.5, 0.1], [0.02, 0.05, 0.1, 0.2, 0.5])
+    fired = rng.random(rates.shape) < rates
     echoes = fired[:, [3, 3]] ^ (rng.random((len(toxic), 2)) < 0.01)
     fired, votes_for = np.hstack([fired, echoes]), np.array([1, 1, 1, 1, 0, 1, 1], bool)
     patterns, counts = np.unique(fired, axis=0, return_counts=True)
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan), votes_for)
 
     assert model.prior == pytest.approx(0.25, abs=0.02)
-    assert model.accuracies == pytest.approx([np.mean(toxic[own] == vote) for own, vote in zip(fired.T, votes_for)], abs=0.04)
+    accuracies = [np.mean(toxic[own] == vote) for own, vote in zip(fired.T, votes_for)]
+    assert model.accuracies == pytest.approx(accuracies, abs=0.04)
     assert model.correlations[3, 5] > 0.9 and abs(model.correlations[0, 1]) < 0.1
     # Three echoes of a weak voter weigh less than two independent good ones.
     only_echoes, two_good = model.posterior(np.array([[0, 0, 0, 1, 0, 1, 1], [1, 1, 0, 0, 0, 0, 0]], bool))
@@ -67,7 +69,8 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
 
 def test_odd_rows(spark, texts, model):
     long = " ".join([texts[1]] * 3000)
-    odd = [(None, texts[8]), (1, None), (2, ""), (3, "😀 …"), (4, texts[8]), (4, texts[8]), (5, long), (6, long + " idiot" * 3000)]
+    odd = [(None, texts[8]), (1, None), (2, ""), (3, "😀 …"), (4, texts[8]), (4, texts[8])]
+    odd += [(5, long), (6, long + " idiot" * 3000)]
     rows = records(score_toxicity(with_clashing_columns(documents(spark, odd)), model))
     assert len(rows) == len(odd) and all(0 <= row["score"] <= 1 for row in rows)
     assert {row["doc_id"] for row in rows if row["predicted"]} == {None, 4, 6}

@@ -32,7 +32,7 @@ _TERMINAL_BYTES = 600
 
 @dataclass(slots=True)
 class _Terminal:
-    """``identifier`` is the smallest (null id, rank, ticket) seen, and ``row`` the place of its row among those held."""
+    """The smallest ``identifier`` seen, as (id is null, rank, ticket), and the place of its ``row`` among the held."""
 
     identifier: tuple[bool, int, int]
     row: int
@@ -108,7 +108,8 @@ def _through_tries(docs: DataFrame, payload: Column, keep: Keep, hash_bits: int,
     """
     if keep not in ("smallest", "largest") or not 1 <= hash_bits <= 64:
         raise ValueError("keep must be 'smallest' or 'largest', and hash_bits from 1 to 64")
-    doc_id, content_hash = F.col("doc_id").cast("bigint"), F.shiftrightunsigned(F.xxhash64(whole_text()), 64 - hash_bits)
+    doc_id = F.col("doc_id").cast("bigint")
+    content_hash = F.shiftrightunsigned(F.xxhash64(whole_text()), 64 - hash_bits)
     rows = docs.select(
         F.unhex(F.format_string("%08x%016x", F.octet_length(whole_text()), content_hash)).alias("subtree"),
         (doc_id if keep == "smallest" else F.bitwise_not(doc_id)).alias("rank"),
@@ -125,7 +126,9 @@ def _through_tries(docs: DataFrame, payload: Column, keep: Keep, hash_bits: int,
     return dealt.sortWithinPartitions(*order, "ticket").mapInArrow(settle, rows.schema)
 
 
-def find_copies(docs: DataFrame, keep: Keep = "smallest", hash_bits: int = 64, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def find_copies(
+    docs: DataFrame, keep: Keep = "smallest", hash_bits: int = 64, trie_bytes: int = TRIE_BYTES
+) -> DataFrame:
     """One row for each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if their bytes are, and a null equals an empty one. Of equal texts exactly one
@@ -147,7 +150,9 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", hash_bits: int = 64, t
     ).unionByName(dropped.selectExpr("doc_id", "keep_id", "group_size", "false AS kept", "text_sha256"))
 
 
-def drop_copies(docs: DataFrame, keep: Keep = "smallest", hash_bits: int = 64, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def drop_copies(
+    docs: DataFrame, keep: Keep = "smallest", hash_bits: int = 64, trie_bytes: int = TRIE_BYTES
+) -> DataFrame:
     """The rows that :func:`find_copies` keeps, unchanged, from one scan and one shuffle."""
     others = F.struct("*").dropFields("text")
     owners = _through_tries(docs, others, keep, hash_bits, trie_bytes).where("owner IS NULL")

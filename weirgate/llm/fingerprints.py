@@ -76,7 +76,8 @@ def _written(table: Column) -> Column:
 
 def _read(fingerprint: Column, sign: int) -> Column:
     def cell(fields: Column) -> Column:
-        return _cell(fields[0].cast("int"), fields[1].cast("int") * sign, fields[2].cast("bigint"), fields[3].cast("int"))
+        place, count, check = (fields[index].cast("int") for index in (0, 1, 3))
+        return _cell(place, count * sign, fields[2].cast("bigint"), check)
 
     cells = F.slice(F.split(fingerprint, " "), 2, _HASHES * WIDTH)
     return F.transform(F.transform(cells, lambda written: F.split(written, ":")), cell)
@@ -88,7 +89,8 @@ def _peeled(table: Column, width: Column) -> Column:
 
     def peel(last: Column, _: Column) -> Column:
         def alone(count: int) -> Column:
-            pure = F.filter(last["cells"], lambda cell: (cell["count"] == count) & (cell["check"] == F.hash(cell["digest"])))
+            single = F.filter(last["cells"], lambda cell: cell["count"] == count)
+            pure = F.filter(single, lambda cell: cell["check"] == F.hash(cell["digest"]))
             return F.array_distinct(pure["digest"])
 
         def without(found: Column) -> Column:
@@ -147,9 +149,10 @@ def difference(old: Column, new: Column) -> Column:
         return F.when(last["complete"], last).otherwise(_peeled(subtracted, width))
 
     def rated(found: Column) -> Column:
-        shared, either = F.size(old["digests"]) - F.size(found["removed"]), F.size(old["digests"]) + F.size(found["added"])
+        shared = F.size(old["digests"]) - F.size(found["removed"])
+        either = F.size(old["digests"]) + F.size(found["added"])
         likeness = F.coalesce(F.try_divide(shared, either), F.lit(1.0))
-        result = F.struct(*[found[name].alias(name) for name in ("removed", "added", "width")], likeness.alias("likeness"))
+        result = found.dropFields("complete").withField("likeness", likeness)
         return F.when(found["complete"], result).otherwise(F.raise_error("the widest table did not peel"))
 
     widths = F.lit([WIDTH * _GROWTH**number for number in range(_ATTEMPTS)])

@@ -14,6 +14,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q ruby s samp small "
     "source span strike strong sub sup time tt u var wbr".split()
 )
+_INLINE_BOXES = frozenset("a ins small span".split())
 _WITHOUT_CONTENT = frozenset("area base body col embed head hr html input link meta param track".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _ENDED_BY_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
@@ -83,7 +84,7 @@ def _blocks_and_tags(html: str) -> Iterator[Block | Open | str]:
             in_link = not slash and "href" in attributes.lower() if tag == "a" else in_link
             if muted and tag == muted[0]:
                 muted = muted[1:] if slash else [tag, *muted]
-            elif not muted and attributes and tag in ("a", "ins", "small", "span") and _opening(tag, attributes).is_furniture:
+            elif not muted and attributes and tag in _INLINE_BOXES and _opening(tag, attributes).is_furniture:
                 muted = [tag]
         elif tag:
             if pieces and (text := " ".join("".join(pieces).split())):

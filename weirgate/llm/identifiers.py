@@ -31,6 +31,10 @@ def _is_address(found: Column) -> Column:
     return F.forall(F.split(found, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_phone(found: Column) -> Column:
+    return F.length(_digits(found)).between(9, 15)
+
+
 def _is_card(found: Column) -> Column:
     def luhn_term(digit: Column, place: Column) -> Column:
         value = digit.cast("int") * (1 + place % 2)
@@ -45,7 +49,7 @@ KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
     Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _is_card, _digits),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: F.length(_digits(found)).between(9, 15), _digits, needs="+"),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, needs="+"),
 )
 
 
@@ -71,7 +75,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def mentions(text: Column, kinds: Sequence[Kind], describe: Callable[[int, Kind, Column], Column]) -> Column:
-    """``describe(number, kind, match)`` for the valid :func:`matches` of each kind. Invalid ones are not tried again."""
+    """``describe(number, kind, match)`` for the valid :func:`matches` of each kind. Invalid ones are not retried."""
 
     def of_kind(number: int, kind: Kind) -> Column:
         valid = F.filter(matches(text, kind.pattern), lambda match: kind.is_valid(match["value"]))

@@ -98,7 +98,8 @@ def fit_label_model(fired: np.ndarray, counts: np.ndarray, labels: np.ndarray, v
         while True:
             model = _estimate(fired, masses, votes_for, parents)
             negative, positive = model.log_joint(fired)
-            fit = weights @ np.where(is_known, np.where(labels == 1, positive, negative), np.logaddexp(negative, positive))
+            as_labelled = np.where(labels == 1, positive, negative)
+            fit = weights @ np.where(is_known, as_labelled, np.logaddexp(negative, positive))
             if fit - best <= _TOLERANCE * (1 + abs(fit)):
                 return model
             best, masses = fit, shared(model.posterior(fired))

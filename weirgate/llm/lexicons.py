@@ -80,7 +80,8 @@ def _telling_terms(marked: DataFrame, others: DataFrame, max_terms: int) -> list
     # Dunning's likelihood ratio, at a significance of one in ten thousand.
     ratio = surprise(inside, n_marked) + surprise(outside, n_others)
     is_telling = (ratio >= _LEAST_LIKELIHOOD_RATIO) & (inside / n_marked >= _LEAST_RATE_RATIO * outside / n_others)
-    return [row.term for row in counts.where(is_telling).orderBy(-ratio, F.length("term").desc(), "term").take(max_terms)]
+    ranked = counts.where(is_telling).orderBy(-ratio, F.length("term").desc(), "term")
+    return [row.term for row in ranked.take(max_terms)]
 
 
 def mine_lexicon(marked: DataFrame, others: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:

@@ -69,7 +69,8 @@ def fit_weights(measured: DataFrame, preferences: DataFrame, max_pairs: int = MA
     named = F.broadcast(pairs.select(F.explode(F.array(*sides)).alias("doc_id")))
     known = measured.where("statistics IS NOT NULL").join(named, "doc_id", "semi")
     known = known.groupBy("doc_id").agg(F.min("statistics").alias("statistics"))
-    compared = pairs.join(known.toDF("better_id", "better"), "better_id").join(known.toDF("worse_id", "worse"), "worse_id")
+    compared = pairs.join(known.toDF("better_id", "better"), "better_id")
+    compared = compared.join(known.toDF("worse_id", "worse"), "worse_id")
     gaps = compared.select(F.zip_with("better", "worse", lambda better, worse: better - worse)).toArrow()[0]
 
     differences = gaps.combine_chunks().flatten().to_numpy().reshape(-1, len(NAMES))
@@ -84,7 +85,8 @@ class MeritDistribution:
 
     def __init__(self, measured: DataFrame, weights: tuple[float, ...], labels: DataFrame):
         merit = F.least(F.greatest(_merit(F.col("statistics"), weights), F.lit(-_MERIT_RANGE)), F.lit(_MERIT_RANGE))
-        steps = measured.where("statistics IS NOT NULL").select("doc_id", F.round(merit * _STEPS_PER_MERIT).alias("step"))
+        step = F.round(merit * _STEPS_PER_MERIT).alias("step")
+        steps = measured.where("statistics IS NOT NULL").select("doc_id", step)
         tallies = [F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)]
         table = steps.join(labels, "doc_id", "left").groupBy("step").agg(*tallies).toArrow().sort_by("step")
         merits = table["step"].to_numpy() / _STEPS_PER_MERIT if len(table) else np.zeros(0)

@@ -55,7 +55,8 @@ def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
     def describe(_: int, kind: Kind, match: Column) -> Column:
         sides = [F.reverse(_words(match["before"])), _words(match["after"])]
         words = F.concat(*[F.slice(side, 1, policy.context_words) for side in sides])
-        return F.struct(F.xxhash64(F.lit(kind.name), kind.canonical(match["value"])).alias("entity"), words.alias("words"))
+        entity = F.xxhash64(F.lit(kind.name), kind.canonical(match["value"]))
+        return F.struct(entity.alias("entity"), words.alias("words"))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
     found = F.inline(mentions(F.col("text"), policy.kinds, describe))
@@ -105,11 +106,13 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     words = risky.where(~term.endswith("*")).withColumn("stem", _generalized(term))
     is_safe = F.col("stem_is_risky").isNull() & (F.length(term) > _STEM_LENGTH)
     judged = lookup(words, risky_stems, ["stem"], spread_by=["term"])
-    return materialize(judged.select(term, "disclosure", F.when(is_safe, F.col("stem")).otherwise("").alias("substitute")))
+    substitute = F.when(is_safe, F.col("stem")).otherwise("")
+    return materialize(judged.select(term, "disclosure", substitute.alias("substitute")))
 
 
 def _span(match: Column, order: int, kind: Column, substitute: Column) -> Column:
-    fields = {"start": match["start"], "order": F.lit(order), "end": match["end"], "kind": kind, "substitute": substitute}
+    fields = {"start": match["start"], "order": F.lit(order), "end": match["end"]}
+    fields |= {"kind": kind, "substitute": substitute}
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
@@ -146,7 +149,7 @@ def _substituted(text: Column, spans: Column) -> Column:
         pieces = F.transform(spans, lambda span, i: F.concat(clear_text(i, span["start"]), span["substitute"]))
         return F.concat(F.array_join(pieces, ""), clear_text(F.size(spans), F.size(characters)))
 
-    result = let(F.split(text, ""), lambda characters: let(_covered(spans), lambda covered: spliced(characters, covered)))
+    result = let(F.split(text, ""), lambda chars: let(_covered(spans), lambda covered: spliced(chars, covered)))
     return F.when(F.size(spans) > 0, result).otherwise(text)
 
 

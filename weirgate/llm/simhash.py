@@ -66,7 +66,9 @@ def _leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     )
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One row for each row: ``doc_id``, its :func:`simhash` as ``fingerprint``, ``component_id`` and ``group_size``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, that of the empty text too.
@@ -78,7 +80,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     )
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One unchanged row of each group of :func:`find_near_copies`: that with the smallest id, even if repeated."""
     verdicts = materialize(
         _leaders(docs, shingle_words, max_distance)

@@ -21,6 +21,7 @@ _CHARACTER_CLASSES = {
     "symbols": b"#$%&*+=@^_`~",
     "layout_marks": b"|/\\<>[]{}",
 }
+_MARKS = string.punctuation.encode()
 _SENTENCE_ENDS = (b".", b"?", b"!", b'"')
 
 NAMES = (
@@ -45,7 +46,7 @@ def measure(text: bytes) -> list[float] | None:
     if not words:
         return None
     counts, lines = Counter(words), list(filter(None, map(bytes.strip, text.splitlines())))
-    short = [(word.isalpha(), not word.strip(string.punctuation.encode()), n) for word, n in counts.items() if len(word) <= 3]
+    short = [(word.isalpha(), not word.strip(_MARKS), n) for word, n in counts.items() if len(word) <= 3]
     triples = list(zip(words, words[1:], words[2:]))
     shares = [
         *[1 - len(text.translate(None, members)) / len(text) for members in _CHARACTER_CLASSES.values()],

@@ -54,7 +54,8 @@ def _term_usage(words: Words, vocabulary: Sequence[str]) -> pa.StructArray:
     rows, terms = words.hits(vocabulary)
     distinct_rows, distinct_terms = distinct_pairs(rows, terms)
     offsets = np.searchsorted(distinct_rows, np.arange(len(words.counts) + 1)).astype(np.int32)
-    columns = [pa.ListArray.from_arrays(offsets, distinct_terms), np.bincount(rows, minlength=len(words.counts)), words.counts]
+    n_hits = np.bincount(rows, minlength=len(words.counts))
+    columns = [pa.ListArray.from_arrays(offsets, distinct_terms), n_hits, words.counts]
     return pa.StructArray.from_arrays(columns, ["terms", "n_hits", "n_words"])
 
 
@@ -94,7 +95,8 @@ def _weigh_votes(texts: DataFrame, labels: DataFrame, voters: Sequence[Voter]) -
     patterns, known, counts = (column.to_numpy() for column in tally.columns)
     model = fit_label_model(fired(patterns), counts, known, np.array([voter.toxic for voter in voters]))
     patterns = np.unique(patterns)
-    posteriors = texts.sparkSession.createDataFrame(pa.table({"votes": patterns, "target": model.posterior(fired(patterns))}))
+    targets = pa.table({"votes": patterns, "target": model.posterior(fired(patterns))})
+    posteriors = texts.sparkSession.createDataFrame(targets)
     distinct = votes.select("text_hash", "votes").distinct()
     return model, materialize(distinct.join(F.broadcast(posteriors), "votes").drop("votes"))
 
@@ -105,7 +107,8 @@ def _fit_classifier(sample: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
         for words in map(Words, portions(batches)):
             yield _term_usage(words, vocabulary)
 
-    rows = sample.select(F.xxhash64("text").alias("order"), usage("text").alias("usage"), "target").toArrow().sort_by("order")
+    rows = sample.select(F.xxhash64("text").alias("order"), usage("text").alias("usage"), "target")
+    rows = rows.toArrow().sort_by("order")
     penalty = np.append(np.full(len(vocabulary), _TERM_PENALTY), _POOLED_PENALTIES)
     return fit_logistic(_features(rows["usage"].combine_chunks(), len(vocabulary)), rows["target"].to_numpy(), penalty)
 
