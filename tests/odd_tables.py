@@ -161,13 +161,16 @@ def change_messages(rng):
 
     def envelope():
         origin = {"db": mostly("d", None), "table": rng.choice(TEXTS), "file": mostly("log.9", "log.09", "log", 7.5)}
-        origin |= {"pos": mostly(4, "4", 4.0, 10**18), "row": mostly(rng.randrange(6), 2**31), "ts_ms": mostly(9, 10**17)}
+        origin |= {"pos": mostly(4, "4", 4.0, 10**18), "row": mostly(rng.randrange(6), 2**31)}
+        origin["ts_ms"] = mostly(9, 10**17)
         before, after = (mostly({"cost": 6.5, "note": "a b"}, None, "{}") for _ in range(2))
         change = {"op": mostly(rng.choice("crudt"), None, "x"), "before": before, "after": after}
-        return change | {"source": mostly(origin, json.dumps(origin)), "transaction": mostly({"id": transaction_id()}, 1)}
+        change["source"] = mostly(origin, json.dumps(origin))
+        return change | {"transaction": mostly({"id": transaction_id()}, 1)}
 
     def row(offset):
-        marker = {"status": mostly("END", "BEGIN"), "id": transaction_id(), "event_count": mostly(rng.randrange(5), "x")}
+        marker = {"status": mostly("END", "BEGIN"), "id": transaction_id()}
+        marker["event_count"] = mostly(rng.randrange(5), "x")
         key = mostly(rng.choice([{"code": "a b"}, {"bin": "a b", "sku": 6.5}, {"id": [1, 2]}]), {"id": None})
         value = written(marker if rng.random() < 0.15 else envelope())
         return offset, rng.randrange(3), written(key), value, START + timedelta(hours=rng.randrange(30))

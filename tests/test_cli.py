@@ -75,7 +75,8 @@ def test_no_file_is_too_old(stream, run, texts):
 
 def test_no_line_is_too_late_for_its_windows(spark, stream, run, tmp_path):
     lines = Landing(spark, tmp_path, "text_lines")
-    for moments in ([datetime(2024, 3, 4, 12), datetime(2024, 3, 4, 7)], [datetime(2024, 3, 4, 6), datetime(1969, 1, 1, 3)]):
+    on_time = [datetime(2024, 3, 4, 12), datetime(2024, 3, 4, 7)]
+    for moments in (on_time, [datetime(2024, 3, 4, 6), datetime(1969, 1, 1, 3)]):
         lines.add([(0, "a.txt", "owl", moment) for moment in moments])
         stream("follow", "word-windows", source=lines.folder)
     by_hour = words.window_counts(run).read().selectExpr("hour(window_start)", "cnt")
@@ -163,17 +164,18 @@ def test_following_a_log_resumes_without_repeats(stream, run, database):
 
 def test_a_snapshot_and_decoded_envelopes_make_a_replica(spark, call, stream, run, tmp_path):
     for name in ("stock", "unlisted"):
-        table(spark, [("a", 1), ("a", 2)], "bin string, sku int").write.parquet(str(tmp_path / "server" / f"{name}.parquet"))
+        table(spark, [("a", 1), ("a", 2)], "bin string, sku int").write.parquet(f"{tmp_path}/server/{name}.parquet")
     listed = {"tables": "d.stock", "key": "d.stock=bin,sku", "file": "log.1", "position": 4}
     call("snapshot-server", source=tmp_path / "server", output=tmp_path / "snapshot", **listed)
 
-    topic, replica = Landing(spark, tmp_path, "change_messages"), changelog_jobs.Replica(spark, str(tmp_path / "replica"))
+    topic, log = Landing(spark, tmp_path, "change_messages"), run.log("changes").path
+    replica = changelog_jobs.Replica(spark, str(tmp_path / "replica"))
     for sku, left in ((1, ['{"bin":"a","sku":2}']), (2, [])):
         origin = {"db": "d", "table": "stock", "file": "log.1", "pos": 9, "row": sku}
         delete = json.dumps({"op": "d", "before": {}, "source": origin})
         topic.add([(sku, 0, json.dumps({"bin": "a", "sku": sku}), delete), (7, 0, "k", "cut off")])
         stream("decode-envelopes", source=topic.folder, tables="d.stock")
-        call("merge-replica", snapshot=tmp_path / "snapshot", changes=run.log("changes").path, output=tmp_path / "replica")
+        call("merge-replica", snapshot=tmp_path / "snapshot", changes=log, output=tmp_path / "replica")
         assert [row.row_key for row in replica.read().collect()] == left
     assert_same_rows(run.log("quarantine").read().select("msg_key", "value", "kind"), [("k", "cut off", "not_object")])
     assert envelopes.decoded_messages(run).count() == 3
@@ -184,7 +186,11 @@ def test_orders_follow_their_devices_from_run_to_run(spark, stream, run, tmp_pat
     snapshot.add([(key, "f", "orders", '{"status":"open","device":"d1"}', "log.1", 4) for key in ("o1", "o2", "o3")])
     steps = [
         [(9, "devices", "d1", "c", '{"site":"north","status":"up"}'), (10, "orders", "o2", "u", '{"device":"d9"}')],
-        [(12, "devices", "d1", "u", '{"site":"south"}'), (11, "orders", "o3", "d", None), (8, "orders", "o2", "d", None)],
+        [
+            (12, "devices", "d1", "u", '{"site":"south"}'),
+            (11, "orders", "o3", "d", None),
+            (8, "orders", "o2", "d", None),
+        ],
     ]
     for step in steps:
         changes.add([(position, "log.1", 0, None, "f", *event, None, image) for position, *event, image in step])
@@ -194,11 +200,13 @@ def test_orders_follow_their_devices_from_run_to_run(spark, stream, run, tmp_pat
 
 
 def test_a_second_run_continues_the_stored_tables(spark, call, tmp_path):
-    lines, records, changes = (Landing(spark, tmp_path, name) for name in ("text_lines", "record_messages", "rule_changes"))
+    lines = Landing(spark, tmp_path, "text_lines")
+    records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")
     records.add([{"seq": seq, "value": f'{{"v":{seq},"source":"a"}}'} for seq in (1, 2)])
     for day in (1, 2):
         lines.add([(day, "a.txt", "owl", datetime(2024, 3, day))])
-        changes.add([{"seq": day, "op": "c", "after": (1, "a", "v", 0, str(day)), "source": {"db": "app", "table": "rules"}}])
+        rule = (1, "a", "v", 0, str(day))
+        changes.add([{"seq": day, "op": "c", "after": rule, "source": {"db": "app", "table": "rules"}}])
         call("merge-word-counts", source=lines.folder, output=tmp_path / "totals")
         call("backfill-rules", records=records.folder, rules=changes.folder, output=tmp_path / "passing")
         assert_same_rows(word_totals(spark, str(tmp_path / "totals")).read().select("cnt"), [(day,)])

@@ -182,7 +182,7 @@ def test_the_batches_of_the_two_streams_need_not_line_up(spark, run, tmp_path, m
 
 def test_a_change_that_lands_after_its_records_is_reported_and_corrected(spark, run, tmp_path):
     records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")
-    messages = [{"seq": seq, "value": f'{{"source":"{source}","v":1}}'} for seq, source in ((4, "a"), (5, "a"), (6, "b"))]
+    messages = [{"seq": seq, "value": f'{{"source":"{source}","v":1}}'} for seq, source in enumerate("aab", 4)]
     records.add(messages)
     streams.start_rule_filter(records.stream, changes.stream, run).awaitTermination()
     changes.add([envelope(5, "c", (1, "a", "v", 0, "2")), envelope(7, "c", (2, "b", "v", 0, "2"))])

@@ -41,7 +41,8 @@ def change(file_no, log_pos, key, op, before=None, after=None):
 def test_rule_lint(result):
     conditions = [(None, 9, None), ("v", 9, None), ("v", 0, None), ("v", 0, "5"), ("v", 0, "5"), ("v", 2, "40")]
     conditions += [("w", 2, "100"), ("w", 3, "30"), ("x", 2, "9"), ("x", 3, "10")]
-    found = result(rules.rule_lint, rule_changes=[rule(n, "c", n, "a", *given) for n, given in enumerate(conditions, 1)])
+    changes = [rule(number, "c", number, "a", *given) for number, given in enumerate(conditions, 1)]
+    found = result(rules.rule_lint, rule_changes=changes)
     singles = [(1, 1, "never_applies"), (2, 2, "unknown_operator"), (3, 3, "null_value")]
     pairs = [(4, 5, "duplicate"), (4, 6, "conflict"), (5, 6, "conflict"), (7, 8, "conflict")]
     assert_same_rows(found.select("id", "other_id", "finding"), singles + pairs)
@@ -50,7 +51,8 @@ def test_rule_lint(result):
 def test_rule_change_audit(result):
     steps = [("d", 1, "x"), ("c", 1, "old"), ("u", 1, "new"), ("d", 2, "x"), ("d", 1, "stale"), ("d", 1, "x")]
     changes = [rule(seq, op, rule_id, "a", "v", 0, value) for seq, (op, rule_id, value) in enumerate(steps)]
-    found = result(rules.rule_change_audit, rule_changes=changes).select("seq", "action", "value", "existed", "live_rules")
+    audit = result(rules.rule_change_audit, rule_changes=changes)
+    found = audit.select("seq", "action", "value", "existed", "live_rules")
     upserts = [(1, "upsert", "old", False, 1), (2, "upsert", "new", True, 1)]
     assert_same_rows(found, [*upserts, (3, "delete", None, False, 1), (4, "delete", "new", True, 0)])
 
@@ -69,7 +71,7 @@ def test_stale_rule_impact(result):
     found = result(
         rules.stale_rule_impact,
         rule_changes=[rule(1, "c", 7, "a", "v", 0, "1"), rule(5, "u", 7, "b", "v", 0, "1")],
-        record_messages=[record(*given) for given in [(4, "a", 2), (5, "a", 2), (6, "a", 1), (7, "b", 2), (8, "a", "null")]],
+        record_messages=list(map(record, range(4, 9), "aaaba", [2, 2, 1, 2, "null"])),
     )
     assert_same_rows(found, [(5, "a", "drop", "pass", 7), (8, "a", "error", "pass", 7)])
 
@@ -93,12 +95,14 @@ def test_changelog_compaction(result):
         for position, (key, sequence) in enumerate(ops.items())
         for step, op in enumerate(sequence)
     ]
-    found = result(changelog.changelog_compaction, db_changes=2 * log).select("row_key", "op", "before", "after", "changes")
+    compacted = result(changelog.changelog_compaction, db_changes=2 * log)
+    found = compacted.select("row_key", "op", "before", "after", "changes")
     assert_same_rows(found, [("new", "c", None, "a1", 2), ("back", "u", "b0", "a1", 2), ("gone", "d", "b0", None, 2)])
 
 
 def test_changelog_undo(result):
-    log = [change(999989, 9, "k", "d", "0"), change(999990, 4, "k", "c", "x", "1"), change(999990, 8, "k", "u", None, "2")]
+    log = [change(999989, 9, "k", "d", "0")]
+    log += [change(999990, 4, "k", "c", "x", "1"), change(999990, 8, "k", "u", None, "2")]
     log += [change(1000000, 4, "k", "d", "2"), change(1000000, 4, "k", "d", "2"), change(1000000, 8, "k", "t")]
     found = result(changelog.changelog_undo, db_changes=log).select("undo_no", "undo_op", "restore_image", "restorable")
     assert_same_rows(found, [(1, "c", "2", True), (2, "u", None, False), (3, "d", None, True)])

@@ -127,7 +127,8 @@ def verdict_windows(spark: SparkSession, options: Options) -> StreamingQuery:
 def backfill_rules(spark: SparkSession, options: Options) -> None:
     """Bring a stored table of passing records in line with the current rules."""
     book = RuleBook(valid_changes(read_path(spark, options.rules, "rule_changes"), options.table))
-    actions = PublishedRecords(spark, options.output).backfill(read_path(spark, options.records, "record_messages"), book)
+    records = read_path(spark, options.records, "record_messages")
+    actions = PublishedRecords(spark, options.output).backfill(records, book)
     actions.groupBy("action").count().show()
 
 
@@ -341,7 +342,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(replicate, streaming=True, snapshot=snapshot, changes=_LANDING).add_argument("--tables", **tables)
     command = add(replay_log, changes=log, file="log file to start in", output=new_folder)
     command.add_argument("--position", **position)
-    add(follow_log, streaming=True, changes=_LANDING, file="log file to start in").add_argument("--position", **position)
+    command = add(follow_log, streaming=True, changes=_LANDING, file="log file to start in")
+    command.add_argument("--position", **position)
     add(undo_log, changes=log, file="first log file to undo", output=new_folder)
     add(archive_log, changes=log, output=kept)
     add(merge_replica, snapshot=snapshot, changes=log, output=kept)

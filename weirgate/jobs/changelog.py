@@ -104,7 +104,8 @@ class Replica:
         if self._rows.log.has(1):
             earlier = self._rows.log.receipts(_APPLIED).where(covering_ranges(new.select(*position)))
             masks = earlier.groupBy(*position).agg(F.bit_or("applied").alias("applied"))
-            new = reusable(lookup(new, masks, position).where(F.zeroifnull("applied").bitwiseAND(bit_of("log_row")) == 0))
+            is_new = F.zeroifnull("applied").bitwiseAND(bit_of("log_row")) == 0
+            new = reusable(lookup(new, masks, position).where(is_new))
         applied = new.groupBy(*position).agg(F.bit_or(bit_of("log_row")).alias("applied"))
         self._rows.merge(new.withColumn("changes_applied", F.lit(1)), receipt=applied.sortWithinPartitions(*position))
 

@@ -113,7 +113,8 @@ FROM changes WHERE [file_no, log_pos] >= [999999, 120]"""
 def changelog_follow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event from log file 999938 on, emitted once as the log grows and the job restarts."""
     start = "changelog.999938"
-    feed = ordered_feed(changelog.skip_earlier_files(_changes(spark, data_dir), start), epoch_micros(F.col("captured_at")))
+    changes = changelog.skip_earlier_files(_changes(spark, data_dir), start)
+    feed = ordered_feed(changes, epoch_micros(F.col("captured_at")))
     return capture.followed_events(play(capture.start_log_follower, feed, log_file=start))
 
 

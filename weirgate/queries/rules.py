@@ -39,7 +39,8 @@ def _messages_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def _feeds_in_step(spark: SparkSession, data_dir: str, *columns: str) -> tuple[Feed, Feed]:
     messages, envelopes, arrival = _messages(spark, data_dir), _envelopes(spark, data_dir), F.col("seq")
     cuts = even_cuts(messages, arrival)
-    return ordered_feed(messages.select("seq", "value", *columns), arrival, cuts), ordered_feed(envelopes, arrival, cuts)
+    records = ordered_feed(messages.select("seq", "value", *columns), arrival, cuts)
+    return records, ordered_feed(envelopes, arrival, cuts)
 
 
 def rule_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,11 @@ def captured_feed(run: StreamRun) -> DataFrame:
 def start_log_follower(changes: DataFrame, run: StreamRun, log_file: str, log_pos: int = 0) -> StreamingQuery:
     """Write each change at or after a position to ``lines`` once, as JSON, however late it comes."""
     ledger, events = _change_ledger(run), from_position(changes, log_file, log_pos).select(*LOG_ORDER, "txn_id", *EVENT)
-    return run.start(events, lambda batch, number: _append_lines(run, ledger.unseen(batch, number), number), reused=True)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        _append_lines(run, ledger.unseen(batch, batch_id), batch_id)
+
+    return run.start(events, emit, reused=True)
 
 
 def followed_events(run: StreamRun) -> DataFrame:

@@ -54,7 +54,8 @@ class ReadingLedger:
     def unseen(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Note a batch's readings, and return that with the lowest ``seq`` for each new ``name`` and ``epoch_s``."""
         periods = readings.groupBy(F.expr(f"epoch_s div {_PERIOD_S} AS period"), "name")
-        noted = self._seen.merge(periods.agg(F.expr(f"collect_set(smallint(epoch_s % {_PERIOD_S})) AS seconds")), batch_id)
+        seconds = F.expr(f"collect_set(smallint(epoch_s % {_PERIOD_S})) AS seconds")
+        noted = self._seen.merge(periods.agg(seconds), batch_id)
         earlier = self._seen.mentions(noted.select("period", "name"), before=batch_id)
         known = earlier.selectExpr("name", f"explode(transform(seconds, s -> period * {_PERIOD_S} + s)) AS epoch_s")
         firsts = [F.min_by(name, "seq").alias(name) for name in readings.columns if name not in known.columns]
