@@ -15,9 +15,10 @@ from weirgate.llm.pieces import PieceModel, decode, default_model_path, encode
 # Characters that the rules expand, compose, turn into spaces or delete, and some without a piece.
 TRICKY = st.sampled_from([*" \t\n\0\x01▁aAeéﬁ①㌔ｶﾞ̣́ ​¨ﷺ각😀𪚥", "<s>", "＜Ｘ＞"])
 TEXTS = st.lists(TRICKY | st.characters(codec="utf-8"), max_size=24).map("".join)
+VARIANTS = list(product(["identity", "nfkc", "nmt_nfkc_cf"], ["plain", "trimming", "odd"]))
 
 
-@pytest.fixture(scope="module", params=product(["identity", "nfkc", "nmt_nfkc_cf"], ["plain", "trimming", "odd"]), ids=str)
+@pytest.fixture(scope="module", params=VARIANTS, ids="-".join)
 def models(request, tmp_path_factory):
     """The public vocabulary under other normalisation settings, as this library and as sentencepiece load it."""
     rules, manner = request.param
@@ -47,13 +48,14 @@ def test_ids_and_spans_are_those_of_the_library(models, text):
 
 def test_odd_rows_make_a_round_trip(spark):
     model, library = PieceModel(), SentencePieceProcessor(model_file=default_model_path())
-    odd = [(None, "No id"), (1, None), (2, ""), (3, " "), (4, "né 😀\0 𪚥\n"), (5, "x"), (5, "x"), (6, "long é " * 350_000)]
-    encoded = encode(with_clashing_columns(documents(spark, odd)).withColumn("ids", F.lit(0)), model)
-    rows = records(encoded.withColumn("decoded", decode(F.col("ids"), model)))
+    odd = [(None, "No id"), (1, None), (2, ""), (3, " "), (4, "né 😀\0 𪚥\n"), (5, "x"), (5, "x")]
+    odd.append((6, "long é " * 350_000))
+    encoded = encode(with_clashing_columns(documents(spark, odd)).withColumn("ids", F.lit(0)), model, round_trip=True)
+    rows = records(encoded.withColumn("again", decode(F.col("ids"), model)))
     assert len(rows) == len(odd)
     for row in rows:
         text, offsets = row["text"] or "", row["offsets"]
-        assert row["ids"] == library.encode(text) and row["decoded"] == text
+        assert row["ids"] == library.encode(text) and row["decoded"] == row["again"] == text
         assert offsets == sorted(offsets)
         assert (len(offsets), offsets[0], offsets[-1]) == (len(row["ids"]) + 1, 0, len(text.encode()))
     assert_clashing_columns_kept(rows)

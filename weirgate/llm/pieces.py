@@ -64,24 +64,27 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows, dtype=np.int32, casting="same_kind"))
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, round_trip: bool = False) -> DataFrame:
     """Add ``ids``, just as the library gives them without begin and end ids, and their ``offsets``.
 
     Piece ``i`` stands for the UTF-8 bytes of ``text`` from ``offsets[i]`` up to ``offsets[i + 1]``.
     Where a character becomes several pieces, the last has its bytes and the others have none. Null
     and empty texts have no ids and the offsets ``[0]``. Malformed UTF-8 is first repaired with
-    U+FFFD. Each row is encoded by itself, repeated or not, and nothing is shuffled.
+    U+FFFD. Each row is encoded by itself, repeated or not, and nothing is shuffled. With
+    ``round_trip`` the same worker adds the text ``decoded`` from the ids, as :func:`decode` would.
     """
 
-    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
+    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>, decoded: string>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = SentencePieceProcessor(model_proto=model.segmenter)
+        segmenter, decoder = (SentencePieceProcessor(model_proto=own) for own in (model.segmenter, model.serialized))
         for texts in portions(batches):
             ids, offsets = zip(*[model.encode(segmenter, text) for text in utf8(texts)])
-            yield pa.StructArray.from_arrays([_lists(ids), _lists(offsets)], ["ids", "offsets"])
+            decoded = pa.array([decoder.decode(row) if round_trip else None for row in ids], pa.string())
+            yield pa.StructArray.from_arrays([_lists(ids), _lists(offsets), decoded], ["ids", "offsets", "decoded"])
 
     rows = packed(docs, pieces=encoded(F.make_valid_utf8(whole_text())))
-    return unpacked(rows, ids=F.col("pieces.ids"), offsets=F.col("pieces.offsets"))
+    names = ["ids", "offsets", "decoded"] if round_trip else ["ids", "offsets"]
+    return unpacked(rows, **{name: F.col("pieces")[name] for name in names})
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

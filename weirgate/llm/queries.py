@@ -22,7 +22,8 @@ def is_held_out(label: str) -> Column:
 
 
 def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    return read_corpus(spark, data_dir, "labels").where(~is_held_out(label)).select("doc_id", F.col(label).alias("label"))
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out(label))
+    return labels.select("doc_id", F.col(label).alias("label"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +76,11 @@ def _list_digest(numbers: str) -> Column:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of pieces, with digests of their ids, their decoded text and their byte offsets."""
-    model = pieces.PieceModel()
-    return pieces.encode(read_corpus(spark, data_dir), model).select(
+    return pieces.encode(read_corpus(spark, data_dir), pieces.PieceModel(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _list_digest("ids").alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.xxhash64("offsets").alias("offsets_hash"),
     )
 
