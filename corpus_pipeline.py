@@ -39,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``ids`` and ``n_tokens``. ``lossless`` says that they decode to the text."""
-    model = pieces.PieceModel()
-    checks = {"n_tokens": F.size("ids").cast("bigint"), "lossless": pieces.decode(F.col("ids"), model) == whole_text()}
-    return pieces.encode(docs, model).withColumns(checks).drop("text", "offsets")
+    encoded = pieces.encode(docs, pieces.PieceModel(), round_trip=True)
+    checks = {"n_tokens": F.size("ids").cast("bigint"), "lossless": F.col("decoded") == whole_text()}
+    return encoded.withColumns(checks).drop("text", "offsets", "decoded")
 
 
 STAGES = [
