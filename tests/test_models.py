@@ -112,6 +112,11 @@ def test_topics_separate_files_with_different_vocabularies(spark):
     assert all(word[0] == row.file_name[0] for row in dominant for word in row.leading_words.split(" "))
 
 
+def test_by_default_words_of_one_file_and_of_all_files_have_weight(spark):
+    lines = table(spark, [("own", "the" + " solo" * 40), ("common", "the " * 40)], "file_name string, value string")
+    assert all(abs(row.share - 0.5) > 0.1 for row in file_topics(lines, topics=2, features=64).collect())
+
+
 def test_induced_rules_on_odd_records_score_as_reported(spark, data_dir, large_plans):
     """The held-out accuracy is recounted by judging the same records with the learned rules."""
     steps = rules.rule_set_induction(spark, data_dir).orderBy("step").collect()
