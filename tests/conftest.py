@@ -1,8 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from tests.support import configured
 from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
 from weirgate.session import LOCAL_CHECKPOINTS, build_session
 from weirgate.streaming.runs import StreamRun
@@ -25,7 +27,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(request, tmp_path_factory):
     settings = {
-        "spark.master": "local[2]",
+        "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.ui.showConsoleProgress": "false",
@@ -68,18 +70,8 @@ def either_dir(request):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test. None unsets one."""
-    earlier = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-    yield apply
-    apply(earlier)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture

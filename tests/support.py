@@ -2,6 +2,8 @@
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -74,6 +76,35 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().simpleString()
 
 
+@contextmanager
+def configured(spark, settings):
+    """Change session settings for a block. None unsets one."""
+
+    def apply(values):
+        for key, value in values.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    apply(settings)
+    try:
+        yield
+    finally:
+        apply(earlier)
+
+
+def side_by_side(request, work):
+    """The finished futures of ``work(name)``, for each selected test that has a ``name`` and uses the fixture.
+
+    A query on a few rows spends its time being planned, on one core, so several at once take little longer.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {test.callspec.params["name"]: pool.submit(work, test.callspec.params["name"]) for test in tests}
+
+
 class Landing:
     """A landing folder for one of the raw tables, to which a test adds files."""
 

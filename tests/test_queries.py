@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, duck
+from tests.support import assert_same_table, configured, duck, side_by_side
+from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
 from weirgate.queries.catalog import all_queries, stated_sql
 from weirgate.sources.tables import SCHEMAS
 
@@ -55,9 +56,15 @@ def check(spark, folder, name):
     assert_same_table(STATED[name](spark, folder), expected)
 
 
+@pytest.fixture(scope="module")
+def checks_on_large_plans(request, spark, split_dir):
+    with configured(spark, {SMALL_INPUT_SETTING: "0", BROADCAST_SETTING: "0"}):
+        return side_by_side(request, lambda name: check(spark, split_dir, name))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, split_dir, large_plans, name):
-    check(spark, split_dir, name)
+def test_query_matches_its_sql(checks_on_large_plans, name):
+    checks_on_large_plans[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_SMALL_PLANS)

@@ -3,10 +3,12 @@
 Checkpoints are written as on a cluster here, with their checksums.
 """
 
+import threading
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table, duck
+from tests.support import assert_same_table, configured, duck, side_by_side
 from weirgate import folders
 from weirgate.queries.catalog import all_queries, stated_sql
 from weirgate.session import LOCAL_CHECKPOINTS
@@ -42,33 +44,43 @@ LAST_WRITES = {
 }
 
 
-@pytest.mark.parametrize("name", LAST_WRITES)
-def test_result_after_a_crash(spark, data_dir, monkeypatch, configure, name):
-    configure(dict.fromkeys(LOCAL_CHECKPOINTS))
-    rename, start, crashes = folders.rename, StreamRun.start, []
+@pytest.fixture(scope="module")
+def crashed_runs(request, spark, data_dir):
+    """For each job, the errors from which it was restarted and its result."""
+    rename, start, job, fatal_writes = folders.rename, StreamRun.start, threading.local(), {}
 
     def rename_then_die(session, source, target):
         rename(session, source, target)
-        if target.endswith(LAST_WRITES[name]):
+        if any(target.startswith(output) and target.endswith(last) for output, last in list(fatal_writes.items())):
             raise RuntimeError("simulated crash")
 
     def start_and_restart(run, *arguments, **options):
-        query = start(run, *arguments, **options)
         if run.interval:
-            return query
+            return start(run, *arguments, **options)
+        fatal_writes[run.output] = LAST_WRITES[job.name]
+        query = start(run, *arguments, **options)
         try:
             query.awaitTermination()
         except StreamingQueryException as error:
-            crashes.append(str(error))
+            job.crashes.append(str(error))
             return start(run, *arguments, **options)
         return query
 
-    monkeypatch.setattr(folders, "rename", rename_then_die)
-    monkeypatch.setattr(StreamRun, "start", start_and_restart)
-    query = all_queries()[name]
-    result = query(spark, data_dir)
+    def run_job(name):
+        job.name, job.crashes = name, []
+        return job.crashes, all_queries()[name](spark, data_dir)
+
+    with pytest.MonkeyPatch.context() as patch, configured(spark, dict.fromkeys(LOCAL_CHECKPOINTS)):
+        patch.setattr(folders, "rename", rename_then_die)
+        patch.setattr(StreamRun, "start", start_and_restart)
+        return side_by_side(request, run_job)
+
+
+@pytest.mark.parametrize("name", LAST_WRITES)
+def test_result_after_a_crash(crashed_runs, data_dir, name):
+    crashes, result = crashed_runs[name].result()
     assert len(crashes) == 1 and "simulated crash" in crashes[0]
-    assert_same_table(result, duck(data_dir, stated_sql(query)))
+    assert_same_table(result, duck(data_dir, stated_sql(all_queries()[name])))
 
 
 def test_an_old_output_refuses_a_new_checkpoint(spark, run, tmp_path):
