@@ -1,12 +1,15 @@
 import os
 from contextlib import ExitStack
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import write_odd_tables
 from tests.support import configured
 from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
 from weirgate.session import LOCAL_CHECKPOINTS, build_session
+from weirgate.sources.tables import SCHEMAS
 from weirgate.streaming.runs import StreamRun
 
 # Test inputs are tiny, so the JVM is tuned for a quick start rather than for throughput.
@@ -59,6 +62,24 @@ def data_dir(request, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def split_dir(data_dir, tmp_path_factory):
+    """The tables shuffled into three files each."""
+    folder = tmp_path_factory.mktemp("split")
+    for table in SCHEMAS:
+        rows = pq.read_table(f"{data_dir}/{table}.parquet")
+        (folder / f"{table}.parquet").mkdir()
+        for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(rows.num_rows), 3)):
+            pq.write_table(rows.take(part), folder / f"{table}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "split_dir"])
+def one_or_several_files(request):
+    """Tables that a stream gets in deliveries, with restarts between them, and tables that it reads in place."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(params=["data_dir", "sample_dir"])
 def either_dir(request):
     """The odd tables with the plans of large inputs, then the sample tables with their own."""

@@ -83,12 +83,13 @@ def test_no_line_is_too_late_for_its_windows(spark, stream, run, tmp_path):
     assert_same_rows(by_hour, [(2, 1), (3, 1), (5, 1), (6, 2), (7, 1), (11, 1), (12, 1)])
 
 
-def test_people_sql_starts_where_its_group_left_off(spark, stream, run, tmp_path):
+@pytest.mark.parametrize(("group", "first"), [("mine", 2), ("new", 0)])
+def test_people_sql_starts_where_its_group_left_off(spark, stream, run, tmp_path, group, first):
     topic, commits = Landing(spark, tmp_path, "person_messages"), Landing(spark, tmp_path, "group_offsets")
     topic.add([(offset, "people", 0, None, f"a,b,{offset}".encode()) for offset in range(3)])
     commits.add([(1, "mine", "people", 0, 2), (2, "other", "people", 0, 0)])
-    stream("people-sql", source=topic.folder, topic="people", commits=commits.folder, group="mine")
-    assert_same_rows(run.log("append").read().select("id"), [(2,)])
+    stream("people-sql", source=topic.folder, topic="people", commits=commits.folder, group=group)
+    assert_same_rows(run.log("append").read().select("id"), zip(range(first, 3)))
 
 
 def test_sensor_count_stamps_plain_text_lines(stream, run, texts):
@@ -199,6 +200,24 @@ def test_orders_follow_their_devices_from_run_to_run(spark, stream, run, tmp_pat
     assert_same_rows(views.wide_orders(run), expected)
 
 
+def test_order_costs_take_back_what_an_update_undoes(spark, stream, run, tmp_path):
+    snapshot, changes = Landing(spark, tmp_path, "db_snapshot"), Landing(spark, tmp_path, "db_changes")
+    snapshot.add([(key, "f", "orders", '{"status":"open","cost":2}', "log.1", 4) for key in ("o1", "o2")])
+    changes.add([(9, "log.1", 0, None, "f", "orders", "o2", "u", None, '{"status":"done","cost":3}')])
+    stream("order-costs", snapshot=snapshot.folder, changes=changes.folder, orders="f.orders")
+    assert_same_rows(views.cost_totals(run).read(), [(None, "open", 1, 2), (None, "done", 1, 3)])
+
+
+def test_a_bad_record_is_counted_and_becomes_a_dead_letter(spark, call, stream, run, tmp_path):
+    names = ("record_messages", "rule_changes", "person_messages", "sensor_lines")
+    records, changes, people, readings = (Landing(spark, tmp_path, name) for name in names)
+    records.add([{"seq": 1, "value": "ping", "arrived_at": datetime(2024, 3, 4, 12, 30)}])
+    stream("verdict-windows", records=records.folder, rules=changes.folder)
+    assert_same_rows(rules.verdict_windows(run).read(), [(None, datetime(2024, 3, 4, 12), 0, 0, 1, 0)])
+    call("dead-letters", records=records.folder, people=people.folder, sensors=readings.folder, output=tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
 def test_a_second_run_continues_the_stored_tables(spark, call, tmp_path):
     lines = Landing(spark, tmp_path, "text_lines")
     records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")

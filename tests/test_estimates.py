@@ -43,6 +43,7 @@ def test_vocabulary_grows_across_many_days_and_counts_the_empty_word(spark):
     assert [row[1:] for row in sorted(vocabulary_size(lines).collect())] == [(1, 1, day + 1) for day in range(200)]
 
 
+@pytest.mark.parametrize("either_dir", ["data_dir", "split_dir", "sample_dir"], indirect=True)
 def test_frequent_words(spark, either_dir):
     counts = dict(tuples(duck(either_dir, words.WORD_COUNT_SQL)))
     total = sum(counts.values())

@@ -80,8 +80,8 @@ def test_a_self_join_is_recomputed_if_allowed_and_ignores_batches(run, topic, de
     assert_same_rows(run.log("changes").read().drop("batch"), [(True, 1, 2), (True, 1, 3), (True, 2, 3)])
 
 
-def test_applying_the_changes_in_order_gives_the_result_of_the_statement(spark, data_dir, large_plans):
-    result = Counter()
+def test_applying_the_changes_in_order_gives_the_result_of_the_statement(spark, one_or_several_files, large_plans):
+    data_dir, result = one_or_several_files, Counter()
     for _, is_add, *row in tuples(queries.adhoc_sql_stream(spark, data_dir)):
         result[tuple(row)] += 1 if is_add else -1
         assert result[tuple(row)] >= 0

@@ -6,14 +6,11 @@ The tests of recovery run the streaming jobs once more, on tables of one file.
 
 from pathlib import Path
 
-import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, configured, duck, side_by_side
 from weirgate.plans.sizing import BROADCAST_SETTING, SMALL_INPUT_SETTING
 from weirgate.queries.catalog import all_queries, stated_sql
-from weirgate.sources.tables import SCHEMAS
 
 STATED = {name: query for name, query in all_queries().items() if stated_sql(query)}
 
@@ -38,18 +35,6 @@ ON_SAMPLE_TABLES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def split_dir(data_dir, tmp_path_factory):
-    """The tables shuffled into three files each."""
-    folder = tmp_path_factory.mktemp("split")
-    for table in SCHEMAS:
-        rows = pq.read_table(f"{data_dir}/{table}.parquet")
-        (folder / f"{table}.parquet").mkdir()
-        for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(rows.num_rows), 3)):
-            pq.write_table(rows.take(part), folder / f"{table}.parquet" / f"{number}.parquet")
-    return str(folder)
-
-
 def check(spark, folder, name):
     expected = duck(folder, stated_sql(STATED[name]))
     assert expected.num_rows, "an empty expectation proves nothing"
