@@ -89,6 +89,21 @@ def test_text_is_decoded_and_spaced():
     assert article_text(tokenize(html), None) == "Fish &amp; chips é 1 < 2\n\nA link"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<nav>Menu</nav><main><h1>Title</h1><p>Lead.</p><section><p>The rest of it.</p></section></main>",
+        "<h1>Title</h1><div><section><p>Lead.</section><section><p>The rest of it.</section></div><div>Links</div>",
+        "<div><h1>Title</h1><div class=line>Lead.</div><div class=line>The rest of it.</div></div>",
+        "<header><h1>Site</h1>Motto</header><div><h1>Title</h1>Lead.<hr>The rest of it.</div>",
+        f"<form><h1>Title</h1><p>Lead.<p>The rest of it.<div id=comments>{'<p>I agree with this.' * 20}</div></form>",
+    ],
+    ids=["lead", "sections", "boxed-lines", "bare-text", "within-a-form"],
+)
+def test_a_page_without_a_wrapper_is_judged_by_its_own_structure(html):
+    assert article_text(tokenize(html), None) == "Title\n\nLead.\n\nThe rest of it."
+
+
 def test_articles_of_several_sites(spark, large_plans):
     rng = random.Random(12)
     made = [(f"https://{host}/{n}", *site_page(rng, layout)) for host, layout in LAYOUTS.items() for n in range(40)]

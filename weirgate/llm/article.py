@@ -1,11 +1,12 @@
 """Choosing a page's article among its blocks, by what its host's wrapper knows of the slots that they fill."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from weirgate.llm.html_tokens import Block, Open, Token
-from weirgate.llm.wrappers import Term, absorb, page_wrapper, text_hash
+from weirgate.llm.wrappers import TEXT, Term, absorb, page_wrapper, text_hash
 
 # The elements of running text. Any other element is a box that may hold an article.
 _FLOW_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -27,6 +28,10 @@ class _Element:
     """The element holds the blocks from ``first`` up to this one."""
     children: list["_Element"] = field(default_factory=list)
 
+    def kind(self) -> tuple:
+        """What it has in common with the siblings that are like it."""
+        return self.parent, self.start.label, not self.children
+
     def lineage(self) -> Iterator["_Element"]:
         element = self
         while element:
@@ -41,26 +46,45 @@ class _Filled:
     text: str
     element: _Element
     slot: Term
+    usual_length: float
+    """Its part of the unlinked text that its box has on an average page of the host."""
 
     def is_template(self, least_pages: int) -> bool:
         slot = self.slot
         return bool(slot.constants) and slot.n_pages >= least_pages and text_hash(self.text) in slot.constants
 
     def weight(self) -> float:
-        """Its part of the unlinked text that the slot has on an average page. Template text only breaks ties."""
-        usual = (self.slot.n_chars - self.slot.n_linked) / self.slot.n_pages / len(self.slot.blocks)
-        return usual / 1000 if self.is_template(_PAGES_FOR_TEMPLATE) else usual
+        """How much it speaks for its box being the article. Template text and headlines only break ties."""
+        is_prose = self.element.start.tag != "h1" and not self.is_template(_PAGES_FOR_TEMPLATE)
+        return self.usual_length if is_prose else self.usual_length / 1000
+
+
+def _filled_slots(aligned: Term) -> dict[int, tuple[Term, float]]:
+    """The slot and the usual length of each block of the page that a wrapper has just absorbed."""
+    boxes, n_blocks, unfilled = {aligned: aligned}, Counter(), Counter()
+    for term in aligned.terms():
+        for child in term.children:
+            flows = child.label == TEXT or child.label.startswith("(") or child.label.partition(".")[0] in _FLOW_TAGS
+            boxes[child] = boxes[term] if flows else child
+        if term.blocks:
+            n_blocks[boxes[term]] += len(term.blocks)
+        elif term.n_chars and not term.constants:
+            unfilled[boxes[term]] += term.n_chars - term.n_linked
+
+    def usual_length(slot: Term, box: Term) -> float:
+        return ((slot.n_chars - slot.n_linked) / len(slot.blocks) + unfilled[box] / n_blocks[box]) / box.n_pages
+
+    return {number: (slot, usual_length(slot, box)) for slot, box in boxes.items() for number in slot.blocks}
 
 
 class _Page:
     def __init__(self, tokens: list[Token], wrapper: Term | None):
-        aligned = absorb(wrapper, page_wrapper(tokens)) if wrapper else page_wrapper(tokens)
-        slots = {number: term for term in aligned.terms() for number in term.blocks}
+        slots = _filled_slots(absorb(wrapper, page_wrapper(tokens)) if wrapper else page_wrapper(tokens))
         element = _Element(Open("", "", False), None, 0)
         self.elements, self.blocks = [element], []
         for token in [*tokens, None]:
             if isinstance(token, Block):
-                self.blocks.append(_Filled(token.text, element, slots[len(self.blocks)]))
+                self.blocks.append(_Filled(token.text, element, *slots[len(self.blocks)]))
             elif token:
                 element = _Element(token, element, len(self.blocks))
                 element.parent.children.append(element)
@@ -74,25 +98,30 @@ class _Page:
             if block.element.start.tag == "h1" and not block.is_template(_PAGES_FOR_NOTICE)
         ]
         self._titled = {element for number in self.headlines for element in self.blocks[number].element.lineage()}
-        self._namesakes = Counter((element.parent, element.start.label) for element in self.elements)
+        self._namesakes = Counter(element.kind() for element in self.elements)
         self.in_furniture = self._furniture()
 
     def _furniture(self) -> list[bool]:
-        """Which blocks lie in furniture. A box around the article is none, whatever it is called."""
+        """Which blocks lie in furniture. A box with a headline and most of the text is none, whatever its name."""
         marked = [element for element in self.elements if element.start.tag == "main"]
         marked += [element for element in self._titled if element.start.tag == "article"]
         around_main = {outer for element in marked for outer in element.lineage()}
-        flags, total = [False] * len(self.blocks), sum(self.weights)
-        for element in self.elements:
-            if element.start.is_furniture and element not in around_main:
-                if element not in self._titled or 2 * sum(self.weights[element.first : element.end]) <= total:
-                    flags[element.first : element.end] = [True] * (element.end - element.first)
+        suspects = [element for element in self.elements if element.start.is_furniture and element not in around_main]
+        certain = self._covered(element for element in suspects if element not in self._titled)
+        weights = [weight * (not is_certain) for weight, is_certain in zip(self.weights, certain)]
+        before = [0, *accumulate(weights)]
+        return self._covered(box for box in suspects if 2 * (before[box.end] - before[box.first]) <= before[-1])
+
+    def _covered(self, elements: Iterable[_Element]) -> list[bool]:
+        flags = [False] * len(self.blocks)
+        for element in elements:
+            flags[element.first : element.end] = [True] * (element.end - element.first)
         return flags
 
     def _is_one_of_several(self, element: _Element) -> bool:
         """Whether it is a section or paragraph among its like. Nameless boxes are alike by accident."""
         is_named = element.start.label not in ("div", "table", "td", "tr") or not element.children
-        return is_named and element.start.tag != "td" and self._namesakes[element.parent, element.start.label] > 1
+        return is_named and element.start.tag != "td" and self._namesakes[element.kind()] > 1
 
     def _box_of(self, element: _Element) -> _Element:
         while element.start.tag in _FLOW_TAGS or (not element.children and self._is_one_of_several(element)):
@@ -101,10 +130,12 @@ class _Page:
 
     def article_box(self) -> _Element | None:
         """The box with the most running text that varies, widened to the article or the sections that it is part of."""
-        prose = Counter()
+        prose, with_paragraphs = Counter(), set()
         for block, weight, is_furniture in zip(self.blocks, self.weights, self.in_furniture):
             if weight and not is_furniture:
                 prose[self._box_of(block.element)] += weight
+                if block.element.start.label == "p" and not block.is_template(_PAGES_FOR_TEMPLATE):
+                    with_paragraphs.add(block.element.parent)
         if not prose:
             return None
 
@@ -119,8 +150,10 @@ class _Page:
         if article := article_around(core):
             return article
         for section in (core, core.parent):
-            if section and section not in self._titled and self._is_one_of_several(section):
-                return section.parent
+            if section and section not in self._titled:
+                follows_lead = section.parent in with_paragraphs & self._titled and section.parent.parent
+                if follows_lead or self._is_one_of_several(section):
+                    return section.parent
         return core
 
     def article(self) -> list[str]:

@@ -101,5 +101,6 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
             yield pa.array(texts, pa.string())
 
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    rows = lookup_stored(packed(pages, host=host_of(F.col("url")), url=F.col("url")), wrappers, ["host"], ["url"])
+    rows = packed(pages, host=host_of(F.col("url")), page=F.xxhash64("url", "html"))
+    rows = lookup_stored(rows, wrappers, ["host"], spread_by=["page"])
     return unpacked(rows, text=extracted(F.make_valid_utf8(whole_text("row.html")), "wrapper"))
