@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.support import table
-from weirgate.functions.json_fields import field_texts, render_fields, typed_fields
+from weirgate.functions.json_fields import field_text, field_texts, presumed_text, render_fields, typed_fields
 
 DOOR = "\N{DOOR}"
 ESCAPED_DOOR = json.dumps(DOOR)
@@ -114,3 +114,10 @@ def test_rendering_sorts_names_and_quotes_nothing(spark):
     rows = table(spark, [('{"b":"x, y","a":null,"B":[1, 2]}',), ("{}",), ("[]",)], "value string")
     lines = rows.select(field_texts("value").alias("fields")).select(render_fields(F.col("fields")))
     assert [row[0] for row in lines.collect()] == ["{B=[1,2], a=null, b=x, y}", "{}", None]
+
+
+def test_one_field_is_cut_out_as_it_is_among_all(spark):
+    tricky = ['{"b":"a","a":"x"}', '{"a":"x","b":{"a":"y"}}', '{"b":{"a":"y"}}', '{"a":"x","a":"y"}', '{"a":"x"', None]
+    rows = table(spark, [(payload,) for payload in [*RECORDS, *tricky, '{"b":1, "a":"x"}']], "value string")
+    found = rows.select(field_texts("value")["a"], field_text("value", "a"), presumed_text("value", "a")).collect()
+    assert all(text == alone and text in (None, presumed) for text, alone, presumed in found)

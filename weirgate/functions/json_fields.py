@@ -153,6 +153,15 @@ def field_text(column: str, name: str) -> Column:
     return let(plain, lambda text: F.when(text != "", text).otherwise(field_texts(column)[name]))
 
 
+def presumed_text(column: str, name: str) -> Column:
+    """:func:`field_text` wherever that is not null, and anything elsewhere. Most payloads are not even checked."""
+    payload, key = F.col(column), f'"{name}"'
+    occurs_once = F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit(key))) == len(key.encode())
+    is_evident = occurs_once & payload.contains(f'{key}:"') & ~payload.contains("\\")
+    evident = F.substring_index(F.substring_index(payload, f'{key}:"', -1), '"', 1)
+    return F.when(is_evident, evident).otherwise(field_text(column, name))
+
+
 def without_white_space(json: Column) -> Column:
     """Valid JSON as written, less the white space between its tokens."""
     return F.regexp_replace(json, rf'("{_STRING_BODY}")|[ \t\n\r]++', "$1")

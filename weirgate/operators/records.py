@@ -19,12 +19,17 @@ from weirgate.plans.workspace import materialize
 _VALUE_TYPES = ["array", "boolean", "number", "object", "string"]
 
 
-def parse_records(messages: DataFrame) -> DataFrame:
+def with_fields(messages: DataFrame) -> DataFrame:
     """Add ``fields``, a map of field texts that is null unless ``value`` is a record, and ``source``."""
-    parsed = spread(messages).withColumn("fields", once(field_texts("value")))
+    parsed = messages.withColumn("fields", once(field_texts("value")))
     return parsed.withColumn("source", F.col("fields")["source"])
 
 
+def parse_records(messages: DataFrame) -> DataFrame:
+    """:func:`with_fields`, on all cores even if the messages lie in one small file."""
+    return with_fields(spread(messages))
+
+
 def sourced_records(messages: DataFrame) -> DataFrame:
     """The parsed messages that are records and name a source."""
     return parse_records(messages).where("source IS NOT NULL")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from weirgate.functions import clock
 from weirgate.functions.binding import once
-from weirgate.functions.json_fields import field_text
-from weirgate.functions.numbers import exact_decimal
-from weirgate.operators.records import sourced_records
+from weirgate.functions.json_fields import field_text, presumed_text
+from weirgate.functions.numbers import exact_decimal, lot
+from weirgate.operators.records import sourced_records, with_fields
 from weirgate.operators.rule_filter import (
     RuleBook,
     comparisons,
@@ -200,19 +200,17 @@ def active_devices(messages: DataFrame, book: RuleBook) -> DataFrame:
 def dry_run_estimate(messages: DataFrame, book: RuleBook, sample_size: int = 2500) -> DataFrame:
     """Each source's share of passing records under the current rules, from a uniform sample.
 
-    The sample is the records with the lowest hashes of ``seq``. Of the others only the source is
-    read, and no task passes on more of a source than twice the sample.
+    The sample is the records with the lowest hashes of ``seq``. A first pass reads only the sources, to
+    count them. That tells how low the sample's hashes are, so little more than the sample is parsed.
     """
-    named = spread(messages.select("seq", "value")).withColumn("source", once(field_text("value", "source")))
-    records = named.where("source IS NOT NULL")
-    # Spark trims groups before the shuffle only below 1000 rows, so a source is dealt over lanes. Each
-    # expects at most 500 of the sample, and 999 is over 20 standard deviations above that.
-    laned = records.withColumn("lane", F.pmod(F.hash("seq"), F.lit(-(-sample_size // 500))))
-    by_lot = [F.xxhash64("seq"), "seq"]
-    sample = top_rows(top_rows(laned, ["source", "lane"], by_lot, 999), ["source"], by_lot, sample_size)
-    shares = (
-        judge_by_current(sample.select("seq", "value"), book)
-        .groupBy("source")
-        .agg(F.count("*").alias("sampled"), F.expr("avg(double(verdict = 'pass')) AS pass_share"))
-    )
-    return records.groupBy("source").agg(F.count("*").alias("records")).join(shares, "source")
+    messages = spread(messages.select("seq", "value"))
+    sources = messages.select(once(field_text("value", "source")).alias("source")).dropna()
+    counts = sources.groupBy("source").agg(F.count("*").alias("records"))
+    named = messages.withColumn("source", once(presumed_text("value", "source")))
+    # The margin is some ten standard deviations of the number of records that are drawn.
+    is_drawn = lot("seq") * F.col("records") <= sample_size + 10 * sample_size**0.5 + 50
+    drawn = lookup(named, counts, ["source"], spread_by=["seq"], how="inner").where(is_drawn)
+    judged = with_verdict(book.attach_current(with_fields(drawn).where("source IS NOT NULL")))
+    sample = top_rows(judged, ["source"], [lot("seq"), "seq"], sample_size)
+    shares = [F.count("*").alias("sampled"), F.expr("avg(double(verdict = 'pass')) AS pass_share")]
+    return sample.groupBy("source", "records").agg(*shares)
