@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.llm.support import (
     by_id,
     documents,
     paragraphs,
+    prose,
     records,
     with_clashing_columns,
 )
@@ -35,12 +37,25 @@ def chunks_of(spark, texts):
     ]
 
 
+def chunks_between_unique_pairs(spark, texts):
+    split = [text.split("\n") for text in texts]
+    counts = Counter(pair for lines in split for pair in pairwise(lines))
+    parts = []
+    for number, lines in enumerate(split):
+        cuts = [cut for cut, pair in enumerate(pairwise(lines), 1) if counts[pair] == 1]
+        parts += [(number, "\n".join(lines[start:end])) for start, end in pairwise([0, *cuts, len(lines)])]
+    chunked = [[] for _ in texts]
+    for (number, _), chunks in zip(parts, chunks_of(spark, [part for _, part in parts])):
+        chunked[number] += chunks
+    return chunked
+
+
 def brute_force(chunked, keep_first):
     counts, seen = Counter(chunk for chunks in chunked for chunk in chunks), set()
     for number, chunks in enumerate(chunked):
         staying = []
         for chunk in chunks:
-            if counts[chunk] == 1 or (keep_first and chunk not in seen):
+            if len(chunk) == 1 or counts[chunk] == 1 or (keep_first and chunk not in seen):
                 staying += chunk
             seen.add(chunk)
         yield number, "\n".join(staying), sum(map(len, chunks)) - len(staying)
@@ -56,12 +71,31 @@ def test_a_passage_is_cut_alike_wherever_it_stands(spark, texts):
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_removal_matches_brute_force(spark, texts, keep_first):
     result = remove_repeated_chunks(documents(spark, texts), keep_first).drop("removed_lines")
-    assert_same_rows(result, brute_force(chunks_of(spark, texts), keep_first))
+    assert_same_rows(result, brute_force(chunks_between_unique_pairs(spark, texts), keep_first))
+
+
+@pytest.mark.parametrize("separator", ["\n", "\n\n", "\n \n\n"])
+def test_passages_of_any_length_go_from_their_first_line_to_their_last(spark, separator):
+    rng = random.Random(7)
+    texts, expected = [], []
+    for passage in [[prose(rng, 51)], *[paragraphs(rng, count) for count in range(2, 12)]]:
+        for copy in range(3):
+            before, after = paragraphs(rng, rng.randrange(4)), paragraphs(rng, rng.randrange(1, 4))
+            texts.append(separator.join(before + passage + after))
+            expected.append(separator.join(before + after) if copy else texts[-1])
+    assert_same_rows(remove_repeated_chunks(documents(spark, texts)).select("doc_id", "text"), enumerate(expected))
+
+
+@pytest.mark.parametrize("n_words, passage_words", [(50, 50), (500, None)])
+def test_a_single_line_that_is_no_passage_stays(spark, n_words, passage_words):
+    texts = [prose(random.Random(8), n_words)] * 2
+    result = remove_repeated_chunks(documents(spark, texts), passage_words=passage_words)
+    assert_same_rows(result.select("doc_id", "text"), enumerate(texts))
 
 
 def test_bytes_decide_when_all_hashes_collide(spark, texts, monkeypatch, large_plans):
-    chunks = line_dedup._chunks
-    monkeypatch.setattr(line_dedup, "_chunks", lambda *given: chunks(*given).withColumn("chunk_hash", F.lit(0)))
+    seeds = line_dedup._seeds
+    monkeypatch.setattr(line_dedup, "_seeds", lambda *given: seeds(*given).withColumn("hash", F.lit(0)))
     result = remove_repeated_chunks(documents(spark, texts)).drop("removed_lines")
     assert_same_rows(result, brute_force(chunks_of(spark, texts), keep_first=True))
 

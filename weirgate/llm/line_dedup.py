@@ -2,8 +2,11 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it is lower than at
 the lines on either side. A boundary thus depends on a few nearby lines only, so a passage is cut at
-the same places wherever it stands, but for its first and last lines. Chunks have two lines or
-more, three on average.
+the same places wherever it stands. Chunks have three lines on average.
+
+That alone would leave a passage's first and last lines in chunks with their surroundings, and miss
+short passages altogether. So a chunk also ends between two lines whose rolling hash occurs nowhere
+else in the corpus, since no repeated chunk can hold both.
 """
 
 from functools import reduce
@@ -15,9 +18,16 @@ from weirgate.functions.binding import let, once
 from weirgate.llm.arrays import indices
 from weirgate.llm.corpus import identity, packed, unpacked, whole_text
 from weirgate.plans.joins import lookup
+from weirgate.plans.workspace import materialize
 
 WINDOW = 2
 LONGEST_CHUNK = 32
+PASSAGE_WORDS = 50
+"""A line of more words is a paragraph that was not wrapped, and counts as several lines."""
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _rotated(value: Column, bits: int) -> Column:
@@ -50,10 +60,8 @@ def chunk_spans(lines: Column, window: int = WINDOW, longest: int = LONGEST_CHUN
         return F.filter(indices(F.size(lines) + 1), is_boundary)
 
     def between(start: Column, end: Column) -> Column:
-        return F.transform(
-            F.sequence(start, end - 1, F.lit(longest)),
-            lambda first: F.struct(first.alias("start"), F.least(first + longest, end).alias("end")),
-        )
+        firsts = F.sequence(start, end - 1, F.lit(longest))
+        return F.transform(firsts, lambda first: _span(first, F.least(first + longest, end)))
 
     rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling_hashes(hashes, window))
     return let(
@@ -66,40 +74,114 @@ def _lines_of(lines: Column, start: Column, end: Column) -> Column:
     return F.slice(lines, start + 1, end - start)
 
 
-def _chunks(docs: DataFrame, window: int, longest: int) -> DataFrame:
-    """Each chunk with two lines that are not blank: its ``place``, ``chunk`` text and ``chunk_hash``."""
+def _filled_lines(text: Column) -> Column:
+    """Each ``line`` that is not blank, with the range of itself and the blank lines below it."""
+
+    def numbered(lines: Column) -> Column:
+        def ranges(starts: Column) -> Column:
+            def line_at(start: Column, i: Column) -> Column:
+                return _span(start, F.coalesce(F.get(starts, i + 1), F.size(lines))).withField("line", lines[start])
+
+            return F.transform(starts, line_at)
+
+        return let(F.filter(indices(F.size(lines)), lambda number: lines[number].rlike(r"\S")), ranges)
+
+    return let(F.split(text, "\n"), numbered)
+
+
+def _is_long(line: Column, passage_words: int | None) -> Column:
+    return F.lit(False) if passage_words is None else line.rlike(rf"\A\s*+(?:\S++\s++){{{passage_words}}}+\S")
+
+
+def _seeds(texts: DataFrame, passage_words: int | None) -> DataFrame:
+    """The ``span`` and ``hash`` of the least that can be a chunk: two neighbouring lines, or a long one."""
+    lines = F.col("lines")
+
+    def seeds(hashes: Column) -> Column:
+        pairs = F.transform(_rolling_hashes(hashes, 2), lambda own, i: _span(i - 1, i + 1).withField("hash", own))
+        singles = F.transform(hashes, lambda own, i: _span(i, i + 1).withField("hash", own))
+        long_ones = F.filter(singles, lambda _, i: _is_long(lines[i], passage_words))
+        return F.concat(F.filter(pairs, lambda _, i: i > 0), long_ones)
+
+    return (
+        texts.select("doc", once(_filled_lines(F.col("text"))["line"]).alias("lines"))
+        .select("doc", F.inline(let(F.transform(lines, lambda line: F.xxhash64(line)), seeds)))
+        .select("doc", F.struct("start", "end").alias("span"), "hash")
+    )
+
+
+def _merged(spans: Column) -> Column:
+    """Join the overlapping ones among spans whose starts and ends both ascend."""
+
+    def is_edge(i: Column) -> Column:
+        return F.coalesce(F.get(spans, i)["start"] >= F.get(spans, i - 1)["end"], F.lit(True))
+
+    def between(edges: Column) -> Column:
+        runs = indices(F.size(edges) - 1)
+        return F.transform(runs, lambda run: _span(spans[edges[run]]["start"], spans[edges[run + 1] - 1]["end"]))
+
+    return let(F.filter(indices(F.size(spans) + 1), is_edge), between)
+
 
-    def chunk(span: Column) -> Column:
-        lines = _lines_of(F.col("lines"), span["start"], span["end"])
-        is_passage = F.size(F.filter(lines, lambda line: line.rlike(r"\S"))) >= 2
-        return F.struct(span.alias("span"), F.when(is_passage, F.array_join(lines, "\n")).alias("chunk"))
+def _stretches(seeds: DataFrame) -> DataFrame:
+    """Each ``doc`` that has repeated seeds, with the ``stretches`` of its filled lines that they cover."""
+    repeated = seeds.groupBy("hash").count().where("count > 1").drop("count")
+    return (
+        lookup(seeds, repeated, ["hash"], spread_by=["doc", "span"], how="semi")
+        .groupBy("doc")
+        .agg(F.collect_set("span").alias("spans"))
+        .select("doc", let(F.sort_array("spans"), _merged).alias("stretches"))
+    )
+
+
+def _chunks(suspects: DataFrame, window: int, longest: int, passage_words: int | None) -> DataFrame:
+    """The ``place`` and the ``chunk`` text of each chunk into which the stretches of the texts are cut."""
+    filled, lines = F.col("filled"), F.col("lines")
+
+    def chunk(start: Column, end: Column) -> Column:
+        is_passage = (end - start > 1) | _is_long(lines[start], passage_words)
+        text = F.when(is_passage, F.array_join(_lines_of(lines, start, end), "\n"))
+        return F.struct(_span(filled[start]["start"], filled[end - 1]["end"]).alias("span"), text.alias("chunk"))
+
+    def cut(stretch: Column) -> Column:
+        first = stretch["start"]
+        spans = let(_lines_of(lines, first, stretch["end"]), lambda own: chunk_spans(own, window, longest))
+        return F.transform(spans, lambda span: chunk(first + span["start"], first + span["end"]))
 
     return (
-        docs.select(identity().alias("doc"), once(F.split(whole_text(), "\n")).alias("lines"))
-        .select("doc", F.inline(F.transform(chunk_spans(F.col("lines"), window, longest), chunk)))
+        suspects.select("doc", "stretches", once(_filled_lines(F.col("text"))).alias("filled"))
+        .withColumn("lines", once(filled["line"]))
+        .select("doc", F.inline(F.flatten(F.transform("stretches", cut))))
         .where("chunk IS NOT NULL")
-        .select(F.struct("doc", "span").alias("place"), "chunk", F.xxhash64("chunk").alias("chunk_hash"))
+        .select(F.struct("doc", "span").alias("place"), "chunk")
     )
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, keep_first: bool = True, window: int = WINDOW, longest: int = LONGEST_CHUNK
+    docs: DataFrame,
+    keep_first: bool = True,
+    window: int = WINDOW,
+    longest: int = LONGEST_CHUNK,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """Cut from ``text`` the multi-line chunks whose bytes occur again anywhere in the corpus.
 
     With ``keep_first`` the occurrence with the smallest id, and there the earliest, stays; null ids
     come last. Every row is returned, even if nothing is left of it, with ``removed_lines``, the
-    ``(start, end)`` line ranges that were cut, and ``n_removed_lines``. Lines end at line feeds.
-    Null, empty and one-line texts are unchanged. Repeated rows are one document, with one result.
+    ``(start, end)`` line ranges that were cut, and ``n_removed_lines``.
+
+    Lines end at line feeds. Blank ones are not compared, and go with the line above them. A single
+    line is cut only if it has over ``passage_words`` words, and never if that is ``None``. Null and
+    empty texts are unchanged. Repeated rows are one document, with one result.
     """
-    chunks = _chunks(docs, window, longest)
-    # Hashes only narrow the search. Both groupings combine a hot chunk's occurrences before the shuffle.
-    repeated = chunks.groupBy("chunk_hash").count().where("count > 1").drop("count")
-    suspects = lookup(chunks, repeated, ["chunk_hash"], spread_by=["place"], how="semi")
-    by_bytes = suspects.groupBy("chunk_hash", "chunk").agg(F.min("place").alias("place"), F.max("place").alias("last"))
+    texts = docs.select(identity().alias("doc"), whole_text().alias("text"))
+    # Hashes only narrow the search. Both groupings combine a hot passage's occurrences before the shuffle.
+    stretches = _stretches(materialize(_seeds(texts, passage_words)))
+    chunks = materialize(_chunks(lookup(texts, stretches, ["doc"], how="inner"), window, longest, passage_words))
+    by_bytes = chunks.groupBy("chunk").agg(F.min("place").alias("place"), F.max("place").alias("last"))
     staying = by_bytes.where(F.lit(keep_first) | (F.col("place") == F.col("last"))).select("place")
     removals = (
-        suspects.select("place")
+        chunks.select("place")
         .join(staying, "place", "anti")
         .groupBy("place.doc")
         .agg(F.sort_array(F.collect_set("place.span")).alias("removed"))
