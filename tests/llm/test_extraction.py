@@ -30,6 +30,24 @@ LAYOUTS = {
 }
 COMMENT = '<div class="xg"><h5>Reader</h5><p>{}</p></div>'
 
+# Made-up templates. A is a block of the article, B some of its paragraphs, C some comments and X other text.
+PITFALLS = {
+    "heading-names": '<article><h1>A</h1>B<h2 id="related-work">A</h2>B<h2 class="section-header">A</h2>B</article>',
+    "table-header": '<article><h1>A</h1>B<table><tr class="header"><th>A</th></tr><tr><td>A</td></table></article>',
+    "code-comment": '<article><h1>A</h1>B<pre><span class="comment">A</span></pre><span class="ad">X</span></article>',
+    "filed-under": '<header>X</header><article class="post category-social tag-ads"><h2>A</h2><div>B</div></article>',
+    "comes-with": '<div>X</div><h1>A</h1><div class="content has-sidebar no-ads">B</div><div class="sidebar">X</div>',
+    "title-in-header": "<header><h1>Site</h1></header><article><header><h2>A</h2><p>X</p></header>B</article>",
+    "title-beside-body": '<div class="post"><h2>A</h2><div class="text">B</div></div><div class="rail"><p>X</p></div>',
+    "motto-in-site-header": "<header><h2>X</h2></header><article>B</article>",
+    "comments-under-heading": '<div class="xa"><h1>A</h1>B<div class="xb"><h3>Comments (3)</h3>C</div></div>',
+    "comments-without-box": "<article><h1>A</h1>B<h3>Kommentare</h3>C</article>",
+    "plain-comments": "<article><h1>A</h1>B<div><h3>Reader comments</h3><p>X</p><p>X</p></div></article>",
+    "nested-comments": "<article><h1>A</h1>B<section><article>X</article><article>X</article></section></article>",
+    "article-in-article": "<article><nav>X</nav><article><h2>A</h2>B</article></article>",
+    "unseen": '<article><h1>A</h1>B<div aria-hidden="true">X</div><ins class="adsbygoogle">X</ins>B</article>',
+}
+
 TOKENS = st.sampled_from(["<div>", "</div>", "<p>", "<h2>a</h2>", "<li>", "b"])
 SCRAPS = st.sampled_from([*"<>/=\"' &", "<!--", "p", "h1", "li", "td", "nav", "script", "a href", "&#xD800;"])
 
@@ -104,6 +122,30 @@ def test_a_page_without_a_wrapper_is_judged_by_its_own_structure(html):
     assert article_text(tokenize(html), None) == "Title\n\nLead.\n\nThe rest of it."
 
 
+@pytest.mark.parametrize("template", PITFALLS.values(), ids=PITFALLS)
+def test_misleading_names_and_unnamed_comments(template):
+    rng = random.Random(1)
+
+    def page():
+        article = []
+
+        def fill(slot):
+            blocks = paragraphs(rng, rng.randrange(1, 5), 30) if slot[0] in "BC" else [prose(rng, 8)]
+            article.extend(blocks if slot[0] in "AB" else [])
+            return "".join(map({"B": "<p>{}</p>", "C": COMMENT}.get(slot[0], "{}").format, blocks))
+
+        return re.sub("(?<=>)[ABCX](?=<)", fill, template), "\n\n".join(article)
+
+    pages = dict(page() for _ in range(20))
+    wrapper = wrapper_of(*pages).dump()
+    assert {html: article_text(tokenize(html), Term.load(wrapper)) for html in pages} == pages
+
+
+def test_an_authors_section_on_comments_stays():
+    html = "<article><h1>Syntax</h1><h2>Comments</h2><p>They start with #.<h2>Strings</h2><p>In quotes.</article>"
+    assert article_text(tokenize(html), None) == "Syntax\n\nComments\n\nThey start with #.\n\nStrings\n\nIn quotes."
+
+
 def test_articles_of_several_sites(spark, large_plans):
     rng = random.Random(12)
     made = [(f"https://{host}/{n}", *site_page(rng, layout)) for host, layout in LAYOUTS.items() for n in range(40)]

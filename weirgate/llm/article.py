@@ -1,15 +1,23 @@
 """Choosing a page's article among its blocks, by what its host's wrapper knows of the slots that they fill."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from weirgate.llm.html_tokens import Block, Open, Token
+from weirgate.llm.html_tokens import HEADINGS, Block, Open, Token
 from weirgate.llm.wrappers import TEXT, Term, absorb, page_wrapper, text_hash
 
 # The elements of running text. Any other element is a box that may hold an article.
-_FLOW_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_FLOW_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+
+# The headings over readers' comments in English, French, German and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:readers?\W?|user|your) )?"
+    r"(?:comments?|replies|responses|commentaires|kommentare|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
 
 # Pages on which a text must stand to count as template, the page in hand counted twice: when looking for
 # the article, and when striking a notice from within it.
@@ -32,6 +40,11 @@ class _Element:
         """What it has in common with the siblings that are like it."""
         return self.parent, self.start.label, not self.children
 
+    def descendants(self) -> Iterator["_Element"]:
+        for child in self.children:
+            yield child
+            yield from child.descendants()
+
     def lineage(self) -> Iterator["_Element"]:
         element = self
         while element:
@@ -53,6 +66,9 @@ class _Filled:
         slot = self.slot
         return bool(slot.constants) and slot.n_pages >= least_pages and text_hash(self.text) in slot.constants
 
+    def is_subheading(self) -> bool:
+        return self.element.start.tag in HEADINGS and self.element.start.tag != "h1"
+
     def weight(self) -> float:
         """How much it speaks for its box being the article. Template text and headlines only break ties."""
         is_prose = self.element.start.tag != "h1" and not self.is_template(_PAGES_FOR_TEMPLATE)
@@ -100,6 +116,8 @@ class _Page:
         self._titled = {element for number in self.headlines for element in self.blocks[number].element.lineage()}
         self._namesakes = Counter(element.kind() for element in self.elements)
         self.in_furniture = self._furniture()
+        for first, end in self._comments():
+            self.in_furniture[first:end] = [True] * (end - first)
 
     def _furniture(self) -> list[bool]:
         """Which blocks lie in furniture. A box with a headline and most of the text is none, whatever its name."""
@@ -112,6 +130,23 @@ class _Page:
         before = [0, *accumulate(weights)]
         return self._covered(box for box in suspects if 2 * (before[box.end] - before[box.first]) <= before[-1])
 
+    def _comments(self) -> Iterator[tuple[int, int]]:
+        """The ranges of blocks that are readers' comments although no name says so.
+
+        They are articles within an article that has paragraphs of its own, or they stand under a telling
+        heading. An author's section of that title has plain paragraphs and is not on the host's other pages.
+        """
+        for outer in self.elements:
+            if outer.start.tag == "article" and any(child.start.tag == "p" for child in outer.children):
+                inner = [element for element in outer.descendants() if element.start.tag == "article"]
+                yield from ((element.first, element.end) for element in inner if element not in self._titled)
+        for number, block in enumerate(self.blocks):
+            if block.is_subheading() and _COMMENTS_HEADING.fullmatch(block.text):
+                box = block.element.parent
+                has_own_text = any(self.blocks[later].element.parent is box for later in range(number + 1, box.end))
+                if not has_own_text or (number == box.first and block.is_template(_PAGES_FOR_NOTICE)):
+                    yield number, box.end
+
     def _covered(self, elements: Iterable[_Element]) -> list[bool]:
         flags = [False] * len(self.blocks)
         for element in elements:
@@ -183,7 +218,18 @@ class _Page:
             return within
         before = [number for number in self.headlines if number < box.first]
         varying = [number for number in before if not self.blocks[number].is_template(_PAGES_FOR_TEMPLATE)]
-        return set([n for n in varying if not self.in_furniture[n] or not self.blocks[n].slot.constants][-1:])
+        own = [n for n in varying if not self.in_furniture[n] or not self.blocks[n].slot.constants]
+        return set(own[-1:]) or {number for number in (box.first - 1, box.first) if self._is_title(number, box)}
+
+    def _is_title(self, number: int, box: _Element) -> bool:
+        """Whether a block is a lesser heading of the box or the one around it, bare or in a header, that varies."""
+        if number < 0 or not self.blocks[number].is_subheading():
+            return False
+        block, owners = self.blocks[number], (box, box.parent)
+        holder = block.element.parent
+        is_in_header = "header" in holder.start.label and holder.parent in owners and holder.parent.parent is not None
+        is_bare = holder in owners and not self.in_furniture[number]
+        return (is_in_header or is_bare) and not block.is_template(_PAGES_FOR_TEMPLATE)
 
 
 def article_text(tokens: list[Token], wrapper: Term | None) -> str:

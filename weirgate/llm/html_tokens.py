@@ -15,6 +15,8 @@ _INLINE = frozenset(
     "source span strike strong sub sup time tt u var wbr".split()
 )
 _INLINE_BOXES = frozenset("a ins small span".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_OWN_HEADERS = HEADINGS | {"th", "thead", "tr"}
 _WITHOUT_CONTENT = frozenset("area base body col embed head hr html input link meta param track".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _ENDED_BY_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
@@ -22,11 +24,15 @@ _ENDED_BY_SIBLINGS |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
 # Words by which classes, ids and roles commonly name the parts of a page that are not its article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "ad adbox ads adsbygoogle adsense adslot advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus "
+    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply respond search share sharing sidebar sidenav signup social sponsor sponsored submenu "
+    "subscribe toolbar topnav widget".split()
 )
+# First words of names that tell what an element comes with, or what it is filed under, and not what it is.
+_STATE_WORDS = frozenset("has no with without".split())
+_FILING_WORDS = frozenset("category tag topic".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -35,8 +41,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*|'[^']*|[^\s>]+)""", re.IGNORECASE)
+_ID = re.compile(r"""(?<![\w-])id\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?![\w-])(?![^=]*["'])|display\s*:\s*none""", re.IGNORECASE)
+_HIDDEN = re.compile(
+    r"""\shidden(?![\w-])(?![^=]*["'])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE
+)
 
 
 class Open(NamedTuple):
@@ -58,19 +67,27 @@ class Block(NamedTuple):
 Token = Open | Block | None
 
 
+def _names_furniture(tag: str, name: list[str], is_first: bool) -> bool:
+    found = _FURNITURE_WORDS.intersection(name)
+    if not found or name[0] in _STATE_WORDS or (name[0] in _FILING_WORDS and not is_first):
+        return False
+    return tag not in _OWN_HEADERS or found != {"header"}
+
+
 def _opening(tag: str, attributes: str) -> Open:
     if not attributes:
         return Open(tag, tag, tag in _FURNITURE_TAGS)
-    names = " ".join(_NAMES.findall(attributes)).split()
+    # A heading's id is an anchor made from its text, such as "related-work".
+    names = " ".join(_NAMES.findall(_ID.sub("", attributes) if tag in HEADINGS else attributes)).split()
     words = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in names]
-    is_named_so = any(not _FURNITURE_WORDS.isdisjoint(name) for name in words)
+    is_named_so = any(_names_furniture(tag, name, number == 0) for number, name in enumerate(words))
     label = f"{tag}.{'-'.join(words[0])}" if words else tag
     return Open(tag, label, tag in _FURNITURE_TAGS or is_named_so or bool(_HIDDEN.search(attributes)))
 
 
 def _blocks_and_tags(html: str) -> Iterator[Block | Open | str]:
     """The blocks of text, with inline markup dissolved, between the start tags and the names of the end tags."""
-    pieces, n_linked, position, in_link, muted = [], 0, 0, False, []
+    pieces, n_linked, position, in_link, in_code, muted = [], 0, 0, False, False, []
     for markup in [*_MARKUP.finditer(html), None]:
         start = markup.start() if markup else len(html)
         if position < start and not muted:
@@ -78,14 +95,15 @@ def _blocks_and_tags(html: str) -> Iterator[Block | Open | str]:
             n_linked += in_link * len(pieces[-1])
         _, slash, tag, attributes = markup.groups() if markup else (None, "/", "html", "")
         position, tag = markup and markup.end(), tag and tag.lower()
+        in_code = not slash if tag in ("code", "pre") else in_code
         if tag == "br":
             pieces.append(" ")
         elif tag in _INLINE:
             in_link = not slash and "href" in attributes.lower() if tag == "a" else in_link
             if muted and tag == muted[0]:
                 muted = muted[1:] if slash else [tag, *muted]
-            elif not muted and attributes and tag in _INLINE_BOXES and _opening(tag, attributes).is_furniture:
-                muted = [tag]
+            elif not muted and not in_code and attributes and tag in _INLINE_BOXES:
+                muted = [tag] if _opening(tag, attributes).is_furniture else []
         elif tag:
             if pieces and (text := " ".join("".join(pieces).split())):
                 yield Block(text, min(n_linked, len(text)))
