@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from tests.support import Landing, assert_same_rows, duck, physical_plan, table, tuples
+from weirgate.cli import main
 from weirgate.jobs import rules as jobs
 from weirgate.operators.changelog import TableName
 from weirgate.operators.rule_filter import RuleBook, judge_as_of
@@ -195,6 +196,31 @@ def test_a_change_that_lands_after_its_records_is_reported_and_corrected(spark,
         streams.start_rule_filter(records.stream, changes.stream, run, strict=True).awaitTermination()
 
 
+def test_amended_feeds_equal_those_of_rules_that_came_in_time(spark, run, tmp_path, large_plans):
+    records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")
+    fields = {2: ("a", 1), 4: ("a", 1), 5: ("b", 1), 7: ("b", 1), 8: ("b", "null"), 10: ("b", 2), 9: ("a", 1)}
+    messages = [{"seq": seq, "value": f'{{"source":"{source}","v":{v}}}'} for seq, (source, v) in fields.items()]
+    changes.add([envelope(1, "c", (1, "a", "v", 0, "2"))])
+    records.add(messages[:-1])
+    streams.start_rule_filter(records.stream, changes.stream, run).awaitTermination()
+    assert streams.feed_amendments(run, table(spark, messages, "record_messages")).isEmpty()
+    changes.add([envelope(3, "u", (1, "a", "v", 0, "1")), envelope(6, "c", (2, "b", "v", 0, "2"))])
+    streams.start_rule_filter(records.stream, changes.stream, run).awaitTermination()
+    records.add(messages[-1:])
+
+    main(["amend-feeds", f"--filtered={run.output}", f"--records={records.folder}", f"--output={tmp_path}/late"], spark)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/late/late_changes").select("seq"), [(3,), (6,)])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/late/amendments").select("seq", "tag", "action"),
+        [(4, "out", "add"), (7, "out", "retract"), (8, "out", "retract"), (8, "error", "add")],
+    )
+    streams.start_rule_filter(records.stream, changes.stream, run).awaitTermination()
+    in_time = StreamRun(spark, f"{tmp_path}/in_time", f"{tmp_path}/in_time_checkpoint")
+    streams.start_rule_filter(records.stream, changes.stream, in_time).awaitTermination()
+    amended = streams.amended_feeds(run, table(spark, messages, "record_messages"))
+    assert_same_rows(amended, streams.filter_feeds(in_time))
+
+
 @pytest.mark.parametrize(("payload", "rule"), [("ping", (1, "a", "v", 0, "x")), ('{"source":"a"}', None)])
 def test_the_strict_job_fails_on_either_input(spark, run, tmp_path, payload, rule):
     records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")

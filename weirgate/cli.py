@@ -24,7 +24,7 @@ from weirgate.sinks.files import write_table
 from weirgate.sources import jdbc, kafka
 from weirgate.sources.tables import read_path, stream_path
 from weirgate.sources.text import socket_lines, stream_lines
-from weirgate.streaming import capture, envelopes, messages, people, rules, sensors, sql, views, words
+from weirgate.streaming import capture, envelopes, messages, people, rule_feed, rules, sensors, sql, views, words
 from weirgate.streaming.runs import StreamRun
 
 Options = argparse.Namespace
@@ -118,6 +118,13 @@ def rule_filter(spark: SparkSession, options: Options) -> StreamingQuery:
     return start(*streams, _run(spark, options), options.table, options.strict)
 
 
+def amend_feeds(spark: SparkSession, options: Options) -> None:
+    """Write the rule changes that reached a rule filter late, and the lines that its feeds gain and lose by them."""
+    run, records = StreamRun(spark, options.filtered, ""), read_path(spark, options.records, "record_messages")
+    write_table(rule_feed.late_rule_changes(run), f"{options.output}/late_changes")
+    write_table(rules.feed_amendments(run, records), f"{options.output}/amendments")
+
+
 def verdict_windows(spark: SparkSession, options: Options) -> StreamingQuery:
     """Keep hourly counts of the rule filter's verdicts."""
     streams = _records_and_rules(spark, options, ordered=True)
@@ -324,6 +331,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--table", **watched)
     command.add_argument("--unordered", action="store_true", help="the inputs share no clock; use the newest rules")
     command.add_argument("--strict", **strict)
+    add(amend_feeds, filtered="output folder of rule-filter", records=rows, output=new_folder)
     add(verdict_windows, streaming=True, records=_LANDING, rules=_LANDING).add_argument("--table", **watched)
     add(backfill_rules, records=rows, rules=rows, output=kept).add_argument("--table", **watched)
     add(dead_letters, records=rows, people=rows, sensors=rows, output=kept)

@@ -52,14 +52,19 @@ def late_rule_changes(run: StreamRun) -> DataFrame:
     return placed.where("seq <= judged_up_to").select(*CHANGE_COLUMNS, "judged_up_to")
 
 
-def corrected_verdicts(run: StreamRun, messages: DataFrame) -> DataFrame:
-    """The right verdicts of those stored ``messages`` that a late change of their source may have missed."""
+def judged_again(run: StreamRun, messages: DataFrame) -> DataFrame:
+    """Those stored ``messages`` that a late change of their source may have missed, judged by all changes."""
     spans = materialize(aggregated(["source"], first="min(seq)", last="max(judged_up_to)")(late_rule_changes(run)))
     first, last = spans.select(F.min("first"), F.max("last")).first()
     book = RuleBook(accepted(_rule_log(run).read()).select(*CHANGE_COLUMNS))
     judged = judge_as_of(messages.where(F.col("seq").between(F.lit(first), F.lit(last))), book)
     affected = lookup(judged, spans, ["source"], spread_by=["seq"], how="inner").where("seq BETWEEN first AND last")
-    return affected.select("seq", "source", "verdict", "reason", "rule_id")
+    return affected.drop("first", "last")
+
+
+def corrected_verdicts(run: StreamRun, messages: DataFrame) -> DataFrame:
+    """The right verdicts of the messages that are :func:`judged_again`."""
+    return judged_again(run, messages).select("seq", "source", "verdict", "reason", "rule_id")
 
 
 class RuleFeed:

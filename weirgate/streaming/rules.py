@@ -9,8 +9,11 @@ from weirgate.operators.changelog import TableName
 from weirgate.operators.rule_filter import judge_as_of, judge_by_current, tagged_feed, with_error
 from weirgate.operators.rules import RULE_TABLE
 from weirgate.plans.combining import aggregated
+from weirgate.plans.joins import lookup
+from weirgate.plans.pruning import covering_ranges
+from weirgate.plans.workspace import materialize
 from weirgate.sinks.merge_table import MergeTable
-from weirgate.streaming.rule_feed import RuleFeed
+from weirgate.streaming.rule_feed import RuleFeed, judged_again
 from weirgate.streaming.runs import StreamRun
 
 _VERDICT_COUNTS = {"passed": "pass", "dropped": "drop", "errors": "error", "late": "late"}
@@ -38,6 +41,27 @@ def filter_feeds(run: StreamRun) -> DataFrame:
     return run.log("feeds").read("seq bigint, tag string, line string, reason string")
 
 
+def feed_amendments(run: StreamRun, messages: DataFrame) -> DataFrame:
+    """The rows to ``add`` to the written feeds and to ``retract`` from them, by ``action``, for late rule changes.
+
+    Of the stored ``messages`` and the feeds, only the range of ``seq`` that those changes govern is
+    read. A message that the job has yet to take is left to it.
+    """
+    right = materialize(tagged_feed(judged_again(run, messages.select("seq", "value"))))
+    affected = materialize(right.where("tag = 'in'").select("seq"))
+    written = materialize(lookup(filter_feeds(run).where(covering_ranges(affected)), affected, ["seq"], how="semi"))
+    added = right.join(written, "seq", "semi").exceptAll(written).withColumn("action", F.lit("add"))
+    return added.unionByName(written.exceptAll(right).withColumn("action", F.lit("retract")))
+
+
+def amended_feeds(run: StreamRun, messages: DataFrame) -> DataFrame:
+    """The feeds as they would be if every rule change had landed in time."""
+    amendments = materialize(feed_amendments(run, messages))
+    retracted = amendments.where("action = 'retract'").select("seq", "tag", "action")
+    standing = lookup(filter_feeds(run), retracted, ["seq", "tag"]).where("action IS NULL")
+    return standing.unionByName(amendments.where("action = 'add'")).drop("action")
+
+
 def start_unordered_filter(
     messages: DataFrame, envelopes: DataFrame, run: StreamRun, table: TableName = RULE_TABLE, strict: bool = False
 ) -> StreamingQuery:
