@@ -42,6 +42,12 @@ LAST_WRITES = {
     "sensor_sessions_stream": "ledger/merges/batch=1",
     "word_windows_stream": "windows/merges/batch=1",
 }
+# The same for the jobs whose result no SQL states.
+OTHER_LAST_WRITES = {
+    "rule_filter_unordered_stream": "records/batch=1",
+    "adhoc_sql_stream": "groups/merges/batch=1",
+    "approx_frequent_words": "summaries/batch=1",
+}
 
 
 @pytest.fixture(scope="module")
@@ -55,9 +61,10 @@ def crashed_runs(request, spark, data_dir):
             raise RuntimeError("simulated crash")
 
     def start_and_restart(run, *arguments, **options):
-        if run.interval:
+        # A stream that starts within a batch, on another thread, takes that batch down with it.
+        if run.interval or not hasattr(job, "name"):
             return start(run, *arguments, **options)
-        fatal_writes[run.output] = LAST_WRITES[job.name]
+        fatal_writes[run.output] = (LAST_WRITES | OTHER_LAST_WRITES)[job.name]
         query = start(run, *arguments, **options)
         try:
             query.awaitTermination()
@@ -83,6 +90,19 @@ def test_result_after_a_crash(crashed_runs, data_dir, name):
     assert_same_table(result, duck(data_dir, stated_sql(all_queries()[name])))
 
 
+@pytest.fixture(scope="module")
+def undisturbed_runs(request, spark, data_dir):
+    return side_by_side(request, lambda name: all_queries()[name](spark, data_dir).toArrow())
+
+
+@pytest.mark.parametrize("name", OTHER_LAST_WRITES)
+def test_a_crash_changes_nothing(crashed_runs, undisturbed_runs, name):
+    (crashes, result), expected = crashed_runs[name].result(), undisturbed_runs[name].result()
+    assert len(crashes) == 1 and "simulated crash" in crashes[0]
+    assert expected.num_rows
+    assert_same_table(result, expected)
+
+
 def test_an_old_output_refuses_a_new_checkpoint(spark, run, tmp_path):
     run.claim()
     run.log("rows").append(spark.range(1), 0)
