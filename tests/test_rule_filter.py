@@ -1,6 +1,7 @@
 """The filter's semantics on one worked timeline, and the shape of its plan."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
@@ -221,6 +222,37 @@ def test_amended_feeds_equal_those_of_rules_that_came_in_time(spark, run, tmp_pa
     assert_same_rows(amended, streams.filter_feeds(in_time))
 
 
+def test_hourly_counts_are_amended_for_rules_that_came_late(spark, run, tmp_path, large_plans):
+    def at(hour):
+        return datetime(2024, 3, 10, hour)
+
+    records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")
+    # For each seq: the source, the field, and the hours of sending and of arrival.
+    fields = {2: ("a", 1, 2, 2), 4: ("a", 1, 2, 2), 5: ("a", 1, 2, 4), 7: ("b", "null", 3, 3), 8: ("c", 1, 3, 3)}
+    fields |= {9: ("a", 1, 2, 2)}
+    messages = [
+        {"seq": seq, "value": f'{{"source":"{source}","v":{v}}}', "sent_at": at(sent), "arrived_at": at(arrived)}
+        for seq, (source, v, sent, arrived) in fields.items()
+    ]
+    changes.add([envelope(1, "c", (1, "a", "v", 0, "2"))])
+    records.add(messages[:-1])
+    streams.start_verdict_windows(records.stream, changes.stream, run).awaitTermination()
+    assert streams.window_amendments(run, table(spark, messages, "record_messages")).isEmpty()
+    changes.add([envelope(3, "u", (1, "a", "v", 0, "1")), envelope(6, "c", (2, "b", "v", 0, "2"))])
+    with pytest.raises(ValueError, match="came after record 8"):
+        streams.start_verdict_windows(records.stream, changes.stream, run, strict=True).awaitTermination()
+    records.add(messages[-1:])
+
+    main(["amend-windows", f"--counted={run.output}", f"--records={records.folder}", f"--output={tmp_path}/new"], spark)
+    amendments = spark.read.parquet(f"{tmp_path}/new/amendments")
+    assert_same_rows(amendments, [("a", at(2), 1, -1, 0, 0), ("b", at(3), -1, 0, 1, 0)])
+    streams.start_verdict_windows(records.stream, changes.stream, run).awaitTermination()
+    amended = streams.amended_windows(run, table(spark, messages, "record_messages"))
+    assert_same_rows(amended, [("a", at(2), 2, 1, 0, 1), ("b", at(3), 0, 0, 1, 0), ("c", at(3), 1, 0, 0, 0)])
+    with pytest.raises(ValueError, match="are not those that were counted"):
+        streams.window_amendments(run, table(spark, messages[1:], "record_messages"))
+
+
 @pytest.mark.parametrize(("payload", "rule"), [("ping", (1, "a", "v", 0, "x")), ('{"source":"a"}', None)])
 def test_the_strict_job_fails_on_either_input(spark, run, tmp_path, payload, rule):
     records, changes = Landing(spark, tmp_path, "record_messages"), Landing(spark, tmp_path, "rule_changes")

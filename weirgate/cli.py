@@ -128,7 +128,14 @@ def amend_feeds(spark: SparkSession, options: Options) -> None:
 def verdict_windows(spark: SparkSession, options: Options) -> StreamingQuery:
     """Keep hourly counts of the rule filter's verdicts."""
     streams = _records_and_rules(spark, options, ordered=True)
-    return rules.start_verdict_windows(*streams, _run(spark, options), options.table)
+    return rules.start_verdict_windows(*streams, _run(spark, options), options.table, strict=options.strict)
+
+
+def amend_windows(spark: SparkSession, options: Options) -> None:
+    """Write the rule changes that reached the hourly counts late, and what each count gains or loses by them."""
+    run, records = StreamRun(spark, options.counted, ""), read_path(spark, options.records, "record_messages")
+    write_table(rules.window_amendments(run, records), f"{options.output}/amendments")
+    write_table(rule_feed.late_rule_changes(run), f"{options.output}/late_changes")
 
 
 def backfill_rules(spark: SparkSession, options: Options) -> None:
@@ -332,7 +339,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--unordered", action="store_true", help="the inputs share no clock; use the newest rules")
     command.add_argument("--strict", **strict)
     add(amend_feeds, filtered="output folder of rule-filter", records=rows, output=new_folder)
-    add(verdict_windows, streaming=True, records=_LANDING, rules=_LANDING).add_argument("--table", **watched)
+    command = add(verdict_windows, streaming=True, records=_LANDING, rules=_LANDING)
+    command.add_argument("--table", **watched)
+    command.add_argument("--strict", action="store_true", help="fail on an invalid or late rule change")
+    add(amend_windows, counted="output folder of verdict-windows", records=rows, output=new_folder)
     add(backfill_rules, records=rows, rules=rows, output=kept).add_argument("--table", **watched)
     add(dead_letters, records=rows, people=rows, sensors=rows, output=kept)
 

@@ -52,12 +52,21 @@ def late_rule_changes(run: StreamRun) -> DataFrame:
     return placed.where("seq <= judged_up_to").select(*CHANGE_COLUMNS, "judged_up_to")
 
 
+def whole_book(run: StreamRun) -> RuleBook:
+    """All valid changes that a job has stored, the late ones too."""
+    return RuleBook(accepted(_rule_log(run).read()).select(*CHANGE_COLUMNS))
+
+
+def highest_judged(run: StreamRun) -> int | None:
+    """The highest ``seq`` that a job has judged, if any."""
+    return _progress(run).read().select(F.max("judged_up_to")).first()[0]
+
+
 def judged_again(run: StreamRun, messages: DataFrame) -> DataFrame:
     """Those stored ``messages`` that a late change of their source may have missed, judged by all changes."""
     spans = materialize(aggregated(["source"], first="min(seq)", last="max(judged_up_to)")(late_rule_changes(run)))
     first, last = spans.select(F.min("first"), F.max("last")).first()
-    book = RuleBook(accepted(_rule_log(run).read()).select(*CHANGE_COLUMNS))
-    judged = judge_as_of(messages.where(F.col("seq").between(F.lit(first), F.lit(last))), book)
+    judged = judge_as_of(messages.where(F.col("seq").between(F.lit(first), F.lit(last))), whole_book(run))
     affected = lookup(judged, spans, ["source"], spread_by=["seq"], how="inner").where("seq BETWEEN first AND last")
     return affected.drop("first", "last")
 

@@ -13,9 +13,12 @@ from weirgate.plans.joins import lookup
 from weirgate.plans.pruning import covering_ranges
 from weirgate.plans.workspace import materialize
 from weirgate.sinks.merge_table import MergeTable
-from weirgate.streaming.rule_feed import RuleFeed, judged_again
+from weirgate.streaming.rule_feed import RuleFeed, highest_judged, judged_again, whole_book
 from weirgate.streaming.runs import StreamRun
 
+GRACE_S = 600
+
+_WINDOW = ["source", "window_start"]
 _VERDICT_COUNTS = {"passed": "pass", "dropped": "drop", "errors": "error", "late": "late"}
 
 
@@ -91,23 +94,64 @@ def judged_records(run: StreamRun) -> DataFrame:
 def verdict_windows(run: StreamRun) -> MergeTable:
     schema = "source string, window_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in _VERDICT_COUNTS)
     sums = {name: f"sum({name})" for name in _VERDICT_COUNTS}
-    return run.table("windows", schema, aggregated(["source", "window_start"], **sums))
+    return run.table("windows", schema, aggregated(_WINDOW, **sums))
+
+
+def _in_windows(messages: DataFrame, grace_s: int) -> DataFrame:
+    start = clock.window_start(F.coalesce("sent_at", "arrived_at"), clock.HOUR)
+    is_late = F.col("arrived_at") >= start + clock.seconds(clock.HOUR + grace_s)
+    return messages.select("seq", "value", start.alias("window_start"), is_late.alias("is_late"))
+
+
+def _as_counts(judged: DataFrame) -> DataFrame:
+    ones = [f"bigint(if(is_late, 'late', verdict) = '{kind}') AS {name}" for name, kind in _VERDICT_COUNTS.items()]
+    return judged.selectExpr(*_WINDOW, *ones)
 
 
 def start_verdict_windows(
-    messages: DataFrame, envelopes: DataFrame, run: StreamRun, table: TableName = RULE_TABLE, grace_s: int = 600
+    messages: DataFrame,
+    envelopes: DataFrame,
+    run: StreamRun,
+    table: TableName = RULE_TABLE,
+    grace_s: int = GRACE_S,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Count verdicts by source and hour of sending into :func:`verdict_windows`.
 
     A message that arrives ``grace_s`` or more after its hour counts as late. That depends on the
-    message alone, where a watermark would depend on the batches and drop the message.
+    message alone, where a watermark would depend on the batches and drop the message. In strict
+    mode an invalid or late rule change fails the job. Bad messages are counted in either mode.
     """
-    rules, windows = RuleFeed(envelopes, run, table, strict=False), verdict_windows(run)
-    start = clock.window_start(F.coalesce("sent_at", "arrived_at"), clock.HOUR)
-    is_late = F.col("arrived_at") >= start + clock.seconds(clock.HOUR + grace_s)
-    ones = {name: F.expr(f"bigint(if(is_late, 'late', verdict) = '{kind}')") for name, kind in _VERDICT_COUNTS.items()}
+    rules, windows = RuleFeed(envelopes, run, table, strict), verdict_windows(run)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        windows.merge(judge_as_of(batch, rules.book_as_of(batch, batch_id)).withColumns(ones), batch_id)
+        windows.merge(_as_counts(judge_as_of(batch, rules.book_as_of(batch, batch_id))), batch_id)
+
+    return rules.start(_in_windows(messages, grace_s), count)
 
-    return rules.start(messages.select("seq", "value", start.alias("window_start"), is_late.alias("is_late")), count)
+
+def window_amendments(run: StreamRun, messages: DataFrame, grace_s: int = GRACE_S) -> DataFrame:
+    """What to add to the counts of :func:`verdict_windows` for late rule changes, where that is not nothing.
+
+    The windows with a record that such a change governs are counted again from the stored
+    ``messages``, up to the highest ``seq`` that the job has judged. A change only moves messages
+    between verdicts, so it is an error if a window's total or its late messages come out differently.
+    """
+    windows, timed = verdict_windows(run), _in_windows(messages, grace_s)
+    affected = materialize(judged_again(run, timed).where("NOT is_late").select(*_WINDOW).distinct())
+    first, last = affected.select(F.min("window_start"), F.max("window_start")).first()
+    in_hours = F.col("window_start").between(F.lit(first and str(first)), F.lit(last and str(last)))
+
+    taken = timed.where(in_hours & (F.col("seq") <= F.lit(highest_judged(run))))
+    recounted = windows.combine(_as_counts(judge_as_of(taken, whole_book(run))))
+    taken_back = windows.read().where(in_hours).withColumns({name: -F.col(name) for name in _VERDICT_COUNTS})
+    differences = materialize(windows.combine(lookup(recounted.unionByName(taken_back), affected, _WINDOW, how="semi")))
+    if odd := differences.where("passed + dropped + errors != 0 OR late != 0").first():
+        raise ValueError(f"the stored messages of {odd.source} at {odd.window_start} are not those that were counted")
+    return differences.where("passed != 0 OR dropped != 0")
+
+
+def amended_windows(run: StreamRun, messages: DataFrame, grace_s: int = GRACE_S) -> DataFrame:
+    """The counts as they would be if every rule change had landed in time."""
+    windows = verdict_windows(run)
+    return windows.combine(windows.read().unionByName(window_amendments(run, messages, grace_s)))
