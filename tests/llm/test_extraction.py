@@ -141,6 +141,22 @@ def test_misleading_names_and_unnamed_comments(template):
     assert {html: article_text(tokenize(html), Term.load(wrapper)) for html in pages} == pages
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize("section", ["<h2>{1}</h2>{2}", '<section id="{0}"><h2>{1}</h2>{2}</section>'])
+def test_sections_that_every_article_has_stay_with_their_headings(box, section):
+    rng, pages = random.Random(2), {}
+    headings = {"symptoms": "Symptoms", "social-history": "Social history", "related_work": "3. Related work"}
+    extras = """<div><h4>Advertisement</h4><iframe></iframe></div><p>Sign up for our letter.</p>
+        <section id="related-posts"><h2>Related posts</h2><ul><li><a href=x>{}</a></ul></section>"""
+    for _ in range(20):
+        title, bodies = prose(rng, 4), {anchor: paragraphs(rng, rng.randrange(1, 4), 30) for anchor in headings}
+        sections = [section.format(name, headings[name], "<p>" + "<p>".join(body)) for name, body in bodies.items()]
+        html = f"<nav>Menu</nav><{box}><h1>{title}</h1>{''.join(sections)}{extras.format(prose(rng, 5))}</{box}>"
+        pages[html] = "\n\n".join([title, *(text for name in headings for text in [headings[name], *bodies[name]])])
+    wrapper = wrapper_of(*pages).dump()
+    assert {html: article_text(tokenize(html), Term.load(wrapper)) for html in pages} == pages
+
+
 def test_an_authors_section_on_comments_stays():
     html = "<article><h1>Syntax</h1><h2>Comments</h2><p>They start with #.<h2>Strings</h2><p>In quotes.</article>"
     assert article_text(tokenize(html), None) == "Syntax\n\nComments\n\nThey start with #.\n\nStrings\n\nIn quotes."

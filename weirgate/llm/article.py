@@ -1,12 +1,12 @@
 """Choosing a page's article among its blocks, by what its host's wrapper knows of the slots that they fill."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from weirgate.llm.html_tokens import HEADINGS, Block, Open, Token
+from weirgate.llm.html_tokens import HEADINGS, Block, Open, Token, slug
 from weirgate.llm.wrappers import TEXT, Term, absorb, page_wrapper, text_hash
 
 # The elements of running text. Any other element is a box that may hold an article.
@@ -115,16 +115,29 @@ class _Page:
         ]
         self._titled = {element for number in self.headlines for element in self.blocks[number].element.lineage()}
         self._namesakes = Counter(element.kind() for element in self.elements)
+        self._sections = self._anchored_sections()
         self.in_furniture = self._furniture()
         for first, end in self._comments():
             self.in_furniture[first:end] = [True] * (end - first)
 
+    def _anchored_sections(self) -> set[_Element]:
+        """Sibling boxes of paragraphs whose ids are made from their headings, and so say nothing of their role."""
+        by_parent = defaultdict(list)
+        for box in self.elements:
+            if box.start.anchor and box.first < box.end and any(inner.start.tag == "p" for inner in box.descendants()):
+                heading = self.blocks[box.first]
+                is_anchored = heading.is_subheading() and slug(heading.text) == box.start.anchor
+                if is_anchored and not _COMMENTS_HEADING.fullmatch(heading.text):
+                    by_parent[box.parent].append(box)
+        outlines = [boxes for boxes in by_parent.values() if not all(box.start.is_furniture for box in boxes)]
+        return {box for boxes in outlines if len(boxes) > 1 for box in boxes}
+
     def _furniture(self) -> list[bool]:
         """Which blocks lie in furniture. A box with a headline and most of the text is none, whatever its name."""
         marked = [element for element in self.elements if element.start.tag == "main"]
         marked += [element for element in self._titled if element.start.tag == "article"]
-        around_main = {outer for element in marked for outer in element.lineage()}
-        suspects = [element for element in self.elements if element.start.is_furniture and element not in around_main]
+        cleared = self._sections | {outer for element in marked for outer in element.lineage()}
+        suspects = [element for element in self.elements if element.start.is_furniture and element not in cleared]
         certain = self._covered(element for element in suspects if element not in self._titled)
         weights = [weight * (not is_certain) for weight, is_certain in zip(self.weights, certain)]
         before = [0, *accumulate(weights)]
@@ -156,7 +169,8 @@ class _Page:
     def _is_one_of_several(self, element: _Element) -> bool:
         """Whether it is a section or paragraph among its like. Nameless boxes are alike by accident."""
         is_named = element.start.label not in ("div", "table", "td", "tr") or not element.children
-        return is_named and element.start.tag != "td" and self._namesakes[element.kind()] > 1
+        has_namesakes = is_named and element.start.tag != "td" and self._namesakes[element.kind()] > 1
+        return has_namesakes or element in self._sections
 
     def _box_of(self, element: _Element) -> _Element:
         while element.start.tag in _FLOW_TAGS or (not element.children and self._is_one_of_several(element)):
@@ -202,6 +216,11 @@ class _Page:
             # The host's pages are copies of one article.
             notices = set()
         chosen = {number for number in inside if number not in notices and not self._is_link_box(number, box)}
+        for number in sorted(notices, reverse=True):
+            # A heading that every article has, such as "Ingredients", belongs to the text below it.
+            block = self.blocks[number]
+            if block.is_subheading() and number + 1 in chosen and number + 1 < block.element.parent.end:
+                chosen.add(number)
         return [self.blocks[number].text for number in sorted(chosen | self._headline(box))]
 
     def _is_link_box(self, number: int, article: _Element) -> bool:

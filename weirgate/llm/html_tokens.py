@@ -56,6 +56,8 @@ class Open(NamedTuple):
     """The tag with the first words of its names, by which elements of two pages are matched."""
     is_furniture: bool
     """Whether its tag or names call it a menu, advert, comment or the like."""
+    anchor: str = ""
+    """The :func:`slug` of its id, unless more than the id calls it furniture."""
 
 
 class Block(NamedTuple):
@@ -74,15 +76,32 @@ def _names_furniture(tag: str, name: list[str], is_first: bool) -> bool:
     return tag not in _OWN_HEADERS or found != {"header"}
 
 
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORDS.findall(name)]
+
+
+def slug(text: str) -> str:
+    """What a heading has in common with an id that is made from it."""
+    return "".join(_words(text))
+
+
+def _named(tag: str, attributes: str) -> Open:
+    words = [_words(name) for name in " ".join(_NAMES.findall(attributes)).split()]
+    is_named_so = any(_names_furniture(tag, name, number == 0) for number, name in enumerate(words))
+    label = f"{tag}.{'-'.join(words[0])}" if words else tag
+    return Open(tag, label, tag in _FURNITURE_TAGS or is_named_so or bool(_HIDDEN.search(attributes)))
+
+
 def _opening(tag: str, attributes: str) -> Open:
     if not attributes:
         return Open(tag, tag, tag in _FURNITURE_TAGS)
+    if not (own_id := _ID.search(attributes)):
+        return _named(tag, attributes)
+    without_id = _named(tag, _ID.sub("", attributes))
     # A heading's id is an anchor made from its text, such as "related-work".
-    names = " ".join(_NAMES.findall(_ID.sub("", attributes) if tag in HEADINGS else attributes)).split()
-    words = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in names]
-    is_named_so = any(_names_furniture(tag, name, number == 0) for number, name in enumerate(words))
-    label = f"{tag}.{'-'.join(words[0])}" if words else tag
-    return Open(tag, label, tag in _FURNITURE_TAGS or is_named_so or bool(_HIDDEN.search(attributes)))
+    if tag in HEADINGS:
+        return without_id
+    return _named(tag, attributes)._replace(anchor="" if without_id.is_furniture else slug(own_id[1]))
 
 
 def _blocks_and_tags(html: str) -> Iterator[Block | Open | str]:
