@@ -1,6 +1,6 @@
 import random
-from collections import Counter
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,36 +29,42 @@ def texts():
     return ["\n".join(lines) for lines in [*quoting, *sharing_a_line, 3 * paragraphs(rng, 12)]]
 
 
+def spans_of(spark, texts):
+    rows = by_id(documents(spark, texts).select("doc_id", chunk_spans(F.split("text", "\n")).alias("spans")))
+    return [[(span["start"], span["end"]) for span in rows[number]["spans"]] for number in range(len(texts))]
+
+
 def chunks_of(spark, texts):
-    spans = by_id(documents(spark, texts).select("doc_id", chunk_spans(F.split("text", "\n")).alias("spans")))
-    return [
-        [tuple(text.split("\n")[span["start"] : span["end"]]) for span in spans[number]["spans"]]
-        for number, text in enumerate(texts)
-    ]
+    split = [tuple(text.split("\n")) for text in texts]
+    return [[lines[start:end] for start, end in spans] for lines, spans in zip(split, spans_of(spark, texts))]
 
 
-def chunks_between_unique_pairs(spark, texts):
-    split = [text.split("\n") for text in texts]
-    counts = Counter(pair for lines in split for pair in pairwise(lines))
-    parts = []
+def spans_within_runs_of_equal_holders(spark, texts):
+    split, holders, runs = [text.split("\n") for text in texts], defaultdict(list), []
     for number, lines in enumerate(split):
-        cuts = [cut for cut, pair in enumerate(pairwise(lines), 1) if counts[pair] == 1]
-        parts += [(number, "\n".join(lines[start:end])) for start, end in pairwise([0, *cuts, len(lines)])]
+        for pair in pairwise(lines):
+            holders[pair].append(number)
+    for number, lines in enumerate(split):
+        for _, run in groupby(enumerate(pairwise(lines)), lambda numbered: holders[numbered[1]]):
+            starts = [start for start, _ in run]
+            runs.append((number, starts[0], "\n".join(lines[starts[0] : starts[-1] + 2])))
     chunked = [[] for _ in texts]
-    for (number, _), chunks in zip(parts, chunks_of(spark, [part for _, part in parts])):
-        chunked[number] += chunks
+    for (number, first, _), spans in zip(runs, spans_of(spark, [run for _, _, run in runs])):
+        chunked[number] += [(first + start, first + end) for start, end in spans]
     return chunked
 
 
-def brute_force(chunked, keep_first):
-    counts, seen = Counter(chunk for chunks in chunked for chunk in chunks), set()
-    for number, chunks in enumerate(chunked):
-        staying = []
-        for chunk in chunks:
-            if len(chunk) == 1 or counts[chunk] == 1 or (keep_first and chunk not in seen):
-                staying += chunk
+def brute_force(texts, chunked, keep_first):
+    split, seen = [tuple(text.split("\n")) for text in texts], set()
+    counts = Counter(lines[start:end] for lines, spans in zip(split, chunked) for start, end in spans)
+    for number, (lines, spans) in enumerate(zip(split, chunked)):
+        removed = set()
+        for start, end in spans:
+            chunk = lines[start:end]
+            if len(chunk) > 1 and counts[chunk] > 1 and (chunk in seen or not keep_first):
+                removed.update(range(start, end))
             seen.add(chunk)
-        yield number, "\n".join(staying), sum(map(len, chunks)) - len(staying)
+        yield number, "\n".join(line for place, line in enumerate(lines) if place not in removed), len(removed)
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands(spark, texts):
@@ -71,7 +77,7 @@ def test_a_passage_is_cut_alike_wherever_it_stands(spark, texts):
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_removal_matches_brute_force(spark, texts, keep_first):
     result = remove_repeated_chunks(documents(spark, texts), keep_first).drop("removed_lines")
-    assert_same_rows(result, brute_force(chunks_between_unique_pairs(spark, texts), keep_first))
+    assert_same_rows(result, brute_force(texts, spans_within_runs_of_equal_holders(spark, texts), keep_first))
 
 
 @pytest.mark.parametrize("separator", ["\n", "\n\n", "\n \n\n"])
@@ -86,6 +92,18 @@ def test_passages_of_any_length_go_from_their_first_line_to_their_last(spark, se
     assert_same_rows(remove_repeated_chunks(documents(spark, texts)).select("doc_id", "text"), enumerate(expected))
 
 
+def test_a_passage_goes_whole_although_its_holders_have_copies(spark):
+    rng = random.Random(9)
+    texts, expected = [], []
+    for passage in [[prose(rng, 51)], *[paragraphs(rng, count) for count in range(2, 12)]]:
+        for holder in range(3):
+            before, after = paragraphs(rng, rng.randrange(1, 4)), paragraphs(rng, rng.randrange(4))
+            n_copies = (1, 0, 2)[holder]
+            texts += ["\n".join(before + passage + after)] * (1 + n_copies)
+            expected += ["\n".join(before + after) if holder else texts[-1], *[""] * n_copies]
+    assert_same_rows(remove_repeated_chunks(documents(spark, texts)).select("doc_id", "text"), enumerate(expected))
+
+
 @pytest.mark.parametrize("n_words, passage_words", [(50, 50), (500, None)])
 def test_a_single_line_that_is_no_passage_stays(spark, n_words, passage_words):
     texts = [prose(random.Random(8), n_words)] * 2
@@ -97,7 +115,7 @@ def test_bytes_decide_when_all_hashes_collide(spark, texts, monkeypatch, large_p
     seeds = line_dedup._seeds
     monkeypatch.setattr(line_dedup, "_seeds", lambda *given: seeds(*given).withColumn("hash", F.lit(0)))
     result = remove_repeated_chunks(documents(spark, texts)).drop("removed_lines")
-    assert_same_rows(result, brute_force(chunks_of(spark, texts), keep_first=True))
+    assert_same_rows(result, brute_force(texts, spans_of(spark, texts), keep_first=True))
 
 
 def test_odd_rows(spark):

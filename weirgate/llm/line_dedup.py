@@ -5,8 +5,8 @@ the lines on either side. A boundary thus depends on a few nearby lines only, so
 the same places wherever it stands. Chunks have three lines on average.
 
 That alone would leave a passage's first and last lines in chunks with their surroundings, and miss
-short passages altogether. So a chunk also ends between two lines whose rolling hash occurs nowhere
-else in the corpus, since no repeated chunk can hold both.
+short passages altogether. So a chunk also ends where its rolling hashes stop occurring in the same
+documents. That is a passage's edge in every text that holds it, even one that is itself a copy.
 """
 
 from functools import reduce
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirgate.functions.binding import let, once
-from weirgate.llm.arrays import indices
+from weirgate.llm.arrays import indices, scan
 from weirgate.llm.corpus import identity, packed, unpacked, whole_text
 from weirgate.plans.joins import lookup
 from weirgate.plans.workspace import materialize
@@ -111,26 +111,38 @@ def _seeds(texts: DataFrame, passage_words: int | None) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """Join the overlapping ones among spans whose starts and ends both ascend."""
+    """The spans in order, with those that overlap joined."""
 
-    def is_edge(i: Column) -> Column:
-        return F.coalesce(F.get(spans, i)["start"] >= F.get(spans, i - 1)["end"], F.lit(True))
+    def joined(starts: Column, reached: Column) -> Column:
+        def is_edge(i: Column) -> Column:
+            return F.coalesce(F.get(starts, i) >= F.get(reached, i - 1), F.lit(True))
 
-    def between(edges: Column) -> Column:
-        runs = indices(F.size(edges) - 1)
-        return F.transform(runs, lambda run: _span(spans[edges[run]]["start"], spans[edges[run + 1] - 1]["end"]))
+        def between(edges: Column) -> Column:
+            runs = indices(F.size(edges) - 1)
+            return F.transform(runs, lambda run: _span(starts[edges[run]], reached[edges[run + 1] - 1]))
 
-    return let(F.filter(indices(F.size(spans) + 1), is_edge), between)
+        return let(F.filter(indices(F.size(starts) + 1), is_edge), between)
+
+    def of_sorted(ordered: Column) -> Column:
+        return let(F.array(ordered["start"], scan(ordered["end"], F.greatest)), lambda both: joined(both[0], both[1]))
+
+    return let(F.sort_array(spans), of_sorted)
 
 
 def _stretches(seeds: DataFrame) -> DataFrame:
-    """Each ``doc`` that has repeated seeds, with the ``stretches`` of its filled lines that they cover."""
-    repeated = seeds.groupBy("hash").count().where("count > 1").drop("count")
+    """Each ``doc`` that has repeated seeds, with the ``stretches`` of its filled lines that they cover.
+
+    The seeds of a stretch have the same holders. Two stretches whose holders differ can share a line.
+    """
+    occurrences = seeds.groupBy("hash").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc")).alias("docs"))
+    repeated = occurrences.where("count > 1").select("hash", F.xxhash64("count", "docs").alias("holders"))
     return (
-        lookup(seeds, repeated, ["hash"], spread_by=["doc", "span"], how="semi")
-        .groupBy("doc")
+        lookup(seeds, repeated, ["hash"], spread_by=["doc", "span"], how="inner")
+        .groupBy("doc", "holders")
         .agg(F.collect_set("span").alias("spans"))
-        .select("doc", let(F.sort_array("spans"), _merged).alias("stretches"))
+        .select("doc", F.explode(_merged(F.col("spans"))).alias("stretch"))
+        .groupBy("doc")
+        .agg(F.collect_list("stretch").alias("stretches"))
     )
 
 
@@ -184,7 +196,8 @@ def remove_repeated_chunks(
         chunks.select("place")
         .join(staying, "place", "anti")
         .groupBy("place.doc")
-        .agg(F.sort_array(F.collect_set("place.span")).alias("removed"))
+        .agg(F.collect_set("place.span").alias("spans"))
+        .select("doc", _merged(F.col("spans")).alias("removed"))
     )
 
     rows = lookup(packed(docs, doc=identity()), removals, ["doc"])
