@@ -157,6 +157,24 @@ def test_sections_that_every_article_has_stay_with_their_headings(box, section):
     assert {html: article_text(tokenize(html), Term.load(wrapper)) for html in pages} == pages
 
 
+@pytest.mark.parametrize(
+    "facts",
+    [
+        "<table><tr><th>Name</th><th>Place</th></tr><tr><td>{}</td><td>{}</td></tr></table>",
+        "<table><caption>Facts</caption><tr><td>Name</td><td>{}</td></tr><tr><td>Place</td><td>{}</td></tr></table>",
+        "<dl><dt>Name</dt><dd>{}</dd><dt>Place</dt><dd>{}</dd></dl>",
+    ],
+    ids=["columns", "rows", "definitions"],
+)
+def test_labels_that_every_article_has_stay_with_their_values(facts):
+    rng, pages = random.Random(3), {}
+    for _ in range(20):
+        body = f"<h1>{prose(rng, 4)}</h1><p>{prose(rng, 40)}</p>{facts.format(prose(rng, 3), prose(rng, 3))}"
+        pages[f"<article>{body}<p>Sign up for our letter.</p></article>"] = "\n\n".join(re.findall(">([^<]+)<", body))
+    wrapper = wrapper_of(*pages).dump()
+    assert {html: article_text(tokenize(html), Term.load(wrapper)) for html in pages} == pages
+
+
 def test_an_authors_section_on_comments_stays():
     html = "<article><h1>Syntax</h1><h2>Comments</h2><p>They start with #.<h2>Strings</h2><p>In quotes.</article>"
     assert article_text(tokenize(html), None) == "Syntax\n\nComments\n\nThey start with #.\n\nStrings\n\nIn quotes."

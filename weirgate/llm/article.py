@@ -217,12 +217,19 @@ class _Page:
             notices = set()
         chosen = {number for number in inside if number not in notices and not self._is_link_box(number, box)}
         for number in sorted(notices, reverse=True):
-            # A heading that every article has, such as "Ingredients", belongs to the text below it.
-            block = self.blocks[number]
-            if block.is_subheading() and number + 1 in chosen and number + 1 < block.element.parent.end:
+            if number + 1 in chosen and self._introduces_next(number, box):
                 chosen.add(number)
         return [self.blocks[number].text for number in sorted(chosen | self._headline(box))]
 
+    def _introduces_next(self, number: int, article: _Element) -> bool:
+        """Whether a block, such as "Ingredients", is the heading of the next one or its label in a table or list."""
+        element = self.blocks[number].element
+        if self.blocks[number].is_subheading() or element.start.tag == "dt":
+            return number + 1 < element.parent.end
+        if element.start.tag not in ("caption", "td", "th") or element is article:
+            return False
+        return number + 1 < next((outer.end for outer in element.lineage() if outer.start.tag == "table"), 0)
+
     def _is_link_box(self, number: int, article: _Element) -> bool:
         """Whether a block is one of the links, such as tags or further reading, that have a box of their own."""
         block = self.blocks[number]
