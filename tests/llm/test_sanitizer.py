@@ -41,6 +41,7 @@ CORPUS = [
     *["Call Bartholomew on +1 (555) 010-0000."] * 5,
     *[f"The queen opens garden number {number} today." for number in range(1991)],
 ]
+EVERYDAY = [f"Write to us or call the queen at the bar, room {number}." for number in range(200)]
 
 
 def plain_spans(text):
@@ -82,18 +83,27 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     information = math.log(2000 / 3)
     assert found["quellmann"] == pytest.approx(math.log(2000 * 2 / (3 * 3)) / information)
     assert found["the"] == pytest.approx(math.log(2000 * 2 / (3 * 1994)) / information)
-    assert "bartholomew" not in found and "garden" not in found
+    assert found["garden"] == pytest.approx(math.log(2000 * 1 / (3 * 1993)) / information)
+    assert found["bartholomew"] == pytest.approx(1)
+    assert "queen" not in found
 
 
 def test_revealing_words_are_generalized_or_removed_everywhere(spark, large_plans):
     rows = by_id(sanitize(documents(spark, CORPUS), Policy(max_disclosure=0.9)))
-    assert rows[1]["sanitized"] == "Ask [email], the que* and  desk."
+    assert rows[1]["sanitized"] == " [email], the que* and  ."
     assert rows[3]["sanitized"] == "The garden of que*😀 and  is open."
     assert spans(rows[3]) == [("generalized", 14, 23), ("removed", 29, 32)]
-    assert rows[4]["sanitized"] == "Call Bartholomew on [phone]."
+    assert rows[4]["sanitized"] == "   [phone]."
     assert all(rows[number]["sanitized"] == CORPUS[number] for number in range(9, 2000))
 
 
+def test_a_name_beside_a_one_off_address_is_hidden(spark):
+    texts = ["Write to Quellmann at q@example.org.", *["Call Bartholomew at +1 (555) 010-0000."] * 3, *EVERYDAY]
+    rows = by_id(sanitize(documents(spark, texts)))
+    expected = ["Write to que* at [email].", *["Call bar* at [phone]."] * 3, *EVERYDAY]
+    assert [rows[number]["sanitized"] for number in range(len(texts))] == expected
+
+
 def test_odd_rows(spark):
     long = {3: "7" * 300_000, 4: "a" * 300_000 + "@", 5: "x@y" + ".z" * 100_000, 6: "1 " * 100_000}
     long[7] = "é 1.2.3.4," * 20_000

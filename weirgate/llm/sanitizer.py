@@ -4,7 +4,9 @@ After Sánchez and Batet, "C-sanitized: a privacy model for document redaction a
 (2016). The protected entities are the identifiers found in the corpus. A term discloses the share
 PMI(entity; term) / IC(entity) of an entity's information content, as estimated from how often the
 two occur together and apart. A surname that is only ever written beside one address discloses all
-of it, also in the documents that leave the address out.
+of it, also in the documents that leave the address out. One meeting is enough, as most addresses are
+written only once. Counts cannot tell such a name from a chance neighbour that occurs nowhere else,
+so both are hidden.
 """
 
 from collections.abc import Sequence
@@ -32,8 +34,6 @@ class Policy:
     """The share of any entity's information content from which a term may not stay."""
     context_words: int = 8
     """How near to a mention, on either side, a word occurs together with it."""
-    min_texts: int = 2
-    """In how many different texts a term must meet an entity. One meeting makes any rare word look telling."""
 
 
 def _words(text: Column) -> Column:
@@ -77,15 +77,15 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` that meets an entity often enough, with the greatest ``disclosure`` of any entity by it.
+    """Each ``term`` that meets an entity, with the greatest ``disclosure`` of any entity by it.
 
     Counts cover all documents. Copies of one text are a single observation of a term beside an entity.
     """
     contexts = _contexts(docs, policy)
-    entities = _evidence(contexts, "entity").where(F.col("texts") >= policy.min_texts)
+    entities = _evidence(contexts, "entity")
     entities = entities.select("entity", F.log(docs.count() / F.col("texts")).alias("information"))
     pairs = _evidence(contexts.withColumn("term", F.explode(_terms(F.col("words")))), "entity", "term")
-    pairs = materialize(pairs.where(F.col("texts") >= policy.min_texts))
+    pairs = materialize(pairs)
     frequencies = _document_frequencies(docs, materialize(pairs.select("term").distinct()))
 
     known = lookup(lookup(pairs, entities, ["entity"], spread_by=["term"]), frequencies, ["term"], spread_by=["entity"])
