@@ -175,6 +175,16 @@ def test_labels_that_every_article_has_stay_with_their_values(facts):
     assert {html: article_text(tokenize(html), Term.load(wrapper)) for html in pages} == pages
 
 
+def test_a_notice_in_the_middle_of_a_long_article_is_dropped_from_all_pages():
+    rng, pages = random.Random(4), {}
+    for length in [*range(2, 8), 200, *range(2, 8)]:
+        title, body = prose(rng, 4), paragraphs(rng, length, 30)
+        shown = [*body[: length // 2], "Sign up for our letter.", *body[length // 2 :]]
+        pages[f"<article><h1>{title}</h1><p>{'<p>'.join(shown)}</article>"] = "\n\n".join([title, *body])
+    wrapper = wrapper_of(*pages).dump()
+    assert {html: article_text(tokenize(html), Term.load(wrapper)) for html in pages} == pages
+
+
 def test_an_authors_section_on_comments_stays():
     html = "<article><h1>Syntax</h1><h2>Comments</h2><p>They start with #.<h2>Strings</h2><p>In quotes.</article>"
     assert article_text(tokenize(html), None) == "Syntax\n\nComments\n\nThey start with #.\n\nStrings\n\nIn quotes."

@@ -7,7 +7,7 @@ is still unmatched becomes optional. As wrappers absorb wrappers, a host's pages
 many tasks at once.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence, Set
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from zlib import crc32
@@ -18,7 +18,6 @@ TEXT = "#text"
 
 _LONGEST_GROUP = 4
 _LARGEST_ALIGNMENT = 100_000
-_MOST_CONSTANTS = 64
 
 
 def text_hash(text: str) -> int:
@@ -36,18 +35,18 @@ class Term:
     n_pages: int = 1
     n_chars: int = 0
     n_linked: int = 0
-    constants: Sequence[int] = ()
+    constants: Set[int] = frozenset()
     """The hashes of the texts that all of a slot's pages have in it."""
     blocks: Sequence[int] = ()
     """The numbers of the blocks that a slot holds of the page in hand. They are not stored."""
 
     def dump(self) -> list:
         flags, children = [int(self.optional), int(self.repeated)], [child.dump() for child in self.children]
-        return [self.label, children, *flags, self.n_pages, self.n_chars, self.n_linked, self.constants]
+        return [self.label, children, *flags, self.n_pages, self.n_chars, self.n_linked, sorted(self.constants)]
 
     @staticmethod
     def load(dumped: list) -> "Term":
-        return Term(dumped[0], [Term.load(child) for child in dumped[1]], *dumped[2:])
+        return Term(dumped[0], [Term.load(child) for child in dumped[1]], *dumped[2:-1], set(dumped[-1]))
 
     def terms(self) -> list["Term"]:
         """This term and all below it, level by level."""
@@ -71,7 +70,7 @@ def page_wrapper(tokens: list[Token]) -> Term:
     path, n_blocks = [Term("()")], 0
     for token in tokens:
         if isinstance(token, Block):
-            slot = Term(TEXT, [], False, False, 1, len(token.text), token.n_linked, [text_hash(token.text)], [n_blocks])
+            slot = Term(TEXT, [], False, False, 1, len(token.text), token.n_linked, {text_hash(token.text)}, [n_blocks])
             path[-1].children.append(slot)
             n_blocks += 1
         elif isinstance(token, Open):
@@ -89,11 +88,9 @@ def absorb(term: Term, other: Term, same_pages: bool = False) -> Term:
     """
     if term.label == TEXT:
         if not same_pages:
-            term.constants = [value for value in term.constants if value in other.constants]
+            term.constants &= other.constants
         elif term.n_pages == other.n_pages:
-            term.constants = [*term.constants, *other.constants]
-            # Standing notices open or close a run of paragraphs, so it is the middle that is forgotten.
-            del term.constants[_MOST_CONSTANTS // 2 : -_MOST_CONSTANTS // 2]
+            term.constants |= other.constants
         elif term.n_pages < other.n_pages:
             term.constants = other.constants
         term.n_chars += other.n_chars
