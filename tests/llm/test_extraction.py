@@ -2,6 +2,7 @@ import json
 import random
 import re
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -201,6 +202,19 @@ def test_articles_of_several_sites(spark, large_plans):
     assert [url for number, (url, _, text) in enumerate(made) if found[number]["text"] != text] == []
 
 
+@pytest.mark.parametrize("max_terms, partitions", [(8, 5), (1000, 1), (1000, 5), (10**6, 5)])
+def test_every_layout_of_a_host_is_learned(spark, max_terms, partitions):
+    rng = random.Random(5)
+    notice = '<div class="xa"><h1>{title}</h1>{body}<div class="xb"><p>Sign up for our letter.</p></div></div>'
+    sites = [("menu.example", f"<nav>{'<li>Item' * 1000}</nav>{notice}")]
+    for host, layout in [("opaque.example", LAYOUTS["opaque.example"]), ("notice.example", notice)]:
+        sites += [(host, layout.replace('"x', f'"x{a}{b}')) for a, b in product("abcdefgh", repeat=2)]
+    made = [(f"https://{host}/", *site_page(rng, layout)) for host, layout in sites for _ in range(20)]
+    pages = table(spark, [(number, url, html) for number, (url, html, _) in enumerate(made)], PAGES)
+    found = by_id(extract_articles(pages, infer_wrappers(pages.repartition(partitions), max_terms)), "page_id")
+    assert [(number, url) for number, (url, _, text) in enumerate(made) if found[number]["text"] != text] == []
+
+
 def test_odd_rows_and_a_full_wrapper_lose_no_text(spark):
     copied = "<nav>Menu</nav><div><h1>Copy</h1><p>Same text.</p></div>"
     many = [f"Block {number}" for number in range(20_000)]

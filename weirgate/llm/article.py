@@ -75,13 +75,16 @@ class _Filled:
         return self.usual_length if is_prose else self.usual_length / 1000
 
 
+def _flows(label: str) -> bool:
+    return label == TEXT or label.startswith("(") or label.partition(".")[0] in _FLOW_TAGS
+
+
 def _filled_slots(aligned: Term) -> dict[int, tuple[Term, float]]:
     """The slot and the usual length of each block of the page that a wrapper has just absorbed."""
     boxes, n_blocks, unfilled = {aligned: aligned}, Counter(), Counter()
     for term in aligned.terms():
         for child in term.children:
-            flows = child.label == TEXT or child.label.startswith("(") or child.label.partition(".")[0] in _FLOW_TAGS
-            boxes[child] = boxes[term] if flows else child
+            boxes[child] = boxes[term] if _flows(child.label) else child
         if term.blocks:
             n_blocks[boxes[term]] += len(term.blocks)
         elif term.n_chars and not term.constants:
@@ -258,6 +261,12 @@ class _Page:
         return (is_in_header or is_bare) and not block.is_template(_PAGES_FOR_TEMPLATE)
 
 
+def wrapper_for(tokens: list[Token], dumped: list) -> Term:
+    """Load a host's wrapper for one page. Boxes that the page lacks cannot be paired, so their insides are skipped."""
+    labels = {token.label for token in tokens if isinstance(token, Open)}
+    return Term.load(dumped, lambda label: label in labels or _flows(label))
+
+
 def article_text(tokens: list[Token], wrapper: Term | None) -> str:
     """The blocks of a page's article, with an empty line between them. The wrapper is used up."""
     return "\n\n".join(_Page(tokens, wrapper).article())

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -9,18 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirgate.llm.article import article_text
+from weirgate.llm.article import article_text, wrapper_for
 from weirgate.llm.corpus import packed, unpacked, whole_text
 from weirgate.llm.html_tokens import tokenize
-from weirgate.llm.wrappers import Term, absorb, page_wrapper, trim
+from weirgate.llm.wrappers import Term, absorb, forget_page, page_wrapper
 from weirgate.plans.joins import lookup_stored
 from weirgate.plans.workspace import materialize
 
 MAX_TERMS = 1000
-"""The most terms of a wrapper. A host whose pages have little in common keeps the most frequent."""
+"""By how many terms pages may enlarge a wrapper before their task hands it on, whole, and begins another."""
 
 _SCHEMA = "host string, wrapper string"
 _TERMS_IN_MEMORY = 200_000
+_PARSED_WRAPPERS = 16
 _SALTS = 256
 
 
@@ -42,41 +44,50 @@ def _batches(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
 
 
 def _align_pages(pages: Iterable[tuple[str, str]], max_terms: int) -> Iterator[tuple[str, Term]]:
-    """A wrapper for each host of a task's pages, or several if memory fills up in between."""
-    wrappers, sizes, n_terms = {}, {}, 0
+    """A wrapper for each host of a task's pages, or several if it grows much or memory fills up in between."""
+    wrappers, sizes, limits, n_terms = {}, {}, {}, 0
     for host, html in pages:
         page = page_wrapper(tokenize(html))
         wrappers[host] = absorb(wrappers[host], page) if host in wrappers else page
-        n_terms -= sizes.get(host, 0)
-        sizes[host] = trim(wrappers[host], max_terms)
-        n_terms += sizes[host]
+        n_terms -= sizes.pop(host, 0)
+        size = forget_page(wrappers[host])
+        if size > limits.setdefault(host, size + max_terms):
+            del limits[host]
+            yield host, wrappers.pop(host)
+        else:
+            sizes[host] = size
+            n_terms += size
         if n_terms > _TERMS_IN_MEMORY:
             yield from wrappers.items()
-            wrappers, sizes, n_terms = {}, {}, 0
+            wrappers, sizes, limits, n_terms = {}, {}, {}, 0
     yield from wrappers.items()
 
 
-def _align_wrappers(by_host: Iterable[tuple[str, str]], max_terms: int) -> Iterator[tuple[str, Term]]:
+def _align_wrappers(by_host: Iterable[tuple[str, str]]) -> Iterator[tuple[str, Term]]:
+    """Merge each host's parts as a balanced tree, so that a large wrapper is not walked again for every part."""
     for host, rows in groupby(by_host, itemgetter(0)):
-        parts = (Term.load(json.loads(written)) for _, written in rows)
-        wrapper = next(parts)
-        for part in parts:
-            trim(absorb(wrapper, part), max_terms)
-        yield host, wrapper
+        merged = []
+        for count, (_, written) in enumerate(rows, 1):
+            part = Term.load(json.loads(written))
+            while count % 2 == 0:
+                part, count = absorb(merged.pop(), part), count // 2
+            merged.append(part)
+        yield host, reduce(absorb, merged)
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """A stored table of each ``host`` and the ``wrapper`` of all its pages, as the JSON of :meth:`Term.dump`.
 
     Pages are aligned where they are read, and only wrappers are shuffled: first by host and a salt,
-    then by host. So no task meets more than a small part of the largest host.
+    then by host. So no task meets more than a small part of the largest host's pages. ``max_terms``
+    only decides in how many parts a wrapper is shuffled. The merged wrapper keeps the terms of all.
     """
 
     def of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(_align_pages(_rows(batch.columns for batch in batches), max_terms))
 
     def of_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(_align_wrappers(_rows(batch.columns for batch in batches), max_terms))
+        return _batches(_align_wrappers(_rows(batch.columns for batch in batches)))
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), F.make_valid_utf8("html").alias("html"))
     wrappers = hosted.where("host IS NOT NULL AND html != ''").mapInArrow(of_pages, _SCHEMA)
@@ -85,6 +96,13 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     return materialize(wrappers)
 
 
+def _article_texts(pages: Iterable[tuple[str, str | None]]) -> Iterator[str]:
+    parsed = lru_cache(_PARSED_WRAPPERS)(json.loads)
+    for html, wrapper in pages:
+        tokens = tokenize(html)
+        yield article_text(tokens, wrapper and wrapper_for(tokens, parsed(wrapper)))
+
+
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add ``text``: the article in a page's ``html``, without menus, adverts, notices, comments and markup.
 
@@ -96,8 +114,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     @F.arrow_udf("string")
     def extracted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for rows in batched(_rows(batches), 256):
-            texts = [article_text(tokenize(html), wrapper and Term.load(json.loads(wrapper))) for html, wrapper in rows]
+        for texts in batched(_article_texts(_rows(batches)), 256):
             yield pa.array(texts, pa.string())
 
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers

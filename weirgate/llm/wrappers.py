@@ -4,9 +4,11 @@ After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). A page is a wrapper th
 itself, and aligning two wrappers gives one that matches what either did. Texts that differ become
 a slot. Where tags differ, stretches that follow each other again become a repeated group, and what
 is still unmatched becomes optional. As wrappers absorb wrappers, a host's pages can be aligned in
-many tasks at once.
+many tasks at once. Tasks meet a host's layouts in different orders, so elements of one name are
+paired even where they stand out of order.
 """
 
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence, Set
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -45,8 +47,12 @@ class Term:
         return [self.label, children, *flags, self.n_pages, self.n_chars, self.n_linked, sorted(self.constants)]
 
     @staticmethod
-    def load(dumped: list) -> "Term":
-        return Term(dumped[0], [Term.load(child) for child in dumped[1]], *dumped[2:-1], set(dumped[-1]))
+    def load(dumped: list, is_needed: Callable[[str], bool] = lambda _: True) -> "Term":
+        """A term whose label is not needed gets its children, which make its shape, but nothing below them."""
+        label, children, *counts, constants = dumped
+        if children and not is_needed(label):
+            children = [[child[0], [], *child[2:]] for child in children]
+        return Term(label, [Term.load(child, is_needed) for child in children], *counts, set(constants))
 
     def terms(self) -> list["Term"]:
         """This term and all below it, level by level."""
@@ -66,6 +72,9 @@ class Term:
         return f"({body}){mark}" if mark else body
 
 
+_Pair = tuple[Term | None, Term | None]
+
+
 def page_wrapper(tokens: list[Token]) -> Term:
     path, n_blocks = [Term("()")], 0
     for token in tokens:
@@ -122,24 +131,37 @@ def _align(one: list[Term], other: list[Term], same_pages: bool) -> list[Term]:
         one, other = _with_repeats(one), _with_repeats(other)
         one, other = _grouped_like(one, other), _grouped_like(other, one)
         if not agree():
-            return list(_match(one, other, same_pages, [_shape, _label]))
+            return _joined(list(_match(one, other, [_shape, _label])), same_pages)
     return [absorb(mine, theirs, same_pages) for mine, theirs in zip(one, other)]
 
 
-def _match(one: list[Term], other: list[Term], same_pages: bool, keys: list[Callable]) -> Iterator[Term]:
-    """Pair terms by the first key, those between the pairs by the next, and make the rest optional."""
+def _match(one: list[Term], other: list[Term], keys: list[Callable]) -> Iterator[_Pair]:
+    """Pair terms by the first key, those between the pairs by the next, and the rest with nothing."""
     if not keys or not 0 < len(one) * len(other) <= _LARGEST_ALIGNMENT:
-        for term in one + other:
-            term.optional = True
-            yield term
+        yield from ((term, None) for term in one)
+        yield from ((None, term) for term in other)
         return
     matcher = SequenceMatcher(None, list(map(keys[0], one)), list(map(keys[0], other)), autojunk=False)
     for outcome, start, end, other_start, other_end in matcher.get_opcodes():
         mine, theirs = one[start:end], other[other_start:other_end]
-        if outcome == "equal":
-            yield from (absorb(*pair, same_pages) for pair in zip(mine, theirs))
+        yield from zip(mine, theirs) if outcome == "equal" else _match(mine, theirs, keys[1:])
+
+
+def _joined(pairs: list[_Pair], same_pages: bool) -> list[Term]:
+    """One term for each pair. Terms without a partner are optional, and those of one name become one."""
+    named, terms = defaultdict(deque), []
+    for mine, theirs in pairs:
+        if not theirs and "." in mine.label:
+            named[mine.label].append(mine)
+    for mine, theirs in pairs:
+        if mine and theirs:
+            terms.append(absorb(mine, theirs, same_pages))
+        elif theirs and named.get(theirs.label):
+            absorb(named[theirs.label].popleft(), theirs, same_pages)
         else:
-            yield from _match(mine, theirs, same_pages, keys[1:])
+            terms.append(mine or theirs)
+            terms[-1].optional = True
+    return terms
 
 
 def _group(terms: list[Term]) -> Term:
@@ -181,16 +203,10 @@ def _grouped_like(terms: list[Term], others: list[Term]) -> list[Term]:
     return grouped
 
 
-def trim(wrapper: Term, max_terms: int) -> int:
-    """Forget the page in hand and the rarest terms beyond ``max_terms``, and return how many are left.
-
-    Text in a place that a wrapper does not know is still extracted, on the evidence of its own page.
-    """
-    terms = wrapper.terms()
-    if len(terms) > max_terms:
-        terms = set(sorted(terms, key=lambda term: -term.n_pages)[:max_terms])
-        for term in terms:
-            term.children = [child for child in term.children if child in terms]
-    for term in terms:
+def forget_page(wrapper: Term) -> int:
+    """Forget which blocks the page in hand has, and return the size in terms, a slot counting once for each hash."""
+    size = 0
+    for term in wrapper.terms():
         term.blocks = ()
-    return len(terms)
+        size += len(term.constants) or 1
+    return size
