@@ -104,12 +104,24 @@ def test_a_name_beside_a_one_off_address_is_hidden(spark):
     assert [rows[number]["sanitized"] for number in range(len(texts))] == expected
 
 
+def test_a_name_far_from_its_address_counts_as_a_joint_occurrence(spark):
+    far = [f"Quellmann {'to ' * length}q@example.org" for length in (9, 20, 30)]
+    found = dict(tuples(disclosures(documents(spark, ["Quellmann at q@example.org", *far, *EVERYDAY]))))
+    assert found["quellmann"] == pytest.approx(1)
+
+
+def test_a_context_has_its_full_length_past_numbers_that_are_no_identifiers(spark):
+    text = "Early Quellmann a b c d e 12 f 4111 1111 1111 1111 g 34 h i j k l Bartholomew late"
+    found = dict(tuples(disclosures(documents(spark, [text, *EVERYDAY]))))
+    assert {term for term in found if "*" not in term} == {"quellmann", *"abcdefghijkl", "12", "34", "bartholomew"}
+
+
 def test_odd_rows(spark):
     long = {3: "7" * 300_000, 4: "a" * 300_000 + "@", 5: "x@y" + ".z" * 100_000, 6: "1 " * 100_000}
     long[7] = "é 1.2.3.4," * 20_000
     odd = [(None, "1.2.3.4"), (1, None), (2, ""), (2, ""), *long.items()]
     rows = records(sanitize(with_clashing_columns(documents(spark, odd))))
-    expected = {None: "[ip]", 1: "", 2: "", **long, 5: "[email]", 7: "é [ip]," * 20_000}
+    expected = {None: "[ip]", 1: "", 2: "", **long, 5: "[email]", 7: " [ip]," * 20_000}
     assert len(rows) == len(odd) and all(row["sanitized"] == expected[row["doc_id"]] for row in rows)
     assert_clashing_columns_kept(rows)
 

@@ -25,3 +25,14 @@ def scan(numbers: Column, combine: Callable[[Column, Column], Column] = lambda a
 
     steps = F.length(F.bin(F.size(numbers)))
     return F.aggregate(indices(steps), numbers.cast("array<int>"), double)
+
+
+def count_below(ascending: Column, limit: Column) -> Column:
+    """How many of the sorted numbers are less than ``limit``, by bisection. Both should be cheap to evaluate."""
+
+    def advance(count: Column, step: Column) -> Column:
+        further = count + F.pow(F.lit(2), step).cast("int")
+        return F.when(F.get(ascending, further - 1) < limit, further).otherwise(count)
+
+    steps = F.length(F.bin(F.size(ascending)))
+    return F.aggregate(F.reverse(indices(steps)), F.lit(0), advance)

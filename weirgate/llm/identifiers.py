@@ -54,17 +54,13 @@ KINDS = (
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The leftmost matches that do not overlap: ``value``, ``start`` and ``end`` in code points from 0.
-
-    ``before`` and ``after`` are the text up to the neighbouring matches.
-    """
+    """The leftmost matches that do not overlap: ``value``, ``start`` and ``end`` in code points from 0."""
 
     def located(parts: Column) -> Column:
         values, gaps = parts[0], parts[1]
 
         def match(end: Column, i: Column) -> Column:
             fields = {"value": values[i], "start": end - F.length(values[i]), "end": end}
-            fields |= {"before": gaps[i], "after": gaps[i + 1]}
             return F.struct(*[value.alias(name) for name, value in fields.items()])
 
         advances = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirgate.functions.binding import let, once
-from weirgate.llm.arrays import scan
+from weirgate.llm.arrays import count_below, scan
 from weirgate.llm.corpus import packed, unpacked, whole_text
 from weirgate.llm.identifiers import KINDS, Kind, matches, mentions
 from weirgate.plans.joins import lookup, lookup_stored
 from weirgate.plans.sizing import fits_broadcast
-from weirgate.plans.workspace import materialize
+from weirgate.plans.workspace import materialize, reusable
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 3
@@ -33,7 +33,7 @@ class Policy:
     max_disclosure: float = 0.95
     """The share of any entity's information content from which a term may not stay."""
     context_words: int = 8
-    """How near to a mention, on either side, a word occurs together with it."""
+    """How near to some mention of an entity, on either side, a word must stand to be judged against it."""
 
 
 def _words(text: Column) -> Column:
@@ -49,24 +49,63 @@ def _terms(words: Column) -> Column:
     return let(F.array_distinct(words), lambda own: F.concat(own, F.array_distinct(F.transform(own, _generalized))))
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each mention's ``row``, ``text_hash``, ``entity`` and the ``words`` around it."""
+def _contexts(text: Column, policy: Policy) -> Column:
+    """Each mention's ``entity`` and the ``words`` around it, by their places in the whole text."""
 
     def describe(_: int, kind: Kind, match: Column) -> Column:
-        sides = [F.reverse(_words(match["before"])), _words(match["after"])]
-        words = F.concat(*[F.slice(side, 1, policy.context_words) for side in sides])
-        entity = F.xxhash64(F.lit(kind.name), kind.canonical(match["value"]))
-        return F.struct(entity.alias("entity"), words.alias("words"))
+        return match.withField("entity", F.xxhash64(F.lit(kind.name), kind.canonical(match["value"])))
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
-    found = F.inline(mentions(F.col("text"), policy.kinds, describe))
-    return materialize(rows.select("row", F.xxhash64("text").alias("text_hash"), found))
+    def columns(words: Column) -> Column:
+        return F.struct(*[words[name].alias(name) for name in ("value", "start", "end")])
 
+    def context(mention: Column, words: Column) -> Column:
+        def last_of(count: Column) -> Column:
+            length = F.least(count, F.lit(policy.context_words))
+            return F.slice(words["value"], count - length + 1, length)
 
-def _evidence(contexts: DataFrame, *keys: str) -> DataFrame:
-    """For each key the number of ``rows`` and of different ``texts`` that have it."""
-    by_row = contexts.select(*keys, "row", "text_hash").distinct()
-    return by_row.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_distinct("text_hash").alias("texts"))
+        before = let(count_below(words["start"], mention["start"]), last_of)
+        after = F.slice(words["value"], count_below(words["end"], mention["end"] + 1) + 1, policy.context_words)
+        around = F.transform(F.concat(before, after), lambda word: F.lower(word))
+        return F.struct(mention["entity"].alias("entity"), around.alias("words"))
+
+    def of_mentions(found: Column) -> Column:
+        words = F.when(F.size(found) > 0, let(matches(text, _WORD), columns))
+        return let(words, lambda bound: F.transform(found, lambda mention: context(mention, bound)))
+
+    return let(mentions(text, policy.kinds, describe), of_mentions)
+
+
+def _texts_with_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each different text with an identifier: its ``text_hash``, number of ``rows``, ``contexts`` and ``terms``."""
+    rows = docs.select(whole_text().alias("text")).withColumn("contexts", once(_contexts(F.col("text"), policy)))
+    rows = rows.where(F.size("contexts") > 0).select(
+        F.xxhash64("text").alias("text_hash"), "contexts", _terms(_words(F.col("text"))).alias("terms")
+    )
+    shared = [F.first(name).alias(name) for name in ("contexts", "terms")]
+    return materialize(rows.groupBy("text_hash").agg(F.count("*").alias("rows"), *shared))
+
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """For each ``term`` in a context of a ``circle``, the ``rows`` and different ``texts`` that have both anywhere.
+
+    A circle is the entities that stand in just the same texts, ``circle_texts`` in number. They have
+    the same counts, so the words of a long list of addresses are not counted again for each address.
+    """
+    contexts = texts.select("text_hash", F.inline("contexts"))
+    holders = contexts.select("entity", "text_hash").distinct()
+    circles = holders.groupBy("entity").agg(F.bit_xor("text_hash").alias("circle"), F.count("*").alias("circle_texts"))
+    near = (
+        lookup(contexts, circles, ["entity"], spread_by=["text_hash"])
+        .groupBy("circle", "circle_texts", "text_hash")
+        .agg(_terms(F.flatten(F.collect_list("words"))).alias("near"))
+    )
+    near = lookup_stored(reusable(near), texts.drop("contexts"), ["text_hash"], spread_by=["circle"])
+    near_first = F.posexplode(F.array_union("near", "terms")).alias("place", "term")
+    terms = near.withColumn("n_near", F.size("near")).select("circle", "circle_texts", "rows", "n_near", near_first)
+    pairs = terms.groupBy("circle", "circle_texts", "term").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("texts"), F.expr("bool_or(place < n_near)").alias("is_near")
+    )
+    return materialize(pairs.where("is_near").drop("is_near"))
 
 
 def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -79,19 +118,17 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term`` that meets an entity, with the greatest ``disclosure`` of any entity by it.
 
-    Counts cover all documents. Copies of one text are a single observation of a term beside an entity.
+    Joint and single occurrences are both counted by whole documents, and over all of them. Copies of
+    one text are a single observation of a term with an entity.
     """
-    contexts = _contexts(docs, policy)
-    entities = _evidence(contexts, "entity")
-    entities = entities.select("entity", F.log(docs.count() / F.col("texts")).alias("information"))
-    pairs = _evidence(contexts.withColumn("term", F.explode(_terms(F.col("words")))), "entity", "term")
-    pairs = materialize(pairs)
+    pairs = _meetings(_texts_with_mentions(docs, policy))
     frequencies = _document_frequencies(docs, materialize(pairs.select("term").distinct()))
 
-    known = lookup(lookup(pairs, entities, ["entity"], spread_by=["term"]), frequencies, ["term"], spread_by=["entity"])
+    known = lookup(pairs, frequencies, ["term"], spread_by=["circle"])
+    information = F.log(docs.count() / F.col("circle_texts"))
     entity_given_term = F.col("texts") / (F.col("texts") + F.greatest(F.col("frequency") - F.col("rows"), F.lit(0)))
     # PMI = log p(entity | term) + IC(entity). An entity that is in every document has nothing to disclose.
-    disclosure = F.zeroifnull(1 + F.try_divide(F.log(entity_given_term), F.col("information")))
+    disclosure = F.zeroifnull(1 + F.try_divide(F.log(entity_given_term), information))
     return known.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 
 
