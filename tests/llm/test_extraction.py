@@ -186,6 +186,25 @@ def test_a_notice_in_the_middle_of_a_long_article_is_dropped_from_all_pages():
     assert {html: article_text(tokenize(html), Term.load(wrapper)) for html in pages} == pages
 
 
+def test_a_notice_among_very_many_siblings_is_dropped():
+    rng, pages, tags = random.Random(6), {}, ["p", "pre", "blockquote", "figure", "h3"]
+    for length in range(400, 408):
+        title, body = prose(rng, 4), paragraphs(rng, length)
+        shown = [f"<{tags[number % 5]}>{text}</{tags[number % 5]}>" for number, text in enumerate(body)]
+        shown.insert(200, "<div>Sign up for our letter.</div>")
+        pages[f"<article><h1>{title}</h1>{''.join(shown)}</article>"] = "\n\n".join([title, *body])
+    wrapper = wrapper_of(*pages).dump()
+    assert all(article_text(tokenize(html), Term.load(wrapper)) == text for html, text in pages.items())
+
+
+@pytest.mark.parametrize("depth", [63, 64, 5000])
+@pytest.mark.parametrize("box", ["article", "div", "form"])
+def test_furniture_is_dropped_at_any_depth(box, depth):
+    story = '<h1>Title</h1><p>Lead.<div class="ad"><div><p>Buy.</div></div><p>The rest.<div id=comments>Yes.</div>'
+    html = f"{'<div>' * depth}<nav><ul><li>Home<li>News</ul></nav><{box}>{story}</{box}><footer>Terms</footer>"
+    assert article_text(tokenize(html), wrapper_of(html)) == "Title\n\nLead.\n\nThe rest."
+
+
 def test_an_authors_section_on_comments_stays():
     html = "<article><h1>Syntax</h1><h2>Comments</h2><p>They start with #.<h2>Strings</h2><p>In quotes.</article>"
     assert article_text(tokenize(html), None) == "Syntax\n\nComments\n\nThey start with #.\n\nStrings\n\nIn quotes."

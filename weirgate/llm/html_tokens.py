@@ -1,12 +1,13 @@
 """Turning any HTML into a balanced stream of block tags and blocks of text."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
 MAX_DEPTH = 64
-"""Elements below this depth only separate blocks. Their text is kept."""
+"""Below this depth only the outermost element of each role stays. The others just separate blocks of text."""
 
 # Classes of HTML elements.
 _UNSEEN = "button iframe noscript script select style svg template textarea title".split()
@@ -19,6 +20,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _OWN_HEADERS = HEADINGS | {"th", "thead", "tr"}
 _WITHOUT_CONTENT = frozenset("area base body col embed head hr html input link meta param track".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_TAGS_WITH_ROLE = HEADINGS | {"article", "main", "p"}
 _ENDED_BY_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 _ENDED_BY_SIBLINGS |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -130,12 +132,45 @@ def _blocks_and_tags(html: str) -> Iterator[Block | Open | str]:
             yield tag if slash else _opening(tag, attributes)
 
 
+def _flattened(tokens: list[Token]) -> Iterator[Token]:
+    """The stream without the elements below ``MAX_DEPTH`` that tell nothing new about the text in them.
+
+    Furniture around a headline or the main part may prove to be none, so the furniture in it stays too.
+    """
+    titled, path = set(), []
+    for number, token in enumerate(tokens):
+        if isinstance(token, Open):
+            path.append(number)
+            if token.tag in ("h1", "main"):
+                titled.add(number)
+        elif token is None and path.pop() in titled:
+            titled.update(path[-1:])
+
+    stays, roles = [], []
+    for number, token in enumerate(tokens):
+        if isinstance(token, Block):
+            yield token
+        elif token:
+            role = None
+            if len(stays) >= MAX_DEPTH and token.is_furniture:
+                role = "frame" if number in titled else "furniture"
+            elif len(stays) >= MAX_DEPTH and token.tag in _TAGS_WITH_ROLE:
+                role = token.tag
+            stays.append(len(stays) < MAX_DEPTH or (role is not None and role not in roles))
+            if stays[-1]:
+                roles.append(role)
+                yield token
+        elif stays.pop():
+            roles.pop()
+            yield None
+
+
 def tokenize(html: str) -> list[Token]:
     """Decode character references, make white space single spaces, supply missing end tags and drop stray ones."""
-    tokens, open_tags, n_too_deep = [], [], 0
+    tokens, open_tags, n_open, is_deep = [], [], Counter(), False
 
     def close() -> None:
-        open_tags.pop()
+        n_open[open_tags.pop()] -= 1
         tokens.append(None)
 
     for token in _blocks_and_tags(html):
@@ -146,15 +181,13 @@ def tokenize(html: str) -> list[Token]:
                 close()
             if token.tag in _WITHOUT_CONTENT:
                 continue
-            if len(open_tags) < MAX_DEPTH:
-                open_tags.append(token.tag)
-                tokens.append(token)
-            else:
-                n_too_deep += 1
-        elif n_too_deep:
-            n_too_deep -= 1
-        elif token in open_tags:
+            open_tags.append(token.tag)
+            n_open[token.tag] += 1
+            tokens.append(token)
+            is_deep |= len(open_tags) > MAX_DEPTH
+        elif n_open[token]:
             while open_tags[-1] != token:
                 close()
             close()
-    return tokens + [None] * len(open_tags)
+    tokens += [None] * len(open_tags)
+    return list(_flattened(tokens)) if is_deep else tokens

@@ -8,6 +8,7 @@ many tasks at once. Tasks meet a host's layouts in different orders, so elements
 paired even where they stand out of order.
 """
 
+from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence, Set
 from dataclasses import dataclass, field
@@ -20,6 +21,7 @@ TEXT = "#text"
 
 _LONGEST_GROUP = 4
 _LARGEST_ALIGNMENT = 100_000
+"""Above so many pairs of siblings, they are matched by rank and not by the longest common stretches."""
 
 
 def text_hash(text: str) -> int:
@@ -123,6 +125,12 @@ def _shape(term: Term) -> tuple:
     return term.label, *sorted({child.label for child in term.children})
 
 
+def _fixed_texts(term: Term) -> tuple | Term:
+    """Is equal for terms of one label that hold the same unvarying texts, and at least one."""
+    constants = frozenset().union(*(inner.constants for inner in term.terms()))
+    return (term.label, constants) if constants else term
+
+
 def _align(one: list[Term], other: list[Term], same_pages: bool) -> list[Term]:
     def agree() -> bool:
         return len(one) == len(other) and all(mine.label == theirs.label for mine, theirs in zip(one, other))
@@ -131,20 +139,44 @@ def _align(one: list[Term], other: list[Term], same_pages: bool) -> list[Term]:
         one, other = _with_repeats(one), _with_repeats(other)
         one, other = _grouped_like(one, other), _grouped_like(other, one)
         if not agree():
-            return _joined(list(_match(one, other, [_shape, _label])), same_pages)
+            anchors = [_fixed_texts] if len(one) * len(other) > _LARGEST_ALIGNMENT else []
+            return _joined(list(_match(one, other, [*anchors, _shape, _label])), same_pages)
     return [absorb(mine, theirs, same_pages) for mine, theirs in zip(one, other)]
 
 
 def _match(one: list[Term], other: list[Term], keys: list[Callable]) -> Iterator[_Pair]:
     """Pair terms by the first key, those between the pairs by the next, and the rest with nothing."""
-    if not keys or not 0 < len(one) * len(other) <= _LARGEST_ALIGNMENT:
+    if not (keys and one and other):
         yield from ((term, None) for term in one)
         yield from ((None, term) for term in other)
         return
-    matcher = SequenceMatcher(None, list(map(keys[0], one)), list(map(keys[0], other)), autojunk=False)
-    for outcome, start, end, other_start, other_end in matcher.get_opcodes():
-        mine, theirs = one[start:end], other[other_start:other_end]
-        yield from zip(mine, theirs) if outcome == "equal" else _match(mine, theirs, keys[1:])
+    start = other_start = 0
+    for place, other_place, length in _common_runs(list(map(keys[0], one)), list(map(keys[0], other))):
+        yield from _match(one[start:place], other[other_start:other_place], keys[1:])
+        start, other_start = place + length, other_place + length
+        yield from zip(one[place:start], other[other_place:other_start])
+
+
+def _common_runs(one: list, other: list) -> list[tuple[int, int, int]]:
+    """Both starts and the length of the equal stretches to pair, in order, and then an empty one at the ends.
+
+    Long lists pair the n-th occurrences of each key, and keep the most pairs that do not cross.
+    """
+    if len(one) * len(other) <= _LARGEST_ALIGNMENT:
+        return SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()
+    places = defaultdict(deque)
+    for place, key in enumerate(other):
+        places[key].append(place)
+    partners = {places[key].popleft(): place for place, key in enumerate(one) if places.get(key)}
+    ends, previous = [-1], {}
+    for place in partners:
+        length = bisect_left(ends, place)
+        previous[place], ends[length : length + 1] = ends[length - 1], [place]
+    runs, place = [(len(one), len(other), 0)], ends[-1]
+    while place >= 0:
+        runs.append((partners[place], place, 1))
+        place = previous[place]
+    return runs[::-1]
 
 
 def _joined(pairs: list[_Pair], same_pages: bool) -> list[Term]:
